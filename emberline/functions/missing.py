@@ -19,8 +19,8 @@ def default_record(record: Column, fields: Iterable[str], marker: str = UNKNOWN)
 
 
 def empty_to_null(array: Column) -> Column:
-    """Null in place of an empty array."""
-    return F.when(F.size(array) > 0, array)
+    """Null in place of an empty array. Unlike ``when``, this evaluates a costly ``array`` only once."""
+    return F.get(F.filter(F.array(array), lambda values: F.size(values) > 0), 0)
 
 
 def blank_if_null(column: str) -> Column:

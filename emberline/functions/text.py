@@ -22,7 +22,7 @@ def fold_case_or_null(text: Column | str) -> Column:
 def fold_accents(text: Column | str) -> Column:
     """:func:`fold_case` without accents, so that ``CAFE`` equals ``Café``."""
     accented, plain = _accented_letters()
-    return F.regexp_replace(F.translate(fold_case(text), accented, plain), r"[̀-ͯ]", "")
+    return F.regexp_replace(F.translate(fold_case(text), accented, plain), r"[\u0300-\u036f]", "")
 
 
 def letters_and_digits(text: Column | str) -> Column:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,7 +64,9 @@ def without_nulls(rows: DataFrame, *columns: str) -> DataFrame:
 
     Unlike ``DataFrame.dropna``, this filter is pushed through joins and into the file scan.
     """
-    complete = F.lit(True)
-    for column in columns or rows.columns:
-        complete &= F.col(column).isNotNull()
-    return rows.where(complete)
+    return rows.where(all_present(columns or rows.columns))
+
+
+def all_present(columns: Iterable[str]) -> Column:
+    """Whether none of ``columns`` is null."""
+    return reduce(and_, (F.col(column).isNotNull() for column in columns))

@@ -23,7 +23,7 @@ def join_names(rows: DataFrame, customers: DataFrame, buildings: DataFrame) -> D
 
 def join_stages(deficiencies: DataFrame, stages: DataFrame) -> DataFrame:
     """One row for each deficiency row and stage of that deficiency."""
-    return skew_join(deficiencies, stages.withColumnRenamed("deficiency_id", "id"), "id")
+    return skew_join(stages.withColumnRenamed("deficiency_id", "id"), deficiencies, "id")
 
 
 def join_inspections(devices: DataFrame, inspections: DataFrame) -> DataFrame:

@@ -65,6 +65,12 @@ def next_after(value: Column) -> Measure:
     return Measure(value, scan=lambda column, window: F.lead(column).over(window), summarize=F.min_by, merge=F.coalesce)
 
 
+def running_in_window(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
+    """:func:`running` for groups that are known to be small: one window, in which a task sorts whole groups."""
+    window = Window.partitionBy(*keys).orderBy(*order)
+    return rows.withColumns({name: measure.scan(measure.value, window) for name, measure in measures.items()})
+
+
 def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
     """Add ``measures`` over each group in ascending ``order``, however large one group is.
 
@@ -72,27 +78,19 @@ def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measur
     size along ``keys`` and ``order``, and scanned block by block. A group that crosses a cut is then
     corrected from one summary row per block. Keys must not be null.
     """
-    # The cuts come from a sample. Writing the blocks pins them for both passes and for any retry.
+    block_count = shuffle_partitions(rows.sparkSession)
     valued = rows.withColumns({name: measure.value for name, measure in measures.items()})
-    cut = valued.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
+    # The cuts come from a sample. Writing the blocks pins them for both passes and for any retry.
+    cut = valued.repartitionByRange(block_count, *keys, *order)
     blocks = materialize(cut.withColumn("_block", F.spark_partition_id()))
     block_keys = [*keys, "_block"]
 
-    summaries = blocks.groupBy(*block_keys).agg(
-        *(measure.summarize(F.col(name), F.struct(*order)).alias(name) for name, measure in measures.items())
-    )
-    group = Window.partitionBy(*keys)
-    from_other_blocks = F.struct(
-        *(measure.scan(F.col(name), group.orderBy("_block")).alias(name) for name, measure in measures.items())
-    )
-    carried = summaries.select(*block_keys, from_other_blocks.alias("_carried"), F.count("*").over(group).alias("_blocks"))
+    stored = {name: measure._replace(value=F.col(name)) for name, measure in measures.items()}
+    scanned = running_in_window(blocks.repartitionById(block_count, "_block"), block_keys, order, **stored)
     # Only a block's first and last group can cross a cut, so this is at most two rows per block.
-    crossing = F.broadcast(carried.where(F.col("_blocks") > 1).drop("_blocks"))
-
-    in_block = Window.partitionBy(*block_keys).orderBy(*order)
-    scanned = blocks.withColumns({name: measure.scan(F.col(name), in_block) for name, measure in measures.items()})
+    carried = F.broadcast(_across_cuts(blocks, keys, order, stored))
     merged = {name: measure.merge(F.col(name), F.col("_carried")[name]) for name, measure in measures.items()}
-    return scanned.join(crossing, block_keys, "left").withColumns(merged).select(*valued.columns)
+    return scanned.join(carried, block_keys, "left").withColumns(merged).select(*valued.columns)
 
 
 def row_ordinal(rows: DataFrame, order: Sequence[str], name: str = "row_id", weight: Column | None = None) -> DataFrame:
@@ -101,5 +99,17 @@ def row_ordinal(rows: DataFrame, order: Sequence[str], name: str = "row_id", wei
     return running(rows.withColumn("_all", F.lit(True)), ["_all"], order, **{name: taken}).drop("_all")
 
 
+def _across_cuts(
+    blocks: DataFrame, keys: Sequence[str], order: Sequence[str], measures: dict[str, Measure]
+) -> DataFrame:
+    """For each part of a group that lies in several blocks, what its other parts add, as ``_carried``."""
+    summaries = blocks.groupBy(*keys, "_block").agg(
+        *(measure.summarize(measure.value, F.struct(*order)).alias(name) for name, measure in measures.items())
+    )
+    parts = summaries.withColumn("_parts", F.count("*").over(Window.partitionBy(*keys)))
+    scanned = running_in_window(parts.where(F.col("_parts") > 1), keys, ["_block"], **measures)
+    return scanned.select(*keys, "_block", F.struct(*measures).alias("_carried"))
+
+
 def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from emberline.operators.filters import vertex_type_filter
 from emberline.operators.shaping import record, union_all
 from emberline.operators.skew import skew_join
+from emberline.sources.scratch import materialize
 
 BUILDING = "buildings"
 
@@ -31,30 +32,35 @@ def all_vertices(v_devices: DataFrame, v_buildings: DataFrame) -> DataFrame:
     return union_all([v_devices, v_buildings])
 
 
-def parent_lookup(devices: DataFrame, edges: DataFrame, vertices: DataFrame) -> DataFrame:
-    """Add the record ``parent``: the direct owner with the least ``_id`` that is not a building.
+def building_vertices(vertices: DataFrame) -> DataFrame:
+    """The vertices that are buildings, which depends on their type alone and not on their collection.
 
-    It is null without such an owner. An owner that matches no vertex gives a record of nulls.
+    They are written out, because the planner cannot tell how few of the vertices they are.
     """
-    buildings = vertex_type_filter(vertices, BUILDING).select(F.col("_id").alias("_from"))
-    other_owners = skew_join(edges, buildings, "_from", "left_anti")
-    parents = other_owners.groupBy(F.col("_to").alias("_id")).agg(F.min("_from").alias("_parent"))
-    details = vertices.select(F.col("_id").alias("_parent"), record(PARENT_FIELDS).alias("parent"))
+    return materialize(vertex_type_filter(vertices, BUILDING).select("_id", "_key", "name"))
 
-    found = skew_join(devices.join(parents, "_id", "left"), details, "_parent", "left")
-    fields = F.struct(*(F.col("parent")[field].alias(field) for field in PARENT_FIELDS.values()))
-    return found.withColumn("parent", F.when(F.col("_parent").isNotNull(), fields)).drop("_parent")
 
+def parent_lookup(devices: DataFrame, edges: DataFrame, vertices: DataFrame, buildings: DataFrame) -> DataFrame:
+    """For each ``_id`` of ``devices`` that has one, its ``parent``: a direct owner that is not a building.
 
-def ancestor_lookup(edges: DataFrame, vertices: DataFrame, vertex_type: str = BUILDING, max_depth: int = 2) -> DataFrame:
-    """For each ``_id`` that has one, the nearest vertex of a type at most ``max_depth`` edges above it.
+    Of several, the one with the least id is taken. An owner that matches no vertex gives a record of nulls.
+    """
+    building_ids = buildings.select(F.col("_id").alias("_from"))
+    other_owners = skew_join(edges, building_ids, "_from", "left_anti").withColumnRenamed("_to", "_id")
+    parents = other_owners.join(devices, "_id", "left_semi").groupBy("_id").agg(F.min("_from").alias("_from"))
+    details = vertices.withColumnRenamed("_id", "_from")
+    described = skew_join(parents, details, "_from", "left", skewed_like=edges.select("_from"))
+    return described.select("_id", record(PARENT_FIELDS).alias("parent"))
+
+
+def ancestor_lookup(edges: DataFrame, targets: DataFrame, max_depth: int = 2) -> DataFrame:
+    """For each ``_id`` that has one, the nearest of the vertices ``targets`` at most ``max_depth`` edges above it.
 
     Returns the ``depth`` and the vertex's ``ancestor_id``, ``ancestor_key`` and ``ancestor_name``.
     Ties go to the least id. The way up may lead through any id, even one that matches no vertex.
     """
     details = {"depth": "depth", "_id": "ancestor_id", "_key": "ancestor_key", "name": "ancestor_name"}
-    targets = vertex_type_filter(vertices, vertex_type).withColumn("depth", F.lit(0))
-    targets = targets.select("_id", record(details).alias("ancestor"))
+    targets = targets.withColumn("depth", F.lit(0)).select("_id", record(details).alias("ancestor"))
 
     def owned_by(owners: DataFrame) -> DataFrame:
         below = skew_join(edges, owners.withColumnRenamed("_id", "_from"), "_from")

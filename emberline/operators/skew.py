@@ -7,25 +7,70 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberline.session import shuffle_partitions
+from emberline.session import fits_broadcast, input_bytes, shuffle_partitions
 
+# Spark reads this much in a single task anyway, so no key in it is worth splitting.
+SMALL_INPUT_BYTES = 4 * 1024**2
 
-def skew_join(facts: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
+# Hot keys are found in a sample. Each key beyond the commonest hundred holds less than 1% of the
+# rows, and is left to Spark's adaptive splitting.
+SAMPLE_FRACTION = 0.01
+MIN_SAMPLED_ROWS = 50
+MAX_HOT_KEYS = 100
+
+# Salts are hashed to tasks, so it takes several for each task to load them evenly.
+SALTS_PER_TASK = 8
+
+
+def skew_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: str | Sequence[str],
+    how: str = "inner",
+    skewed_like: DataFrame | None = None,
+) -> DataFrame:
     """Equi-join ``facts``, in which one key may hold a large share of the rows, to ``lookup``.
 
-    Spark broadcasts a lookup that it measures to be small, and otherwise splits oversized partitions
-    among several tasks. It can split them only if both sides come straight out of a shuffle, which
-    is not so for a lookup that was just aggregated by the same keys. Joining on the keys' hash as
-    well gives both sides a shuffle of their own, on which no later step relies.
+    A lookup within the session's broadcast limit is broadcast by Spark. Beyond it, the rows of each hot
+    key are salted over all tasks, and only that key's lookup rows are copied to them. The result is
+    that of a plain inner, left, semi or anti join either way.
+
+    Finding the hot keys takes one pass over the key columns. Where ``facts`` is costly to compute,
+    ``skewed_like`` gives cheaper key columns with the same hot values.
     """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a {how} join would repeat the copied lookup rows")
     keys = [keys] if isinstance(keys, str) else list(keys)
-    key_hash = F.xxhash64(*keys)
-    joined = facts.withColumn("_key_hash", key_hash).join(
-        lookup.withColumn("_key_hash", key_hash), [*keys, "_key_hash"], how
-    )
-    return joined.drop("_key_hash")
+    hot = []
+    if input_bytes(facts) > SMALL_INPUT_BYTES and not fits_broadcast(lookup):
+        hot = hot_key_hashes(facts.select(*keys) if skewed_like is None else skewed_like)
+    joined = salted_join(facts, lookup, keys, how, hot) if hot else facts.join(lookup, keys, how)
+    return joined.select(*dict.fromkeys([*facts.columns, *joined.columns]))
+
+
+def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, hot: Sequence[int]) -> DataFrame:
+    """Join on ``keys`` and a salt, which varies only for the keys whose hashes are ``hot``."""
+    salts = SALTS_PER_TASK * shuffle_partitions(facts.sparkSession)
+    # Both sides must agree on which keys are hot, so both hash them as the same types.
+    is_hot = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys)).isin(list(hot))
+    # Tables lead with their id, and the task's id parts exact copies. Unlike a random number, both
+    # are the same when a task is retried.
+    row_id = [column for column in facts.columns if column not in keys][:1]
+    salt = F.pmod(F.hash(F.spark_partition_id(), *row_id), F.lit(salts))
+    salted = facts.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def hot_key_hashes(keys: DataFrame) -> list[int]:
+    """The hashes of the keys that would fill more than half of an average shuffle partition."""
+    sample = keys.sample(SAMPLE_FRACTION, seed=0).select(F.xxhash64(*keys.columns).alias("key_hash"))
+    counts = sample.rollup("key_hash").count().where(F.col("count") >= MIN_SAMPLED_ROWS)
+    commonest = dict(counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1).collect())
+    rows_per_task = commonest.pop(None, 0) / shuffle_partitions(keys.sparkSession)
+    return [key_hash for key_hash, rows in commonest.items() if rows > rows_per_task / 2]
 
 
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
     """Hash ``rows`` over all shuffle partitions, ahead of work that is heavy for their size in bytes."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *columns)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *(columns or rows.columns))

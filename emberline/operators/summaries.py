@@ -36,9 +36,6 @@ def pivot_count(rows: DataFrame, keys: Sequence[str], pivot: str, value: str, co
 
     A cell is null where the group lacks the pivot value, and 0 where all its values are null.
     """
-    names = [name.lower() for name in columns.values()]
-    if len(set(names)) < len(names):
-        raise ValueError(f"pivot values must give distinct column names: {dict(columns)}")
     groups = without_nulls(rows, *keys, pivot).groupBy(*keys)
     return groups.pivot(pivot, list(columns)).agg(F.count(value)).toDF(*keys, *columns.values())
 

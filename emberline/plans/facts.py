@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from emberline.functions.device_types import normalize_type_rate, singularize_type
 from emberline.operators.filters import without_nulls
 from emberline.operators.joins import join_inspections
-from emberline.operators.ownership import all_vertices, ancestor_lookup
+from emberline.operators.ownership import all_vertices, ancestor_lookup, building_vertices
 from emberline.sources.tables import Tables
 
 # A deficiency names a building and a device type, never a device, so rates meet at this level.
@@ -52,4 +52,4 @@ def vertices(tables: Tables) -> DataFrame:
 
 def placements(tables: Tables) -> DataFrame:
     """The building of every vertex that has one within two ownership edges."""
-    return ancestor_lookup(tables.owns, vertices(tables))
+    return ancestor_lookup(tables.owns, building_vertices(vertices(tables)))

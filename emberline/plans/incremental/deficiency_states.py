@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.functions.text import fold_case
 from emberline.operators.filters import without_nulls
-from emberline.operators.ordering import last_before, next_after, running, sum_before
+from emberline.operators.ordering import last_before, next_after, running, running_in_window, sum_before
 from emberline.period import DEFAULT_PERIOD, Period
 from emberline.plans.incremental.backfill import backfill
 from emberline.sources import files
@@ -19,6 +21,8 @@ from emberline.sources.tables import Source, Tables
 # Of two rows of one deficiency, the one that is greater in these columns wins. Null is least.
 PRECEDENCE = ["last_updated_at", "summary_status", "device_type", "device_description", "building_id", "tenant_id"]
 
+MAX_UPDATES_IN_WINDOW = 1000
+
 
 class CurrentDeficiencies:
     """A stored table with the newest row of each deficiency."""
@@ -81,8 +85,12 @@ def deficiency_status_history(
 
 
 def _periods(updates: DataFrame) -> DataFrame:
+    """Deficiencies nearly always have few updates, and then both scans share a single shuffle."""
+    all_short = updates.groupBy("id").count().where(F.col("count") > MAX_UPDATES_IN_WINDOW).isEmpty()
+    scan = partial(running_in_window if all_short else running, keys=["id"], order=["valid_from"])
+
     instants = updates.groupBy("id", F.col("last_updated_at").alias("valid_from")).agg(F.max("status").alias("status"))
-    compared = running(instants, ["id"], ["valid_from"], status_before=last_before(F.col("status")))
+    compared = scan(instants, status_before=last_before(F.col("status")))
     starts = compared.where(~F.col("status").eqNullSafe(F.col("status_before")))
-    periods = running(starts, ["id"], ["valid_from"], earlier=sum_before(F.lit(1)), valid_to=next_after(F.col("valid_from")))
+    periods = scan(starts, earlier=sum_before(F.lit(1)), valid_to=next_after(F.col("valid_from")))
     return periods.withColumns({"version": F.col("earlier") + 1, "is_current": F.col("valid_to").isNull()})

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.operators.filters import without_nulls
@@ -11,7 +11,7 @@ from emberline.period import DEFAULT_PERIOD, Period
 from emberline.plans.incremental.backfill import backfill
 from emberline.sources import files
 from emberline.sources.keyed_table import KeyedTable
-from emberline.sources.scratch import scratch_path
+from emberline.sources.scratch import materialize, scratch_path, scratch_scope
 from emberline.sources.tables import Source, Tables
 
 ATTRIBUTES = {"building_id": "bigint", "type": "string", "manufacturer": "string", "model": "string"}
@@ -31,19 +31,14 @@ class DeviceRegister:
 
     def merge(self, batch: DataFrame, batch_name: str) -> None:
         """Merge device rows that carry their inspection's ``end_date`` and ``building_id``."""
-        seen = F.col("end_date")
-        sightings = without_nulls(batch, "end_date").select(
-            "id",
-            seen.alias("first_seen"),
-            seen.alias("last_seen"),
-            *(
-                F.when(F.col(name).isNotNull(), F.struct(seen.alias("seen"), F.col(name).alias("value"))).alias(name)
-                for name in ATTRIBUTES
-            ),
-        )
-        by_device = sightings.unionByName(self.table.read(matching=sightings.select("id"))).groupBy("id")
-        latest = (F.max(name).alias(name) for name in ["last_seen", *ATTRIBUTES])
-        self.table.upsert(by_device.agg(F.min("first_seen").alias("first_seen"), *latest), batch_name)
+        # Most sightings of a device differ only in their date, and collapse in a fast hash aggregate.
+        variants = without_nulls(batch, "end_date").groupBy("id", *ATTRIBUTES)
+        spans = variants.agg(F.min("end_date").alias("first_seen"), F.max("end_date").alias("last_seen"))
+        with scratch_scope(batch.sparkSession):
+            arrived = materialize(spans).withColumns({name: _dated(name) for name in ATTRIBUTES})
+            by_device = arrived.unionByName(self.table.read(matching=arrived.select("id"))).groupBy("id")
+            latest = (F.max(name).alias(name) for name in ["last_seen", *ATTRIBUTES])
+            self.table.upsert(by_device.agg(F.min("first_seen").alias("first_seen"), *latest), batch_name)
 
     def read(self) -> DataFrame:
         """The register with plain attribute values."""
@@ -58,3 +53,8 @@ def device_register_merge(
     register = DeviceRegister(spark, state_dir or scratch_path(spark, "state"))
     backfill(register, join_inspections(tables.devices, tables.inspections), "end_date", period)
     return register.read()
+
+
+def _dated(attribute: str) -> Column:
+    value = F.col(attribute)
+    return F.when(value.isNotNull(), F.struct(F.col("last_seen").alias("seen"), value.alias("value")))

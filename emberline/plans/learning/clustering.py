@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+import numpy as np
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from emberline.operators.skew import spread
 from emberline.sources.scratch import materialize
 
 
-def fit_k_means(points: DataFrame, key: str, **settings) -> tuple[KMeansModel, DataFrame]:
-    """Fit MLlib's k-means to the ``features`` of ``points``; return the model and the points, computed once.
+def k_means(points: DataFrame, key: str, **settings) -> tuple[DataFrame, list[np.ndarray]]:
+    """Cluster ``points`` by their ``features``; return them with their ``cluster``, and the centres.
 
-    The first centres are sampled by position, so the points are laid out by their unique ``key``.
+    ``settings`` are those of MLlib's ``KMeans``. It samples the first centres by position, so the
+    points are laid out by their unique ``key``.
     """
     points = materialize(points)
-    laid_out = spread(points, key).sortWithinPartitions(key)
-    return KMeans(**{"maxIter": 50, **settings}).fit(laid_out), points
+    # MLlib fails unless there are two different points.
+    different = points.select("features").distinct().take(2)
+    if len(different) < 2:
+        return points.withColumn("cluster", F.lit(0)), [row.features.toArray() for row in different]
+    model = KMeans(predictionCol="cluster", **settings).fit(spread(points, key).sortWithinPartitions(key))
+    return model.transform(points), model.clusterCenters()

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.functions.text import fold_case_or_null
-from emberline.operators.filters import without_nulls
+from emberline.operators.filters import all_present, without_nulls
 from emberline.operators.skew import skew_join
 from emberline.operators.summaries import most_common
 from emberline.plans.learning.holdout import is_holdout
 from emberline.sources.scratch import materialize
 from emberline.sources.tables import Source, Tables
 
+PROFILE = ("tenant_id", "building_id", "type", "model")
+
 # Devices that agree in one of these sets of attributes tend to share their manufacturer.
 PEER_GROUPS = [
     ("building_id", "type", "model"),
@@ -31,20 +35,21 @@ def manufacturer_imputation(spark: SparkSession, source: Source) -> DataFrame:
     In each of a device's peer groups the training devices vote. The group with the clearest vote
     decides, a small group counting for less. A device without peers gets the commonest manufacturer.
     """
-    devices = materialize(_devices(Tables(spark, source)))
-    trains = ~F.col("is_holdout") & F.col("known_manufacturer").isNotNull()
-    groups = F.explode(F.array(*(_group_key(number, columns) for number, columns in enumerate(PEER_GROUPS))))
-    memberships = without_nulls(devices.withColumn("peer_group", groups), "peer_group")
+    devices = materialize(_devices(Tables(spark, source)).withColumn("profile", _group_key(PROFILE)))
+    vote = F.when(~F.col("is_holdout"), F.col("known_manufacturer")).alias("vote")
+    # Devices with one profile have the same peers, so from here on they are one row.
+    profiles = materialize(devices.groupBy("profile", *PROFILE, vote).agg(F.count("*").alias("voters")))
+    groups = [F.when(all_present(columns), _group_key(columns)) for columns in PEER_GROUPS]
+    memberships = without_nulls(profiles.withColumn("peer_group", F.explode(F.array(*groups))), "peer_group")
 
-    votes = memberships.where(trains).groupBy("peer_group", "known_manufacturer").count()
-    winner = most_common("known_manufacturer", "count").alias("winner")
-    verdicts = votes.groupBy("peer_group").agg((F.max("count") / (F.sum("count") + 0.5)).alias("clarity"), winner)
-    by_device = skew_join(memberships.select("id", "peer_group"), verdicts, "peer_group").groupBy("id")
-    choices = by_device.agg(F.max(F.struct("clarity", "winner"))["winner"].alias("choice"))
+    winner = most_common("vote", "votes").alias("winner")
+    clarity = (F.max("votes") / (F.sum("votes") + 0.5)).alias("clarity")
+    verdicts = _tally(memberships, "peer_group").groupBy("peer_group").agg(clarity, winner)
+    by_profile = skew_join(memberships.select("profile", "peer_group"), verdicts, "peer_group").groupBy("profile")
+    choices = by_profile.agg(F.max(F.struct("clarity", "winner"))["winner"].alias("choice"))
 
-    commonest = devices.where(trains).groupBy("known_manufacturer").count().agg(winner).scalar()
-    predicted = F.coalesce("choice", commonest).alias("predicted_manufacturer")
-    return devices.join(choices, "id", "left").select("id", "known_manufacturer", "is_holdout", predicted)
+    predicted = F.coalesce("choice", _tally(profiles).agg(winner).scalar()).alias("predicted_manufacturer")
+    return skew_join(devices, choices, "profile", "left").select("id", "known_manufacturer", "is_holdout", predicted)
 
 
 def _devices(tables: Tables) -> DataFrame:
@@ -58,7 +63,10 @@ def _devices(tables: Tables) -> DataFrame:
     )
 
 
-def _group_key(number: int, columns: tuple[str, ...]) -> Column:
-    """A short key of the device's group, or null if it lacks one of the attributes."""
-    lacks_one = F.array_contains(F.array(*(F.isnull(column) for column in columns)), True)
-    return F.when(~lacks_one, F.xxhash64(F.lit(number), *columns))
+def _tally(profiles: DataFrame, *keys: str) -> DataFrame:
+    return without_nulls(profiles, "vote").groupBy(*keys, "vote").agg(F.sum("voters").alias("votes"))
+
+
+def _group_key(columns: Sequence[str]) -> Column:
+    """A short key for the values of some attributes, which also tells different sets of attributes apart."""
+    return F.xxhash64(*(part for column in columns for part in (F.lit(column), F.col(column))))

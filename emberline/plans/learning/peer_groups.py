@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from emberline.operators.similarity import jaccard, minhash_neighbours
 from emberline.operators.skew import skew_join, spread
 from emberline.plans.facts import CELL, sightings
-from emberline.plans.learning.clustering import fit_k_means
+from emberline.plans.learning.clustering import k_means
 from emberline.sources.scratch import materialize
 from emberline.sources.tables import Source, Tables
 
@@ -75,5 +75,6 @@ def _assign_segments(mixes: DataFrame, segments: int, seed: int) -> DataFrame:
     shares = by_dimension.agg((F.sum("count") / F.max("unit_count")).alias("share"))
     sparse = shares.groupBy("building_id").agg(F.map_from_entries(F.collect_list(F.struct("dimension", "share"))).alias("mix"))
     dense = F.transform(F.sequence(F.lit(0), F.lit(len(types))), lambda dimension: F.zeroifnull(F.col("mix")[dimension]))
-    model, points = fit_k_means(sparse.select("building_id", array_to_vector(dense).alias("features")), "building_id", k=segments, seed=seed)
-    return model.transform(points).select("building_id", F.col("prediction").alias("segment"))
+    points = sparse.select("building_id", array_to_vector(dense).alias("features"))
+    clustered, _ = k_means(points, "building_id", k=segments, maxIter=50, tol=1e-3, seed=seed)
+    return clustered.select("building_id", F.col("cluster").alias("segment"))

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
-from pyspark.ml.feature import IDF, CountVectorizer, StopWordsRemover
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.functions.text import words
 from emberline.operators.skew import skew_join, spread
 from emberline.plans.facts import distinct_notes
-from emberline.plans.learning.clustering import fit_k_means
+from emberline.plans.learning.clustering import k_means
 from emberline.sources.scratch import materialize
 from emberline.sources.tables import Source, Tables
 
@@ -20,6 +22,9 @@ MAX_VOCABULARY = 2**14
 MIN_WORDINGS = 3
 MIN_SHARE_OF_WORDINGS = 0.0005
 
+# A word that nearly all of them have tells no theme from another.
+MAX_SHARE_OF_WORDINGS = 0.9
+
 
 def note_topics(spark: SparkSession, source: Source, *, topics: int = 24, words_per_topic: int = 8, seed: int = 0) -> DataFrame:
     """Every distinct note with its ``topic``, that topic's leading words and the stages that it covers.
@@ -45,24 +50,31 @@ def _content_words(column: str) -> Column:
 
 def _cluster(wordings: DataFrame, topics: int, words_per_topic: int, seed: int) -> tuple[DataFrame, list[list[str]]]:
     """The wordings that have a vocabulary word, each with its ``topic``, and the topics' leading words."""
-    min_wordings = max(MIN_WORDINGS, wordings.count() * MIN_SHARE_OF_WORDINGS)
-    counter = CountVectorizer(inputCol="wording", outputCol="counts", vocabSize=MAX_VOCABULARY, minDF=min_wordings)
-    # A word that every wording has gets no weight, and a vector of zeros has no direction.
-    vocabulary = counter.setMaxDF(1 - 1e-12).fit(wordings)
-    known = wordings.where(F.arrays_overlap("wording", _word_array(vocabulary.vocabulary)))
-    if not vocabulary.vocabulary:
-        return known.withColumn("topic", F.lit(None).cast("int")), []
-
-    weights = IDF(inputCol="counts", outputCol="features").fit(vocabulary.transform(wordings))
-    vectors = weights.transform(vocabulary.transform(known)).drop("counts")
-    model, vectors = fit_k_means(vectors, "wording", k=topics, distanceMeasure="cosine", maxIter=20, seed=seed)
-
-    terms = vocabulary.vocabulary
+    weights = _vocabulary(wordings)
+    if not weights:
+        return wordings.limit(0).withColumn("topic", F.lit(0)), []
+    terms = list(weights)
+    counter = CountVectorizerModel.from_vocabulary(terms, inputCol="wording", outputCol="counts")
+    weigher = ElementwiseProduct(scalingVec=list(weights.values()), inputCol="counts", outputCol="features")
+    known = wordings.where(F.arrays_overlap("wording", _word_array(terms)))
+    vectors = weigher.transform(counter.transform(known)).drop("counts")
+
+    clustered, centres = k_means(vectors, "wording", k=topics, distanceMeasure="cosine", maxIter=20, seed=seed)
     leading_words = [
         [terms[index] for index in np.argsort(-centre, kind="stable")[:words_per_topic] if centre[index] > 0]
-        for centre in model.clusterCenters()
+        for centre in centres
     ]
-    return model.transform(vectors).select("wording", "stages", F.col("prediction").alias("topic")), leading_words
+    return clustered.select("wording", "stages", F.col("cluster").alias("topic")), leading_words
+
+
+def _vocabulary(wordings: DataFrame) -> dict[str, float]:
+    """The commonest telling words, each with its inverse document frequency."""
+    total = wordings.count()
+    counts = wordings.select(F.explode("wording").alias("word")).groupBy("word").count()
+    fewest, most = max(MIN_WORDINGS, total * MIN_SHARE_OF_WORDINGS), total * MAX_SHARE_OF_WORDINGS
+    telling = counts.where(F.col("count").between(fewest, most))
+    commonest = telling.orderBy(F.desc("count"), "word").limit(MAX_VOCABULARY)
+    return {word: math.log(total / count) for word, count in commonest.collect()}
 
 
 def _word_array(values: list[str]) -> Column:

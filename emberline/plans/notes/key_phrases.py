@@ -10,6 +10,7 @@ from emberline.operators.filters import without_nulls
 from emberline.operators.skew import skew_join
 from emberline.operators.summaries import top_per_group
 from emberline.plans.facts import distinct_notes
+from emberline.sources.scratch import materialize
 from emberline.sources.tables import Source, Tables
 
 
@@ -23,8 +24,9 @@ def top_failure_phrases(spark: SparkSession, source: Source, *, top: int = 10) -
     """The noun phrases that technicians use for the most deficiencies of each failure type."""
     tables = Tables(spark, source)
     stages = without_nulls(tables.deficiency_stages)
-    noted = skew_join(stages, phrases.noun_phrases(stages.select("note").distinct(), "note", tables.lexicon), "note")
-    uses = noted.select("failure_types", "deficiency_id", F.explode("phrases").alias("phrase"))
+    # Unless the phrases are written out, Spark extracts them again from every stage to filter early.
+    found = materialize(phrases.noun_phrases(stages.select("note").distinct(), "note", tables.lexicon))
+    uses = skew_join(stages, found, "note").select("failure_types", "deficiency_id", F.explode("phrases").alias("phrase"))
     counts = uses.groupBy("failure_types", "phrase").agg(F.count_distinct("deficiency_id").alias("deficiency_count"))
     ranked = top_per_group(counts, ["failure_types"], [F.desc("deficiency_count"), F.asc("phrase")], top)
     return ranked.select("failure_types", "rank", "phrase", "deficiency_count")

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.functions.missing import UNKNOWN
-from emberline.operators.filters import drop_unresolved, vertex_type_filter, without_nulls
+from emberline.operators.filters import drop_unresolved, without_nulls
 from emberline.operators.graph import with_ends
-from emberline.operators.ownership import BUILDING
+from emberline.operators.ownership import building_vertices
 from emberline.operators.shaping import project_rename
 from emberline.operators.skew import skew_join
 from emberline.plans.facts import placements, vertices
@@ -39,7 +39,7 @@ def unplaced_devices(spark: SparkSession, source: Source) -> DataFrame:
 def ownership_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """Devices with several possible parents or buildings, among which the inventory has to pick one."""
     tables = Tables(spark, source)
-    buildings = vertex_type_filter(vertices(tables), BUILDING).select(F.col("_id").alias("owner"), F.lit(True).alias("is_building"))
+    buildings = building_vertices(vertices(tables)).select(F.col("_id").alias("owner"), F.lit(True).alias("is_building"))
     edges = project_rename(tables.owns, {"_to": "_id", "_from": "owner"}).distinct()
     direct = skew_join(edges, buildings, "owner", "left").fillna(False)
     above_owner = project_rename(direct.where("is_building"), {"_id": "middle", "owner": "owner", "is_building": "is_building"})

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.operators.filters import vertex_type_filter
 from emberline.operators.graph import (
     connected_components,
     nearest_labels,
@@ -14,7 +13,7 @@ from emberline.operators.graph import (
     strong_components,
     with_ends,
 )
-from emberline.operators.ownership import BUILDING
+from emberline.operators.ownership import BUILDING, building_vertices
 from emberline.operators.shaping import project_rename, union_all
 from emberline.operators.skew import skew_join
 from emberline.plans.facts import vertices
@@ -25,7 +24,7 @@ from emberline.sources.tables import Source, Tables
 def building_at_any_depth(spark: SparkSession, source: Source) -> DataFrame:
     """Every device's nearest building and its ``depth``, which recovers those beyond the inventory's two hops."""
     tables = Tables(spark, source)
-    buildings = vertex_type_filter(vertices(tables), BUILDING)
+    buildings = building_vertices(vertices(tables))
     owners = tables.owns.select(F.col("_to").alias("node"), F.col("_from").alias("via"), F.lit(1).alias("hops")).distinct()
     labels = buildings.select(F.col("_id").alias("via"), F.col("_id").alias("label"))
     nearest = nearest_labels(

@@ -10,10 +10,9 @@ from emberline.operators.shaping import union_all
 from emberline.period import DEFAULT_PERIOD, Period
 from emberline.sources.files import Location
 from emberline.sources.report_folder import ReportFolder
+from emberline.sources.schemas import DATED_BY
 from emberline.sources.tables import Source, Tables
 
-_DATED_BY = {"inspections": "end_date", "deficiencies": "last_updated_at"}
-
 
 def stage_notes_csv_export(spark: SparkSession, source: Source, *, report_dir: Location | None = None) -> DataFrame:
     """Save the technicians' notes as the CSV table ``stage_notes`` and return them as read back."""
@@ -30,15 +29,15 @@ def report_sink(
     Returns what the folder holds of the two afterwards: the rows per table and calendar year.
     """
     tables = Tables(spark, source)
-    tables.require(*_DATED_BY)
+    tables.require(*DATED_BY)
     folder = ReportFolder(spark, report_dir)
-    for name in _DATED_BY:
+    for name in DATED_BY:
         folder.save(name, tables.read(name))
     folder.save("deficiencies", date_range_filter(tables.deficiencies, "last_updated_at", period))
 
     years = union_all(
-        folder.read(name).select(F.lit(name).alias("table_name"), F.year(_DATED_BY[name]).alias("year"))
+        folder.read(name).select(F.lit(name).alias("table_name"), F.year(DATED_BY[name]).alias("year"))
         for name in folder.table_names()
-        if name in _DATED_BY
+        if name in DATED_BY
     )
     return years.groupBy("table_name", "year").agg(F.count("*").alias("row_count"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +13,10 @@ from emberline.functions.missing import default_record
 from emberline.operators.filters import allowlist_filter, drop_unresolved, model_filter, without_nulls
 from emberline.operators.joins import join_tenants
 from emberline.operators.ordering import sort_by_customer
-from emberline.operators.ownership import PARENT_FIELDS, parent_lookup
+from emberline.operators.ownership import PARENT_FIELDS, ancestor_lookup, building_vertices, parent_lookup
 from emberline.operators.shaping import blank_fill, merge_records, record
 from emberline.operators.summaries import pivot_count
-from emberline.plans.facts import placements, vertices
+from emberline.plans.facts import vertices
 from emberline.sources.files import Location
 from emberline.sources.report_folder import ReportFolder
 from emberline.sources.tables import Source, Tables
@@ -57,12 +57,13 @@ def inventory_pivot(
     Saves ``inventory_raw`` and, laid out for readers, ``inventory_pivot``. The result is for programs:
     it has a numeric column for each of ``models``, whether or not the model occurs.
     """
+    columns = model_columns(models)
     tables = Tables(spark, source)
     tables.require(*INPUTS)
     folder = ReportFolder(spark, report_dir)
     devices = folder.save("inventory_raw", device_list(tables, models))
     folder.save("inventory_pivot", pivot_for_readers(devices))
-    return model_pivot(devices, models)
+    return model_pivot(devices, columns)
 
 
 def device_list(tables: Tables, models: Iterable[str]) -> DataFrame:
@@ -75,7 +76,9 @@ def device_list(tables: Tables, models: Iterable[str]) -> DataFrame:
 
 def describe_devices(tables: Tables, devices: DataFrame) -> DataFrame:
     """The customer, parent, building and own attributes of each of ``devices`` that has a building."""
-    placed = parent_lookup(devices.join(placements(tables), "_id"), tables.owns, vertices(tables))
+    buildings = building_vertices(vertices(tables))
+    parents = parent_lookup(devices, tables.owns, vertices(tables), buildings)
+    placed = devices.join(ancestor_lookup(tables.owns, buildings), "_id").join(parents, "_id", "left")
     records = {
         "customer": record(CUSTOMER_FIELDS),
         "parent": default_record(F.col("parent"), PARENT_FIELDS.values()),
@@ -87,17 +90,20 @@ def describe_devices(tables: Tables, devices: DataFrame) -> DataFrame:
 
 def model_columns(models: Iterable[str]) -> dict[str, str]:
     """The pivot column of each model, such as ``model_4100es``, in sorted order."""
-    return {model: "model_" + re.sub(r"\W", "_", model.lower()) for model in sorted(models, key=str.lower)}
+    columns = {model: "model_" + re.sub(r"\W", "_", model.lower()) for model in sorted(models, key=str.lower)}
+    if len(set(columns.values())) < len(columns):
+        raise ValueError(f"the models must give distinct column names: {columns}")
+    return columns
 
 
-def model_pivot(devices: DataFrame, models: Iterable[str]) -> DataFrame:
-    """Counts of a device list, with a column for each of ``models``."""
-    return pivot_count(devices, PIVOT_KEYS, "device_model", "device_id", model_columns(models))
+def model_pivot(devices: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Counts of a device list in the given :func:`model_columns`."""
+    return pivot_count(devices, PIVOT_KEYS, "device_model", "device_id", columns)
 
 
 def pivot_for_readers(devices: DataFrame) -> DataFrame:
     """The pivot in order, with columns only for the models that occur and absent cells blank."""
     # The device list holds only the models that the caller named, so few values are collected.
     observed = without_nulls(devices, *PIVOT_KEYS).select("device_model").distinct().collect()
-    pivot = model_pivot(devices, [row.device_model for row in observed])
+    pivot = model_pivot(devices, model_columns(row.device_model for row in observed))
     return blank_fill(pivot, pivot.columns[len(PIVOT_KEYS) :]).orderBy(*PIVOT_KEYS)

@@ -8,6 +8,7 @@ from emberline.functions.dates import slice_id
 from emberline.operators.filters import allowlist_filter, date_range_filter
 from emberline.operators.joins import join_inspections, join_names
 from emberline.period import DEFICIENCY_SLICE_MONTHS, DEVICE_SLICE_MONTHS, Period
+from emberline.sources.scratch import materialize
 from emberline.sources.tables import Tables
 
 # The reports group by names, so equally named buildings of a customer share their rows.
@@ -29,9 +30,11 @@ def listed_devices(tables: Tables, period: Period) -> DataFrame:
     """The device rows in scope, with both names and their ``slice_id``; ``device_type`` is still raw.
 
     The inspections are narrowed and named first, so the far larger device table is joined once.
+    Writing them out tells the planner their true size, which spares the devices a shuffle if it is small.
     """
     inspections = _in_scope(tables, tables.inspections, "end_date", period, DEVICE_SLICE_MONTHS)
-    return join_inspections(tables.devices.withColumnRenamed("type", "device_type"), inspections)
+    narrowed = materialize(inspections.select("id", "slice_id", *NAMES))
+    return join_inspections(tables.devices.withColumnRenamed("type", "device_type"), narrowed)
 
 
 def distinct_per_slice(rows: DataFrame, *columns: str) -> DataFrame:

@@ -70,5 +70,5 @@ def stage_comments(spark: SparkSession, source: Source) -> DataFrame:
 
 def pivot_with_blanks(spark: SparkSession, source: Source, *, models: Sequence[str] = DEFAULT_MODELS) -> DataFrame:
     """The inventory pivot as text with absent cells blank, and a column for every model."""
-    pivot = model_pivot(device_list(Tables(spark, source), models), models)
-    return blank_fill(pivot, model_columns(models).values())
+    columns = model_columns(models)
+    return blank_fill(model_pivot(device_list(Tables(spark, source), models), columns), columns.values())

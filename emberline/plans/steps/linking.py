@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from emberline.functions.missing import default_record
 from emberline.operators.joins import join_inspections, join_modes_to_models, join_names, join_stages, join_tenants
-from emberline.operators.ownership import parent_lookup
+from emberline.operators.ownership import building_vertices, parent_lookup
 from emberline.operators.shaping import project_rename, record
 from emberline.period import DEFAULT_PERIOD, Period
 from emberline.plans.facts import placements, vertices
@@ -28,7 +28,8 @@ def named_deficiencies(spark: SparkSession, source: Source) -> DataFrame:
 def staged_deficiencies(spark: SparkSession, source: Source) -> DataFrame:
     """Each named deficiency with each of its distinct stages."""
     deficiencies = named_deficiencies(spark, source).select("id", *GROUP).distinct()
-    return join_stages(deficiencies, Tables(spark, source).deficiency_stages.distinct())
+    staged = join_stages(deficiencies, Tables(spark, source).deficiency_stages.distinct())
+    return staged.select(*deficiencies.columns, "failure_types", "note")
 
 
 def named_devices(spark: SparkSession, source: Source) -> DataFrame:
@@ -47,8 +48,8 @@ def tenant_devices(spark: SparkSession, source: Source) -> DataFrame:
 def device_parents(spark: SparkSession, source: Source) -> DataFrame:
     """The parent of each registered device that has one."""
     tables = Tables(spark, source)
-    found = parent_lookup(tables.v_devices, tables.owns, vertices(tables))
-    return found.where(F.col("parent").isNotNull()).select("_id", "parent.*")
+    parents = parent_lookup(tables.v_devices, tables.owns, vertices(tables), building_vertices(vertices(tables)))
+    return parents.select("_id", "parent.*")
 
 
 def device_buildings(spark: SparkSession, source: Source) -> DataFrame:

@@ -14,8 +14,10 @@ from emberline.sources.report_folder import ReportFolder
 from emberline.sources.schemas import SCHEMAS
 from emberline.sources.scratch import materialize
 
-# Columns of v_devices that the exported documents spell differently.
-DEVICE_ATTRIBUTES = {"tenant_key": "tenantKey", "instance_id": "instanceId"}
+COLLECTIONS = ("tenants", "v_buildings", "v_devices", "owns")
+
+# Columns that the exported documents spell differently.
+EXPORTED_NAMES = {"tenant_key": "tenantKey", "instance_id": "instanceId"}
 
 _BROKEN = "_broken_line"
 
@@ -40,15 +42,24 @@ def document_scan(spark: SparkSession, path: files.Location, schema: StructType)
     )
 
 
-def load_device_documents(
-    spark: SparkSession, path: files.Location, *, report_dir: files.Location | None = None
+def load_collection(
+    spark: SparkSession, path: files.Location, name: str, *, report_dir: files.Location | None = None
 ) -> DataFrame:
-    """Load exported devices as ``v_devices`` rows.
+    """Load an export as the input table ``name``.
 
-    Broken lines are saved as they came in the text table ``device_document_quarantine``.
+    Broken lines are saved as they came in the text table ``NAME_quarantine``.
     """
-    columns = SCHEMAS["v_devices"]
-    exported = [StructField(DEVICE_ATTRIBUTES.get(field.name, field.name), field.dataType) for field in columns]
+    exported = [StructField(EXPORTED_NAMES.get(field.name, field.name), field.dataType) for field in SCHEMAS[name]]
     documents = document_scan(spark, path, StructType(exported))
-    ReportFolder(spark, report_dir).save("device_document_quarantine", documents.broken_lines, "text")
-    return documents.rows.toDF(*columns.names)
+    ReportFolder(spark, report_dir).save(f"{name}_quarantine", documents.broken_lines, "text")
+    return documents.rows.toDF(*SCHEMAS[name].names)
+
+
+def document_source(
+    spark: SparkSession, folder: files.Location, *, report_dir: files.Location | None = None
+) -> dict[str, DataFrame]:
+    """Load the device register from ``FOLDER/NAME.jsonl``, for use as a job's ``source``."""
+    return {
+        name: load_collection(spark, files.join(folder, f"{name}.jsonl"), name, report_dir=report_dir)
+        for name in COLLECTIONS
+    }

@@ -19,6 +19,12 @@ def join(parent: Location, *names: str) -> str:
     return "/".join([os.fspath(parent).rstrip("/"), *names])
 
 
+def exists(spark: SparkSession, path: Location) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.exists(hadoop_path)
+
+
 def subfolders(spark: SparkSession, path: Location) -> list[str]:
     """The sorted names of the folders in ``path``; none if it does not exist."""
     file_system, folder = _resolve(spark, path)
@@ -35,8 +41,7 @@ def write_new(writer: DataFrameWriter, path: str) -> None:
 
 def is_finished(spark: SparkSession, path: str) -> bool:
     """Whether the write to ``path`` ran to its end."""
-    file_system, marker = _resolve(spark, join(path, "_SUCCESS"))
-    return file_system.exists(marker)
+    return exists(spark, join(path, "_SUCCESS"))
 
 
 def discard(spark: SparkSession, path: str) -> None:

@@ -50,6 +50,10 @@ class ReportFolder:
         reader = csv_reader(self.spark) if file_format == "csv" else self.spark.read.format(file_format)
         return reader.load(version.path, schema=schema, **files.STRICT_READ)
 
+    def read_in_order(self, name: str) -> DataFrame:
+        """A Parquet table in the order in which it was saved; a plain read takes the largest file first."""
+        return self.read(name).orderBy("_metadata.file_name", "_metadata.row_index")
+
     def current(self, name: str) -> Version | None:
         """The newest finished version of a table; its ``path`` is what other tools should read."""
         return max(finished_versions(self.spark, self._table_path(name)), default=None)

@@ -48,3 +48,6 @@ SCHEMAS = {
     ),
     "owns": _columns(_from=_TEXT, _to=_TEXT),
 }
+
+# The column that dates the rows of a table, where it has one.
+DATED_BY = {"inspections": "end_date", "deficiencies": "last_updated_at"}

@@ -15,6 +15,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from emberline.session import is_local
 from emberline.sources import files
 
 _scope: ContextVar[list[str]] = ContextVar("scratch_scope")
@@ -55,7 +56,7 @@ def _scratch_root(spark: SparkSession) -> str:
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if shared:
         return files.join(shared, f"emberline-{context.applicationId}")
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     return f"file://{_local_folder().name}"
 

@@ -86,5 +86,13 @@ class Tables:
         return files.join(self._source, f"{name}.parquet")
 
 
+def folder_source(spark: SparkSession, folder: files.Location) -> dict[str, DataFrame]:
+    """The input tables that a folder holds, for mixing with tables from elsewhere."""
+    tables = Tables(spark, folder)
+    present = [name for name in SCHEMAS if files.exists(spark, files.join(folder, f"{name}.parquet"))]
+    tables.require(*present)
+    return {name: tables.read(name) for name in present}
+
+
 def _declared_columns(rows: DataFrame, name: str) -> DataFrame:
     return rows.select(*(F.col(field.name).cast(field.dataType).alias(field.name) for field in SCHEMAS[name]))

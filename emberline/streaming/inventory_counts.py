@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.functions.dates import creation_year
-from emberline.operators.filters import drop_unresolved, model_filter
-from emberline.operators.ownership import ancestor_lookup
+from emberline.operators.filters import drop_unresolved, model_filter, vertex_type_filter
+from emberline.operators.ownership import BUILDING, ancestor_lookup
 from emberline.operators.summaries import group_count
 from emberline.plans.reports.inventory import DEFAULT_MODELS
 from emberline.sources.files import Location
@@ -35,7 +35,7 @@ def stream_inventory_counts(
     tables = Tables(spark, source)
     job = StreamJob(spark, "inventory_counts", state_dir, every)
     with scratch_scope(spark):
-        nearest = ancestor_lookup(tables.owns, tables.v_buildings)
+        nearest = ancestor_lookup(tables.owns, vertex_type_filter(tables.v_buildings, BUILDING))
         buildings = materialize(nearest.select("_id", F.col("ancestor_key").alias("building_id")))
         devices = model_filter(tables.stream("v_devices"), models).withColumn("year", creation_year("created"))
         placed = drop_unresolved(devices.join(buildings, "_id"), ["tenant_key", "building_id"])

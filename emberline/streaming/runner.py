@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from emberline.session import SHUFFLE_PARTITIONS, shuffle_partitions
 from emberline.sources import files
 from emberline.sources.keyed_table import KeyedTable
 from emberline.sources.scratch import scratch_path, scratch_scope
@@ -67,9 +68,10 @@ class StreamJob:
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """A stream copies the session's settings when it starts, so they are needed only for that moment."""
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+    settings = {**STATE_SETTINGS, SHUFFLE_PARTITIONS: str(shuffle_partitions(spark))}
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import importlib
+import importlib.util
 import math
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
+from emberline.catalog import Job
 from emberline.sources.schemas import SCHEMAS
 
 _SPARK_TYPES = {
@@ -33,6 +36,25 @@ def database(folder: Path | str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_of(job: Job) -> str | None:
+    """The SQL that stands beside a job under the job's name in capitals, if there is any."""
+    module = f"{job.__module__.rpartition('.')[0]}.sql"
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), job.__name__.upper(), None)
+
+
+def query(folder: Path | str, sql: str) -> list[tuple]:
+    """The rows that DuckDB gives for ``sql`` over the tables of ``folder``."""
+    with database(folder) as connection:
+        return connection.sql(sql).fetchall()
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text; once the result has been collected, the plan that actually ran."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     """The rows as plain tuples, in the result's order."""
     return [tuple(row) for row in result.collect()]
