@@ -28,9 +28,11 @@ def simple_edges(edges: DataFrame) -> DataFrame:
 
 def with_ends(edges: DataFrame, nodes: DataFrame, value: str, how: str = "inner") -> DataFrame:
     """Add the ``value`` that ``nodes`` has for each end of an edge, as ``at_from`` and ``at_to``."""
+    joined = edges
     for end in ("_from", "_to"):
-        edges = skew_join(edges, project_rename(nodes, {"node": end, value: f"at{end}"}), end, how)
-    return edges
+        values = project_rename(nodes, {"node": end, value: f"at{end}"})
+        joined = skew_join(joined, values, end, how, skewed_like=edges.select(end))
+    return joined
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -18,12 +18,14 @@ def join_names(rows: DataFrame, customers: DataFrame, buildings: DataFrame) -> D
     """Add ``customer_name`` and ``building_name`` to deficiencies, inspections or counts of them."""
     customer_names = project_rename(customers, {"id": "tenant_id", "name": "customer_name"})
     building_names = project_rename(buildings, {"id": "building_id", "name": "building_name"})
-    return skew_join(skew_join(rows, customer_names, "tenant_id"), building_names, "building_id")
+    with_customer = skew_join(rows, customer_names, "tenant_id")
+    return skew_join(with_customer, building_names, "building_id", skewed_like=rows.select("building_id"))
 
 
 def join_stages(deficiencies: DataFrame, stages: DataFrame) -> DataFrame:
-    """One row for each deficiency row and stage of that deficiency."""
-    return skew_join(stages.withColumnRenamed("deficiency_id", "id"), deficiencies, "id")
+    """One row for each deficiency row and distinct stage of that deficiency."""
+    distinct_stages = stages.distinct().withColumnRenamed("deficiency_id", "id")
+    return skew_join(distinct_stages, deficiencies, "id", skewed_like=stages.select("deficiency_id"))
 
 
 def join_inspections(devices: DataFrame, inspections: DataFrame) -> DataFrame:

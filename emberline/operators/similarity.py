@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from emberline.operators.ordering import last_before, running
 from emberline.operators.skew import skew_join
+from emberline.sources.scratch import materialize
 
 
 def edit_distance_join(probes: DataFrame, targets: DataFrame, limit: int) -> DataFrame:
@@ -62,15 +63,14 @@ def jaccard(pairs: DataFrame, members: DataFrame) -> DataFrame:
     The smaller set's items are looked up in the larger one, so no set is ever gathered in one row.
     """
     sizes = members.groupBy("set_id").count()
+    sized = materialize(pairs)
     for side in ("one", "other"):
-        pairs = skew_join(pairs, sizes.toDF(side, f"{side}_size"), side)
+        sized = skew_join(sized, sizes.toDF(side, f"{side}_size"), side)
     sets = [F.struct(F.col(f"{side}_size").alias("size"), F.col(side).alias("id")) for side in ("one", "other")]
-    by_size = pairs.select(
-        F.least(*sets)["id"].alias("one"),
-        F.greatest(*sets)["id"].alias("other"),
-        (F.col("one_size") + F.col("other_size")).alias("both_sizes"),
-    )
+    smaller, larger = F.least(*sets)["id"].alias("one"), F.greatest(*sets)["id"].alias("other")
+    by_size = materialize(sized.select(smaller, larger, (F.col("one_size") + F.col("other_size")).alias("both_sizes")))
+
     items = skew_join(by_size, members.withColumnRenamed("set_id", "one"), "one")
-    shared = skew_join(items, members.withColumnRenamed("set_id", "other"), ["other", "item"], "left_semi")
-    counts = shared.groupBy("one", "other", "both_sizes").count()
-    return counts.select("one", "other", (F.col("count") / (F.col("both_sizes") - F.col("count"))).alias("similarity"))
+    shared = items.join(members.withColumnRenamed("set_id", "other"), ["other", "item"], "left_semi")
+    similarity = F.count("*") / (F.col("both_sizes") - F.count("*"))
+    return shared.groupBy("one", "other", "both_sizes").agg(similarity.alias("similarity")).drop("both_sizes")

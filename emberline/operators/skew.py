@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberline.session import fits_broadcast, input_bytes, shuffle_partitions
+from emberline.session import broadcast_limit, estimated_bytes, input_bytes, shuffle_partitions
 
 # Spark reads this much in a single task anyway, so no key in it is worth splitting.
 SMALL_INPUT_BYTES = 4 * 1024**2
@@ -41,8 +41,9 @@ def skew_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied lookup rows")
     keys = [keys] if isinstance(keys, str) else list(keys)
+    limit = broadcast_limit(facts.sparkSession)
     hot = []
-    if input_bytes(facts) > SMALL_INPUT_BYTES and not fits_broadcast(lookup):
+    if input_bytes(facts) > min(SMALL_INPUT_BYTES, limit) and estimated_bytes(lookup) > limit:
         hot = hot_key_hashes(facts.select(*keys) if skewed_like is None else skewed_like)
     joined = salted_join(facts, lookup, keys, how, hot) if hot else facts.join(lookup, keys, how)
     return joined.select(*dict.fromkeys([*facts.columns, *joined.columns]))

@@ -94,7 +94,9 @@ def parent_child_models(spark: SparkSession, source: Source) -> DataFrame:
     products = without_nulls(tables.v_devices.select("_id", "manufacturer", "model"))
     parents = products.toDF("_from", "parent_manufacturer", "parent_model")
     children = products.toDF("_to", "child_manufacturer", "child_model")
-    links = skew_join(skew_join(simple_edges(tables.owns), parents, "_from"), children, "_to")
+    links = simple_edges(tables.owns)
+    for end, devices in (("_from", parents), ("_to", children)):
+        links = skew_join(links, devices, end, skewed_like=tables.owns.select(end))
 
     keys = [*parents.columns[1:], *children.columns[1:]]
     per_end = links.groupingSets([[*keys, "_from"], [*keys, "_to"]], *keys, "_from", "_to").count()

@@ -23,6 +23,10 @@ HASH_BUCKETS = 2**14
 # A listed word leaves its class only where the context makes another one this many times as likely.
 LEXICON_ODDS = 20.0
 
+# Function words and common verbs are few and soon listed, while new nouns keep coming. The lexicon
+# therefore understates the share of nouns among the words that it lacks.
+UNLISTED_NOUN_ODDS = 4.0
+
 # What the model sees of one occurrence of a word.
 CONTEXT = ["word", "shape", "word_before", "word_after", "tag_before", "tag_after"]
 
@@ -64,7 +68,7 @@ def _with_context(tokens: DataFrame) -> DataFrame:
 
     as_neighbour = {
         "word": F.when(F.col("shape") == "number", "0").otherwise(F.col("word")),
-        "tag": F.coalesce("listed_tag", F.when(F.col("shape").isin("number", "mark"), F.col("shape")), F.lit("unlisted")),
+        "tag": F.coalesce("listed_tag", F.when(F.col("shape").isin("number", "mark"), F.col("shape")), F.lit("N")),
     }
     in_text = Window.partitionBy("text_key").orderBy("position")
     before = {f"{name}_before": F.lag(value, 1, "edge").over(in_text) for name, value in as_neighbour.items()}
@@ -97,7 +101,8 @@ def _judge(contexts: DataFrame, tags: list[str]) -> DataFrame:
     usual = scored.groupBy("word").agg(F.array(*(F.avg(F.col("here")[index]) for index in range(len(tags)))).alias("usual"))
 
     def weighed(index: int, tag: str) -> Column:
-        prior = F.when(F.col("listed_tag").isNull(), F.col("usual")[index]).when(F.col("listed_tag") == tag, LEXICON_ODDS)
+        if_unlisted = F.col("usual")[index] * (UNLISTED_NOUN_ODDS if tag == "N" else 1.0)
+        prior = F.when(F.col("listed_tag").isNull(), if_unlisted).when(F.col("listed_tag") == tag, LEXICON_ODDS)
         return F.struct((F.col("here")[index] * prior.otherwise(1.0)).alias("score"), F.lit(tag).alias("tag"))
 
     best = F.greatest(*(weighed(index, tag) for index, tag in enumerate(tags)))["tag"]

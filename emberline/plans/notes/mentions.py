@@ -21,15 +21,21 @@ def note_model_mentions(spark: SparkSession, source: Source) -> DataFrame:
     tables = Tables(spark, source)
     products = materialize(sightings(tables, *CELL, "manufacturer", "model").distinct())
     cells = failures(tables, "id", *CELL).distinct().withColumnRenamed("id", "deficiency_id")
-    notes = without_nulls(tables.deficiency_stages.select("deficiency_id", "note")).distinct()
-    notes = notes.withColumn("note_key", text_key("note"))
+    stages = without_nulls(tables.deficiency_stages.select("deficiency_id", "note"))
+    stages = stages.withColumn("note_key", text_key("note"))
 
-    # Tokens carry a digest of their note; the text is joined back for the few that name a candidate.
+    # Each distinct note is split once. Its tokens carry a digest, and the text is joined back at the end.
+    notes = materialize(stages.select("note_key", "note").distinct())
     token = F.explode(F.array_distinct(F.regexp_extract_all("note", F.lit(_MODEL_TOKEN), 0))).alias("model")
-    named = skew_join(notes.select("deficiency_id", "note_key", token), products.select("model").distinct(), "model", "left_semi")
-    candidates = skew_join(skew_join(named, cells, "deficiency_id"), products, [*CELL, "model"])
+    models = materialize(products.select("model").distinct())
+    named = materialize(skew_join(notes.select("note_key", token), models, "model", "left_semi"))
+
+    said = materialize(skew_join(stages.drop("note"), named, "note_key").distinct())
+    candidates = skew_join(skew_join(said, cells, "deficiency_id"), products, [*CELL, "model"])
     mentions = candidates.select("deficiency_id", "note_key", "manufacturer", "model").distinct()
+    with_text = skew_join(mentions, notes, "note_key", skewed_like=said.select("note_key"))
 
     names_manufacturer = (F.col("manufacturer") != "") & F.contains(F.lower("note"), F.lower("manufacturer"))
-    by_candidate = skew_join(mentions, notes, ["deficiency_id", "note_key"]).groupBy("deficiency_id", "manufacturer", "model")
-    return by_candidate.agg(F.count("*").alias("note_count"), F.bool_or(names_manufacturer).alias("manufacturer_named"))
+    return with_text.groupBy("deficiency_id", "manufacturer", "model").agg(
+        F.count("*").alias("note_count"), F.bool_or(names_manufacturer).alias("manufacturer_named")
+    )

@@ -59,15 +59,16 @@ def approx_frequent_word_pairs(spark: SparkSession, source: Source, *, min_share
     reported = F.lit(math.ceil(1 / (min_share - 2 * tolerance)))
 
     notes = without_nulls(Tables(spark, source).deficiency_stages, "note").select(words("note").alias("words"))
-    pairs = notes.select(F.explode(word_pairs("words")).alias("pair"), F.spark_partition_id().alias("task"))
-    # Spark cannot combine zero sketches; a null, which is not counted, makes sure that there is one.
-    pairs = pairs.unionByName(spark.range(1).toDF("task"), allowMissingColumns=True)
-    sketches = pairs.groupBy(F.col("task") % SKETCH_GROUPS).agg(
-        F.call_function("approx_top_k_accumulate", F.col("pair"), tracked).alias("sketch"), F.count("pair").alias("pairs")
-    )
+    task_group = (F.spark_partition_id() % SKETCH_GROUPS).alias("task_group")
+    pairs = notes.select(task_group, F.explode(word_pairs("words")).alias("pair"))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("pair"), tracked)
+    sketches = pairs.groupBy("task_group").agg(sketch.alias("sketch"), F.count("*").alias("pairs"))
+
     combined = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
-    summary = sketches.agg(F.call_function("approx_top_k_estimate", combined, reported).alias("top"), F.sum("pairs").alias("total"))
+    top = F.call_function("approx_top_k_estimate", combined, reported)
+    # Spark fails on combining no sketches at all; with a group key, a task without rows never tries.
+    summary = sketches.groupBy(F.lit("all")).agg(top.alias("top"), F.sum("pairs").alias("total"))
 
-    estimates = without_nulls(summary.select(F.inline("top"), "total"))
+    estimates = summary.select(F.inline("top"), "total")
     frequent = estimates.where(F.col("count") >= F.col("total") * (min_share - tolerance))
     return frequent.select(F.col("item").alias("word_pair"), F.col("count").alias("count_estimate"))

@@ -16,7 +16,7 @@ from emberline.sources.tables import Source, Tables
 def failure_type_pareto(spark: SparkSession, source: Source, *, vital_percent: int = 80) -> DataFrame:
     """Rank the ways in which each device type fails, and mark those that make up the first 80%."""
     tables = Tables(spark, source)
-    labels = without_nulls(tables.deficiency_stages.select("deficiency_id", "failure_types")).distinct()
+    labels = without_nulls(tables.deficiency_stages.select("deficiency_id", "failure_types"))
     labelled = join_stages(failures(tables, "id", "device_type").distinct(), labels)
     counts = labelled.groupBy("device_type", "failure_types").agg(F.count("*").alias("deficiency_count"))
 

@@ -20,14 +20,15 @@ def model_failure_attribution(spark: SparkSession, source: Source) -> DataFrame:
     """How often each product fails in each way, sharing every failure equally among its candidate devices."""
     tables = Tables(spark, source)
     stock = _stock(tables)
-    labels = without_nulls(tables.deficiency_stages.select("deficiency_id", "failure_types")).distinct()
+    labels = without_nulls(tables.deficiency_stages.select("deficiency_id", "failure_types"))
     labelled = join_stages(failures(tables, "id", *CELL).distinct(), labels)
     failed = labelled.groupBy(*CELL, "failure_types").agg(F.count("*").alias("failures"))
-    exposed = skew_join(failed, stock.groupBy(*CELL).agg(F.sum("units").alias("cell_units")), CELL)
+    cell_units = stock.groupBy(*CELL).agg(F.sum("units").alias("cell_units"))
+    exposed = skew_join(materialize(failed), cell_units, CELL)
 
     share = F.col("failures") / F.col("cell_units") * F.col("units")
-    attributed = skew_join(stock, exposed, CELL).groupBy(*PRODUCT, "failure_types").agg(F.sum(share).alias("attributed"))
-    with_units = skew_join(attributed, _products(stock), PRODUCT)
+    by_product = skew_join(stock, exposed, CELL).groupBy(*PRODUCT, "failure_types")
+    with_units = by_product.agg(F.sum(share).alias("attributed")).join(_products(stock), PRODUCT)
     return with_units.withColumn("per_100_units", per_hundred("attributed", "unit_count"))
 
 

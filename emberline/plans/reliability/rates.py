@@ -88,7 +88,7 @@ def worst_buildings(
     }
     counts = side_by_side_counts(sides, SITE).where((F.col("failure_count") > 0) & (F.col("device_count") >= min_devices))
     order = [sortable_ratio("failure_count", "device_count").desc(), F.desc("failure_count"), F.asc("building_id")]
-    ranked = top_per_group(join_names(counts, tables.customers, tables.buildings), ["tenant_id"], order, top)
+    ranked = top_per_group(join_names(materialize(counts), tables.customers, tables.buildings), ["tenant_id"], order, top)
     return _with_rate(ranked.select("tenant_id", "rank", "building_id", "customer_name", "building_name", *sides))
 
 

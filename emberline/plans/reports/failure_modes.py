@@ -56,7 +56,7 @@ def mode_counts(tables: Tables, period: Period) -> DataFrame:
     """The failure modes with their counts. Both sides lose their repeats before they multiply in the join."""
     complete = without_nulls(listed_deficiencies(tables, period), *GROUP, "device_description")
     deficiencies = distinct_per_slice(complete, "id", *GROUP, "device_description")
-    staged = join_stages(deficiencies, without_nulls(tables.deficiency_stages).distinct())
+    staged = join_stages(deficiencies, without_nulls(tables.deficiency_stages))
     cleaned = staged.withColumn("device_type", normalize_type_mode("device_type"))
     return grand_total(cleaned, MODE, "id", "failure_count")
 

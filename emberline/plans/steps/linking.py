@@ -28,7 +28,7 @@ def named_deficiencies(spark: SparkSession, source: Source) -> DataFrame:
 def staged_deficiencies(spark: SparkSession, source: Source) -> DataFrame:
     """Each named deficiency with each of its distinct stages."""
     deficiencies = named_deficiencies(spark, source).select("id", *GROUP).distinct()
-    staged = join_stages(deficiencies, Tables(spark, source).deficiency_stages.distinct())
+    staged = join_stages(deficiencies, Tables(spark, source).deficiency_stages)
     return staged.select(*deficiencies.columns, "failure_types", "note")
 
 

@@ -54,7 +54,16 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate of ``rows`` is within the session's limit for broadcasts."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate of the size of ``rows``, by which it decides on a broadcast."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The size in bytes up to which the session broadcasts a side of a join."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def jvm_time_zone(spark: SparkSession) -> str:
+    """The default zone of the cluster's JVMs, which may differ from the session's zone."""
+    return spark._jvm.java.time.ZoneId.systemDefault().getId()

@@ -20,7 +20,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-        # A zone with daylight saving time shows up any step that depends on the session's zone.
+        # Two zones that are not UTC show up any step that depends on the session's or the JVM's.
+        "spark.driver.extraJavaOptions": "-Duser.timezone=Asia/Tokyo",
         "spark.sql.session.timeZone": "America/New_York",
     }
     session = build_session("local[*]", settings)

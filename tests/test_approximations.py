@@ -53,7 +53,9 @@ def test_age_quantiles(spark, tables):
             assert bisect_right(ages, age) / count >= quantile - 0.005
 
 
-def test_frequent_word_pairs(spark, tables):
+def test_frequent_word_pairs(spark, tables, configure):
+    # Without coalescing, some tasks have no sketch to merge.
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     notes = query(tables, r"SELECT regexp_extract_all(lower(note), '\p{L}+') FROM deficiency_stages WHERE note IS NOT NULL")
     exact = Counter(" ".join(pair) for (words,) in notes for pair in pairwise(words))
     assert_frequent_pairs(dict(rows_of(approx_frequent_word_pairs(spark, tables))), exact)

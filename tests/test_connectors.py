@@ -6,15 +6,17 @@ from datetime import date, datetime
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from emberline import cli
 from emberline.period import DEFAULT_PERIOD, Period
 from emberline.plans.reports import sql
+from emberline.session import jvm_time_zone
 from emberline.sources.allowlist import allowlist_source
 from emberline.sources.documents import COLLECTIONS, EXPORTED_NAMES, load_collection
 from emberline.sources.jdbc import database_source, fetch_deficiency_history, jdbc_sliced_scan, jdbc_table
 from emberline.sources.report_folder import ReportFolder
-from emberline.sources.schemas import SCHEMAS
+from emberline.sources.schemas import DATED_BY, SCHEMAS
 from emberline.sources.tables import Tables
 from tests.comparison import assert_matches_sql, assert_same_rows, plan_of, query, rows_of
 from tests.fleets import LEXICON, add_file
@@ -29,6 +31,10 @@ def connection(spark, awkward):
     url = "jdbc:derby:memory:inspections"
     for name in DATABASE_TABLES:
         rows = Tables(spark, awkward).read(name)
+        if name in DATED_BY:
+            # Spark's writer shifts times from UTC to the JVM's zone.
+            unshifted = F.convert_timezone(F.lit(jvm_time_zone(spark)), F.lit("UTC"), DATED_BY[name])
+            rows = rows.withColumn(DATED_BY[name], unshifted)
         rows.toDF(*map(str.upper, rows.columns)).write.jdbc(f"{url};create=true", f"source_{name}")
     return {"url": url}
 

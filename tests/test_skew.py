@@ -67,7 +67,7 @@ def test_joins_that_salting_would_falsify_are_refused(facts):
 @pytest.mark.parametrize("name", ["failure_mode", "inventory_raw", "deficiency_exclusions", "deficiency_status_history"])
 def test_jobs_give_the_same_rows_on_their_paths_for_large_data(spark, awkward, configure, monkeypatch, name):
     configure(NO_BROADCASTS)
-    for setting, value in {"SMALL_INPUT_BYTES": 0, "SAMPLE_FRACTION": 1.0, "MIN_SAMPLED_ROWS": 2}.items():
+    for setting, value in {"SAMPLE_FRACTION": 1.0, "MIN_SAMPLED_ROWS": 2}.items():
         monkeypatch.setattr(skew, setting, value)
     monkeypatch.setattr(deficiency_states, "MAX_UPDATES_IN_WINDOW", 1)
     job = catalog.jobs()[name]
