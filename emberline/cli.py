@@ -32,7 +32,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _reports(arguments: argparse.Namespace) -> None:
     """Run the standing reports, or finish a run that was stopped."""
-    spark = build_session(arguments.master)
+    spark = _session(arguments)
     period = Period(arguments.start, arguments.run_date)
     with scratch_scope(spark):
         source = _source(spark, arguments, fetch_period=period)
@@ -42,7 +42,7 @@ def _reports(arguments: argparse.Namespace) -> None:
 
 def _run(arguments: argparse.Namespace) -> None:
     """Run one job and save its result under the job's name."""
-    spark = build_session(arguments.master)
+    spark = _session(arguments)
     job = catalog.jobs()[arguments.job]
     parameters = inspect.signature(job).parameters
     shared = {
@@ -71,7 +71,7 @@ def _run(arguments: argparse.Namespace) -> None:
 
 def _export(arguments: argparse.Namespace) -> None:
     """Copy a saved table to CSV files for spreadsheets, as the table NAME_csv."""
-    folder = ReportFolder(build_session(arguments.master), arguments.output)
+    folder = ReportFolder(_session(arguments), arguments.output)
     name = f"{arguments.table}_csv"
     folder.save(name, folder.read_in_order(arguments.table), "csv")
     print(folder.current(name).path)
@@ -83,7 +83,13 @@ def _list(arguments: argparse.Namespace) -> None:
         print(f"{name:38}{inspect.getdoc(job).splitlines()[0].replace('``', '')}")
 
 
+def _session(arguments: argparse.Namespace) -> SparkSession:
+    return build_session(arguments.master, dict(setting.split("=", 1) for setting in arguments.conf))
+
+
 def _source(spark: SparkSession, arguments: argparse.Namespace, fetch_period: Period | None = None) -> Source:
+    """The input folder, with its columns checked and with the tables from elsewhere in place of its own."""
+    in_folder = folder_source(spark, arguments.input)
     tables = {}
     if arguments.customer_list:
         tables["customer_filter"] = allowlist_source(spark, arguments.customer_list, "csv")
@@ -92,13 +98,14 @@ def _source(spark: SparkSession, arguments: argparse.Namespace, fetch_period: Pe
         tables |= database_source(spark, settings["connection"], settings["tables"], fetch_period)
     if arguments.documents:
         tables |= document_source(spark, arguments.documents, report_dir=arguments.output)
-    return folder_source(spark, arguments.input) | tables if tables else arguments.input
+    return in_folder | tables if tables else arguments.input
 
 
 def _parser() -> argparse.ArgumentParser:
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--output", required=True, metavar="FOLDER", help="the report folder")
     output.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    output.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="override a Spark setting")
 
     inputs = argparse.ArgumentParser(add_help=False)
     inputs.add_argument("--input", required=True, metavar="FOLDER", help="holds the tables as NAME.parquet")

@@ -96,14 +96,15 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     while not (longest := paths.where(F.col("hops") == length)).isEmpty():
         first_legs = project_rename(longest, {"_from": "_from", "_to": "middle"})
         joined = skew_join(paths.withColumnRenamed("_from", "middle"), first_legs, "middle")
-        longer = joined.where(F.col("_from") != F.col("_to")).select("_from", "_to", (F.col("hops") + length).alias("hops"))
+        longer = joined.where(F.col("_from") != F.col("_to")).withColumn("hops", F.col("hops") + length).drop("middle")
         paths = materialize(paths.unionByName(longer).groupBy("_from", "_to").agg(F.min("hops").alias("hops")))
         length *= 2
     return paths
 
 
 def _undirected(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
-    return simple_edges(edges.select(F.least(one_end, other_end).alias("_from"), F.greatest(one_end, other_end).alias("_to")))
+    ordered = edges.select(F.least(one_end, other_end).alias("_from"), F.greatest(one_end, other_end).alias("_to"))
+    return simple_edges(ordered)
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ from emberline.operators.ordering import last_before, running
 from emberline.operators.skew import skew_join
 from emberline.sources.scratch import materialize
 
+PAIR = ("one", "other")
+
 
 def edit_distance_join(probes: DataFrame, targets: DataFrame, limit: int) -> DataFrame:
     """Every ``probe`` and ``target`` of two one-column tables whose edit ``distance`` is at most ``limit``.
@@ -36,7 +38,8 @@ def edit_distance_join(probes: DataFrame, targets: DataFrame, limit: int) -> Dat
     places = places.where((fewest_edits <= limit) & (cut(0) + F.col("shift") >= 0))
     sought = places.select("probe", "target_length", "piece_number", piece("probe", F.col("shift")))
 
-    candidates = skew_join(sought, pieces, ["target_length", "piece_number", "piece"]).select("probe", "target").distinct()
+    matches = skew_join(sought, pieces, ["target_length", "piece_number", "piece"])
+    candidates = matches.select("probe", "target").distinct()
     return candidates.withColumn("distance", F.levenshtein("probe", "target", limit)).where(F.col("distance") >= 0)
 
 
@@ -49,12 +52,14 @@ def minhash_neighbours(members: DataFrame, orderings: int, hashes: int, seed: in
     """
     member_hashes = members.withColumn("ordering", F.explode(F.sequence(F.lit(1), F.lit(orderings))))
     signature = {f"hash_{number}": F.hash(F.lit(seed), "ordering", F.lit(number), "item") for number in range(hashes)}
-    signatures = member_hashes.groupBy("ordering", "set_id").agg(*(F.min(value).alias(name) for name, value in signature.items()))
+    least_hashes = (F.min(value).alias(name) for name, value in signature.items())
+    signatures = member_hashes.groupBy("ordering", "set_id").agg(*least_hashes)
     signatures = signatures.withColumn("tie_break", F.hash(F.lit(seed), "ordering", "set_id"))
 
-    in_order = running(signatures, ["ordering"], [*signature, "tie_break", "set_id"], neighbour=last_before(F.col("set_id")))
+    order = [*signature, "tie_break", "set_id"]
+    in_order = running(signatures, ["ordering"], order, neighbour=last_before(F.col("set_id")))
     pairs = in_order.where(F.col("neighbour").isNotNull())
-    return pairs.select(F.least("set_id", "neighbour").alias("one"), F.greatest("set_id", "neighbour").alias("other")).distinct()
+    return pairs.select(F.least("set_id", "neighbour"), F.greatest("set_id", "neighbour")).toDF(*PAIR).distinct()
 
 
 def jaccard(pairs: DataFrame, members: DataFrame) -> DataFrame:
@@ -64,9 +69,9 @@ def jaccard(pairs: DataFrame, members: DataFrame) -> DataFrame:
     """
     sizes = members.groupBy("set_id").count()
     sized = materialize(pairs)
-    for side in ("one", "other"):
+    for side in PAIR:
         sized = skew_join(sized, sizes.toDF(side, f"{side}_size"), side)
-    sets = [F.struct(F.col(f"{side}_size").alias("size"), F.col(side).alias("id")) for side in ("one", "other")]
+    sets = [F.struct(F.col(f"{side}_size").alias("size"), F.col(side).alias("id")) for side in PAIR]
     smaller, larger = F.least(*sets)["id"].alias("one"), F.greatest(*sets)["id"].alias("other")
     by_size = materialize(sized.select(smaller, larger, (F.col("one_size") + F.col("other_size")).alias("both_sizes")))
 

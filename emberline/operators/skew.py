@@ -65,7 +65,7 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
 
 def hot_key_hashes(keys: DataFrame) -> list[int]:
     """The hashes of the keys that would fill more than half of an average shuffle partition."""
-    sample = keys.sample(SAMPLE_FRACTION, seed=0).select(F.xxhash64(*keys.columns).alias("key_hash"))
+    sample = keys.sample(fraction=SAMPLE_FRACTION, seed=1).select(F.xxhash64(*keys.columns).alias("key_hash"))
     counts = sample.rollup("key_hash").count().where(F.col("count") >= MIN_SAMPLED_ROWS)
     commonest = dict(counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1).collect())
     rows_per_task = commonest.pop(None, 0) / shuffle_partitions(keys.sparkSession)

@@ -40,12 +40,12 @@ def pivot_count(rows: DataFrame, keys: Sequence[str], pivot: str, value: str, co
     return groups.pivot(pivot, list(columns)).agg(F.count(value)).toDF(*keys, *columns.values())
 
 
-def side_by_side_counts(sides: Mapping[str, DataFrame], keys: Sequence[str], counted: Sequence[str] = ("id",)) -> DataFrame:
-    """Per group found on any side, each side's number of distinct ``counted`` values; 0 if none.
+def side_by_side_counts(sides: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame:
+    """Per group found on any side, each side's number of distinct ids; 0 if none.
 
     Stacking the sides spares a full outer join, whose hot keys Spark cannot split.
     """
-    return stack_sides(sides, [*keys, *counted]).distinct().groupBy(*keys).agg(*count_per_side(sides))
+    return stack_sides(sides, [*keys, "id"]).distinct().groupBy(*keys).agg(*count_per_side(sides))
 
 
 def stack_sides(sides: Mapping[str, DataFrame], columns: Sequence[str]) -> DataFrame:

@@ -27,7 +27,8 @@ def installed_base_growth(spark: SparkSession, source: Source, *, period: Period
     last_year = period.run_date.year
     keys = ["tenant_key", "model"]
     devices = without_nulls(Tables(spark, source).v_devices, *keys)
-    yearly = devices.groupBy(*keys, creation_year("created").alias("created_in")).count().where(F.col("created_in") <= last_year)
+    dated = devices.withColumn("created_in", creation_year("created")).where(F.col("created_in") <= last_year)
+    yearly = dated.groupBy(*keys, "created_in").count()
 
     # A year with additions stands for itself and for the quiet years up to the next such year.
     by_year = Window.partitionBy(*keys).orderBy("created_in")
@@ -45,9 +46,10 @@ def replacement_candidates(
     """Buildings where at least half of the dated devices are old on the run date, and the commonest old model."""
     tables = Tables(spark, source)
     cutoff = add_months(period.run_date, -12 * old_years)
-    dated = without_nulls(tables.v_devices.select("_id", "model", (creation_date("created") <= cutoff).alias("is_old")), "is_old")
+    dated = without_nulls(tables.v_devices.withColumn("is_old", creation_date("created") <= cutoff), "is_old")
     building = [F.col("ancestor_id").alias("building_vertex"), F.col("ancestor_name").alias("building_name")]
-    by_model = dated.join(placements(tables), "_id").groupBy(*building, F.when(F.col("is_old"), F.col("model")).alias("old_model"))
+    old_model = F.when(F.col("is_old"), F.col("model")).alias("old_model")
+    by_model = dated.join(placements(tables), "_id").groupBy(*building, old_model)
     models = by_model.agg(F.count("*").alias("devices"), F.count_if("is_old").alias("old"))
 
     buildings = models.groupBy("building_vertex", "building_name").agg(
@@ -63,7 +65,8 @@ def approx_device_age_quantiles(spark: SparkSession, source: Source, *, period:
     """The approximate median, 90th and 99th percentile of the devices' age in days, by type and model."""
     age = F.datediff(F.lit(period.run_date), creation_date("created"))
     devices = without_nulls(Tables(spark, source).v_devices, "type", "model")
-    by_model = devices.withColumn("age", age).where(F.col("age") > 0).groupBy(F.col("type").alias("device_type"), "model")
+    aged = devices.withColumn("age", age).where(F.col("age") > 0)
+    by_model = aged.groupBy(F.col("type").alias("device_type"), "model")
     quantiles = F.percentile_approx("age", list(AGE_QUANTILES.values()), AGE_ACCURACY)
     return by_model.agg(
         F.count("*").alias("device_count"), *(quantiles[index].alias(name) for index, name in enumerate(AGE_QUANTILES))
@@ -74,8 +77,8 @@ def manufacturer_share(spark: SparkSession, source: Source) -> DataFrame:
     """Per customer and device type, the leading manufacturer and the Herfindahl index of concentration."""
     tables = Tables(spark, source)
     keys = ["tenant_key", "device_type"]
-    devices = tables.v_devices.select("tenant_key", F.col("type").alias("device_type"), fold_case_or_null("manufacturer").alias("maker"))
-    makers = without_nulls(devices).groupBy(*keys, "maker").count()
+    devices = tables.v_devices.withColumns({"device_type": F.col("type"), "maker": fold_case_or_null("manufacturer")})
+    makers = without_nulls(devices, *keys, "maker").groupBy(*keys, "maker").count()
 
     total = F.sum("count")
     markets = makers.groupBy(*keys).agg(

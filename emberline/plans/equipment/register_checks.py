@@ -21,7 +21,9 @@ from emberline.sources.tables import Source, Tables
 MIN_SERIAL_LENGTH = 6
 
 
-def inventory_inspection_reconciliation(spark: SparkSession, source: Source, *, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def inventory_inspection_reconciliation(
+    spark: SparkSession, source: Source, *, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """Registered devices against those inspected in the last year, by customer, building and type.
 
     The two sources share no ids, so they are matched by names, regardless of case and padding.
@@ -32,8 +34,9 @@ def inventory_inspection_reconciliation(spark: SparkSession, source: Source, *,
 
     placed = tables.v_devices.join(placements(tables).withColumnRenamed("ancestor_name", "building_name"), "_id")
     registered = join_tenants(placed, tables.tenants).withColumns({**folded_names, "device_type": fold_case("type")})
-    inspections = join_names(date_range_filter(tables.inspections, "end_date", last_year), tables.customers, tables.buildings)
-    inspected = join_inspections(tables.devices.withColumn("device_type", fold_case("type")), inspections.withColumns(folded_names))
+    recent = date_range_filter(tables.inspections, "end_date", last_year)
+    inspections = join_names(recent, tables.customers, tables.buildings).withColumns(folded_names)
+    inspected = join_inspections(tables.devices, materialize(inspections)).withColumn("device_type", fold_case("type"))
 
     sides = {"registered_count": registered, "inspected_count": inspected.select(*GROUP, "id").distinct()}
     counts = without_nulls(stack_sides(sides, GROUP).groupBy(*GROUP).agg(*count_per_side(sides)))
@@ -52,7 +55,8 @@ def duplicate_device_groups(spark: SparkSession, source: Source) -> DataFrame:
     identifiers = without_nulls(devices.select("_id", "tenant_key", F.posexplode(usable).alias("kind", "identifier")))
 
     key = ["tenant_key", "kind", "identifier"]
-    shared = identifiers.groupBy(*key).agg(F.min("_id").alias("leader"), F.count("*").alias("records")).where(F.col("records") > 1)
+    holders = identifiers.groupBy(*key).agg(F.min("_id").alias("leader"), F.count("*").alias("records"))
+    shared = holders.where(F.col("records") > 1)
     by_record = skew_join(identifiers, shared, key).groupBy("_id", "tenant_key")
     records = materialize(by_record.agg(F.min("leader").alias("_from"), F.max("leader").alias("_to")))
 

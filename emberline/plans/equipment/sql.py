@@ -6,7 +6,9 @@ INSTALLED_BASE_GROWTH = f"""
 WITH dated AS (
     SELECT * FROM (SELECT _id, tenant_key, model, year({CREATED_DATE}) AS year FROM v_devices WHERE year <= 2024)
     WHERE COLUMNS(*) IS NOT NULL),
-all_years AS (SELECT tenant_key, model, CAST(unnest(range(min(year), 2025)) AS INTEGER) AS year FROM dated GROUP BY tenant_key, model),
+all_years AS (
+    SELECT tenant_key, model, CAST(unnest(range(min(year), 2025)) AS INTEGER) AS year FROM dated
+    GROUP BY tenant_key, model),
 totals AS (
     SELECT tenant_key, model, year, count(_id) AS added,
            CAST(sum(count(_id)) OVER (PARTITION BY tenant_key, model ORDER BY year) AS BIGINT) AS installed
@@ -38,7 +40,8 @@ SELECT parent_manufacturer, parent_model, child_manufacturer, child_model, count
 FROM (SELECT _from, _to, p.manufacturer AS parent_manufacturer, p.model AS parent_model,
              c.manufacturer AS child_manufacturer, c.model AS child_model,
              count(*) OVER (PARTITION BY _from, c.manufacturer, c.model) AS siblings
-      FROM (SELECT DISTINCT * FROM owns WHERE _from <> _to) JOIN v_devices p ON p._id = _from JOIN v_devices c ON c._id = _to)
+      FROM (SELECT DISTINCT * FROM owns WHERE _from <> _to) JOIN v_devices p ON p._id = _from
+      JOIN v_devices c ON c._id = _to)
 WHERE COLUMNS(*) IS NOT NULL GROUP BY ALL"""
 
 INVENTORY_INSPECTION_RECONCILIATION = f"""WITH {GRAPH}, {SIGHTINGS},
@@ -50,7 +53,8 @@ both_sources AS (
     FROM sightings s JOIN customers c ON c.id = tenant_id JOIN buildings b ON b.id = building_id
     WHERE end_date >= DATE '2023-06-01' AND end_date < {RUN_DATE})
 SELECT {folded("customer")} AS customer_name, {folded("building")} AS building_name, {folded("type")} AS device_type,
-       count(_id) AS registered_count, count(DISTINCT device_id) AS inspected_count, registered_count - inspected_count AS difference
+       count(_id) AS registered_count, count(DISTINCT device_id) AS inspected_count,
+       registered_count - inspected_count AS difference
 FROM both_sources WHERE customer IS NOT NULL AND building IS NOT NULL AND type IS NOT NULL GROUP BY 1, 2, 3"""
 
 DUPLICATE_DEVICE_GROUPS = f"""
@@ -58,5 +62,7 @@ WITH RECURSIVE records AS (SELECT _id, tenant_key, instance_id, {folded("serial"
 links AS (
     SELECT a._id, b._id AS other FROM records a JOIN records b USING (tenant_key, instance_id) WHERE instance_id <> ''
     UNION SELECT a._id, b._id FROM records a JOIN records b USING (tenant_key, serial) WHERE length(serial) >= 6),
-linked AS (SELECT * FROM links WHERE _id <> other UNION SELECT l._id, n.other FROM linked l JOIN links n ON n._id = l.other)
-SELECT _id, tenant_key, min(other) AS group_id, count(*) AS group_size FROM linked JOIN v_devices USING (_id) GROUP BY ALL"""
+linked AS (
+    SELECT * FROM links WHERE _id <> other UNION SELECT l._id, n.other FROM linked l JOIN links n ON n._id = l.other)
+SELECT _id, tenant_key, min(other) AS group_id, count(*) AS group_size FROM linked JOIN v_devices USING (_id)
+GROUP BY ALL"""

@@ -21,6 +21,11 @@ from emberline.sources.tables import Source, Tables
 # Of two rows of one deficiency, the one that is greater in these columns wins. Null is least.
 PRECEDENCE = ["last_updated_at", "summary_status", "device_type", "device_description", "building_id", "tenant_id"]
 
+PERIOD_COLUMNS = (
+    "id bigint, version int, status string, valid_from timestamp_ntz, valid_to timestamp_ntz, is_current boolean"
+)
+
+# A deficiency with more updates than this is split among tasks.
 MAX_UPDATES_IN_WINDOW = 1000
 
 
@@ -54,7 +59,7 @@ class StatusHistory:
         self.table = KeyedTable(
             spark,
             files.join(state_dir, "status_history"),
-            "id bigint, version int, status string, valid_from timestamp_ntz, valid_to timestamp_ntz, is_current boolean",
+            PERIOD_COLUMNS,
             ["id"],
         )
 

@@ -61,9 +61,10 @@ class SliceCounts:
             belongs = (F.col("measure") == measure) & F.col("slice_end").isin(ends)
             return F.sum(F.when(belongs, F.col("ids")).otherwise(0)).alias(measure)
 
-        return by_site.agg(
-            *(F.struct(*(total(measure, day) for measure in SLICE_MONTHS)).alias(name) for name, day in run_dates.items())
-        )
+        def totals(run_date: date) -> Column:
+            return F.struct(*(total(measure, run_date) for measure in SLICE_MONTHS))
+
+        return by_site.agg(*(totals(run_date).alias(name) for name, run_date in run_dates.items()))
 
 
 def failure_rate_refresh(
@@ -80,7 +81,9 @@ def failure_rate_refresh(
     counts.refresh(source, period.run_date)
 
     sites = counts.read(old=previous_run_date, new=period.run_date).where(F.col("new.failure_count") > 0)
-    change = F.when(F.col("old.failure_count") == 0, "new").when(F.col("old") == F.col("new"), "same").otherwise("changed")
+    change = (
+        F.when(F.col("old.failure_count") == 0, "new").when(F.col("old") == F.col("new"), "same").otherwise("changed")
+    )
     return sites.select(
         *SITE,
         *(F.col("old")[measure].alias(f"old_{measure}") for measure in SLICE_MONTHS),

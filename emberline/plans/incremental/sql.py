@@ -10,11 +10,13 @@ SELECT * FROM deficiencies QUALIFY row_number() OVER (
 ) = 1"""
 
 DEFICIENCY_STATUS_HISTORY = f"""
-WITH instants AS (SELECT id, last_updated_at AS valid_from, max({folded("summary_status")}) AS status FROM deficiencies GROUP BY ALL),
+WITH instants AS (
+    SELECT id, last_updated_at AS valid_from, max({folded("summary_status")}) AS status FROM deficiencies GROUP BY ALL),
 starts AS (
     SELECT * FROM instants WHERE COLUMNS(*) IS NOT NULL
     QUALIFY status IS DISTINCT FROM lag(status) OVER (PARTITION BY id ORDER BY valid_from))
-SELECT id, CAST(row_number() OVER life AS INTEGER) AS version, status, valid_from, lead(valid_from) OVER life AS valid_to,
+SELECT id, CAST(row_number() OVER life AS INTEGER) AS version, status, valid_from,
+       lead(valid_from) OVER life AS valid_to,
        lead(valid_from) OVER life IS NULL AS is_current
 FROM starts WINDOW life AS (PARTITION BY id ORDER BY valid_from)"""
 
@@ -29,7 +31,8 @@ FROM sightings WHERE end_date IS NOT NULL GROUP BY id"""
 
 FAILURE_RATE_REFRESH = f"""WITH {SIGHTINGS},
 counted AS (
-    SELECT tenant_id, building_id, last_updated_at AS dated, [{slice_of("last_updated_at", 2)}, id] AS unit, true AS failed
+    SELECT tenant_id, building_id, last_updated_at AS dated, [{slice_of("last_updated_at", 2)}, id] AS unit,
+           true AS failed
     FROM deficiencies
     UNION ALL SELECT tenant_id, building_id, end_date, [{slice_of("end_date", 4)}, id], false FROM sightings)
 SELECT tenant_id, building_id,
@@ -38,6 +41,7 @@ SELECT tenant_id, building_id,
        count(DISTINCT unit) FILTER (failed) AS failure_count, count(DISTINCT unit) FILTER (NOT failed) AS device_count,
        {rate("failure_count", "device_count")} AS failure_rate,
        CASE WHEN old_failure_count = 0 THEN 'new'
-            WHEN old_failure_count = failure_count AND old_device_count = device_count THEN 'same' ELSE 'changed' END AS change
+            WHEN old_failure_count = failure_count AND old_device_count = device_count THEN 'same'
+                ELSE 'changed' END AS change
 FROM counted WHERE {in_period("dated")} AND tenant_id IS NOT NULL AND building_id IS NOT NULL
 GROUP BY tenant_id, building_id HAVING failure_count > 0"""

@@ -21,18 +21,22 @@ SELECT *, {days_between("gap_start", "gap_end")} AS gap_days, gap_end = {RUN_DAT
     SELECT id AS building_id, name AS building_name, gap_start,
            lead(gap_start, 1, {RUN_DATE}) OVER (PARTITION BY id ORDER BY gap_start) AS gap_end
     FROM buildings LEFT JOIN (
-        SELECT DISTINCT building_id AS id, CAST(end_date AS DATE) AS gap_start FROM inspections WHERE end_date < {RUN_DATE}
+        SELECT DISTINCT building_id AS id, CAST(end_date AS DATE) AS gap_start FROM inspections
+        WHERE end_date < {RUN_DATE}
     ) USING (id))
 WHERE gap_start IS NULL OR gap_days > 395"""
 
 INSPECTION_DEVICE_CHANGES = """
 WITH pairs AS (
-    SELECT id AS inspection_id, building_id, lag(id) OVER (PARTITION BY building_id ORDER BY end_date, id) AS previous_inspection_id
+    SELECT id AS inspection_id, building_id,
+           lag(id) OVER (PARTITION BY building_id ORDER BY end_date, id) AS previous_inspection_id
     FROM inspections WHERE building_id IS NOT NULL AND end_date IS NOT NULL QUALIFY previous_inspection_id IS NOT NULL),
 seen AS (SELECT inspection_id AS visit, list(DISTINCT id) AS ids FROM devices GROUP BY ALL)
 SELECT pairs.*, coalesce(len(list_intersect(this.ids, earlier.ids)), 0) AS kept_count,
-       coalesce(len(this.ids), 0) - kept_count AS added_count, coalesce(len(earlier.ids), 0) - kept_count AS missing_count
-FROM pairs LEFT JOIN seen this ON this.visit = inspection_id LEFT JOIN seen earlier ON earlier.visit = previous_inspection_id"""
+       coalesce(len(this.ids), 0) - kept_count AS added_count,
+       coalesce(len(earlier.ids), 0) - kept_count AS missing_count
+FROM pairs LEFT JOIN seen this ON this.visit = inspection_id LEFT
+JOIN seen earlier ON earlier.visit = previous_inspection_id"""
 
 DEVICE_SERVICE_SURVIVAL = f"""WITH {SIGHTINGS},
 units AS (
@@ -42,7 +46,9 @@ units AS (
     GROUP BY id, building_id, device_type),
 life_table AS (
     SELECT device_type, service_years,
-           (SELECT count(*) FROM units o WHERE o.device_type = u.device_type AND o.service_years >= u.service_years) AS at_risk,
+           (SELECT count(*) FROM units o
+            WHERE o.device_type = u.device_type AND o.service_years >= u.service_years) AS at_risk,
            count(*) FILTER (gone) AS removed, count(*) FILTER (NOT gone) AS censored
     FROM units u GROUP BY device_type, service_years)
-SELECT *, product(1 - removed / at_risk) OVER (PARTITION BY device_type ORDER BY service_years) AS survival FROM life_table"""
+SELECT *, product(1 - removed / at_risk) OVER (PARTITION BY device_type ORDER BY service_years) AS survival
+FROM life_table"""

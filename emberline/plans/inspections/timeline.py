@@ -26,9 +26,9 @@ from emberline.sources.tables import Source, Tables
 def deficiency_last_inspection(spark: SparkSession, source: Source) -> DataFrame:
     """Link each deficiency to the latest inspection of its building at or before it was raised."""
     tables = Tables(spark, source)
-    inspections = _visits(tables).select("building_id", F.col("end_date").alias("at"), F.col("inspection_id").alias("id"))
+    inspections = _visits(tables).withColumnsRenamed({"inspection_id": "id", "end_date": "at"})
     deficiencies = raised(tables, "building_id").withColumnRenamed("raised_at", "at")
-    events = union_all([inspections.withColumn("is_deficiency", F.lit(False)), deficiencies.withColumn("is_deficiency", F.lit(True))])
+    events = union_all([inspections, deficiencies.withColumn("is_deficiency", F.lit(True))]).fillna(False)
 
     inspection = F.when(~F.col("is_deficiency"), F.struct("id", "at"))
     linked = running(events, ["building_id"], ["at", "is_deficiency", "id"], inspection=last_before(inspection))
@@ -67,13 +67,16 @@ def inspection_yield(spark: SparkSession, source: Source, *, within: timedelta =
     return counts.select(*visits.columns, "device_count", "deficiency_count", rate)
 
 
-def inspection_gaps(spark: SparkSession, source: Source, *, period: Period = DEFAULT_PERIOD, max_days: int = 395) -> DataFrame:
+def inspection_gaps(
+    spark: SparkSession, source: Source, *, period: Period = DEFAULT_PERIOD, max_days: int = 395
+) -> DataFrame:
     """Stretches of more than a year and 30 days without an inspection, and buildings never inspected."""
     tables = Tables(spark, source)
     past = _visits(tables).where(F.col("end_date") < midnight(period.run_date))
     # Distinct days bound the window by the calendar, however often a building is visited.
     days = past.select("building_id", calendar_date("end_date").alias("gap_start")).distinct()
-    stretches = days.withColumn("next_visit", F.lead("gap_start").over(Window.partitionBy("building_id").orderBy("gap_start")))
+    by_day = Window.partitionBy("building_id").orderBy("gap_start")
+    stretches = days.withColumn("next_visit", F.lead("gap_start").over(by_day))
 
     buildings = project_rename(tables.buildings, {"id": "building_id", "name": "building_name"})
     gap_end = F.coalesce("next_visit", F.lit(period.run_date))

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from emberline.functions.text import words
 from emberline.operators.filters import without_nulls
-from emberline.operators.skew import spread
 from emberline.plans.learning.holdout import is_holdout
 from emberline.sources.scratch import materialize
 from emberline.sources.tables import Source, Tables
@@ -27,8 +26,9 @@ def failure_type_classifier(
     two limits fix the model's size whatever the data; every note is scored.
     """
     stages = without_nulls(Tables(spark, source).deficiency_stages, "deficiency_id").where(F.col("note") != "")
-    notes = spread(stages.select("deficiency_id", "note").distinct()).withColumn("is_holdout", is_holdout("deficiency_id"))
-    examples = materialize(spread(stages.where(~is_holdout("deficiency_id") & (F.col("failure_types") != "")).distinct()))
+    held_out = is_holdout("deficiency_id")
+    notes = stages.select("deficiency_id", "note").distinct().withColumn("is_holdout", held_out)
+    examples = materialize(stages.where(~held_out & (F.col("failure_types") != "")).distinct())
 
     commonest = examples.groupBy("failure_types").count().orderBy(F.desc("count"), "failure_types").limit(max_labels)
     labels = [row.failure_types for row in commonest.collect()]
@@ -40,7 +40,8 @@ def failure_type_classifier(
         return hashing.transform(rows.withColumn("words", words("note")))
 
     label = F.array_position(F.lit(labels), F.col("failure_types")) - 1
-    model = NaiveBayes(smoothing=SMOOTHING).fit(with_features(examples.withColumn("label", label).where(F.col("label") >= 0)))
+    labelled = examples.withColumn("label", label).where(F.col("label") >= 0)
+    model = NaiveBayes(smoothing=SMOOTHING).fit(with_features(labelled))
     return model.transform(with_features(notes)).select(
         *notes.columns,
         F.lit(labels)[F.col("prediction").cast("int")].alias("predicted_type"),

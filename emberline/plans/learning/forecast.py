@@ -19,6 +19,9 @@ from emberline.sources.tables import Source, Tables
 # A building that has gone uninspected this long has most likely left the service contract.
 LAPSED_AFTER_DAYS = 730
 
+# At this many deficiencies a year, a building's own last year counts as much as the fleet-wide model.
+CREDIBLE_COUNT = 200
+
 # The model's features, and the weights that it falls back to where the history says little.
 PRIOR_WEIGHTS = {"active_average": 1.0, "lapsed_average": 0.0, "last_year": 0.0, "devices": 0.0, "active": 0.0}
 PRIOR_STRENGTH = 10.0
@@ -48,11 +51,13 @@ def _forecast(tables: Tables, cutoff: date) -> DataFrame:
             first_sightings.agg(F.min("end_date").alias("first_seen")).drop("id"),
         ]
     )
-    by_building = events.groupBy("building_id").agg(_snapshot(add_months(cutoff, -12)).alias("then"), _snapshot(cutoff).alias("now"))
+    then, now = _snapshot(add_months(cutoff, -12)), _snapshot(cutoff)
+    by_building = events.groupBy("building_id").agg(then.alias("then"), now.alias("now"))
     snapshots = materialize(by_building.join(tables.buildings.select(F.col("id").alias("building_id")), "building_id"))
 
     weights = _fit(snapshots.where("then.inspected").select("then.*"))
-    predicted = F.greatest(sum(F.col(feature) * weight for feature, weight in weights.items()), F.lit(0.0))
+    modelled = F.greatest(sum(F.col(feature) * weight for feature, weight in weights.items()), F.lit(0.0))
+    predicted = F.col("credibility") * F.col("last_year") + (1 - F.col("credibility")) * modelled
     current = snapshots.where("now.inspected").select("building_id", "now.*")
     return current.select(
         "building_id",
@@ -70,6 +75,7 @@ def _snapshot(day: date) -> Column:
     active = (F.datediff(F.lit(day), F.max(past_visit)) <= LAPSED_AFTER_DAYS).cast("int")
     return F.struct(
         (F.count(past_visit) > 0).alias("inspected"),
+        (average / (average + CREDIBLE_COUNT)).alias("credibility"),
         (average * active).alias("active_average"),
         (average * (1 - active)).alias("lapsed_average"),
         F.count_if(in_period("raised_at", Period(add_months(day, -12), day))).alias("last_year"),
@@ -86,7 +92,7 @@ def _fit(snapshots: DataFrame) -> dict[str, float]:
     Spark sums the normal equations in decimals, so the weights do not depend on the order of the rows.
     """
     features = list(PRIOR_WEIGHTS)
-    precision = 1 / (1 + F.col("active_average") + F.col("lapsed_average"))
+    precision = (1 - F.col("credibility")) ** 2 / (1 + F.col("active_average") + F.col("lapsed_average"))
     products = [precision * F.col(row) * F.col(column) for row in features for column in [*features, "next_year"]]
     sums = snapshots.agg(*(F.sum(product.cast("decimal(28,8)")) for product in products)).first()
 

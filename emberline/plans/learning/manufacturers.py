@@ -54,7 +54,8 @@ def manufacturer_imputation(spark: SparkSession, source: Source) -> DataFrame:
 
 def _devices(tables: Tables) -> DataFrame:
     """One row per device id, with whatever any of its sightings tells about it."""
-    sightings = skew_join(tables.devices, tables.inspections.withColumnRenamed("id", "inspection_id"), "inspection_id", "left")
+    inspections = tables.inspections.withColumnRenamed("id", "inspection_id")
+    sightings = skew_join(tables.devices, inspections, "inspection_id", "left")
     return sightings.groupBy("id").agg(
         F.min(fold_case_or_null("manufacturer")).alias("known_manufacturer"),
         is_holdout("id").alias("is_holdout"),

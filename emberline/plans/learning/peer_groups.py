@@ -8,7 +8,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.operators.similarity import jaccard, minhash_neighbours
+from emberline.operators.shaping import record
+from emberline.operators.similarity import PAIR, jaccard, minhash_neighbours
 from emberline.operators.skew import skew_join, spread
 from emberline.plans.facts import CELL, sightings
 from emberline.plans.learning.clustering import k_means
@@ -19,7 +20,9 @@ from emberline.sources.tables import Source, Tables
 MIX_DIMENSIONS = 128
 
 
-def building_segments(spark: SparkSession, source: Source, *, segments: int = 6, min_units: int = 10, seed: int = 0) -> DataFrame:
+def building_segments(
+    spark: SparkSession, source: Source, *, segments: int = 6, min_units: int = 10, seed: int = 0
+) -> DataFrame:
     """Cluster buildings by their mix of device types, with each one's distance from its segment's mean mix."""
     units = sightings(Tables(spark, source), "id", *CELL).distinct()
     cells = materialize(units.groupBy(*CELL).count())
@@ -58,7 +61,7 @@ def similar_buildings(
     candidates = minhash_neighbours(members, orderings=4 * bits, hashes=bits // 2, seed=seed)
     alike = jaccard(candidates, members).where(F.col("similarity") >= min_similarity)
 
-    both_ways = [F.struct(F.col(a).alias("building_id"), F.col(b).alias("peer_id")) for a, b in (("one", "other"), ("other", "one"))]
+    both_ways = [record({first: "building_id", second: "peer_id"}) for first, second in (PAIR, PAIR[::-1])]
     by_building = alike.select(F.inline(F.array(*both_ways)), "similarity").groupBy("building_id")
     best = by_building.agg(F.max(F.struct("similarity", "peer_id")).alias("best"))
     return best.select("building_id", "best.peer_id", "best.similarity")
@@ -67,14 +70,17 @@ def similar_buildings(
 def _assign_segments(mixes: DataFrame, segments: int, seed: int) -> DataFrame:
     """Each building's ``segment``, by k-means over its ``share`` of each device type."""
     weights = mixes.groupBy("device_type").agg(F.sum("share").alias("weight"))
-    types = sorted(row.device_type for row in weights.orderBy(F.desc("weight"), "device_type").limit(MIX_DIMENSIONS).collect())
+    weightiest = weights.orderBy(F.desc("weight"), "device_type").limit(MIX_DIMENSIONS)
+    types = sorted(row.device_type for row in weightiest.collect())
     if not types:
         return mixes.select("building_id", F.lit(0).alias("segment"))
 
     by_dimension = mixes.groupBy("building_id", F.array_position(F.lit(types), F.col("device_type")).alias("dimension"))
     shares = by_dimension.agg((F.sum("count") / F.max("unit_count")).alias("share"))
-    sparse = shares.groupBy("building_id").agg(F.map_from_entries(F.collect_list(F.struct("dimension", "share"))).alias("mix"))
-    dense = F.transform(F.sequence(F.lit(0), F.lit(len(types))), lambda dimension: F.zeroifnull(F.col("mix")[dimension]))
+    mix = F.map_from_entries(F.collect_list(F.struct("dimension", "share")))
+    sparse = shares.groupBy("building_id").agg(mix.alias("mix"))
+    dimensions = F.sequence(F.lit(0), F.lit(len(types)))
+    dense = F.transform(dimensions, lambda dimension: F.zeroifnull(F.col("mix")[dimension]))
     points = sparse.select("building_id", array_to_vector(dense).alias("features"))
     clustered, _ = k_means(points, "building_id", k=segments, maxIter=50, tol=1e-3, seed=seed)
     return clustered.select("building_id", F.col("cluster").alias("segment"))

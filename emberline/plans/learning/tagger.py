@@ -49,7 +49,7 @@ def tag_in_context(texts: DataFrame, column: str, lexicon: DataFrame) -> DataFra
     tags = sorted(row.listed_tag for row in contexts.select("listed_tag").dropna().distinct().collect())
     if len(tags) < 2:
         return tokens.withColumn("tag", F.coalesce("listed_tag", tag_by_shape(F.col("token"))))
-    judged = skew_join(tokens, _judge(contexts, tags), CONTEXT, "left")
+    judged = skew_join(tokens, materialize(_judge(contexts, tags)), CONTEXT, "left")
     return judged.withColumn("tag", F.coalesce("tag", "listed_tag", F.lit(OTHER_TAG)))
 
 
@@ -94,11 +94,15 @@ def _judge(contexts: DataFrame, tags: list[str]) -> DataFrame:
     # Unlisted words resemble the rare words more than they resemble "the", so each word counts alike.
     examples = skew_join(listed, listed.groupBy("word").agg((1 / F.count("*")).alias("weight")), "word")
     examples = examples.withColumn("label", F.array_position(F.lit(tags), F.col("listed_tag")) - 1)
-    learner = LogisticRegression(family="multinomial", weightCol="weight", regParam=0.003, standardization=False, maxIter=25)
+    learner = LogisticRegression(
+        family="multinomial", weightCol="weight", regParam=0.003, standardization=False, maxIter=25
+    )
     model = learner.fit(_with_features(examples))
 
-    scored = model.transform(_with_features(contexts)).select(*contexts.columns, vector_to_array(F.col("probability")).alias("here"))
-    usual = scored.groupBy("word").agg(F.array(*(F.avg(F.col("here")[index]) for index in range(len(tags)))).alias("usual"))
+    probabilities = vector_to_array(F.col("probability")).alias("here")
+    scored = materialize(model.transform(_with_features(contexts)).select(*contexts.columns, probabilities))
+    averages = F.array(*(F.avg(F.col("here")[index]) for index in range(len(tags))))
+    usual = scored.groupBy("word").agg(averages.alias("usual"))
 
     def weighed(index: int, tag: str) -> Column:
         if_unlisted = F.col("usual")[index] * (UNLISTED_NOUN_ODDS if tag == "N" else 1.0)

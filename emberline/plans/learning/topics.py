@@ -26,7 +26,9 @@ MIN_SHARE_OF_WORDINGS = 0.0005
 MAX_SHARE_OF_WORDINGS = 0.9
 
 
-def note_topics(spark: SparkSession, source: Source, *, topics: int = 24, words_per_topic: int = 8, seed: int = 0) -> DataFrame:
+def note_topics(
+    spark: SparkSession, source: Source, *, topics: int = 24, words_per_topic: int = 8, seed: int = 0
+) -> DataFrame:
     """Every distinct note with its ``topic``, that topic's leading words and the stages that it covers.
 
     A note is short and about one thing, so topics are clusters of TF-IDF vectors by cosine distance.

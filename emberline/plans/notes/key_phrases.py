@@ -26,7 +26,7 @@ def top_failure_phrases(spark: SparkSession, source: Source, *, top: int = 10) -
     stages = without_nulls(tables.deficiency_stages)
     # Unless the phrases are written out, Spark extracts them again from every stage to filter early.
     found = materialize(phrases.noun_phrases(stages.select("note").distinct(), "note", tables.lexicon))
-    uses = skew_join(stages, found, "note").select("failure_types", "deficiency_id", F.explode("phrases").alias("phrase"))
+    uses = skew_join(stages, found, "note").withColumn("phrase", F.explode("phrases"))
     counts = uses.groupBy("failure_types", "phrase").agg(F.count_distinct("deficiency_id").alias("deficiency_count"))
     ranked = top_per_group(counts, ["failure_types"], [F.desc("deficiency_count"), F.asc("phrase")], top)
     return ranked.select("failure_types", "rank", "phrase", "deficiency_count")

@@ -35,12 +35,14 @@ def distinctive_note_words(
     with_word = counts.groupBy("word").agg(F.sum(case_count).alias("word_cases"))
     all_cases = of_type.agg(F.sum("type_cases")).scalar()
     common = counts.where((F.col("word") != "") & (case_count >= min_cases))
-    compared = skew_join(skew_join(common, of_type, "failure_types"), with_word, "word").withColumn("all_cases", all_cases)
+    with_totals = skew_join(skew_join(common, of_type, "failure_types"), with_word, "word")
+    compared = with_totals.withColumn("all_cases", all_cases)
 
     # Cross-multiplied in decimals, the thresholds are exact and cannot overflow.
     observed = case_count.cast("decimal(38,0)") * F.col("all_cases")
     expected = F.col("type_cases").cast("decimal(38,0)") * F.col("word_cases")
-    distinctive = compared.where((case_count * 100 >= F.col("type_cases") * min_percent) & (observed >= expected * min_lift))
+    is_common = case_count * 100 >= F.col("type_cases") * min_percent
+    distinctive = compared.where(is_common & (observed >= expected * min_lift))
     share = case_count / F.col("type_cases")
     lift = share / (F.col("word_cases") / F.col("all_cases"))
     return distinctive.select("failure_types", "word", "case_count", share.alias("share"), lift.alias("lift"))

@@ -19,7 +19,8 @@ from emberline.sources.tables import Source, Tables
 def unplaced_devices(spark: SparkSession, source: Source) -> DataFrame:
     """The registered devices that the inventory discards, each with the first ``reason`` that applies."""
     tables = Tables(spark, source)
-    tenants = drop_unresolved(tables.tenants, ["_key"]).select(F.col("_key").alias("tenant_key"), F.lit(True).alias("has_tenant"))
+    real_tenants = drop_unresolved(tables.tenants, ["_key"])
+    tenants = real_tenants.select(F.col("_key").alias("tenant_key"), F.lit(True).alias("has_tenant"))
     known = vertices(tables).select(F.col("_id").alias("_from"), F.lit(True).alias("known"))
     by_device = skew_join(tables.owns, known, "_from", "left").groupBy(F.col("_to").alias("_id"))
     owners = by_device.agg(F.count("known").alias("known_owners"))
@@ -39,10 +40,10 @@ def unplaced_devices(spark: SparkSession, source: Source) -> DataFrame:
 def ownership_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """Devices with several possible parents or buildings, among which the inventory has to pick one."""
     tables = Tables(spark, source)
-    buildings = building_vertices(vertices(tables)).select(F.col("_id").alias("owner"), F.lit(True).alias("is_building"))
+    buildings = building_vertices(vertices(tables)).select("_id", F.lit(True)).toDF("owner", "is_building")
     edges = project_rename(tables.owns, {"_to": "_id", "_from": "owner"}).distinct()
     direct = skew_join(edges, buildings, "owner", "left").fillna(False)
-    above_owner = project_rename(direct.where("is_building"), {"_id": "middle", "owner": "owner", "is_building": "is_building"})
+    above_owner = direct.where("is_building").withColumnRenamed("_id", "middle")
     indirect = skew_join(edges.withColumnRenamed("owner", "middle"), above_owner, "middle").drop("middle")
     claims = materialize(direct.unionByName(indirect).distinct())
 

@@ -15,7 +15,8 @@ _DISTANCES = """distances (_from, _to, hops) USING KEY (_from, _to) AS (
 UNPLACED_DEVICES = f"""WITH {GRAPH}
 SELECT * FROM (
     SELECT _id, tenant_key, instance_id, CASE
-        WHEN tenant_key IS NULL OR tenant_key = 'unknown' OR tenant_key NOT IN (SELECT _key FROM tenants) THEN 'no_tenant'
+        WHEN tenant_key IS NULL OR tenant_key = 'unknown' OR tenant_key NOT IN (SELECT _key
+            FROM tenants) THEN 'no_tenant'
         WHEN _id NOT IN (SELECT _to FROM edges) THEN 'no_owner'
         WHEN depth IS NULL AND _id NOT IN (SELECT _to FROM edges JOIN vertices v ON v._id = _from) THEN 'owners_missing'
         WHEN depth IS NULL THEN 'no_building'
@@ -29,7 +30,8 @@ parent_lists AS (
     WHERE _from NOT IN (SELECT v._id FROM vertices v WHERE type = 'buildings') GROUP BY _to),
 building_lists AS (SELECT _id, list_sort(list(DISTINCT building_vertex)) AS found FROM buildings_above GROUP BY _id)
 SELECT _id, coalesce(parents, []) AS parents, coalesce(found, []) AS buildings
-FROM v_devices LEFT JOIN parent_lists USING (_id) LEFT JOIN building_lists USING (_id) WHERE len(parents) > 1 OR len(found) > 1"""
+FROM v_devices LEFT JOIN parent_lists USING (_id) LEFT JOIN building_lists USING (_id)
+WHERE len(parents) > 1 OR len(found) > 1"""
 
 OWNERSHIP_EDGE_AUDIT = f"""WITH {GRAPH}
 SELECT e.*, a._id IS NULL AS owner_missing, b._id IS NULL AS owned_missing, _from = _to AS self_loop,
@@ -52,7 +54,8 @@ least_known (node, component) USING KEY (node) AS (
     UNION ALL
     SELECT _to, min(news.component) FROM least_known news JOIN neighbours ON _from = news.node
     JOIN recurring.least_known known ON known.node = _to WHERE news.component < known.component GROUP BY _to)
-SELECT node, component, count(*) OVER whole AS node_count, count(*) FILTER (type = 'buildings') OVER whole AS building_count,
+SELECT node, component, count(*) OVER whole AS node_count,
+       count(*) FILTER (type = 'buildings') OVER whole AS building_count,
        count(DISTINCT tenant_key) OVER whole AS tenant_count
 FROM least_known LEFT JOIN vertices ON _id = node WINDOW whole AS (PARTITION BY component)"""
 
@@ -61,7 +64,8 @@ members AS (
     SELECT there._from AS node, min(there._to) AS cycle_group, count(*) AS group_size
     FROM reachable there JOIN reachable back ON back._from = there._to AND back._to = there._from GROUP BY ALL),
 entered AS (
-    SELECT inside.cycle_group FROM edges JOIN members inside ON inside.node = _to LEFT JOIN members owner ON owner.node = _from
+    SELECT inside.cycle_group FROM edges JOIN members inside ON inside.node = _to LEFT
+    JOIN members owner ON owner.node = _from
     WHERE owner.cycle_group IS DISTINCT FROM inside.cycle_group)
 SELECT *, cycle_group IN (FROM entered) AS owned_from_outside FROM members"""
 

@@ -25,7 +25,7 @@ def building_at_any_depth(spark: SparkSession, source: Source) -> DataFrame:
     """Every device's nearest building and its ``depth``, which recovers those beyond the inventory's two hops."""
     tables = Tables(spark, source)
     buildings = building_vertices(vertices(tables))
-    owners = tables.owns.select(F.col("_to").alias("node"), F.col("_from").alias("via"), F.lit(1).alias("hops")).distinct()
+    owners = project_rename(tables.owns, {"_to": "node", "_from": "via"}).distinct().withColumn("hops", F.lit(1))
     labels = buildings.select(F.col("_id").alias("via"), F.col("_id").alias("label"))
     nearest = nearest_labels(
         seeds=skew_join(owners, labels, "via").drop("via"), links=skew_join(owners, labels, "via", "left_anti")
@@ -40,12 +40,12 @@ def building_at_any_depth(spark: SparkSession, source: Source) -> DataFrame:
 def ownership_components(spark: SparkSession, source: Source) -> DataFrame:
     """Split the graph into connected systems, to spot islands without a building and tangled customers."""
     tables = Tables(spark, source)
-    known = vertices(tables).select(F.col("_id").alias("node"), "tenant_key", (F.col("type") == BUILDING).alias("is_building"))
-    looping = tables.owns.where(F.col("_from") == F.col("_to")).select(F.col("_to").alias("node"))
-    by_node = union_all([known, looping, connected_components(tables.owns)]).groupBy("node")
+    is_building = (F.col("type") == BUILDING).alias("is_building")
+    known = vertices(tables).select(F.col("_id").alias("node"), "tenant_key", is_building)
+    by_node = union_all([known, _self_owned(tables.owns), connected_components(tables.owns)]).groupBy("node")
     nodes = materialize(
         by_node.agg(
-            F.coalesce(F.max("label"), "node").alias("label"),
+            _label_or_self(),
             F.max("tenant_key").alias("tenant_key"),
             F.bool_or("is_building").alias("is_building"),
         )
@@ -62,16 +62,18 @@ def ownership_components(spark: SparkSession, source: Source) -> DataFrame:
 def ownership_cycles(spark: SparkSession, source: Source) -> DataFrame:
     """Everything that directly or indirectly owns itself, grouped by the loop that it belongs to."""
     edges = Tables(spark, source).owns
-    looping = edges.where(F.col("_from") == F.col("_to")).select(F.col("_to").alias("node"), F.lit(True).alias("owns_itself"))
-    by_node = union_all([strong_components(edges), looping]).groupBy("node")
-    nodes = materialize(by_node.agg(F.coalesce(F.max("label"), "node").alias("label"), F.bool_or("owns_itself").alias("owns_itself")))
+    by_node = union_all([strong_components(edges), _self_owned(edges)]).groupBy("node")
+    nodes = materialize(by_node.agg(_label_or_self(), F.bool_or("owns_itself").alias("owns_itself")))
 
     groups = nodes.groupBy("label").agg(
-        F.min("node").alias("cycle_group"), F.count("*").alias("group_size"), F.bool_or("owns_itself").alias("has_self_loop")
+        F.min("node").alias("cycle_group"),
+        F.count("*").alias("group_size"),
+        F.bool_or("owns_itself").alias("has_self_loop"),
     )
     crossing = with_ends(edges, nodes, "label", "left").where(~F.col("at_from").eqNullSafe(F.col("at_to")))
     entered = crossing.select(F.col("at_to").alias("label"), F.lit(True).alias("owned_from_outside")).distinct()
-    cycles = groups.where((F.col("group_size") > 1) | F.col("has_self_loop")).join(entered, "label", "left").fillna(False)
+    is_cycle = (F.col("group_size") > 1) | F.col("has_self_loop")
+    cycles = groups.where(is_cycle).join(entered, "label", "left").fillna(False)
     return skew_join(nodes, cycles, "label").select("node", "cycle_group", "group_size", "owned_from_outside")
 
 
@@ -96,15 +98,24 @@ def downstream_devices(spark: SparkSession, source: Source) -> DataFrame:
     totals = by_owner.agg(F.sum("devices").alias("dependant_count"), F.max("hops").alias("max_depth"))
 
     counts = totals.join(direct, "_from", "left").fillna(0).withColumnRenamed("_from", "_id")
-    return tables.v_devices.join(counts, "_id").select("_id", "type", "model", "direct_count", "dependant_count", "max_depth")
+    owners = tables.v_devices.join(counts, "_id")
+    return owners.select("_id", "type", "model", "direct_count", "dependant_count", "max_depth")
+
+
+def _self_owned(edges: DataFrame) -> DataFrame:
+    loops = edges.where(F.col("_from") == F.col("_to"))
+    return loops.select(F.col("_to").alias("node"), F.lit(True).alias("owns_itself"))
+
+
+def _label_or_self() -> Column:
+    """Aggregate over the mentions of a node: its component's label, or its own id if it stands alone."""
+    return F.coalesce(F.max("label"), "node").alias("label")
 
 
 def _node_roles(tables: Tables, edges: DataFrame) -> DataFrame:
     """Per ``node``: whether it is a device, a leaf with one owner, or on a way down from a device."""
-    mentions = union_all(
-        rows.select(F.col(column).alias("node"), F.lit(True).alias(role))
-        for rows, column, role in ((tables.v_devices, "_id", "device"), (edges, "_from", "owner"), (edges, "_to", "owned"))
-    )
+    roles = {"device": tables.v_devices.select("_id"), "owner": edges.select("_from"), "owned": edges.select("_to")}
+    mentions = union_all(nodes.toDF("node").withColumn(role, F.lit(True)) for role, nodes in roles.items())
     role = F.struct(
         (F.count("device") > 0).alias("is_device"),
         ((F.count("owner") == 0) & (F.count("owned") == 1)).alias("is_leaf"),

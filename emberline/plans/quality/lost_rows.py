@@ -34,15 +34,16 @@ def orphan_reference_audit(spark: SparkSession, source: Source) -> DataFrame:
 def deficiency_exclusions(spark: SparkSession, source: Source, *, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Per customer, how many deficiency rows reach the failure-mode report and what stops the others."""
     tables = Tables(spark, source)
-    listed_names = tables.customer_filter.distinct().select(F.col("customer_name").alias("name"), F.lit(True).alias("listed"))
+    listed_names = tables.customer_filter.toDF("name").distinct().withColumn("listed", F.lit(True))
     customers = tables.customers.join(listed_names, "name", "left")
     is_complete = F.col("failure_types").isNotNull() & F.col("note").isNotNull()
+    stages = tables.deficiency_stages.withColumnRenamed("deficiency_id", "id")
 
     # Each lookup adds one flag, which is null where the reference matches nothing.
     lookups = {
         "tenant_id": customers.select("id", F.col("listed").isNotNull().alias("listed")),
         "building_id": tables.buildings.select("id", F.col("name").isNotNull().alias("building_named")),
-        "id": tables.deficiency_stages.groupBy(F.col("deficiency_id").alias("id")).agg(F.bool_or(is_complete).alias("staged")),
+        "id": stages.groupBy("id").agg(F.bool_or(is_complete).alias("staged")),
     }
     rows = tables.deficiencies
     for key, lookup in lookups.items():
@@ -73,7 +74,9 @@ def _audit_link(tables: Tables, link: str, targets: list[str]) -> DataFrame:
         return tables.read(table).select(F.col(name).alias("value"), F.lit(is_target).alias("is_target"))
 
     both_sides = union_all([values(link, False), *(values(target, True) for target in targets)])
-    uses = both_sides.groupBy("value").agg(F.count_if(~F.col("is_target")).alias("rows"), F.bool_or("is_target").alias("found"))
+    uses = both_sides.groupBy("value").agg(
+        F.count_if(~F.col("is_target")).alias("rows"), F.bool_or("is_target").alias("found")
+    )
     is_null = F.col("value").isNull()
     is_orphan = ~is_null & ~F.col("found")
     return uses.agg(

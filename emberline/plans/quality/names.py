@@ -26,7 +26,8 @@ def customer_filter_check(spark: SparkSession, source: Source) -> DataFrame:
     counts = ["deficiency_rows", "inventory_rows"]
     owners = union_all([_customer_deficiency_rows(tables), _tenant_device_rows(tables, "inventory_rows")])
     exact = owners.groupBy(F.col("name").alias("customer_name")).agg(*(F.sum(count).alias(count) for count in counts))
-    loose = owners.groupBy(fold_accents("name").alias("loose_name")).agg(*(F.sum(count).alias(f"loose_{count}") for count in counts))
+    by_loose_name = owners.groupBy(fold_accents("name").alias("loose_name"))
+    loose = by_loose_name.agg(*(F.sum(count).alias(f"loose_{count}") for count in counts))
 
     entries = without_nulls(tables.customer_filter).groupBy("customer_name").agg(F.count("*").alias("times_listed"))
     checked = entries.join(exact, "customer_name", "left").withColumn("loose_name", fold_accents("customer_name"))
@@ -39,8 +40,9 @@ def customer_source_reconciliation(spark: SparkSession, source: Source) -> DataF
     name_key = fold_case("name").alias("name_key")
     customers = without_nulls(tables.customers, "name").select(F.col("id").alias("tenant_id"), "name", name_key)
     tenants = without_nulls(_tenant_device_rows(tables, "registered_devices"), "name").select("*", name_key)
-    inspections = skew_join(tables.inspections, customers, "tenant_id")
-    inspected = join_inspections(tables.devices, inspections).groupBy("name_key").agg(F.count_distinct("id").alias("inspected_devices"))
+    inspections = materialize(skew_join(tables.inspections, customers, "tenant_id").select("id", "name_key"))
+    sightings = join_inspections(tables.devices, inspections)
+    inspected = sightings.groupBy("name_key").agg(F.count_distinct("id").alias("inspected_devices"))
 
     customer_count, tenant_count = F.count("tenant_id"), F.count("_key")
     status = (
@@ -80,9 +82,9 @@ def merged_building_names(spark: SparkSession, source: Source) -> DataFrame:
 def manufacturer_spelling_map(spark: SparkSession, source: Source) -> DataFrame:
     """Map each spelling of a manufacturer to the commonest one with the same letters and digits."""
     tables = Tables(spark, source)
-    values = union_all(rows.select(F.col("manufacturer").alias("spelling")) for rows in (tables.devices, tables.v_devices))
+    values = union_all(rows.select("manufacturer") for rows in (tables.devices, tables.v_devices)).toDF("spelling")
     counted = without_nulls(values).groupBy("spelling").agg(F.count("*").alias("row_count"))
-    spellings = counted.withColumn("match_key", letters_and_digits("spelling"))
+    spellings = materialize(counted.withColumn("match_key", letters_and_digits("spelling")))
     commonest = spellings.groupBy("match_key").agg(most_common("spelling", "row_count").alias("commonest"))
     canonical = F.when(F.col("match_key") != "", F.col("commonest")).alias("canonical")
     return skew_join(spellings, commonest, "match_key").select(*spellings.columns, canonical)

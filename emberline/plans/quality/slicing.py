@@ -21,7 +21,8 @@ def slice_double_counts(spark: SparkSession, source: Source, *, period: Period =
     failure_counts = _both_counts(deficiencies, "last_updated_at", period, DEFICIENCY_SLICE_MONTHS, "failures")
     device_counts = _both_counts(devices, "end_date", period, DEVICE_SLICE_MONTHS, "devices")
     counts = failure_counts.join(device_counts, "tenant_id", "full").fillna(0)
-    return counts.withColumns({f"{way}_rate": per_hundred(f"{way}_failures", f"{way}_devices") for way in ("sliced", "distinct")})
+    rates = {f"{way}_rate": per_hundred(f"{way}_failures", f"{way}_devices") for way in ("sliced", "distinct")}
+    return counts.withColumns(rates)
 
 
 def _both_counts(rows: DataFrame, dated_by: str, period: Period, months: int, name: str) -> DataFrame:

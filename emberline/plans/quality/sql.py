@@ -1,6 +1,17 @@
 """What the audits return, as plain DuckDB SQL."""
 
-from emberline.plans.sql import CREATED_DATE, FAILURES, MODE_KEY, RATE_KEY, SIGHTINGS, SINGULAR_KEY, folded, in_period, rate, slice_of
+from emberline.plans.sql import (
+    CREATED_DATE,
+    FAILURES,
+    MODE_KEY,
+    RATE_KEY,
+    SIGHTINGS,
+    SINGULAR_KEY,
+    folded,
+    in_period,
+    rate,
+    slice_of,
+)
 
 
 def _link_audit(link: str, targets: str) -> str:
@@ -15,9 +26,11 @@ FROM (SELECT {column}, {is_orphan} AS is_orphan FROM {table})"""
 def _profile(table: str, column: str) -> str:
     top = f"FROM {table} WHERE {column} IS NOT NULL GROUP BY {column} ORDER BY count(*) DESC, {column} LIMIT 1"
     return f"""
-SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count, count(*) - count({column}) AS null_count,
+SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count,
+       count(*) - count({column}) AS null_count,
        count(*) FILTER (regexp_full_match({column}, ' *')) AS blank_count, count(DISTINCT {column}) AS distinct_count,
-       CAST(max(length({column})) AS INTEGER) AS max_length, (SELECT {column} {top}) AS top_value, (SELECT count(*) {top}) AS top_count
+       CAST(max(length({column})) AS INTEGER) AS max_length, (SELECT {column} {top}) AS top_value,
+       (SELECT count(*) {top}) AS top_count
 FROM {table}"""
 
 
@@ -47,7 +60,8 @@ SELECT tenant_id, outcome, count(*) AS row_count, count(DISTINCT id) AS deficien
         WHEN NOT {in_period("last_updated_at")} THEN 'out_of_range'
         WHEN b.name IS NULL OR device_type IS NULL OR device_description IS NULL THEN 'null_key'
         WHEN NOT EXISTS (FROM deficiency_stages WHERE deficiency_id = f.id) THEN 'no_stage'
-        WHEN NOT EXISTS (FROM deficiency_stages WHERE deficiency_id = f.id AND failure_types IS NOT NULL AND note IS NOT NULL)
+        WHEN NOT EXISTS (FROM deficiency_stages
+            WHERE deficiency_id = f.id AND failure_types IS NOT NULL AND note IS NOT NULL)
             THEN 'incomplete_stages'
         ELSE 'reported' END AS outcome
     FROM deficiencies f LEFT JOIN customers c ON c.id = tenant_id LEFT JOIN buildings b ON b.id = building_id
@@ -57,7 +71,8 @@ CUSTOMER_FILTER_CHECK = f"""
 WITH entries AS (
     SELECT customer_name, count(*) AS times_listed, strip_accents({folded("customer_name")}) AS loose_entry
     FROM customer_filter WHERE customer_name IS NOT NULL GROUP BY customer_name),
-faults AS (SELECT name, strip_accents({folded("name")}) AS loose FROM deficiencies JOIN customers c ON c.id = tenant_id),
+faults AS (
+    SELECT name, strip_accents({folded("name")}) AS loose FROM deficiencies JOIN customers c ON c.id = tenant_id),
 stock AS (SELECT name, strip_accents({folded("name")}) AS loose FROM v_devices JOIN tenants ON _key = tenant_key)
 SELECT customer_name, times_listed,
        (SELECT count(*) FROM faults WHERE name = customer_name) AS deficiency_rows,
@@ -68,12 +83,15 @@ FROM entries"""
 
 CUSTOMER_SOURCE_RECONCILIATION = f"""WITH {SIGHTINGS},
 by_name AS (
-    SELECT {folded("name")} AS name_key, count(id) AS customer_count, count(_key) AS tenant_count, count(DISTINCT name) AS spellings
+    SELECT {folded("name")} AS name_key, count(id) AS customer_count, count(_key) AS tenant_count,
+           count(DISTINCT name) AS spellings
     FROM (FROM customers UNION ALL BY NAME FROM tenants) WHERE name IS NOT NULL GROUP BY ALL)
 SELECT name_key, customer_count, tenant_count,
-       (SELECT count(DISTINCT s.id) FROM sightings s JOIN customers c ON c.id = tenant_id WHERE {folded("name")} = name_key)
+       (SELECT count(DISTINCT s.id) FROM sightings s JOIN customers c ON c.id = tenant_id
+        WHERE {folded("name")} = name_key)
            AS inspected_devices,
-       (SELECT count(*) FROM v_devices JOIN tenants ON _key = tenant_key WHERE {folded("name")} = name_key) AS registered_devices,
+       (SELECT count(*) FROM v_devices JOIN tenants ON _key = tenant_key
+        WHERE {folded("name")} = name_key) AS registered_devices,
        CASE WHEN tenant_count = 0 THEN 'customers_only' WHEN customer_count = 0 THEN 'tenants_only'
             WHEN spellings = 1 THEN 'same' ELSE 'respelled' END AS status
 FROM by_name"""
@@ -88,7 +106,8 @@ JOIN customers c ON c.id = tenant_id JOIN buildings b ON b.id = building_id
 WHERE c.name IS NOT NULL AND b.name IS NOT NULL GROUP BY c.name, b.name HAVING site_count > 1"""
 
 MANUFACTURER_SPELLING_MAP = r"""
-SELECT *, if(match_key = '', NULL, first(spelling) OVER (PARTITION BY match_key ORDER BY row_count DESC, spelling)) AS canonical
+SELECT *, if(match_key = '', NULL, first(spelling)
+    OVER (PARTITION BY match_key ORDER BY row_count DESC, spelling)) AS canonical
 FROM (SELECT manufacturer AS spelling, count(*) AS row_count,
              regexp_replace(lower(manufacturer), '[^\p{L}\p{Nd}]', '', 'g') AS match_key
       FROM (SELECT manufacturer FROM devices UNION ALL SELECT manufacturer FROM v_devices)
@@ -96,9 +115,11 @@ FROM (SELECT manufacturer AS spelling, count(*) AS row_count,
 
 DEVICE_TYPE_KEYS = f"""
 WITH labels AS (
-    SELECT 'deficiencies' AS source, device_type AS raw_type, count(*) AS row_count, {RATE_KEY} AS rate_key, {MODE_KEY} AS mode_key
+    SELECT 'deficiencies' AS source, device_type AS raw_type, count(*) AS row_count, {RATE_KEY} AS rate_key,
+           {MODE_KEY} AS mode_key
     FROM deficiencies WHERE device_type IS NOT NULL GROUP BY device_type
-    UNION ALL SELECT 'devices', type, count(*), {SINGULAR_KEY}, {SINGULAR_KEY} FROM devices WHERE type IS NOT NULL GROUP BY type)
+    UNION ALL SELECT 'devices', type, count(*), {SINGULAR_KEY}, {SINGULAR_KEY} FROM devices WHERE type IS NOT NULL
+    GROUP BY type)
 SELECT *, EXISTS (FROM labels o WHERE o.source <> l.source AND o.rate_key = l.rate_key) AS rate_matched,
           EXISTS (FROM labels o WHERE o.source <> l.source AND o.mode_key = l.mode_key) AS mode_matched
 FROM labels l"""
@@ -117,7 +138,8 @@ compared AS (
     FROM unmatched u JOIN inspected i USING (building_id)),
 closest AS (
     SELECT building_id, device_type, suggested_type,
-           CAST(levenshtein(translate(device_type, alphabet, bytes), translate(suggested_type, alphabet, bytes)) AS INTEGER) AS distance
+           CAST(levenshtein(translate(device_type, alphabet, bytes),
+               translate(suggested_type, alphabet, bytes)) AS INTEGER) AS distance
     FROM compared WHERE distance <= 3
     QUALIFY row_number() OVER (PARTITION BY building_id, device_type ORDER BY distance, suggested_type) = 1)
 SELECT * FROM unmatched LEFT JOIN closest USING (building_id, device_type)"""
@@ -136,15 +158,20 @@ COLUMN_PROFILE = " UNION ALL ".join(
 CREATED_TEXT_CHECK = f"""
 SELECT _id, created,
        CASE WHEN created IS NULL THEN 'missing' WHEN {CREATED_DATE} IS NULL THEN 'bad'
-            WHEN strftime(try_cast(created AS TIMESTAMP), '%Y-%m-%dT%H:%M:%S') = created THEN 'strict' ELSE 'lenient' END AS verdict,
-       if(verdict = 'strict', try_cast(created AS TIMESTAMP), NULL) AS created_at, CAST(year({CREATED_DATE}) AS INTEGER) AS year
+            WHEN strftime(try_cast(created AS TIMESTAMP), '%Y-%m-%dT%H:%M:%S') = created THEN 'strict'
+                ELSE 'lenient' END AS verdict,
+       if(verdict = 'strict', try_cast(created AS TIMESTAMP), NULL) AS created_at,
+       CAST(year({CREATED_DATE}) AS INTEGER) AS year
 FROM v_devices"""
 
 SLICE_DOUBLE_COUNTS = f"""WITH {SIGHTINGS}
 SELECT tenant_id,
-       count(DISTINCT (slice_id, id)) FILTER (failed) AS sliced_failures, count(DISTINCT id) FILTER (failed) AS distinct_failures,
-       count(DISTINCT (slice_id, id)) FILTER (NOT failed) AS sliced_devices, count(DISTINCT id) FILTER (NOT failed) AS distinct_devices,
-       {rate("sliced_failures", "sliced_devices")} AS sliced_rate, {rate("distinct_failures", "distinct_devices")} AS distinct_rate
+       count(DISTINCT (slice_id, id)) FILTER (failed) AS sliced_failures,
+       count(DISTINCT id) FILTER (failed) AS distinct_failures,
+       count(DISTINCT (slice_id, id)) FILTER (NOT failed) AS sliced_devices,
+       count(DISTINCT id) FILTER (NOT failed) AS distinct_devices,
+       {rate("sliced_failures", "sliced_devices")} AS sliced_rate,
+       {rate("distinct_failures", "distinct_devices")} AS distinct_rate
 FROM (SELECT tenant_id, id, {slice_of("last_updated_at", 2)} AS slice_id, true AS failed
       FROM deficiencies WHERE {in_period("last_updated_at")}
       UNION ALL SELECT tenant_id, id, {slice_of("end_date", 4)}, false FROM sightings WHERE {in_period("end_date")})

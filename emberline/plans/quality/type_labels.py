@@ -47,7 +47,10 @@ def device_type_suggestions(spark: SparkSession, source: Source, *, max_distance
     unmatched = materialize(failed.join(inspected, CELL, "left_anti"))
 
     near = edit_distance_join(unmatched.select("device_type"), inspected.select("device_type"), max_distance)
-    proposals = skew_join(unmatched.select(*CELL), near.toDF("device_type", "suggested_type", "distance"), "device_type")
-    on_site = skew_join(proposals, inspected.toDF("building_id", "suggested_type"), ["building_id", "suggested_type"], "left_semi")
+    near = materialize(near.toDF("device_type", "suggested_type", "distance"))
+    proposals = skew_join(unmatched.select(*CELL), near, "device_type")
+    available = inspected.withColumnRenamed("device_type", "suggested_type")
+    on_site = proposals.join(available, available.columns, "left_semi")
     closest = on_site.groupBy(*CELL).agg(F.min(F.struct("distance", "suggested_type")).alias("closest"))
-    return unmatched.join(closest, CELL, "left").select(*unmatched.columns, "closest.suggested_type", "closest.distance")
+    suggested = unmatched.join(closest, CELL, "left")
+    return suggested.select(*unmatched.columns, "closest.suggested_type", "closest.distance")

@@ -23,7 +23,9 @@ PROFILED_COLUMNS = {
 def column_profile(spark: SparkSession, source: Source) -> DataFrame:
     """How empty, how varied and how skewed each text column is that the reports group by."""
     tables = Tables(spark, source)
-    return union_all(_profile(tables, table, column) for table, columns in PROFILED_COLUMNS.items() for column in columns)
+    return union_all(
+        _profile(tables, table, column) for table, columns in PROFILED_COLUMNS.items() for column in columns
+    )
 
 
 def created_text_check(spark: SparkSession, source: Source, *, report_dir: Location | None = None) -> DataFrame:
@@ -33,7 +35,10 @@ def created_text_check(spark: SparkSession, source: Source, *, report_dir: Locat
     rows are also saved as the table ``created_quarantine``.
     """
     parsed = Tables(spark, source).v_devices.select(
-        "_id", "created", parse_timestamp("created", strict=True).alias("created_at"), creation_year("created").alias("year")
+        "_id",
+        "created",
+        parse_timestamp("created", strict=True).alias("created_at"),
+        creation_year("created").alias("year"),
     )
     verdict = (
         F.when(F.col("created").isNull(), "missing")

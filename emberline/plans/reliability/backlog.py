@@ -16,8 +16,8 @@ def open_deficiency_aging(spark: SparkSession, source: Source, *, period: Period
     """Each customer's deficiencies that are open on the run date, by how long they have been known."""
     known = without_nulls(Tables(spark, source).deficiencies, "tenant_id")
     by_deficiency = known.where(F.col("last_updated_at") < midnight(period.run_date)).groupBy("tenant_id", "id")
-    first_day = F.min("last_updated_at").cast("date")
-    deficiencies = by_deficiency.agg(ends_closed().alias("closed"), F.datediff(F.lit(period.run_date), first_day).alias("age"))
+    days_known = F.datediff(F.lit(period.run_date), F.min("last_updated_at").cast("date"))
+    deficiencies = by_deficiency.agg(ends_closed().alias("closed"), days_known.alias("age"))
 
     age = F.col("age")
     by_customer = deficiencies.where(~F.col("closed")).groupBy("tenant_id")
@@ -46,7 +46,9 @@ def open_backlog_by_month(spark: SparkSession, source: Source, *, period: Period
 
     was_open = F.lag("open", default=0).over(Window.partitionBy("tenant_id", "id").orderBy("month"))
     changes = states.withColumn("change", F.col("open") - was_open).groupBy("tenant_id", "month")
-    flows = changes.agg(F.count_if(F.col("change") > 0).alias("entered"), F.count_if(F.col("change") < 0).alias("cleared"))
+    flows = changes.agg(
+        F.count_if(F.col("change") > 0).alias("entered"), F.count_if(F.col("change") < 0).alias("cleared")
+    )
 
     all_months = F.explode(period_months(Period(opening_month, period.run_date))).alias("month")
     months = tables.customers.select(F.col("id").alias("tenant_id"), all_months)

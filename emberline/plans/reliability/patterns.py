@@ -21,6 +21,7 @@ def failure_type_pareto(spark: SparkSession, source: Source, *, vital_percent: i
     counts = labelled.groupBy("device_type", "failure_types").agg(F.count("*").alias("deficiency_count"))
 
     count = F.col("deficiency_count")
+    # A type's window holds one row for each label, however many deficiencies that stands for.
     ranking = Window.partitionBy("device_type").orderBy(count.desc(), "failure_types")
     total = F.sum(count).over(Window.partitionBy("device_type"))
     cumulative = F.sum(count).over(ranking)
@@ -70,7 +71,8 @@ def time_between_failures(spark: SparkSession, source: Source) -> DataFrame:
     histogram = by_length.agg(F.count("*").alias("gaps"), F.count_if("first_of_building").alias("buildings"))
 
     of_type = Window.partitionBy("device_type")
-    shares = histogram.withColumns({"up_to": F.sum("gaps").over(of_type.orderBy("gap")), "total": F.sum("gaps").over(of_type)})
+    up_to, total = F.sum("gaps").over(of_type.orderBy("gap")), F.sum("gaps").over(of_type)
+    shares = histogram.withColumns({"up_to": up_to, "total": total})
     percentiles = [
         F.min(F.when(F.col("up_to") * 100 >= F.col("total") * percent, F.col("gap"))).alias(name)
         for name, percent in (("median_days", 50), ("p90_days", 90))
@@ -90,7 +92,8 @@ def deficiency_spikes(
 
     The first weeks of the history have no full baseline and are not judged.
     """
-    by_week = raised(Tables(spark, source), "device_type").groupBy("device_type", week_start("raised_at").alias("week_start"))
+    deficiencies = raised(Tables(spark, source), "device_type")
+    by_week = deficiencies.groupBy("device_type", week_start("raised_at").alias("week_start"))
     weekly = by_week.agg(F.count("*").alias("deficiency_count"))
     baseline_days = 7 * baseline_weeks
     weeks_before = Window.partitionBy("device_type").orderBy(F.unix_date("week_start")).rangeBetween(-baseline_days, -1)

@@ -40,9 +40,7 @@ def failure_rate_rollup(spark: SparkSession, source: Source) -> DataFrame:
     ids = stack_sides(sides, [*keys, "id"]).distinct()
     levels = ids.groupingSets([["side", *level] for level in ROLLUP_LEVELS.values()], "side", *keys)
     per_side = levels.agg(F.count_distinct("id").alias("ids"))
-    counts = per_side.groupBy(*keys).agg(
-        *(F.sum(F.when(F.col("side") == side, F.col("ids")).otherwise(0)).alias(name) for side, name in enumerate(sides))
-    )
+    counts = per_side.groupBy(*keys).pivot("side", [0, 1]).sum("ids").toDF(*keys, *sides).fillna(0, list(sides))
     level = (
         F.when(F.col("building_id").isNotNull() & F.col("device_type").isNotNull(), "detail")
         .when(F.col("building_id").isNotNull(), "building")
@@ -61,10 +59,12 @@ def failure_rate_trend(spark: SparkSession, source: Source, *, period: Period =
     reach = Period(add_months(first_month, 1 - TRAILING_MONTHS), add_months(last_month, 1))
 
     months = tables.customers.select(F.col("id").alias("tenant_id"), F.explode(period_months(reach)).alias("month"))
+    deficiencies = failures(tables, "tenant_id", "id", "last_updated_at")
+    devices = sightings(tables, "tenant_id", "id", "end_date")
     steps = union_all(
         [
-            _trailing_steps(failures(tables, "tenant_id", "id", "last_updated_at"), "last_updated_at", reach, "failure_count"),
-            _trailing_steps(sightings(tables, "tenant_id", "id", "end_date"), "end_date", reach, "device_count"),
+            _trailing_steps(deficiencies, "last_updated_at", reach, "failure_count"),
+            _trailing_steps(devices, "end_date", reach, "device_count"),
         ]
     )
     counts = ["failure_count", "device_count"]
@@ -86,9 +86,10 @@ def worst_buildings(
         "failure_count": date_range_filter(tables.deficiencies, "last_updated_at", period),
         "device_count": date_range_filter(sightings(tables, *SITE, "id", "end_date"), "end_date", period),
     }
-    counts = side_by_side_counts(sides, SITE).where((F.col("failure_count") > 0) & (F.col("device_count") >= min_devices))
+    is_judged = (F.col("failure_count") > 0) & (F.col("device_count") >= min_devices)
+    counts = materialize(side_by_side_counts(sides, SITE).where(is_judged))
     order = [sortable_ratio("failure_count", "device_count").desc(), F.desc("failure_count"), F.asc("building_id")]
-    ranked = top_per_group(join_names(materialize(counts), tables.customers, tables.buildings), ["tenant_id"], order, top)
+    ranked = top_per_group(join_names(counts, tables.customers, tables.buildings), ["tenant_id"], order, top)
     return _with_rate(ranked.select("tenant_id", "rank", "building_id", "customer_name", "building_name", *sides))
 
 
@@ -113,12 +114,14 @@ def _trailing_steps(rows: DataFrame, dated_by: str, reach: Period, name: str) ->
     A month that saw an id keeps it counted for twelve months. Its span starts only where the span of
     the month before ends, so an id is never counted twice and never copied to twelve windows.
     """
-    seen = date_range_filter(rows, dated_by, reach).select("tenant_id", "id", month_start(dated_by).alias("month")).distinct()
+    recent = date_range_filter(rows, dated_by, reach)
+    seen = recent.select("tenant_id", "id", month_start(dated_by).alias("month")).distinct()
     spans = seen.withColumn("leaves", F.add_months("month", TRAILING_MONTHS))
     counted_until = F.lag("leaves").over(Window.partitionBy("tenant_id", "id").orderBy("month"))
     spans = spans.withColumn("enters", F.greatest("month", counted_until))
-    steps = [F.struct(F.col(month).alias("month"), F.lit(step).alias(name)) for month, step in (("enters", 1), ("leaves", -1))]
-    return spans.select("tenant_id", F.inline(F.array(*steps)))
+    step_up = F.struct(F.col("enters").alias("month"), F.lit(1).alias(name))
+    step_down = F.struct(F.col("leaves").alias("month"), F.lit(-1).alias(name))
+    return spans.select("tenant_id", F.inline(F.array(step_up, step_down)))
 
 
 def _with_rate(counts: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ from emberline.plans.sql import FAILURES, IS_CLOSED, RUN_DATE, SIGHTINGS, days_b
 
 BOTH_SIDES = f"""{FAILURES}, {SIGHTINGS},
 both_sides AS (
-    SELECT tenant_id, building_id, device_type, last_updated_at AS dated, id AS failure_id, NULL AS device_id FROM failures
+    SELECT tenant_id, building_id, device_type, last_updated_at AS dated, id AS failure_id, NULL AS device_id
+    FROM failures
     UNION ALL SELECT tenant_id, building_id, device_type, end_date, NULL, id FROM sightings)"""
 
 COUNTS_AND_RATE = f"""count(DISTINCT failure_id) AS failure_count, count(DISTINCT device_id) AS device_count,
@@ -16,9 +17,11 @@ _CUSTOMER_MONTHS = """customer_months AS (
 
 _STOCK = f"""{FAILURES}, {SIGHTINGS},
 stock AS MATERIALIZED (
-    SELECT * FROM (SELECT building_id, device_type, manufacturer, model, count(DISTINCT id) AS units FROM sightings GROUP BY ALL)
+    SELECT * FROM (
+        SELECT building_id, device_type, manufacturer, model, count(DISTINCT id) AS units FROM sightings GROUP BY ALL)
     WHERE COLUMNS(*) IS NOT NULL),
-products AS (SELECT device_type, manufacturer, model, CAST(sum(units) AS BIGINT) AS unit_count FROM stock GROUP BY ALL)"""
+products AS (
+    SELECT device_type, manufacturer, model, CAST(sum(units) AS BIGINT) AS unit_count FROM stock GROUP BY ALL)"""
 
 FAILURE_RATE_ROLLUP = f"""WITH {BOTH_SIDES}
 SELECT CASE grouping(tenant_id, building_id, device_type)
@@ -37,15 +40,19 @@ SELECT *, lag(failure_rate, 12) OVER (PARTITION BY tenant_id ORDER BY month) AS
 
 WORST_BUILDINGS = f"""WITH {BOTH_SIDES}
 SELECT tenant_id,
-       CAST(row_number() OVER (PARTITION BY tenant_id ORDER BY failure_rate DESC, failure_count DESC, building_id) AS INTEGER) AS rank,
+       CAST(row_number()
+           OVER (PARTITION BY tenant_id ORDER BY failure_rate DESC, failure_count DESC,
+                 building_id) AS INTEGER) AS rank,
        building_id, c.name AS customer_name, b.name AS building_name, failure_count, device_count, failure_rate
-FROM (SELECT tenant_id, building_id, {COUNTS_AND_RATE} FROM both_sides WHERE {in_period("dated")} GROUP BY tenant_id, building_id)
+FROM (SELECT tenant_id, building_id, {COUNTS_AND_RATE} FROM both_sides WHERE {in_period("dated")}
+      GROUP BY tenant_id, building_id)
 JOIN customers c ON c.id = tenant_id JOIN buildings b ON b.id = building_id
 WHERE failure_count >= 1 AND device_count >= 20 QUALIFY rank <= 10"""
 
 BUILDING_EXCESS_FAILURES = f"""WITH {BOTH_SIDES},
 cells AS (
-    SELECT building_id, device_type, count(DISTINCT failure_id) AS failed, count(DISTINCT device_id) AS units FROM both_sides
+    SELECT building_id, device_type, count(DISTINCT failure_id) AS failed, count(DISTINCT device_id) AS units
+    FROM both_sides
     WHERE building_id IS NOT NULL AND device_type IS NOT NULL GROUP BY ALL HAVING units > 0)
 SELECT building_id, CAST(sum(units) AS BIGINT) AS device_count, CAST(sum(failed) AS BIGINT) AS observed,
        sum(units * fleet_rate) AS expected, observed / nullif(expected, 0) AS ratio
@@ -55,17 +62,20 @@ GROUP BY building_id"""
 MODEL_FAILURE_ATTRIBUTION = f"""WITH {_STOCK},
 shares AS (
     SELECT *, units / sum(units) OVER (PARTITION BY id, building_id, device_type, failure_types) AS part
-    FROM (SELECT DISTINCT id, building_id, device_type, failure_types FROM failures JOIN deficiency_stages ON deficiency_id = id)
+    FROM (SELECT DISTINCT id, building_id, device_type, failure_types FROM failures
+          JOIN deficiency_stages ON deficiency_id = id)
     JOIN stock USING (building_id, device_type) WHERE failure_types IS NOT NULL)
 SELECT device_type, manufacturer, model, failure_types, sum(part) AS attributed, unit_count,
        100 * sum(part) / unit_count AS per_100_units
-FROM shares JOIN products USING (device_type, manufacturer, model) GROUP BY device_type, manufacturer, model, failure_types, unit_count"""
+FROM shares JOIN products USING (device_type, manufacturer, model)
+GROUP BY device_type, manufacturer, model, failure_types, unit_count"""
 
 _FITTING_STEPS = ",\n".join(
     f"""rates_{step + 1} AS MATERIALIZED (
     SELECT device_type, manufacturer, model, sum(part) / any_value(unit_count) AS rate
     FROM (SELECT *, failed * units * rate / sum(units * rate) OVER (PARTITION BY building_id, device_type) AS part
-          FROM stock JOIN failed_cells USING (building_id, device_type) JOIN rates_{step} USING (device_type, manufacturer, model))
+          FROM stock JOIN failed_cells USING (building_id, device_type)
+          JOIN rates_{step} USING (device_type, manufacturer, model))
     JOIN products USING (device_type, manufacturer, model) GROUP BY ALL)"""
     for step in range(10)
 )
@@ -74,16 +84,19 @@ MODEL_FAILURE_RATES_FITTED = f"""WITH {_STOCK},
 failed_cells AS MATERIALIZED (SELECT building_id, device_type, count(DISTINCT id) AS failed FROM failures GROUP BY ALL),
 rates_0 AS (SELECT device_type, manufacturer, model, CAST(1 AS DOUBLE) AS rate FROM products),
 {_FITTING_STEPS}
-SELECT products.*, 100 * coalesce(rate, 0) AS failure_rate FROM products LEFT JOIN rates_10 USING (device_type, manufacturer, model)"""
+SELECT products.*, 100 * coalesce(rate, 0) AS failure_rate FROM products LEFT
+JOIN rates_10 USING (device_type, manufacturer, model)"""
 
 FAILURE_TYPE_PARETO = f"""WITH {FAILURES}
-SELECT *, CAST(row_number() OVER ranked AS INTEGER) AS rank, deficiency_count / sum(deficiency_count) OVER whole AS share,
+SELECT *, CAST(row_number() OVER ranked AS INTEGER) AS rank,
+       deficiency_count / sum(deficiency_count) OVER whole AS share,
        sum(deficiency_count) OVER ranked / sum(deficiency_count) OVER whole AS cumulative_share,
        5 * (sum(deficiency_count) OVER ranked - deficiency_count) < 4 * sum(deficiency_count) OVER whole AS is_vital
 FROM (SELECT device_type, failure_types, count(DISTINCT id) AS deficiency_count
       FROM failures JOIN deficiency_stages ON deficiency_id = id GROUP BY ALL)
 WHERE COLUMNS(*) IS NOT NULL
-WINDOW whole AS (PARTITION BY device_type), ranked AS (PARTITION BY device_type ORDER BY deficiency_count DESC, failure_types)"""
+WINDOW whole AS (PARTITION BY device_type),
+       ranked AS (PARTITION BY device_type ORDER BY deficiency_count DESC, failure_types)"""
 
 REPEAT_DEFICIENCIES = f"""WITH {FAILURES}
 SELECT *, CAST(row_number() OVER spot AS INTEGER) AS occurrence, lag(id) OVER spot AS previous_id,
@@ -91,33 +104,39 @@ SELECT *, CAST(row_number() OVER spot AS INTEGER) AS occurrence, lag(id) OVER sp
 FROM (SELECT building_id, device_type, device_description, id, min(last_updated_at) AS raised_at
       FROM failures WHERE device_description <> '' GROUP BY ALL)
 WHERE COLUMNS(*) IS NOT NULL
-WINDOW spot AS (PARTITION BY building_id, device_type, device_description ORDER BY raised_at, id) QUALIFY occurrence > 1"""
+WINDOW spot AS (PARTITION BY building_id, device_type, device_description ORDER BY raised_at, id)
+QUALIFY occurrence > 1"""
 
 TIME_BETWEEN_FAILURES = f"""WITH {FAILURES},
 failure_days AS (
     SELECT DISTINCT building_id, device_type, CAST(min(last_updated_at) AS DATE) AS failed_on
     FROM failures GROUP BY building_id, device_type, id),
 gaps AS (
-    SELECT *, CAST(failed_on - lag(failed_on) OVER (PARTITION BY building_id, device_type ORDER BY failed_on) AS INTEGER) AS gap
+    SELECT *, CAST(failed_on - lag(failed_on)
+        OVER (PARTITION BY building_id, device_type ORDER BY failed_on) AS INTEGER) AS gap
     FROM failure_days WHERE COLUMNS(*) IS NOT NULL)
 SELECT device_type, count(DISTINCT building_id) AS building_count, count(*) AS gap_count, avg(gap) AS mean_days,
-       list(gap ORDER BY gap)[(count(*) + 1) // 2] AS median_days, list(gap ORDER BY gap)[(9 * count(*) + 9) // 10] AS p90_days
+       list(gap ORDER BY gap)[(count(*) + 1) // 2] AS median_days,
+       list(gap ORDER BY gap)[(9 * count(*) + 9) // 10] AS p90_days
 FROM gaps WHERE gap IS NOT NULL GROUP BY device_type"""
 
 DEFICIENCY_SPIKES = f"""WITH {FAILURES},
 weekly AS (
     SELECT device_type, week_start, count(*) AS deficiency_count
-    FROM (SELECT device_type, id, CAST(date_trunc('week', min(last_updated_at)) AS DATE) AS week_start FROM failures GROUP BY ALL)
+    FROM (SELECT device_type, id, CAST(date_trunc('week', min(last_updated_at)) AS DATE) AS week_start FROM failures
+          GROUP BY ALL)
     WHERE COLUMNS(*) IS NOT NULL GROUP BY ALL)
 SELECT * FROM (
     SELECT *, (SELECT coalesce(sum(e.deficiency_count), 0) FROM weekly e
                WHERE e.device_type = w.device_type AND w.week_start - e.week_start BETWEEN 7 AND 84) / 12 AS baseline
     FROM weekly w)
-WHERE week_start >= (SELECT min(week_start) + 84 FROM weekly) AND deficiency_count >= 3 AND deficiency_count > 2 * baseline"""
+WHERE week_start >= (SELECT min(week_start) + 84
+                     FROM weekly) AND deficiency_count >= 3 AND deficiency_count > 2 * baseline"""
 
 CO_FAILING_TYPES = f"""WITH {FAILURES},
 items AS MATERIALIZED (
-    SELECT DISTINCT concat(building_id, ' ', date_trunc('month', last_updated_at)) AS basket, device_type AS item FROM failures
+    SELECT DISTINCT concat(building_id, ' ', date_trunc('month', last_updated_at)) AS basket, device_type AS item
+    FROM failures
     WHERE building_id IS NOT NULL AND device_type IS NOT NULL AND last_updated_at IS NOT NULL),
 premises AS (
     SELECT *, count(*) OVER (PARTITION BY if_type, and_type) AS premise_count
@@ -135,7 +154,8 @@ HAVING count(*) >= 3 AND 1000 * count(*) >= all_baskets"""
 
 OPEN_DEFICIENCY_AGING = f"""
 SELECT tenant_id, count(*) AS open_count, count(*) FILTER (age <= 30) AS days_up_to_30,
-       count(*) FILTER (age BETWEEN 31 AND 90) AS days_31_to_90, count(*) FILTER (age BETWEEN 91 AND 365) AS days_91_to_365,
+       count(*) FILTER (age BETWEEN 31 AND 90) AS days_31_to_90,
+       count(*) FILTER (age BETWEEN 91 AND 365) AS days_91_to_365,
        count(*) FILTER (age > 365) AS days_over_365, max(age) AS oldest_days
 FROM (SELECT tenant_id, id, {days_between("min(last_updated_at)", RUN_DATE)} AS age
       FROM deficiencies WHERE tenant_id IS NOT NULL AND last_updated_at < {RUN_DATE} GROUP BY ALL
@@ -145,8 +165,10 @@ GROUP BY tenant_id"""
 OPEN_BACKLOG_BY_MONTH = f"""WITH {_CUSTOMER_MONTHS},
 month_ends AS (
     SELECT tenant_id, month, id, NOT last({IS_CLOSED} ORDER BY last_updated_at, {IS_CLOSED}) AS is_open
-    FROM customer_months JOIN deficiencies USING (tenant_id) WHERE last_updated_at < month + INTERVAL 1 MONTH GROUP BY ALL),
-compared AS (SELECT *, lag(is_open, 1, false) OVER (PARTITION BY tenant_id, id ORDER BY month) AS was_open FROM month_ends)
+    FROM customer_months JOIN deficiencies USING (tenant_id) WHERE last_updated_at < month + INTERVAL 1 MONTH
+    GROUP BY ALL),
+compared AS (
+    SELECT *, lag(is_open, 1, false) OVER (PARTITION BY tenant_id, id ORDER BY month) AS was_open FROM month_ends)
 SELECT tenant_id, month, count(*) FILTER (is_open) AS open_count, count(*) FILTER (is_open AND NOT was_open) AS entered,
        count(*) FILTER (was_open AND NOT is_open) AS cleared
 FROM customer_months LEFT JOIN compared USING (tenant_id, month) WHERE year(month) >= 2019 GROUP BY ALL"""

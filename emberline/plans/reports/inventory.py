@@ -19,12 +19,15 @@ from emberline.operators.summaries import pivot_count
 from emberline.plans.facts import vertices
 from emberline.sources.files import Location
 from emberline.sources.report_folder import ReportFolder
+from emberline.sources.scratch import scratch_scope
 from emberline.sources.tables import Source, Tables
 
 INPUTS = ("customer_filter", "tenants", "v_devices", "v_buildings", "owns")
 
 # The model codes that the inventory covers unless told otherwise.
-DEFAULT_MODELS = tuple("4004 4005 4006 4008 4100 4100U 4010 4100ES 4010ES 4007ES P PH H PHC Duct AO AV VO SO SV".split())
+DEFAULT_MODELS = tuple(
+    "4004 4005 4006 4008 4100 4100U 4010 4100ES 4010ES 4007ES P PH H PHC Duct AO AV VO SO SV".split()
+)
 
 PIVOT_KEYS = ["customer_name", "building_name", "device_type", "device_manufacturer", "year"]
 
@@ -46,7 +49,8 @@ def inventory_raw(
     """Save and return the listed customers' devices of ``models``, with parent, building and year."""
     tables = Tables(spark, source)
     tables.require(*INPUTS)
-    return ReportFolder(spark, report_dir).save("inventory_raw", device_list(tables, models))
+    with scratch_scope(spark):
+        return ReportFolder(spark, report_dir).save("inventory_raw", device_list(tables, models))
 
 
 def inventory_pivot(
@@ -61,7 +65,8 @@ def inventory_pivot(
     tables = Tables(spark, source)
     tables.require(*INPUTS)
     folder = ReportFolder(spark, report_dir)
-    devices = folder.save("inventory_raw", device_list(tables, models))
+    with scratch_scope(spark):
+        devices = folder.save("inventory_raw", device_list(tables, models))
     folder.save("inventory_pivot", pivot_for_readers(devices))
     return model_pivot(devices, columns)
 

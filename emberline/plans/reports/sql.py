@@ -26,20 +26,26 @@ listed_devices AS (
 RATES = f"""{SCOPE},
 deficiency_extract AS (
     SELECT * REPLACE ({RATE_KEY} AS device_type)
-    FROM (SELECT DISTINCT slice_id, customer_name, building_name, id, device_type, summary_status FROM listed_deficiencies)),
+    FROM (SELECT DISTINCT slice_id, customer_name, building_name, id, device_type, summary_status
+          FROM listed_deficiencies)),
 device_extract AS (
     SELECT * EXCLUDE (type), {SINGULAR_KEY} AS device_type
     FROM (SELECT DISTINCT slice_id, customer_name, building_name, id, type FROM listed_devices)),
 failure_counts AS (
-    SELECT * FROM (SELECT customer_name, building_name, device_type, count(*) AS failure_count FROM deficiency_extract GROUP BY ALL)
+    SELECT * FROM (
+        SELECT customer_name, building_name, device_type, count(*) AS failure_count FROM deficiency_extract
+        GROUP BY ALL)
     WHERE COLUMNS(*) IS NOT NULL),
 device_counts AS (
-    SELECT * FROM (SELECT customer_name, building_name, device_type, count(*) AS device_count FROM device_extract GROUP BY ALL)
+    SELECT * FROM (
+        SELECT customer_name, building_name, device_type, count(*) AS device_count FROM device_extract GROUP BY ALL)
     WHERE COLUMNS(*) IS NOT NULL),
 paired_counts AS (
-    SELECT *, false AS is_total FROM failure_counts LEFT JOIN device_counts USING (customer_name, building_name, device_type)
+    SELECT *, false AS is_total FROM failure_counts LEFT
+    JOIN device_counts USING (customer_name, building_name, device_type)
     UNION ALL
-    SELECT 'Grand Total', '', '', CAST(sum(failure_count) AS BIGINT), (SELECT CAST(sum(device_count) AS BIGINT) FROM device_counts), true
+    SELECT 'Grand Total', '', '', CAST(sum(failure_count) AS BIGINT),
+           (SELECT CAST(sum(device_count) AS BIGINT) FROM device_counts), true
     FROM failure_counts HAVING count(*) > 0),
 rates AS (
     SELECT *, round_even(failure_count / device_count * 100 * 100, 0) / 100 AS "percent",
@@ -49,12 +55,14 @@ rates AS (
 MODES = f"""{SCOPE},
 modes AS (
     SELECT * EXCLUDE (slice_id, id) REPLACE ({MODE_KEY} AS device_type), count(*) AS failure_count
-    FROM (SELECT DISTINCT slice_id, id, customer_name, building_name, device_type, device_description, failure_types, note
+    FROM (SELECT DISTINCT slice_id, id, customer_name, building_name, device_type, device_description, failure_types,
+                 note
           FROM listed_deficiencies JOIN deficiency_stages ON deficiency_id = id)
     WHERE COLUMNS(*) IS NOT NULL GROUP BY ALL),
 modes_with_total AS (
     SELECT *, false AS is_total FROM modes
-    UNION ALL SELECT 'Grand Total', '', '', '', '', '', CAST(sum(failure_count) AS BIGINT), true FROM modes HAVING count(*) > 0),
+    UNION ALL SELECT 'Grand Total', '', '', '', '', '', CAST(sum(failure_count) AS BIGINT), true FROM modes
+    HAVING count(*) > 0),
 models AS (
     SELECT customer_name, building_name, {SINGULAR_KEY} AS device_type, manufacturer, model, count(*) AS device_count
     FROM (SELECT DISTINCT * EXCLUDE (inspection_id) FROM listed_devices)
@@ -65,7 +73,9 @@ modes_with_models AS (
     ) - 1 AS row_id, *
     FROM modes LEFT JOIN models USING (customer_name, building_name, device_type))"""
 
-_PARENT_ATTRIBUTES = {"id": "instance_id", **{name: name for name in ("manufacturer", "make", "model", "type", "serial")}}
+_PARENT_ATTRIBUTES = {
+    "id": "instance_id", **{name: name for name in ("manufacturer", "make", "model", "type", "serial")}
+}
 _PARENT_COLUMNS = ", ".join(f"v.{attribute} AS parent_device_{name}" for name, attribute in _PARENT_ATTRIBUTES.items())
 _PARENT_OR_UNKNOWN = ", ".join(
     f"if(parents._id IS NULL, 'unknown', parent_device_{name}) AS parent_device_{name}" for name in _PARENT_ATTRIBUTES
@@ -102,13 +112,15 @@ DEFICIENCY_RAW = f"WITH {RATES} SELECT * FROM deficiency_extract"
 DEVICE_RAW = f"WITH {RATES} SELECT * FROM device_extract"
 
 FAILURE_RATE = f"""WITH {RATES}
-SELECT customer_name, building_name, device_type, failure_count, device_count, label AS failure_rate, is_total FROM rates"""
+SELECT customer_name, building_name, device_type, failure_count, device_count, label AS failure_rate, is_total
+FROM rates"""
 
 FAILURE_MODE_COUNTS = f"WITH {MODES} SELECT * FROM modes_with_total"
 
 INSPECTED_MODEL_COUNTS = f"""WITH {MODES}
 SELECT *, false AS is_total FROM models
-UNION ALL SELECT 'Grand Total', '', '', '', '', CAST(sum(device_count) AS BIGINT), true FROM models HAVING count(*) > 0"""
+UNION ALL SELECT 'Grand Total', '', '', '', '', CAST(sum(device_count) AS BIGINT), true FROM models
+HAVING count(*) > 0"""
 
 FAILURE_MODE = f"""WITH {MODES}, {PHRASES}
 SELECT row_id, customer_name, building_name, device_type, failure_types, manufacturer, model, note, phrases AS comment
@@ -130,7 +142,8 @@ UNION ALL SELECT 'inventory_pivot', 'inventory', count(*) FROM ({INVENTORY_PIVOT
 STAGE_NOTES_CSV_EXPORT = "SELECT * FROM deficiency_stages"
 
 REPORT_SINK = f"""
-SELECT 'inspections' AS table_name, CAST(year(end_date) AS INTEGER) AS year, count(*) AS row_count FROM inspections GROUP BY 2
+SELECT 'inspections' AS table_name, CAST(year(end_date) AS INTEGER) AS year, count(*) AS row_count FROM inspections
+GROUP BY 2
 UNION ALL
 SELECT 'deficiencies', CAST(year(last_updated_at) AS INTEGER), count(*) FROM deficiencies
 WHERE {in_period("last_updated_at")} GROUP BY 2"""

@@ -37,7 +37,8 @@ def days_between(first: str, second: str) -> str:
 
 def _label_key(slashes: str) -> str:
     compact = r"replace(regexp_replace(lower(device_type), '^\.$', ''), ' ', '')"
-    return rf"regexp_replace(regexp_replace({compact}, '{slashes}', '', 'g'), '^firedept\.connection$', 'firedeptconnection')"
+    unslashed = f"regexp_replace({compact}, '{slashes}', '', 'g')"
+    return rf"regexp_replace({unslashed}, '^firedept\.connection$', 'firedeptconnection')"
 
 
 RATE_KEY = _label_key("/")

@@ -38,7 +38,9 @@ def devices_per_group(spark: SparkSession, source: Source, *, period: Period = D
     return grand_total(device_extract(Tables(spark, source), period), GROUP, "id", "device_count")
 
 
-def models_by_type_and_year(spark: SparkSession, source: Source, *, models: Sequence[str] = DEFAULT_MODELS) -> DataFrame:
+def models_by_type_and_year(
+    spark: SparkSession, source: Source, *, models: Sequence[str] = DEFAULT_MODELS
+) -> DataFrame:
     """Device counts per model over the whole register, before any device is dropped for lack of a place."""
     devices = model_filter(Tables(spark, source).v_devices, models).withColumn("year", creation_year("created"))
     return pivot_count(devices, ["type", "year"], "model", "instance_id", model_columns(models))

@@ -21,12 +21,14 @@ from emberline.sources.tables import Source, Tables
 
 def rate_type_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Each deficiency row's type label and its key in the failure-rate report."""
-    return Tables(spark, source).deficiencies.select("id", "device_type", normalize_type_rate("device_type").alias("type_key"))
+    deficiencies = Tables(spark, source).deficiencies
+    return deficiencies.select("id", "device_type", normalize_type_rate("device_type").alias("type_key"))
 
 
 def mode_type_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Each deficiency row's type label and its key in the failure-mode report."""
-    return Tables(spark, source).deficiencies.select("id", "device_type", normalize_type_mode("device_type").alias("type_key"))
+    deficiencies = Tables(spark, source).deficiencies
+    return deficiencies.select("id", "device_type", normalize_type_mode("device_type").alias("type_key"))
 
 
 def singular_type_keys(spark: SparkSession, source: Source) -> DataFrame:
@@ -65,7 +67,7 @@ def stage_comments(spark: SparkSession, source: Source) -> DataFrame:
     """Each stage with the comment that its note gives: the noun phrases, or null if there are none."""
     tables = Tables(spark, source)
     comments = noun_phrases(distinct_notes(tables), "note", tables.lexicon).withColumnRenamed("phrases", "comment")
-    return skew_join(tables.deficiency_stages, comments, "note", "left").select(*tables.deficiency_stages.columns, "comment")
+    return skew_join(tables.deficiency_stages, comments.drop("stage_count"), "note", "left")
 
 
 def pivot_with_blanks(spark: SparkSession, source: Source, *, models: Sequence[str] = DEFAULT_MODELS) -> DataFrame:

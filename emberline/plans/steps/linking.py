@@ -22,7 +22,8 @@ from emberline.sources.tables import Source, Tables
 def named_deficiencies(spark: SparkSession, source: Source) -> DataFrame:
     """The deficiency rows whose customer and building exist, with the names of both."""
     tables = Tables(spark, source)
-    return join_names(tables.deficiencies, tables.customers, tables.buildings).select(*NAMES, *tables.deficiencies.columns)
+    named = join_names(tables.deficiencies, tables.customers, tables.buildings)
+    return named.select(*NAMES, *tables.deficiencies.columns)
 
 
 def staged_deficiencies(spark: SparkSession, source: Source) -> DataFrame:
@@ -55,14 +56,16 @@ def device_parents(spark: SparkSession, source: Source) -> DataFrame:
 def device_buildings(spark: SparkSession, source: Source) -> DataFrame:
     """The building of each registered device that has one within two edges, and how far up it is."""
     tables = Tables(spark, source)
-    return project_rename(tables.v_devices.join(placements(tables), "_id"), {"_id": "_id", **BUILDING_FIELDS, "depth": "depth"})
+    placed = tables.v_devices.join(placements(tables), "_id")
+    return project_rename(placed, {"_id": "_id", **BUILDING_FIELDS, "depth": "depth"})
 
 
 def device_buildings_or_unknown(spark: SparkSession, source: Source) -> DataFrame:
     """The building of every registered device, shown as ``unknown`` where none is found."""
     tables = Tables(spark, source)
-    found = tables.v_devices.join(placements(tables).select("_id", record(BUILDING_FIELDS).alias("building")), "_id", "left")
-    return found.withColumn("building", default_record(F.col("building"), BUILDING_FIELDS.values())).select("_id", "building.*")
+    buildings = placements(tables).select("_id", record(BUILDING_FIELDS).alias("building"))
+    or_unknown = default_record(F.col("building"), BUILDING_FIELDS.values())
+    return tables.v_devices.join(buildings, "_id", "left").withColumn("shown", or_unknown).select("_id", "shown.*")
 
 
 def device_records(spark: SparkSession, source: Source) -> DataFrame:

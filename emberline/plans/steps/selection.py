@@ -58,7 +58,9 @@ def sites_slice_by_slice(spark: SparkSession, source: Source, *, period: Period
     )
 
 
-def devices_of_listed_models(spark: SparkSession, source: Source, *, models: Sequence[str] = DEFAULT_MODELS) -> DataFrame:
+def devices_of_listed_models(
+    spark: SparkSession, source: Source, *, models: Sequence[str] = DEFAULT_MODELS
+) -> DataFrame:
     """The registered devices whose model the inventory covers."""
     return model_filter(Tables(spark, source).v_devices, models)
 

@@ -1,6 +1,15 @@
 """What the steps of the reports return, as plain DuckDB SQL."""
 
-from emberline.plans.reports.sql import DEFICIENCY_RAW, FAILURE_MODE_COUNTS, INVENTORY, INVENTORY_RAW, MODEL_CELLS, MODES, RATES, SCOPE
+from emberline.plans.reports.sql import (
+    DEFICIENCY_RAW,
+    FAILURE_MODE_COUNTS,
+    INVENTORY,
+    INVENTORY_RAW,
+    MODEL_CELLS,
+    MODES,
+    RATES,
+    SCOPE,
+)
 from emberline.plans.sql import (
     CREATED_DATE,
     GRAPH,
@@ -27,14 +36,16 @@ SELECT slice_id, make_date(2019 + 2 * slice_id, 1, 1) AS slice_start,
 FROM (SELECT {slice_of("last_updated_at", 2)} AS slice_id FROM ({DEFICIENCIES_IN_PERIOD})) GROUP BY slice_id"""
 
 SITES_SLICE_BY_SLICE = f"""
-SELECT DISTINCT {slice_of("end_date", 4)} AS slice_id, tenant_id, building_id FROM inspections WHERE {in_period("end_date")}"""
+SELECT DISTINCT {slice_of("end_date", 4)} AS slice_id, tenant_id, building_id FROM inspections
+WHERE {in_period("end_date")}"""
 
 DEVICES_OF_LISTED_MODELS = f"SELECT * FROM v_devices WHERE {IS_LISTED_MODEL}"
 
 POSSIBLE_PARENTS = f"WITH {GRAPH} SELECT _id, type FROM vertices WHERE type IS DISTINCT FROM 'buildings'"
 
 RESOLVED_DEVICES = f"""WITH {GRAPH}
-SELECT _id, tenant_key AS customer_id, building_id FROM v_devices JOIN placements USING (_id) JOIN tenants ON _key = tenant_key
+SELECT _id, tenant_key AS customer_id, building_id FROM v_devices JOIN placements USING (_id)
+JOIN tenants ON _key = tenant_key
 WHERE tenant_key <> 'unknown' AND building_id IS DISTINCT FROM 'unknown'"""
 
 NAMED_DEFICIENCIES = """
@@ -54,7 +65,8 @@ TENANT_DEVICES = "SELECT name AS customer_name, v_devices.* FROM v_devices JOIN
 
 DEVICE_PARENTS = f"WITH {INVENTORY} SELECT * FROM parents SEMI JOIN v_devices USING (_id)"
 
-DEVICE_BUILDINGS = f"WITH {GRAPH} SELECT _id, building_id, building_name, depth FROM v_devices JOIN placements USING (_id)"
+DEVICE_BUILDINGS = f"""WITH {GRAPH}
+SELECT _id, building_id, building_name, depth FROM v_devices JOIN placements USING (_id)"""
 
 DEVICE_BUILDINGS_OR_UNKNOWN = f"""WITH {GRAPH}
 SELECT _id, building_id, building_name FROM v_devices JOIN placements USING (_id)
@@ -75,7 +87,8 @@ DEFICIENCIES_PER_GROUP = f"WITH {RATES} SELECT * FROM failure_counts"
 
 DEVICES_PER_GROUP = f"""WITH {RATES}
 SELECT *, false AS is_total FROM device_counts
-UNION ALL SELECT 'Grand Total', '', '', CAST(sum(device_count) AS BIGINT), true FROM device_counts HAVING count(*) > 0"""
+UNION ALL SELECT 'Grand Total', '', '', CAST(sum(device_count) AS BIGINT), true FROM device_counts
+HAVING count(*) > 0"""
 
 MODELS_BY_TYPE_AND_YEAR = f"""
 SELECT type, CAST(year({CREATED_DATE}) AS INTEGER) AS year, {MODEL_CELLS}
@@ -116,8 +129,10 @@ SELECT instance_id AS device_id, type AS device_type, manufacturer AS device_man
 FROM v_devices"""
 
 STAGE_COMMENTS = f"""WITH {PHRASES}
-SELECT deficiency_id, failure_types, note, phrases AS comment FROM deficiency_stages LEFT JOIN note_phrases USING (note)"""
+SELECT deficiency_id, failure_types, note, phrases AS comment FROM deficiency_stages LEFT
+JOIN note_phrases USING (note)"""
 
 PIVOT_WITH_BLANKS = f"""WITH {INVENTORY}
-SELECT customer_name, building_name, device_type, device_manufacturer, year, coalesce(CAST(COLUMNS('^model_.*') AS VARCHAR), '')
+SELECT customer_name, building_name, device_type, device_manufacturer, year,
+       coalesce(CAST(COLUMNS('^model_.*') AS VARCHAR), '')
 FROM model_pivot"""

@@ -21,7 +21,8 @@ class KeyedTable:
     """Parquet rows in which each batch replaces all earlier rows of the keys that it holds.
 
     A batch writes only its own rows, and counts only once it is complete. Every ``compact_after``
-    batches the table is rewritten as one snapshot, which keeps reads short. Keys are never null.
+    batches the table is rewritten as one sorted snapshot, which keeps reads short. The keys are the first
+    columns, and never null.
     """
 
     def __init__(
@@ -42,14 +43,17 @@ class KeyedTable:
         """The current rows; given ``matching``, a table of key columns, only those that agree with a row of it."""
         versions = [self._rows_of(version) for version in self._live_versions()]
         if not versions:
-            return self.spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema))
-        rows = union_all(versions)
+            return self._typed(self.spark.range(0).select(*(F.lit(None).alias(name) for name in self.schema.names)))
+        if matching is not None:
+            versions = _within_range(versions, matching)
+        stored = rows = union_all(versions)
         if matching is not None:
             rows = skew_join(rows, matching.distinct(), matching.columns)
         if len(versions) > 1:
             # Only the keys of later batches are gathered; the snapshot is never grouped.
             newest = union_all(versions[1:]).groupBy(*self.keys).agg(F.max("_version").alias("_newest"))
-            rows = skew_join(rows, newest, self.keys, "left").where(F.col("_version") == F.coalesce("_newest", "_version"))
+            rows = skew_join(rows, newest, self.keys, "left", skewed_like=stored.select(*self.keys))
+            rows = rows.where(F.col("_version") == F.coalesce("_newest", "_version"))
         return rows.select(*self.schema.names)
 
     def upsert(self, rows: DataFrame, batch_name: str) -> DataFrame:
@@ -68,14 +72,16 @@ class KeyedTable:
     def _compact(self) -> None:
         # The versions folded in now may still have readers, so they go at the next compaction.
         oldest_live = self._live_versions()[0]
-        self._add(self.read(), _SNAPSHOT)
+        self._add(self.read().orderBy(*self.schema.names), _SNAPSHOT)
         for version in finished_versions(self.spark, self.path):
             if version.number < oldest_live.number:
                 files.discard(self.spark, version.path)
 
     def _add(self, rows: DataFrame, label: str) -> Version:
-        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        return add_version(self.spark, self.path, typed.write.format("parquet"), label)
+        return add_version(self.spark, self.path, self._typed(rows).write.format("parquet"), label)
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
 
     def _live_versions(self) -> list[Version]:
         versions = finished_versions(self.spark, self.path)
@@ -85,3 +91,11 @@ class KeyedTable:
     def _rows_of(self, version: Version) -> DataFrame:
         rows = self.spark.read.schema(self.schema).options(**files.STRICT_READ).parquet(version.path)
         return rows.withColumn("_version", F.lit(version.number))
+
+
+def _within_range(versions: list[DataFrame], matching: DataFrame) -> list[DataFrame]:
+    """Narrow the scans to the range of the first key, so that they skip the rest of a sorted snapshot."""
+    key, key_type = matching.dtypes[0]
+    bounds = matching.agg(F.min(key).cast("string"), F.max(key).cast("string")).first()
+    in_range = F.col(key).between(*(F.lit(bound).cast(key_type) for bound in bounds))
+    return [rows.where(in_range) for rows in versions]

@@ -17,6 +17,12 @@ from emberline.sources.scratch import materialize, scratch_scope
 from emberline.sources.tables import Source, Tables
 from emberline.streaming.runner import StreamJob
 
+RATE_COLUMNS = (
+    "tenant_id bigint, building_id bigint, device_type string, "
+    "failure_count bigint, device_count bigint, failure_rate double"
+)
+OPEN_COUNT_COLUMNS = "building_id bigint, open_count bigint, closed_count bigint, last_update timestamp_ntz"
+
 
 def stream_failure_rate(
     spark: SparkSession, source: Source, *, state_dir: Location | None = None, every: str | None = None
@@ -28,13 +34,10 @@ def stream_failure_rate(
     tables = Tables(spark, source)
     job = StreamJob(spark, "failure_rate", state_dir, every)
     keys = [*SITE, "device_type"]
-    rates = job.table(
-        "rates",
-        "tenant_id bigint, building_id bigint, device_type string, failure_count bigint, device_count bigint, failure_rate double",
-        keys,
-    )
-    deficiencies = without_nulls(tables.stream("deficiencies"), *keys).withColumn("device_type", normalize_type_rate("device_type"))
-    failure_counts = deficiencies.select(*keys, "id").dropDuplicates().groupBy(*keys).agg(F.count("*").alias("failure_count"))
+    rates = job.table("rates", RATE_COLUMNS, keys)
+    complete = without_nulls(tables.stream("deficiencies").select(*keys, "id"))
+    deficiencies = complete.withColumn("device_type", normalize_type_rate("device_type")).dropDuplicates()
+    failure_counts = deficiencies.groupBy(*keys).agg(F.count("*").alias("failure_count"))
 
     with scratch_scope(spark):
         devices = sightings(tables, *keys, "id").groupBy(*keys)
@@ -73,12 +76,12 @@ def stream_open_deficiencies(
     chain a second aggregate to that, so the touched buildings are recounted from the stored states.
     """
     rows = without_nulls(Tables(spark, source).stream("deficiencies"), "building_id", "last_updated_at")
-    latest = rows.groupBy("building_id", "id").agg(ends_closed().alias("closed"), F.max("last_updated_at").alias("last_update"))
+    latest = rows.groupBy("building_id", "id").agg(
+        ends_closed().alias("closed"), F.max("last_updated_at").alias("last_update")
+    )
     job = StreamJob(spark, "open_deficiencies", state_dir, every)
     states = job.table("states", latest.schema, ["building_id", "id"])
-    counts = job.table(
-        "counts", "building_id bigint, open_count bigint, closed_count bigint, last_update timestamp_ntz", ["building_id"]
-    )
+    counts = job.table("counts", OPEN_COUNT_COLUMNS, ["building_id"])
 
     def update_counts(changed: DataFrame, batch_name: str) -> None:
         touched = states.upsert(changed, batch_name).select("building_id")

@@ -33,9 +33,10 @@ def stream_inspection_followups(
 
     updated, inspected = F.col("last_updated_at"), F.col("end_date")
     in_week = (updated >= inspected) & (updated < inspected + F.lit(timedelta(days=FOLLOW_UP_DAYS)))
-    matches = inspections.join(updates, ["building_id", "bucket"]).where(in_week)
+    joined = inspections.join(updates, ["building_id", "bucket"]).where(in_week)
+    matches = joined.select("inspection_id", "deficiency_id", "last_updated_at", "building_id", "end_date")
     job = StreamJob(spark, "inspection_followups", state_dir, every)
-    return job.append(matches.select("inspection_id", "deficiency_id", "last_updated_at", "building_id", "end_date"), "matches")
+    return job.append(matches, "matches")
 
 
 def _bucket(time_column: str) -> Column:

@@ -14,17 +14,22 @@ SELECT tenant_id, CAST(date_trunc('week', last_updated_at) AS DATE) AS week_star
 FROM (SELECT DISTINCT * FROM deficiencies) WHERE tenant_id IS NOT NULL AND last_updated_at IS NOT NULL GROUP BY ALL"""
 
 STREAM_OPEN_DEFICIENCIES = f"""
-SELECT building_id, count(*) FILTER (NOT closed) AS open_count, count(*) FILTER (closed) AS closed_count, max(latest) AS last_update
-FROM (SELECT building_id, id, max(last_updated_at) AS latest, last({IS_CLOSED} ORDER BY last_updated_at, {IS_CLOSED}) AS closed
+SELECT building_id, count(*) FILTER (NOT closed) AS open_count, count(*) FILTER (closed) AS closed_count,
+       max(latest) AS last_update
+FROM (SELECT building_id, id, max(last_updated_at) AS latest,
+             last({IS_CLOSED} ORDER BY last_updated_at, {IS_CLOSED}) AS closed
       FROM deficiencies WHERE building_id IS NOT NULL AND last_updated_at IS NOT NULL GROUP BY ALL)
 GROUP BY building_id"""
 
 STREAM_DEFICIENCY_BURSTS = """
 WITH updates AS (
-    SELECT *, last_updated_at > lag(last_updated_at) OVER (PARTITION BY building_id ORDER BY last_updated_at) + INTERVAL 72 HOUR AS starts
+    SELECT *, last_updated_at > lag(last_updated_at)
+        OVER (PARTITION BY building_id ORDER BY last_updated_at) + INTERVAL 72 HOUR AS starts
     FROM deficiencies WHERE building_id IS NOT NULL AND last_updated_at IS NOT NULL)
-SELECT building_id, min(last_updated_at) AS first_update, max(last_updated_at) AS last_update, count(DISTINCT id) AS deficiency_count
-FROM (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY building_id ORDER BY last_updated_at) AS episode FROM updates)
+SELECT building_id, min(last_updated_at) AS first_update, max(last_updated_at) AS last_update,
+       count(DISTINCT id) AS deficiency_count
+FROM (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY building_id ORDER BY last_updated_at) AS episode
+      FROM updates)
 GROUP BY building_id, episode HAVING deficiency_count >= 5"""
 
 STREAM_INSPECTION_FOLLOWUPS = """

@@ -64,7 +64,9 @@ def assert_matches_sql(result: DataFrame, folder: Path | str, sql: str) -> None:
     """The result has the SQL's columns, types and rows."""
     with database(folder) as connection:
         expected = connection.sql(sql)
-        assert result.dtypes == [(name, _SPARK_TYPES[str(kind)]) for name, kind in zip(expected.columns, expected.types)]
+        assert result.dtypes == [
+            (name, _SPARK_TYPES[str(kind)]) for name, kind in zip(expected.columns, expected.types)
+        ]
         assert_same_rows(rows_of(result), expected.fetchall())
 
 

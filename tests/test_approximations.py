@@ -56,7 +56,9 @@ def test_age_quantiles(spark, tables):
 def test_frequent_word_pairs(spark, tables, configure):
     # Without coalescing, some tasks have no sketch to merge.
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    notes = query(tables, r"SELECT regexp_extract_all(lower(note), '\p{L}+') FROM deficiency_stages WHERE note IS NOT NULL")
+    notes = query(
+        tables, r"SELECT regexp_extract_all(lower(note), '\p{L}+') FROM deficiency_stages WHERE note IS NOT NULL"
+    )
     exact = Counter(" ".join(pair) for (words,) in notes for pair in pairwise(words))
     assert_frequent_pairs(dict(rows_of(approx_frequent_word_pairs(spark, tables))), exact)
 
@@ -64,7 +66,9 @@ def test_frequent_word_pairs(spark, tables, configure):
 def test_frequent_word_pairs_among_more_pairs_than_a_sketch_holds(spark):
     common = "concat('common ', repeat('x', int(sqrt(id % 4001))))"
     rare = "concat('rare ', translate(string(id), '0123456789', 'abcdefghij'))"
-    notes = spark.range(400_000).selectExpr("id AS deficiency_id", "'' AS failure_types", f"if(id % 9 = 0, {common}, {rare}) AS note")
+    notes = spark.range(400_000).selectExpr(
+        "id AS deficiency_id", "'' AS failure_types", f"if(id % 9 = 0, {common}, {rare}) AS note"
+    )
     counts = notes.where("note != 'common '").groupBy("note").count()
     exact = Counter(dict(rows_of(counts.where("count > 1"))), others=counts.where("count = 1").count())
     found = dict(rows_of(approx_frequent_word_pairs(spark, {"deficiency_stages": notes})))

@@ -60,7 +60,9 @@ def test_slices_lose_and_double_nothing(spark, awkward, connection):
 
 def test_the_database_filters_each_read_and_empty_slices_are_fine(spark, connection):
     table = jdbc_table(spark, connection, "source_deficiencies")
-    long_ago = jdbc_sliced_scan(table, "last_updated_at", Period(date(2000, 1, 1), date(2002, 1, 2)), 12, reads_per_slice=2)
+    long_ago = jdbc_sliced_scan(
+        table, "last_updated_at", Period(date(2000, 1, 1), date(2002, 1, 2)), 12, reads_per_slice=2
+    )
     assert rows_of(long_ago) == []
     assert plan_of(long_ago).count("*GreaterThanOrEqual(LAST_UPDATED_AT") == 5
 
@@ -100,9 +102,13 @@ def test_reports_straight_from_the_database_and_the_exports(spark, awkward, conn
     lists, output, settings = tmp_path / "lists", tmp_path / "reports", tmp_path / "database.json"
     add_file(lists, "lexicon", LEXICON)
     add_file(lists, "customer_filter", query(awkward, "FROM customer_filter"))
-    settings.write_text(json.dumps({"connection": connection, "tables": {name: f"source_{name}" for name in DATABASE_TABLES}}))
+    settings.write_text(
+        json.dumps({"connection": connection, "tables": {name: f"source_{name}" for name in DATABASE_TABLES}})
+    )
     for name in COLLECTIONS:
-        (tmp_path / f"{name}.jsonl").write_text("\n".join(export(name, query(awkward, f"FROM {name}"))), encoding="utf-8")
+        (tmp_path / f"{name}.jsonl").write_text(
+            "\n".join(export(name, query(awkward, f"FROM {name}"))), encoding="utf-8"
+        )
 
     sources = f"--input {lists} --database {settings} --documents {tmp_path}"
     cli.main(f"reports {sources} --run-date 2024-06-01 --output {output}".split())

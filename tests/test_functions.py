@@ -144,7 +144,9 @@ def test_closing_statuses(check):
 
 
 def test_text_keys(check):
-    check(fold_accents("value"), {"CAFE ": "cafe", "Café": "cafe", "Cafe\u0301": "cafe", "Việt": "viet", "a  b": "a  b"})
+    check(
+        fold_accents("value"), {"CAFE ": "cafe", "Café": "cafe", "Cafe\u0301": "cafe", "Việt": "viet", "a  b": "a  b"}
+    )
     check(letters_and_digits("value"), {"Bolt & Cö. 2": "boltcö2", "-": ""})
 
 

@@ -64,7 +64,9 @@ def writes(monkeypatch):
 def test_connected_components(table, writes):
     edges = tangle(1) + chain("c", LONG)
     reach = distances(edges + [edge[::-1] for edge in edges])
-    assert groups(graph.connected_components(table(edges))) == {tuple(sorted(hops)) for hops in reach.values() if len(hops) > 1}
+    assert groups(graph.connected_components(table(edges))) == {
+        tuple(sorted(hops)) for hops in reach.values() if len(hops) > 1
+    }
     assert len(writes) < 30
 
 
@@ -92,7 +94,9 @@ def test_nearest_labels(spark, table, writes):
     for source in sources:
         for node, hops in reach[source].items():
             offers[node].append((hops, source))
-    assert sorted(rows_of(graph.nearest_labels(seeds, links))) == sorted((node, *min(found)) for node, found in offers.items())
+    assert sorted(rows_of(graph.nearest_labels(seeds, links))) == sorted(
+        (node, *min(found)) for node, found in offers.items()
+    )
     assert len(writes) < 15
 
 

@@ -70,7 +70,9 @@ def test_a_restarted_load_does_only_the_remaining_batches(spark, awkward, tmp_pa
     first_batch = f"FROM ({sql.DEFICIENCY_CURRENT_UPSERT}) WHERE last_updated_at >= DATE '2023-01-01'"
     assert_matches_sql(CurrentDeficiencies(spark, tmp_path).table.read(), awkward, first_batch)
 
-    assert_matches_sql(deficiency_current_upsert(spark, awkward, state_dir=tmp_path), awkward, sql.DEFICIENCY_CURRENT_UPSERT)
+    assert_matches_sql(
+        deficiency_current_upsert(spark, awkward, state_dir=tmp_path), awkward, sql.DEFICIENCY_CURRENT_UPSERT
+    )
     assert attempts == ["2023-01-01_end", "2021-01-01_2023-01-01", "2021-01-01_2023-01-01", "start_2021-01-01"]
 
 

@@ -61,7 +61,9 @@ def test_classifier_beats_the_commonest_label_on_held_out_notes(spark, sample_da
 def test_classifier_scores_every_note_and_ignores_held_out_labels(spark, awkward):
     rows = rows_of(failure_type_classifier(spark, awkward))
     notes = "SELECT DISTINCT deficiency_id, note, deficiency_id % 5 = 0 FROM deficiency_stages"
-    assert_same_rows([row[:3] for row in rows], query(awkward, f"{notes} WHERE deficiency_id IS NOT NULL AND note <> ''"))
+    assert_same_rows(
+        [row[:3] for row in rows], query(awkward, f"{notes} WHERE deficiency_id IS NOT NULL AND note <> ''")
+    )
     assert len({(row[1], *row[3:]) for row in rows}) == len({row[1] for row in rows})
     assert all(row[3] and 0 <= row[4] <= 1 for row in rows)
 
@@ -86,12 +88,14 @@ def test_imputation_cuts_the_errors_on_held_out_devices(spark, sample_data):
 
 def test_imputation_covers_every_device_and_ignores_held_out_values(spark, awkward):
     rows = sorted(rows_of(manufacturer_imputation(spark, awkward)))
-    known = "SELECT id, min(nullif(lower(trim(manufacturer, ' ')), '')), id % 5 = 0 FROM devices GROUP BY id ORDER BY id"
-    assert [row[:3] for row in rows] == query(awkward, known)
+    known = "SELECT id, min(nullif(lower(trim(manufacturer, ' ')), '')) FROM devices GROUP BY 1 ORDER BY 1"
+    assert [row[:3] for row in rows] == [(key, maker, key % 5 == 0) for key, maker in query(awkward, known)]
     assert {row[3] for row in rows} <= {row[1] for row in rows if row[1] and not row[2]}
 
     planted = folder_source(spark, awkward)
-    planted["devices"] = planted["devices"].withColumn("manufacturer", F.expr("if(id % 5 = 0, 'planted', manufacturer)"))
+    planted["devices"] = planted["devices"].withColumn(
+        "manufacturer", F.expr("if(id % 5 = 0, 'planted', manufacturer)")
+    )
     assert [row[3] for row in sorted(rows_of(manufacturer_imputation(spark, planted)))] == [row[3] for row in rows]
 
 
@@ -144,7 +148,9 @@ def test_segments_are_tight_and_their_distances_exact(spark, awkward, sample_dat
     assert_same_rows([row[:2] for row in rows], [(key, mix.total()) for key, mix in units.items() if mix.total() >= 10])
 
     types = sorted({device_type for mix in units.values() for device_type in mix})
-    mixes = np.array([[units[building][device_type] / total for device_type in types] for building, total, _, _ in rows])
+    mixes = np.array(
+        [[units[building][device_type] / total for device_type in types] for building, total, _, _ in rows]
+    )
     used, segment = np.unique([row[2] for row in rows], return_inverse=True)
     means = np.array([mixes[segment == index].mean(axis=0) for index in range(len(used))])
     distances = np.linalg.norm(mixes[:, None] - means, axis=2)
@@ -157,7 +163,9 @@ def test_segments_are_tight_and_their_distances_exact(spark, awkward, sample_dat
 
 def test_topics_recover_planted_themes(spark, tmp_path):
     # Made-up notes: three words of one theme among filler that all themes share.
-    themes = ["rust salt corrosion pitted flaking", "battery voltage charger swollen cell", "dust grease film insect soot"]
+    themes = [
+        "rust salt corrosion pitted flaking", "battery voltage charger swollen cell", "dust grease film insect soot"
+    ]
     rng, theme_of = random.Random(0), {}
     for number in range(300):
         picked = rng.sample(themes[number % 3].split(), 3)

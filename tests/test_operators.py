@@ -34,7 +34,9 @@ def test_the_total_leaves_out_rows_with_a_null_key(spark):
 def test_a_pivot_tells_absent_from_uncounted(spark):
     values = [("a", "P", 1), ("a", "P", 1), ("a", "H", None), ("b", "P", 2), (None, "H", 3)]
     rows = spark.createDataFrame(values, "k string, model string, id int")
-    assert_same_rows(rows_of(pivot_count(rows, ["k"], "model", "id", {"H": "h", "P": "p"})), [("a", 0, 2), ("b", None, 1)])
+    assert_same_rows(
+        rows_of(pivot_count(rows, ["k"], "model", "id", {"H": "h", "P": "p"})), [("a", 0, 2), ("b", None, 1)]
+    )
 
 
 def test_most_common_skips_null_and_breaks_ties_by_value(spark):
@@ -72,8 +74,12 @@ def test_parent_is_the_least_owner_that_is_no_building(rival_owners):
 
 @pytest.mark.parametrize("max_depth", [1, 2, 3])
 def test_nearest_building_wins(rival_owners, max_depth):
-    found = ancestor_lookup(rival_owners.owns, rival_owners.v_buildings, max_depth).select("_id", "ancestor_key", "depth")
-    expected = [("d/x", "1", 1), ("d/gone", "1", 1), ("d/c", "2", 1), ("d/a", "1", 2), ("d/b", "1", 2), ("d/deep", "1", 3)]
+    found = ancestor_lookup(
+        rival_owners.owns, rival_owners.v_buildings, max_depth
+    ).select("_id", "ancestor_key", "depth")
+    expected = [
+        ("d/x", "1", 1), ("d/gone", "1", 1), ("d/c", "2", 1), ("d/a", "1", 2), ("d/b", "1", 2), ("d/deep", "1", 3)
+    ]
     assert_same_rows(rows_of(found), [row for row in expected if row[2] <= max_depth])
 
 

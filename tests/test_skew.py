@@ -20,7 +20,7 @@ ROWS = 600_000
 @pytest.fixture
 def facts(spark):
     number = F.col("id")
-    key = F.when(number % 3 == 0, 7).when(number % 10 != 1, number % 50_000)
+    key = F.when(number % 3 == 0, 7).when(number % 5 != 1, number % 50_000)
     return spark.range(ROWS).withColumn("key", key.cast("long"))
 
 
@@ -64,7 +64,9 @@ def test_joins_that_salting_would_falsify_are_refused(facts):
         skew_join(facts, facts, "key", "full")
 
 
-@pytest.mark.parametrize("name", ["failure_mode", "inventory_raw", "deficiency_exclusions", "deficiency_status_history"])
+@pytest.mark.parametrize(
+    "name", ["failure_mode", "inventory_raw", "deficiency_exclusions", "deficiency_status_history"]
+)
 def test_jobs_give_the_same_rows_on_their_paths_for_large_data(spark, awkward, configure, monkeypatch, name):
     configure(NO_BROADCASTS)
     for setting, value in {"SAMPLE_FRACTION": 1.0, "MIN_SAMPLED_ROWS": 2}.items():

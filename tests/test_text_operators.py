@@ -56,7 +56,9 @@ def test_edit_distance_join_misses_no_pair(spark, limit):
 def test_jaccard_is_exact(spark):
     rng = random.Random(0)
     sets = [set(rng.sample(range(30), rng.randrange(1, 15))) for _ in range(20)]
-    members = spark.createDataFrame([(key, item) for key, items in enumerate(sets) for item in items], "set_id int, item int")
+    members = spark.createDataFrame(
+        [(key, item) for key, items in enumerate(sets) for item in items], "set_id int, item int"
+    )
     pairs = list(combinations(range(len(sets)), 2))
     found = rows_of(jaccard(spark.createDataFrame(pairs, "one int, other int"), members))
     expected = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in pairs if sets[a] & sets[b]]
