@@ -41,6 +41,16 @@ def date_range_filter(rows: DataFrame, column: str, period: Period) -> DataFrame
     return rows.where(in_period(column, period))
 
 
+def in_range_of(column: str, keys: DataFrame) -> Column:
+    """Whether ``column`` lies between the least and the greatest value in the first column of ``keys``.
+
+    Unlike a join with the keys, this reaches the file scan, which then skips what lies outside the range.
+    """
+    key, key_type = keys.dtypes[0]
+    bounds = keys.agg(F.min(key).cast("string"), F.max(key).cast("string")).first()
+    return F.col(column).between(*(F.lit(bound).cast(key_type) for bound in bounds))
+
+
 def model_filter(devices: DataFrame, models: Iterable[str]) -> DataFrame:
     """Keep the devices of exactly these models; case matters."""
     return devices.where(F.col("model").isin(list(models)))

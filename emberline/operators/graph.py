@@ -31,7 +31,7 @@ def with_ends(edges: DataFrame, nodes: DataFrame, value: str, how: str = "inner"
     joined = edges
     for end in ("_from", "_to"):
         values = project_rename(nodes, {"node": end, value: f"at{end}"})
-        joined = skew_join(joined, values, end, how, skewed_like=edges.select(end))
+        joined = skew_join(joined, values, end, how, skewed_like=edges)
     return joined
 
 

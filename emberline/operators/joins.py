@@ -19,13 +19,13 @@ def join_names(rows: DataFrame, customers: DataFrame, buildings: DataFrame) -> D
     customer_names = project_rename(customers, {"id": "tenant_id", "name": "customer_name"})
     building_names = project_rename(buildings, {"id": "building_id", "name": "building_name"})
     with_customer = skew_join(rows, customer_names, "tenant_id")
-    return skew_join(with_customer, building_names, "building_id", skewed_like=rows.select("building_id"))
+    return skew_join(with_customer, building_names, "building_id", skewed_like=rows)
 
 
 def join_stages(deficiencies: DataFrame, stages: DataFrame) -> DataFrame:
     """One row for each deficiency row and distinct stage of that deficiency."""
-    distinct_stages = stages.distinct().withColumnRenamed("deficiency_id", "id")
-    return skew_join(distinct_stages, deficiencies, "id", skewed_like=stages.select("deficiency_id"))
+    stages = stages.withColumnRenamed("deficiency_id", "id")
+    return skew_join(stages.distinct(), deficiencies, "id", skewed_like=stages)
 
 
 def join_inspections(devices: DataFrame, inspections: DataFrame) -> DataFrame:

@@ -13,8 +13,8 @@ from emberline.sources.scratch import materialize
 
 
 def sort_extract(extract: DataFrame) -> DataFrame:
-    """Slices in date order, and ids in order within each."""
-    return extract.orderBy("slice_id", "id")
+    """Slices in date order, and ids in order within each. The further keys split up a very common id."""
+    return extract.orderBy("slice_id", "id", "building_name", "device_type")
 
 
 def sort_by_customer(inventory: DataFrame) -> DataFrame:
@@ -87,7 +87,6 @@ def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measur
 
     stored = {name: measure._replace(value=F.col(name)) for name, measure in measures.items()}
     scanned = running_in_window(blocks.repartitionById(block_count, "_block"), block_keys, order, **stored)
-    # Only a block's first and last group can cross a cut, so this is at most two rows per block.
     carried = F.broadcast(_across_cuts(blocks, keys, order, stored))
     merged = {name: measure.merge(F.col(name), F.col("_carried")[name]) for name, measure in measures.items()}
     return scanned.join(carried, block_keys, "left").withColumns(merged).select(*valued.columns)
@@ -102,12 +101,18 @@ def row_ordinal(rows: DataFrame, order: Sequence[str], name: str = "row_id", wei
 def _across_cuts(
     blocks: DataFrame, keys: Sequence[str], order: Sequence[str], measures: dict[str, Measure]
 ) -> DataFrame:
-    """For each part of a group that lies in several blocks, what its other parts add, as ``_carried``."""
-    summaries = blocks.groupBy(*keys, "_block").agg(
+    """What the other blocks add to a group in each block, as ``_carried``.
+
+    Only a block's first and last group can cross a cut, so there are at most two rows per block,
+    however many rows and groups there are.
+    """
+    group = F.struct(*keys)
+    ends = blocks.groupBy("_block").agg(F.array(F.min(group), F.max(group)).alias("ends"))
+    at_cuts = blocks.join(F.broadcast(ends.select(F.inline("ends"))), list(keys), "left_semi")
+    summaries = at_cuts.groupBy(*keys, "_block").agg(
         *(measure.summarize(measure.value, F.struct(*order)).alias(name) for name, measure in measures.items())
     )
-    parts = summaries.withColumn("_parts", F.count("*").over(Window.partitionBy(*keys)))
-    scanned = running_in_window(parts.where(F.col("_parts") > 1), keys, ["_block"], **measures)
+    scanned = running_in_window(summaries, keys, ["_block"], **measures)
     return scanned.select(*keys, "_block", F.struct(*measures).alias("_carried"))
 
 

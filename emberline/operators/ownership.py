@@ -47,9 +47,9 @@ def parent_lookup(devices: DataFrame, edges: DataFrame, vertices: DataFrame, bui
     """
     building_ids = buildings.select(F.col("_id").alias("_from"))
     other_owners = skew_join(edges, building_ids, "_from", "left_anti").withColumnRenamed("_to", "_id")
-    parents = other_owners.join(devices, "_id", "left_semi").groupBy("_id").agg(F.min("_from").alias("_from"))
+    parents = other_owners.groupBy("_id").agg(F.min("_from").alias("_from")).join(devices, "_id", "left_semi")
     details = vertices.withColumnRenamed("_id", "_from")
-    described = skew_join(parents, details, "_from", "left", skewed_like=edges.select("_from"))
+    described = skew_join(parents, details, "_from", "left", skewed_like=edges)
     return described.select("_id", record(PARENT_FIELDS).alias("parent"))
 
 

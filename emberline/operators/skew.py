@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ MAX_HOT_KEYS = 100
 # Salts are hashed to tasks, so it takes several for each task to load them evenly.
 SALTS_PER_TASK = 8
 
+_hot_keys_of: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], list[int]]] = WeakKeyDictionary()
+
 
 def skew_join(
     facts: DataFrame,
@@ -36,7 +39,7 @@ def skew_join(
     that of a plain inner, left, semi or anti join either way.
 
     Finding the hot keys takes one pass over the key columns. Where ``facts`` is costly to compute,
-    ``skewed_like`` gives cheaper key columns with the same hot values.
+    ``skewed_like`` gives a cheaper table with the same hot values in those columns.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied lookup rows")
@@ -44,7 +47,7 @@ def skew_join(
     limit = broadcast_limit(facts.sparkSession)
     hot = []
     if input_bytes(facts) > min(SMALL_INPUT_BYTES, limit) and estimated_bytes(lookup) > limit:
-        hot = hot_key_hashes(facts.select(*keys) if skewed_like is None else skewed_like)
+        hot = _remembered_hot_keys(facts if skewed_like is None else skewed_like, tuple(keys))
     joined = salted_join(facts, lookup, keys, how, hot) if hot else facts.join(lookup, keys, how)
     return joined.select(*dict.fromkeys([*facts.columns, *joined.columns]))
 
@@ -74,4 +77,12 @@ def hot_key_hashes(keys: DataFrame) -> list[int]:
 
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
     """Hash ``rows`` over all shuffle partitions, ahead of work that is heavy for their size in bytes."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *(columns or rows.columns))
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *columns)
+
+
+def _remembered_hot_keys(rows: DataFrame, keys: tuple[str, ...]) -> list[int]:
+    """A job that joins one DataFrame several times on the same keys samples it once."""
+    known = _hot_keys_of.setdefault(rows, {})
+    if keys not in known:
+        known[keys] = hot_key_hashes(rows.select(*keys))
+    return known[keys]

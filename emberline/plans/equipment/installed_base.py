@@ -99,7 +99,7 @@ def parent_child_models(spark: SparkSession, source: Source) -> DataFrame:
     children = products.toDF("_to", "child_manufacturer", "child_model")
     links = simple_edges(tables.owns)
     for end, devices in (("_from", parents), ("_to", children)):
-        links = skew_join(links, devices, end, skewed_like=tables.owns.select(end))
+        links = skew_join(links, devices, end, skewed_like=tables.owns)
 
     keys = [*parents.columns[1:], *children.columns[1:]]
     per_end = links.groupingSets([[*keys, "_from"], [*keys, "_to"]], *keys, "_from", "_to").count()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.functions.text import fold_case
-from emberline.operators.filters import date_range_filter, without_nulls
+from emberline.operators.filters import date_range_filter, in_range_of, without_nulls
 from emberline.operators.graph import connected_components
 from emberline.operators.joins import join_inspections, join_names, join_tenants
 from emberline.operators.skew import skew_join
@@ -36,7 +36,8 @@ def inventory_inspection_reconciliation(
     registered = join_tenants(placed, tables.tenants).withColumns({**folded_names, "device_type": fold_case("type")})
     recent = date_range_filter(tables.inspections, "end_date", last_year)
     inspections = join_names(recent, tables.customers, tables.buildings).withColumns(folded_names)
-    inspected = join_inspections(tables.devices, materialize(inspections)).withColumn("device_type", fold_case("type"))
+    devices = tables.devices.where(in_range_of("inspection_id", recent))
+    inspected = join_inspections(devices, materialize(inspections)).withColumn("device_type", fold_case("type"))
 
     sides = {"registered_count": registered, "inspected_count": inspected.select(*GROUP, "id").distinct()}
     counts = without_nulls(stack_sides(sides, GROUP).groupBy(*GROUP).agg(*count_per_side(sides)))

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.device_types import normalize_type_rate, singularize_type
-from emberline.operators.filters import without_nulls
+from emberline.operators.filters import date_range_filter, in_range_of, without_nulls
 from emberline.operators.joins import join_inspections
 from emberline.operators.ownership import all_vertices, ancestor_lookup, building_vertices
+from emberline.period import Period
 from emberline.sources.tables import Tables
 
 # A deficiency names a building and a device type, never a device, so rates meet at this level.
@@ -18,19 +19,25 @@ CELL = ["building_id", "device_type"]
 SITE = ["tenant_id", "building_id"]
 
 
-def failures(tables: Tables, *columns: str) -> DataFrame:
+def failures(tables: Tables, *columns: str, period: Period | None = None) -> DataFrame:
     """``columns`` of the deficiency rows that have them all, with ``device_type`` cleaned."""
     complete = without_nulls(tables.deficiencies, *columns)
+    if period:
+        complete = date_range_filter(complete, "last_updated_at", period)
     return complete.withColumn("device_type", normalize_type_rate("device_type")).select(*columns)
 
 
-def sightings(tables: Tables, *columns: str) -> DataFrame:
+def sightings(tables: Tables, *columns: str, period: Period | None = None) -> DataFrame:
     """``columns`` of the device rows that have them all, with ``device_type`` cleaned.
 
     ``tenant_id``, ``building_id`` and ``end_date`` are those of the inspection that saw the device.
     """
-    devices = tables.devices.withColumnRenamed("type", "device_type")
-    complete = without_nulls(join_inspections(devices, tables.inspections), *columns)
+    devices, inspections = tables.devices.withColumnRenamed("type", "device_type"), tables.inspections
+    if period:
+        # Inspection ids tend to grow with time, so a short period needs only a part of the device files.
+        inspections = date_range_filter(inspections, "end_date", period)
+        devices = devices.where(in_range_of("inspection_id", inspections))
+    complete = without_nulls(join_inspections(devices, inspections), *columns)
     return complete.withColumn("device_type", singularize_type("device_type")).select(*columns)
 
 

@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from itertools import pairwise
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberline.functions.dates import midnight
-from emberline.period import Period
 from emberline.sources.keyed_table import KeyedTable
 
-BATCH_MONTHS = 24
-
 
 class Store(Protocol):
     """A stored table whose content depends neither on the order of its batches nor on their repeats."""
@@ -24,18 +21,19 @@ class Store(Protocol):
     def merge(self, batch: DataFrame, batch_name: str) -> None: ...
 
 
-def backfill(store: Store, history: DataFrame, dated_by: str, period: Period) -> None:
-    """Merge all of ``history``, cut where the period's slices meet, and skip the batches that are done.
+def backfill(store: Store, history: DataFrame, column: str, cuts: Sequence[date | int]) -> None:
+    """Merge all of ``history``, cut at ascending values of ``column``, and skip the batches that are done.
 
-    The newest batch goes first, so that recent data is usable soonest. Undated rows join the oldest.
+    The newest batch goes first, so that recent data is usable soonest. Nulls join the oldest.
     """
-    cuts = [part.start for part in period.slices(BATCH_MONTHS)[1:]]
-    for start, end in reversed(list(pairwise([None, *cuts, None]))):
-        batch_name = f"{start or 'start'}_{end or 'end'}"
-        if not store.table.has_batch(batch_name):
-            store.merge(history.where(_between(F.col(dated_by), start, end)), batch_name)
-
-
-def _between(time: Column, start: date | None, end: date | None) -> Column:
-    before_end = time < midnight(end) if end else F.lit(True)
-    return (time >= midnight(start)) & before_end if start else time.isNull() | before_end
+    value, value_type = F.col(column), history.schema[column].dataType
+    for start, end in reversed(list(pairwise(["start", *map(str, cuts), "end"]))):
+        batch_name = f"{start}_{end}"
+        if store.table.has_batch(batch_name):
+            continue
+        batch = history
+        if start != "start":
+            batch = batch.where(value >= F.lit(start).cast(value_type))
+        if end != "end":
+            batch = batch.where(value.isNull() | (value < F.lit(end).cast(value_type)))
+        store.merge(batch, batch_name)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from emberline.functions.text import fold_case
 from emberline.operators.filters import without_nulls
 from emberline.operators.ordering import last_before, next_after, running, running_in_window, sum_before
-from emberline.period import DEFAULT_PERIOD, Period
+from emberline.period import DEFAULT_PERIOD, DEFICIENCY_SLICE_MONTHS, Period
 from emberline.plans.incremental.backfill import backfill
 from emberline.sources import files
 from emberline.sources.keyed_table import KeyedTable
@@ -76,7 +77,7 @@ def deficiency_current_upsert(
 ) -> DataFrame:
     """Load all deficiency rows into :class:`CurrentDeficiencies` in batches, and return the table."""
     store = CurrentDeficiencies(spark, state_dir or scratch_path(spark, "state"))
-    backfill(store, Tables(spark, source).deficiencies, "last_updated_at", period)
+    backfill(store, Tables(spark, source).deficiencies, "last_updated_at", _batch_cuts(period))
     return store.table.read()
 
 
@@ -85,10 +86,15 @@ def deficiency_status_history(
 ) -> DataFrame:
     """Load all deficiency rows into :class:`StatusHistory` in batches, and return the periods."""
     store = StatusHistory(spark, state_dir or scratch_path(spark, "state"))
-    backfill(store, Tables(spark, source).deficiencies, "last_updated_at", period)
+    backfill(store, Tables(spark, source).deficiencies, "last_updated_at", _batch_cuts(period))
     return store.table.read()
 
 
+def _batch_cuts(period: Period) -> list[date]:
+    """The batches meet where the period's slices do; rows outside the period join the nearest one."""
+    return [part.start for part in period.slices(DEFICIENCY_SLICE_MONTHS)[1:]]
+
+
 def _periods(updates: DataFrame) -> DataFrame:
     """Deficiencies nearly always have few updates, and then both scans share a single shuffle."""
     all_short = updates.groupBy("id").count().where(F.col("count") > MAX_UPDATES_IN_WINDOW).isEmpty()

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from emberline.operators.filters import without_nulls
 from emberline.operators.joins import join_inspections
-from emberline.period import DEFAULT_PERIOD, Period
 from emberline.plans.incremental.backfill import backfill
 from emberline.sources import files
 from emberline.sources.keyed_table import KeyedTable
@@ -18,21 +17,22 @@ ATTRIBUTES = {"building_id": "bigint", "type": "string", "manufacturer": "string
 
 
 class DeviceRegister:
-    """A stored register of devices.
+    """A stored register of the devices that ``inspections`` saw.
 
     Each attribute is stored with the time at which it was seen, so that a late sighting can fill a gap
     without overwriting anything newer.
     """
 
-    def __init__(self, spark: SparkSession, state_dir: files.Location) -> None:
+    def __init__(self, spark: SparkSession, state_dir: files.Location, inspections: DataFrame) -> None:
         dated = ", ".join(f"{name} struct<seen: timestamp_ntz, value: {kind}>" for name, kind in ATTRIBUTES.items())
         schema = f"id bigint, first_seen timestamp_ntz, last_seen timestamp_ntz, {dated}"
         self.table = KeyedTable(spark, files.join(state_dir, "device_register"), schema, ["id"])
+        self.inspections = without_nulls(inspections, "end_date")
 
     def merge(self, batch: DataFrame, batch_name: str) -> None:
-        """Merge device rows that carry their inspection's ``end_date`` and ``building_id``."""
+        """Merge a batch of device rows. Those whose inspection is unknown or undated are ignored."""
         # Most sightings of a device differ only in their date, and collapse in a fast hash aggregate.
-        variants = without_nulls(batch, "end_date").groupBy("id", *ATTRIBUTES)
+        variants = join_inspections(batch, self.inspections).groupBy("id", *ATTRIBUTES)
         spans = variants.agg(F.min("end_date").alias("first_seen"), F.max("end_date").alias("last_seen"))
         with scratch_scope(batch.sparkSession):
             arrived = materialize(spans).withColumns({name: _dated(name) for name in ATTRIBUTES})
@@ -46,12 +46,17 @@ class DeviceRegister:
 
 
 def device_register_merge(
-    spark: SparkSession, source: Source, *, period: Period = DEFAULT_PERIOD, state_dir: files.Location | None = None
+    spark: SparkSession, source: Source, *, batches: int = 3, state_dir: files.Location | None = None
 ) -> DataFrame:
-    """Load all inspected devices into a :class:`DeviceRegister` in batches, and return the register."""
+    """Load all inspected devices into a :class:`DeviceRegister` in batches, and return the register.
+
+    A batch is a range of inspection ids, so it reads and shuffles only its own part of the devices.
+    """
     tables = Tables(spark, source)
-    register = DeviceRegister(spark, state_dir or scratch_path(spark, "state"))
-    backfill(register, join_inspections(tables.devices, tables.inspections), "end_date", period)
+    least, greatest = tables.inspections.agg(F.zeroifnull(F.min("id")), F.zeroifnull(F.max("id"))).first()
+    cuts = [least + (greatest + 1 - least) * step // batches for step in range(1, batches)]
+    register = DeviceRegister(spark, state_dir or scratch_path(spark, "state"), tables.inspections)
+    backfill(register, tables.devices, "inspection_id", cuts)
     return register.read()
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from emberline.functions.dates import date_slice
 from emberline.functions.rates import per_hundred
-from emberline.operators.filters import date_range_filter
 from emberline.operators.shaping import union_all
 from emberline.period import DEFAULT_PERIOD, DEFICIENCY_SLICE_MONTHS, DEVICE_SLICE_MONTHS, Period
 from emberline.plans.facts import SITE, failures, sightings
@@ -19,6 +18,7 @@ from emberline.sources.tables import Source, Tables
 from emberline.sources.versions import add_version, finished_versions
 
 SLICE_MONTHS = {"failure_count": DEFICIENCY_SLICE_MONTHS, "device_count": DEVICE_SLICE_MONTHS}
+COUNTED_ROWS = {"failure_count": (failures, "last_updated_at"), "device_count": (sightings, "end_date")}
 
 DEFAULT_PREVIOUS_RUN_DATE = date(2023, 7, 1)
 
@@ -42,13 +42,9 @@ class SliceCounts:
             return
         if earlier_runs and run_date < max(earlier_runs):
             raise ValueError(f"the counts already reach {max(earlier_runs)} and cannot go back to {run_date}")
-        tables = Tables(self.spark, source)
-        ids = {
-            "failure_count": failures(tables, *SITE, "id", "last_updated_at").toDF(*SITE, "id", "time"),
-            "device_count": sightings(tables, *SITE, "id", "end_date").toDF(*SITE, "id", "time"),
-        }
-        period, counted_until = Period(self.start, run_date), max(earlier_runs, default=self.start)
-        counts = union_all(_count_open_slices(rows, measure, period, counted_until) for measure, rows in ids.items())
+        tables, period = Tables(self.spark, source), Period(self.start, run_date)
+        counted_until = max(earlier_runs, default=self.start)
+        counts = union_all(_count_open_slices(tables, measure, period, counted_until) for measure in SLICE_MONTHS)
         add_version(self.spark, self.path, counts.write.format("parquet"), run_date.isoformat())
 
     def read(self, **run_dates: date) -> DataFrame:
@@ -93,9 +89,10 @@ def failure_rate_refresh(
     )
 
 
-def _count_open_slices(ids: DataFrame, measure: str, period: Period, counted_until: date) -> DataFrame:
+def _count_open_slices(tables: Tables, measure: str, period: Period, counted_until: date) -> DataFrame:
     months = SLICE_MONTHS[measure]
+    rows_of, dated_by = COUNTED_ROWS[measure]
     first_open = min(part.start for part in period.slices(months) if part.end > counted_until)
-    recent = date_range_filter(ids, "time", Period(first_open, period.run_date))
-    by_slice = recent.groupBy(date_slice("time", period, months)["slice_end"].alias("slice_end"), *SITE)
+    recent = rows_of(tables, *SITE, "id", dated_by, period=Period(first_open, period.run_date))
+    by_slice = recent.groupBy(date_slice(dated_by, period, months)["slice_end"].alias("slice_end"), *SITE)
     return by_slice.agg(F.lit(measure).alias("measure"), F.count_distinct("id").alias("ids"))

@@ -47,3 +47,13 @@ def failure_type_classifier(
         F.lit(labels)[F.col("prediction").cast("int")].alias("predicted_type"),
         F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
     )
+
+
+def failure_label_review(spark: SparkSession, source: Source, *, min_confidence: float = 0.95) -> DataFrame:
+    """A worklist of the stages whose failure type is ``missing`` or ``doubtful``, given what their note says."""
+    predictions = failure_type_classifier(spark, source).where(F.col("confidence") >= min_confidence)
+    stages = Tables(spark, source).deficiency_stages.distinct()
+    label = F.nullif("failure_types", F.lit(""))
+    finding = F.when(label.isNull(), "missing").when(label != F.col("predicted_type"), "doubtful")
+    reviewed = stages.join(predictions, ["deficiency_id", "note"]).withColumn("finding", finding)
+    return without_nulls(reviewed, "finding").drop("is_holdout")

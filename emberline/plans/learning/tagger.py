@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberline.operators.phrases import OTHER_TAG, PHRASE_TAGS, explode_tokens, gather_phrases, tag_by_shape
-from emberline.operators.skew import skew_join, spread
+from emberline.operators.skew import skew_join
+from emberline.operators.summaries import most_common
 from emberline.plans.facts import distinct_notes
 from emberline.sources.scratch import materialize
 from emberline.sources.tables import Source, Tables
@@ -37,14 +38,27 @@ def noun_phrases_trained(spark: SparkSession, source: Source) -> DataFrame:
     return gather_phrases(tag_in_context(distinct_notes(tables), "note", tables.lexicon))
 
 
+def lexicon_suggestions(spark: SparkSession, source: Source, *, min_notes: int = 5) -> DataFrame:
+    """Recurring words that the lexicon lacks, each with the tag that the tagger gives it in the most notes."""
+    tables = Tables(spark, source)
+    tokens = tag_in_context(distinct_notes(tables), "note", tables.lexicon)
+    by_note = tokens.where(_is_word() & F.col("listed_tag").isNull()).groupBy("word", "text_key")
+    votes = by_note.agg(F.min_by("tag", "position").alias("tag")).groupBy("word", "tag").count()
+    suggestions = votes.groupBy("word").agg(
+        most_common("tag", "count").alias("tag"),
+        F.sum("count").alias("note_count"),
+        (F.max("count") / F.sum("count")).alias("agreement"),
+    )
+    return suggestions.where(F.col("note_count") >= min_notes)
+
+
 def tag_in_context(texts: DataFrame, column: str, lexicon: DataFrame) -> DataFrame:
     """The tokens of distinct texts, each with the ``tag`` that a model trained on these texts gives it.
 
     Equal contexts are trained on and scored once.
     """
     tokens = materialize(_with_context(skew_join(explode_tokens(texts, column), lexicon, "word", "left")))
-    is_word = F.col("token").rlike(r"\A\p{L}")
-    contexts = materialize(spread(tokens.where(is_word).select(*CONTEXT, "listed_tag").distinct()))
+    contexts = materialize(tokens.where(_is_word()).select(*CONTEXT, "listed_tag").distinct())
 
     tags = sorted(row.listed_tag for row in contexts.select("listed_tag").dropna().distinct().collect())
     if len(tags) < 2:
@@ -53,6 +67,10 @@ def tag_in_context(texts: DataFrame, column: str, lexicon: DataFrame) -> DataFra
     return judged.withColumn("tag", F.coalesce("tag", "listed_tag", F.lit(OTHER_TAG)))
 
 
+def _is_word() -> Column:
+    return ~F.col("shape").isin("number", "mark")
+
+
 def _with_context(tokens: DataFrame) -> DataFrame:
     """Add the context columns. A window holds the tokens of one text."""
     token = F.col("token")
@@ -68,7 +86,7 @@ def _with_context(tokens: DataFrame) -> DataFrame:
 
     as_neighbour = {
         "word": F.when(F.col("shape") == "number", "0").otherwise(F.col("word")),
-        "tag": F.coalesce("listed_tag", F.when(F.col("shape").isin("number", "mark"), F.col("shape")), F.lit("N")),
+        "tag": F.coalesce("listed_tag", F.when(~_is_word(), F.col("shape")), F.lit("N")),
     }
     in_text = Window.partitionBy("text_key").orderBy("position")
     before = {f"{name}_before": F.lag(value, 1, "edge").over(in_text) for name, value in as_neighbour.items()}

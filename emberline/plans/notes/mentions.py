@@ -33,7 +33,7 @@ def note_model_mentions(spark: SparkSession, source: Source) -> DataFrame:
     said = materialize(skew_join(stages.drop("note"), named, "note_key").distinct())
     candidates = skew_join(skew_join(said, cells, "deficiency_id"), products, [*CELL, "model"])
     mentions = candidates.select("deficiency_id", "note_key", "manufacturer", "model").distinct()
-    with_text = skew_join(mentions, notes, "note_key", skewed_like=said.select("note_key"))
+    with_text = skew_join(mentions, notes, "note_key", skewed_like=said)
 
     names_manufacturer = (F.col("manufacturer") != "") & F.contains(F.lower("note"), F.lower("manufacturer"))
     return with_text.groupBy("deficiency_id", "manufacturer", "model").agg(

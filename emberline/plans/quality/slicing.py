@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from emberline.functions.dates import slice_id
 from emberline.functions.rates import per_hundred
-from emberline.operators.filters import date_range_filter
 from emberline.period import DEFAULT_PERIOD, DEFICIENCY_SLICE_MONTHS, DEVICE_SLICE_MONTHS, Period
 from emberline.plans.facts import failures, sightings
 from emberline.sources.tables import Source, Tables
@@ -16,8 +15,8 @@ from emberline.sources.tables import Source, Tables
 def slice_double_counts(spark: SparkSession, source: Source, *, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Each customer's counts and rate with ids counted once per slice, against once in all."""
     tables = Tables(spark, source)
-    deficiencies = failures(tables, "tenant_id", "id", "last_updated_at")
-    devices = sightings(tables, "tenant_id", "id", "end_date")
+    deficiencies = failures(tables, "tenant_id", "id", "last_updated_at", period=period)
+    devices = sightings(tables, "tenant_id", "id", "end_date", period=period)
     failure_counts = _both_counts(deficiencies, "last_updated_at", period, DEFICIENCY_SLICE_MONTHS, "failures")
     device_counts = _both_counts(devices, "end_date", period, DEVICE_SLICE_MONTHS, "devices")
     counts = failure_counts.join(device_counts, "tenant_id", "full").fillna(0)
@@ -27,7 +26,7 @@ def slice_double_counts(spark: SparkSession, source: Source, *, period: Period =
 
 def _both_counts(rows: DataFrame, dated_by: str, period: Period, months: int, name: str) -> DataFrame:
     """Both counts per customer from one shuffle of the ids, each with a flag for every slice."""
-    sliced = date_range_filter(rows, dated_by, period).withColumn("slice_id", slice_id(dated_by, period, months))
+    sliced = rows.withColumn("slice_id", slice_id(dated_by, period, months))
     slices_seen = sum(F.bool_or(F.col("slice_id") == part.slice_id).cast("int") for part in period.slices(months))
     ids = sliced.groupBy("tenant_id", "id").agg(slices_seen.alias("slices"))
     return ids.groupBy("tenant_id").agg(F.sum("slices").alias(f"sliced_{name}"), F.count("*").alias(f"distinct_{name}"))

@@ -176,3 +176,11 @@ FROM (SELECT tenant_id, id, {slice_of("last_updated_at", 2)} AS slice_id, true A
       FROM deficiencies WHERE {in_period("last_updated_at")}
       UNION ALL SELECT tenant_id, id, {slice_of("end_date", 4)}, false FROM sightings WHERE {in_period("end_date")})
 WHERE tenant_id IS NOT NULL GROUP BY tenant_id"""
+
+MISFILED_DEVICES = f"""WITH {SIGHTINGS}
+SELECT *, first(building_id) OVER likeliest AS home_building_id,
+       first(inspection_count) OVER likeliest AS home_inspection_count
+FROM (SELECT id AS device_id, building_id, count(DISTINCT inspection_id) AS inspection_count
+      FROM sightings WHERE building_id IS NOT NULL GROUP BY ALL)
+WINDOW likeliest AS (PARTITION BY device_id ORDER BY inspection_count DESC, building_id)
+QUALIFY building_id <> home_building_id"""

@@ -1,12 +1,12 @@
-"""Deficiencies that are still open. A deficiency is an id under one customer; undated rows are ignored."""
+"""Open deficiencies and their closing. A deficiency is an id under one customer; undated rows are ignored."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emberline.functions.dates import midnight, month_start, period_months
-from emberline.functions.status import ends_closed
+from emberline.functions.dates import calendar_date, midnight, month_start, period_months
+from emberline.functions.status import ends_closed, is_closed
 from emberline.operators.filters import without_nulls
 from emberline.period import DEFAULT_PERIOD, Period, add_months
 from emberline.sources.tables import Source, Tables
@@ -55,3 +55,27 @@ def open_backlog_by_month(spark: SparkSession, source: Source, *, period: Period
     open_count = F.sum(F.col("entered") - F.col("cleared")).over(Window.partitionBy("tenant_id").orderBy("month"))
     backlog = months.join(flows, ["tenant_id", "month"], "left").fillna(0).withColumn("open_count", open_count)
     return backlog.where(F.col("month") >= first_month).select("tenant_id", "month", "open_count", "entered", "cleared")
+
+
+def deficiency_resolution_times(spark: SparkSession, source: Source, *, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """How long each customer's deficiencies stayed open before they were first closed, and how many reopened.
+
+    Only deficiencies that were seen open and then closed before the run date are measured.
+    """
+    updated = F.col("last_updated_at")
+    known = without_nulls(Tables(spark, source).deficiencies, "tenant_id").where(updated < midnight(period.run_date))
+    lives = known.groupBy("tenant_id", "id").agg(
+        F.min(updated).alias("raised_at"),
+        F.min(F.when(is_closed(), updated)).alias("closed_at"),
+        F.max(F.when(~is_closed(), updated)).alias("last_open_at"),
+    )
+    days = F.datediff(calendar_date("closed_at"), calendar_date("raised_at"))
+    by_customer = lives.where(F.col("closed_at") > F.col("raised_at")).groupBy("tenant_id")
+    return by_customer.agg(
+        F.count("*").alias("closed_count"),
+        F.avg(days).alias("mean_days"),
+        # Spark keeps a count for each distinct value, so the calendar bounds this buffer.
+        F.median(days).alias("median_days"),
+        F.max(days).alias("max_days"),
+        F.count_if(F.col("last_open_at") > F.col("closed_at")).alias("reopened_count"),
+    )

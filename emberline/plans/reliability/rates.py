@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from emberline.functions.dates import month_start, period_months
 from emberline.functions.rates import per_hundred, sortable_ratio
-from emberline.operators.filters import date_range_filter
 from emberline.operators.joins import join_names
 from emberline.operators.shaping import union_all
 from emberline.operators.skew import skew_join
@@ -59,12 +58,12 @@ def failure_rate_trend(spark: SparkSession, source: Source, *, period: Period =
     reach = Period(add_months(first_month, 1 - TRAILING_MONTHS), add_months(last_month, 1))
 
     months = tables.customers.select(F.col("id").alias("tenant_id"), F.explode(period_months(reach)).alias("month"))
-    deficiencies = failures(tables, "tenant_id", "id", "last_updated_at")
-    devices = sightings(tables, "tenant_id", "id", "end_date")
+    deficiencies = failures(tables, "tenant_id", "id", "last_updated_at", period=reach)
+    devices = sightings(tables, "tenant_id", "id", "end_date", period=reach)
     steps = union_all(
         [
-            _trailing_steps(deficiencies, "last_updated_at", reach, "failure_count"),
-            _trailing_steps(devices, "end_date", reach, "device_count"),
+            _trailing_steps(deficiencies, "last_updated_at", "failure_count"),
+            _trailing_steps(devices, "end_date", "device_count"),
         ]
     )
     counts = ["failure_count", "device_count"]
@@ -83,8 +82,8 @@ def worst_buildings(
     """Each customer's buildings with the highest rate, among those with enough devices to judge."""
     tables = Tables(spark, source)
     sides = {
-        "failure_count": date_range_filter(tables.deficiencies, "last_updated_at", period),
-        "device_count": date_range_filter(sightings(tables, *SITE, "id", "end_date"), "end_date", period),
+        "failure_count": failures(tables, *SITE, "id", period=period),
+        "device_count": sightings(tables, *SITE, "id", period=period),
     }
     is_judged = (F.col("failure_count") > 0) & (F.col("device_count") >= min_devices)
     counts = materialize(side_by_side_counts(sides, SITE).where(is_judged))
@@ -99,7 +98,7 @@ def building_excess_failures(spark: SparkSession, source: Source) -> DataFrame:
     sides = {"failures": failures(tables, *CELL, "id"), "devices": sightings(tables, *CELL, "id")}
     cells = materialize(side_by_side_counts(sides, CELL).where(F.col("devices") > 0))
     fleet = cells.groupBy("device_type").agg((F.sum("failures") / F.sum("devices")).alias("fleet_rate"))
-    by_building = skew_join(cells, fleet, "device_type").groupBy("building_id")
+    by_building = skew_join(cells, materialize(fleet), "device_type").groupBy("building_id")
     buildings = by_building.agg(
         F.sum("devices").alias("device_count"),
         F.sum("failures").alias("observed"),
@@ -108,14 +107,13 @@ def building_excess_failures(spark: SparkSession, source: Source) -> DataFrame:
     return buildings.withColumn("ratio", F.try_divide("observed", "expected"))
 
 
-def _trailing_steps(rows: DataFrame, dated_by: str, reach: Period, name: str) -> DataFrame:
+def _trailing_steps(rows: DataFrame, dated_by: str, name: str) -> DataFrame:
     """Steps of +1 and -1 whose running sum over the months is a customer's trailing count of ids.
 
     A month that saw an id keeps it counted for twelve months. Its span starts only where the span of
     the month before ends, so an id is never counted twice and never copied to twelve windows.
     """
-    recent = date_range_filter(rows, dated_by, reach)
-    seen = recent.select("tenant_id", "id", month_start(dated_by).alias("month")).distinct()
+    seen = rows.select("tenant_id", "id", month_start(dated_by).alias("month")).distinct()
     spans = seen.withColumn("leaves", F.add_months("month", TRAILING_MONTHS))
     counted_until = F.lag("leaves").over(Window.partitionBy("tenant_id", "id").orderBy("month"))
     spans = spans.withColumn("enters", F.greatest("month", counted_until))

@@ -172,3 +172,14 @@ compared AS (
 SELECT tenant_id, month, count(*) FILTER (is_open) AS open_count, count(*) FILTER (is_open AND NOT was_open) AS entered,
        count(*) FILTER (was_open AND NOT is_open) AS cleared
 FROM customer_months LEFT JOIN compared USING (tenant_id, month) WHERE year(month) >= 2019 GROUP BY ALL"""
+
+DEFICIENCY_RESOLUTION_TIMES = f"""
+WITH known AS (FROM deficiencies WHERE tenant_id IS NOT NULL AND last_updated_at < {RUN_DATE}),
+closings AS (SELECT tenant_id, id, min(last_updated_at) AS closed_at FROM known WHERE {IS_CLOSED} GROUP BY ALL),
+measured AS (
+    SELECT tenant_id, max({days_between("last_updated_at", "closed_at")}) AS took,
+           bool_or(last_updated_at > closed_at AND NOT {IS_CLOSED}) AS reopened
+    FROM known JOIN closings USING (tenant_id, id) GROUP BY tenant_id, id HAVING bool_or(last_updated_at < closed_at))
+SELECT tenant_id, count(*) AS closed_count, avg(took) AS mean_days, median(took) AS median_days, max(took) AS max_days,
+       count(*) FILTER (reopened) AS reopened_count
+FROM measured GROUP BY tenant_id"""

@@ -22,9 +22,13 @@ from emberline.sources.allowlist import allowlist_source
 from emberline.sources.tables import Source, Tables
 
 
-def customer_list(spark: SparkSession, source: files.Location) -> DataFrame:
-    """The distinct names on the customer list of an input folder."""
-    return allowlist_source(spark, files.join(source, "customer_filter.parquet"))
+def inspections_per_listed_name(spark: SparkSession, source: files.Location) -> DataFrame:
+    """Each distinct name on an input folder's customer list, with the number of inspections that it selects."""
+    tables = Tables(spark, source)
+    names = allowlist_source(spark, files.join(source, "customer_filter.parquet"))
+    visits = tables.inspections.groupBy(F.col("tenant_id").alias("id")).count().join(tables.customers, "id")
+    per_name = visits.groupBy(F.col("name").alias("customer_name")).agg(F.sum("count").alias("inspection_count"))
+    return names.join(per_name, "customer_name", "left").fillna(0)
 
 
 def deficiencies_of_listed_customers(spark: SparkSession, source: Source) -> DataFrame:

@@ -23,7 +23,10 @@ from emberline.plans.sql import (
     slice_of,
 )
 
-CUSTOMER_LIST = "SELECT DISTINCT customer_name FROM customer_filter WHERE customer_name IS NOT NULL"
+INSPECTIONS_PER_LISTED_NAME = """
+SELECT customer_name, count(DISTINCT i.id) AS inspection_count
+FROM customer_filter LEFT JOIN customers c ON name = customer_name LEFT JOIN inspections i ON tenant_id = c.id
+WHERE customer_name IS NOT NULL GROUP BY ALL"""
 
 DEFICIENCIES_OF_LISTED_CUSTOMERS = """
 SELECT * FROM deficiencies WHERE tenant_id IN (SELECT id FROM customers WHERE name IN (FROM customer_filter))"""

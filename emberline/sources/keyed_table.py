@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from emberline.operators.filters import in_range_of
 from emberline.operators.shaping import union_all
 from emberline.operators.skew import skew_join
 from emberline.sources import files
@@ -45,14 +46,15 @@ class KeyedTable:
         if not versions:
             return self._typed(self.spark.range(0).select(*(F.lit(None).alias(name) for name in self.schema.names)))
         if matching is not None:
-            versions = _within_range(versions, matching)
+            in_range = in_range_of(matching.columns[0], matching)
+            versions = [rows.where(in_range) for rows in versions]
         stored = rows = union_all(versions)
         if matching is not None:
             rows = skew_join(rows, matching.distinct(), matching.columns)
         if len(versions) > 1:
             # Only the keys of later batches are gathered; the snapshot is never grouped.
             newest = union_all(versions[1:]).groupBy(*self.keys).agg(F.max("_version").alias("_newest"))
-            rows = skew_join(rows, newest, self.keys, "left", skewed_like=stored.select(*self.keys))
+            rows = skew_join(rows, newest, self.keys, "left", skewed_like=stored)
             rows = rows.where(F.col("_version") == F.coalesce("_newest", "_version"))
         return rows.select(*self.schema.names)
 
@@ -91,11 +93,3 @@ class KeyedTable:
     def _rows_of(self, version: Version) -> DataFrame:
         rows = self.spark.read.schema(self.schema).options(**files.STRICT_READ).parquet(version.path)
         return rows.withColumn("_version", F.lit(version.number))
-
-
-def _within_range(versions: list[DataFrame], matching: DataFrame) -> list[DataFrame]:
-    """Narrow the scans to the range of the first key, so that they skip the rest of a sorted snapshot."""
-    key, key_type = matching.dtypes[0]
-    bounds = matching.agg(F.min(key).cast("string"), F.max(key).cast("string")).first()
-    in_range = F.col(key).between(*(F.lit(bound).cast(key_type) for bound in bounds))
-    return [rows.where(in_range) for rows in versions]

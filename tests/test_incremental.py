@@ -5,7 +5,6 @@ from datetime import date, datetime
 
 import pytest
 
-from emberline.operators.joins import join_inspections
 from emberline.plans.incremental import sql
 from emberline.plans.incremental.deficiency_states import CurrentDeficiencies, StatusHistory, deficiency_current_upsert
 from emberline.plans.incremental.device_register import DeviceRegister
@@ -38,7 +37,7 @@ def test_status_history(spark, awkward, tmp_path):
 
 def test_device_register(spark, awkward, tmp_path):
     tables = Tables(spark, awkward)
-    store = merge_in_any_order(DeviceRegister(spark, tmp_path), join_inspections(tables.devices, tables.inspections))
+    store = merge_in_any_order(DeviceRegister(spark, tmp_path, tables.inspections), tables.devices)
     assert_matches_sql(store.read(), awkward, sql.DEVICE_REGISTER_MERGE)
 
 

@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from datetime import datetime
+from itertools import product
 
 import numpy as np
 import pytest
@@ -12,11 +13,11 @@ from pyspark.sql import functions as F
 from emberline import catalog
 from emberline.operators.phrases import tag_by_shape
 from emberline.plans.facts import distinct_notes
-from emberline.plans.learning.failure_labels import failure_type_classifier
+from emberline.plans.learning.failure_labels import failure_label_review, failure_type_classifier
 from emberline.plans.learning.forecast import building_deficiency_forecast, building_deficiency_outlook
 from emberline.plans.learning.manufacturers import manufacturer_imputation
 from emberline.plans.learning.peer_groups import building_segments
-from emberline.plans.learning.tagger import noun_phrases_trained, tag_in_context
+from emberline.plans.learning.tagger import lexicon_suggestions, noun_phrases_trained, tag_in_context
 from emberline.plans.learning.topics import note_topics
 from emberline.plans.sql import RAISED, SIGHTINGS
 from emberline.sources.tables import Tables, folder_source
@@ -77,6 +78,16 @@ def test_classifier_without_training_labels_predicts_nothing(spark, tmp_path):
     assert [row.predicted_type for row in failure_type_classifier(spark, tables).collect()] == [None, None]
 
 
+def test_label_review_lists_only_what_the_note_contradicts_or_supplies(spark, tmp_path):
+    usual = {"Leaking": "steady drip from gasket", "Low Power": "weak swollen battery cell"}
+    stages = [(key, label, note) for key in range(100) for label, note in usual.items()]
+    stages += [(key, label, "replaced") for key in range(100) for label in usual]
+    stages += [(201, "Leaking", usual["Low Power"]), (202, None, "steady drip"), (203, "", "replaced")]
+    review = failure_label_review(spark, write_tables(tmp_path, deficiency_stages=stages))
+    found = rows_of(review.select("deficiency_id", "predicted_type", "finding"))
+    assert sorted(found) == [(201, "Low Power", "doubtful"), (202, "Leaking", "missing")]
+
+
 def test_imputation_cuts_the_errors_on_held_out_devices(spark, sample_data):
     known = [row for row in manufacturer_imputation(spark, sample_data / "sf0.01").collect() if row.known_manufacturer]
     ((commonest, _),) = Counter(row.known_manufacturer for row in known if not row.is_holdout).most_common(1)
@@ -198,3 +209,17 @@ def test_trained_phrases_cover_every_note(spark, awkward):
     found = {note: phrases for note, _, phrases in rows}
     assert "control panel" in found["The small ring is near the control panel."]
     assert found["replaced"] is found[""] is None
+
+
+def test_unlisted_words_get_the_class_of_the_words_whose_place_they_take(spark, tmp_path):
+    # Made-up notes of one pattern. The last word of each class is left out of the lexicon.
+    classes = {
+        "O": "tested cleaned replaced checked painted".split(),
+        "J": "dusty rusty dirty faulty leaky".split(),
+        "N": "valve horn panel gauge relay".split(),
+    }
+    notes = [f"{verb} the {adjective} {noun}." for verb, adjective, noun in product(*classes.values())]
+    lexicon = [("the", "O"), *((word, tag) for tag, words in classes.items() for word in words[:-1])]
+    tables = write_tables(tmp_path, lexicon=lexicon, deficiency_stages=[(1, None, note) for note in [*notes, "tpyo"]])
+    found = rows_of(lexicon_suggestions(spark, tables).select("word", "tag", "note_count"))
+    assert sorted(found) == [("leaky", "J", 25), ("painted", "O", 25), ("relay", "N", 25)]
