@@ -123,14 +123,19 @@ def _shuffled(node: str, seed: int) -> Column:
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """Every node picks its first neighbour; its leader is the first of that one and that one's pick."""
-    picks = _both_ways(edges).groupBy("node").agg(F.min(_shuffled("neighbour", seed))["id"].alias("pick"))
+    first_neighbour = F.min(_shuffled("neighbour", seed))["id"]
+    picks = materialize(_both_ways(edges).groupBy("node").agg(first_neighbour.alias("pick")))
     both_picks = skew_join(picks, picks.toDF("pick", "second_pick"), "pick")
     leader = F.least(_shuffled("pick", seed), _shuffled("second_pick", seed))["id"]
     return both_picks.select("node", leader.alias("label"))
 
 
 def _follow_links(state: DataFrame) -> DataFrame:
-    """One pass of :func:`nearest_labels`. A row is a link if it has a ``via``, and a label otherwise."""
+    """One pass of :func:`nearest_labels`. A row is a link if it has a ``via``, and a label otherwise.
+
+    Only the targets of links can influence a later pass. Their labels alone are carried along, which
+    shrinks the state, and only a better label for one of them counts as ``improved``.
+    """
     is_link = F.col("via").isNotNull()
     nodes = state.groupBy("node").agg(
         F.min(F.when(~is_link, F.struct("hops", "label"))).alias("best"),
@@ -139,26 +144,26 @@ def _follow_links(state: DataFrame) -> DataFrame:
     )
     reached = skew_join(state.where(is_link), nodes.withColumnRenamed("node", "via"), "via")
 
-    def row(node: str, hops: Column, via: str | None = None, improved: bool = False) -> Column:
-        return F.struct(
-            F.col(node).alias("node"),
-            (F.col(via) if via else F.lit(None)).alias("via"),
-            hops.alias("hops"),
-            (F.lit(None) if via else F.col("best.label")).alias("label"),
-            F.lit(improved).alias("improved"),
-        )
-
     hops, link_count = F.col("hops"), F.col("link_count")
-    offered_label = row("node", hops + F.col("best.hops"), improved=True)
-    next_link = F.when(link_count == 1, row("node", hops + F.col("link.hops"), via="link.via"))
-    next_link = next_link.when(link_count > 1, row("node", hops, via="via"))
-    # A label is carried along only while its node has a link or is the target of one, so the state shrinks.
-    rows = reached.select(F.inline(F.array(offered_label, next_link, row("via", F.col("best.hops")))))
-    rows = union_all([rows, nodes.where(link_count > 0).select("node", "best.*", F.lit(False).alias("improved"))])
-
-    useful = rows.where((hops <= _LONGEST_PATH) & ~F.col("via").eqNullSafe(F.col("node")))
-    least = useful.groupBy("node", "via").agg(F.min(F.struct("hops", "label", "improved")).alias("least"))
-    return least.select("node", "via", "least.*")
+    kept_label = _state_row("via", F.col("best.hops"), label="best.label")
+    offered_label = _state_row("node", hops + F.col("best.hops"), label="best.label", offered=True)
+    next_link = F.when(link_count == 1, _state_row("node", hops + F.col("link.hops"), via="link.via"))
+    next_link = next_link.when(link_count > 1, _state_row("node", hops, via="via"))
+    rows = reached.select(F.inline(F.array(kept_label, offered_label, next_link)))
+
+    least = F.min(F.when(hops <= _LONGEST_PATH, F.struct("hops", "label", "offered")))
+    is_target = ~F.bool_and("offered")
+    by_pair = rows.where(~F.col("via").eqNullSafe(F.col("node"))).groupBy("node", "via")
+    merged = by_pair.agg(least.alias("least"), (least["offered"] & is_target).alias("improved"))
+    return merged.where(F.col("least").isNotNull()).select("node", "via", "least.hops", "least.label", "improved")
+
+
+def _state_row(
+    node: str, hops: Column, via: str | None = None, label: str | None = None, offered: bool = False
+) -> Column:
+    sources = {"node": node, "via": via, "label": label}
+    fields = [(F.col(source) if source else F.lit(None)).alias(name) for name, source in sources.items()]
+    return F.struct(*fields, hops.alias("hops"), F.lit(offered).alias("offered"))
 
 
 def _trim(edges: DataFrame) -> DataFrame:

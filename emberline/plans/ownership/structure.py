@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.operators.graph import (
@@ -25,16 +25,18 @@ def building_at_any_depth(spark: SparkSession, source: Source) -> DataFrame:
     """Every device's nearest building and its ``depth``, which recovers those beyond the inventory's two hops."""
     tables = Tables(spark, source)
     buildings = building_vertices(vertices(tables))
-    owners = project_rename(tables.owns, {"_to": "node", "_from": "via"}).distinct().withColumn("hops", F.lit(1))
-    labels = buildings.select(F.col("_id").alias("via"), F.col("_id").alias("label"))
+    labels = buildings.select(F.col("_id").alias("via"), F.struct("_id", "name").alias("label"))
+    owners = project_rename(tables.owns, {"_to": "node", "_from": "via"}).withColumn("hops", F.lit(1))
     nearest = nearest_labels(
         seeds=skew_join(owners, labels, "via").drop("via"), links=skew_join(owners, labels, "via", "left_anti")
     )
-
-    found = project_rename(nearest, {"node": "_id", "label": "building_vertex", "hops": "depth"})
-    names = project_rename(buildings, {"_id": "building_vertex", "name": "building_name"})
-    placed = tables.v_devices.join(skew_join(found, names, "building_vertex"), "_id", "left")
-    return placed.select("_id", "building_vertex", "building_name", F.col("depth").cast("int"))
+    placed = tables.v_devices.join(nearest.withColumnRenamed("node", "_id"), "_id", "left")
+    return placed.select(
+        "_id",
+        F.col("label._id").alias("building_vertex"),
+        F.col("label.name").alias("building_name"),
+        F.col("hops").cast("int").alias("depth"),
+    )
 
 
 def ownership_components(spark: SparkSession, source: Source) -> DataFrame:

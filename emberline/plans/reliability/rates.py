@@ -35,10 +35,15 @@ def failure_rate_rollup(spark: SparkSession, source: Source) -> DataFrame:
     tables = Tables(spark, source)
     keys = ROLLUP_LEVELS["detail"]
     sides = {"failure_count": failures(tables, *keys, "id"), "device_count": sightings(tables, *keys, "id")}
-    # Repeated sightings go first, so that only distinct ids are copied to the five levels.
-    ids = stack_sides(sides, [*keys, "id"]).distinct()
-    levels = ids.groupingSets([["side", *level] for level in ROLLUP_LEVELS.values()], "side", *keys)
-    per_side = levels.agg(F.count_distinct("id").alias("ids"))
+    ids = materialize(stack_sides(sides, [*keys, "id"]).distinct())
+    # Most ids lie in a single group and simply add up. Only the others are told apart again at each level.
+    shared = ids.groupBy("side", "id").count().where(F.col("count") > 1)
+    marked = skew_join(ids, materialize(shared), ["side", "id"], "left")
+    parts = marked.groupBy("side", *keys, F.when(F.col("count") > 1, F.col("id")).alias("shared_id"))
+    parts = parts.agg(F.count_if(F.col("count").isNull()).alias("single_ids"))
+
+    levels = parts.groupingSets([["side", *level] for level in ROLLUP_LEVELS.values()], "side", *keys)
+    per_side = levels.agg((F.sum("single_ids") + F.count_distinct("shared_id")).alias("ids"))
     counts = per_side.groupBy(*keys).pivot("side", [0, 1]).sum("ids").toDF(*keys, *sides).fillna(0, list(sides))
     level = (
         F.when(F.col("building_id").isNotNull() & F.col("device_type").isNotNull(), "detail")

@@ -27,7 +27,7 @@ def failure_rate(
     """Deficiencies per 100 inspected devices by listed customer, building and device type.
 
     Saves ``deficiency_raw``, ``device_raw`` and ``failure_rate``. The report is counted from the saved
-    extracts, so the sources are read once and the three tables always agree.
+    extracts, so the sources are read once and the report agrees with its evidence.
     """
     tables = Tables(spark, source)
     tables.require(*INPUTS)

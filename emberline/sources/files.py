@@ -25,6 +25,12 @@ def exists(spark: SparkSession, path: Location) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def is_file(spark: SparkSession, path: Location) -> bool:
+    """Whether ``path`` is a single file."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.isFile(hadoop_path)
+
+
 def subfolders(spark: SparkSession, path: Location) -> list[str]:
     """The sorted names of the folders in ``path``; none if it does not exist."""
     file_system, folder = _resolve(spark, path)

@@ -53,7 +53,7 @@ class Tables:
                 self._opened[name] = _declared_columns(self._source[name], name)
             else:
                 reader = self.spark.read.schema(SCHEMAS[name]).options(**files.STRICT_READ)
-                self._opened[name] = reader.parquet(self._path(name))
+                self._opened[name] = reader.parquet(self._path(name)).select(*SCHEMAS[name].names)
         return self._opened[name]
 
     def stream(self, name: str) -> DataFrame:
@@ -62,8 +62,11 @@ class Tables:
             return self.read(name)
         reader = self.spark.readStream.schema(SCHEMAS[name])
         reader = reader.options(maxBytesPerTrigger=MAX_MICRO_BATCH_BYTES, maxFileAge="36500d", **files.STRICT_READ)
-        # A plain path would have to be a folder; a pattern may also match a single file.
-        return reader.parquet(files.join(self._source, f"{{{name}}}.parquet"))
+        path = self._path(name)
+        if files.is_file(self.spark, path):
+            # A stream's plain path must be a folder, but a pattern may match a single file.
+            path = files.join(self._source, f"{{{name}}}.parquet")
+        return reader.parquet(path).select(*SCHEMAS[name].names)
 
     def require(self, *names: str) -> None:
         """Fail unless the tables exist with all their declared columns.

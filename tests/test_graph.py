@@ -84,8 +84,9 @@ def test_a_long_cycle_takes_few_passes(table, writes):
     assert len(writes) < 20
 
 
-def test_nearest_labels(spark, table, writes):
-    edges = tangle(3) + chain("c", LONG) + [("u", "v"), ("v", "w"), ("w", "u")]
+@pytest.mark.parametrize("seed", [3, 4, 5])
+def test_nearest_labels(spark, table, writes, seed):
+    edges = tangle(seed) + chain("c", LONG) + [("u", "v"), ("v", "w"), ("w", "u")]
     sources = ["n1", "n2", "n3", "c0", "hub"]
     seeds = spark.createDataFrame([(node, node, 0) for node in sources], "node string, label string, hops int")
     links = table(edges).toDF("via", "node").withColumn("hops", F.lit(1))

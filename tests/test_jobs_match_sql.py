@@ -5,7 +5,7 @@ import re
 import pytest
 
 from emberline import catalog
-from tests.comparison import assert_matches_sql, plan_of, sql_of
+from tests.comparison import assert_matches_sql, plan_of, query, sql_of
 
 EXACT_JOBS = [pytest.param(job, id=name) for name, job in catalog.jobs().items() if sql_of(job)]
 
@@ -23,6 +23,7 @@ def test_on_sample_tables(spark, sample_data, job):
 
 @pytest.mark.parametrize("job", EXACT_JOBS)
 def test_on_awkward_tables(spark, awkward, job):
+    assert query(awkward, sql_of(job)), "the tables should give every job something to find"
     assert_matches_sql(job(spark, awkward), awkward, sql_of(job))
 
 

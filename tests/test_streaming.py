@@ -4,9 +4,11 @@ import random
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from emberline import catalog
 from emberline.sources.keyed_table import KeyedTable
+from emberline.sources.tables import Tables
 from emberline.streaming.deficiency_counts import stream_weekly_deficiencies
 from emberline.streaming.runner import STATE_SETTINGS
 from tests.comparison import assert_matches_sql, sql_of
@@ -76,3 +78,11 @@ def test_a_stream_leaves_the_session_as_it_was_and_keeps_state_in_rocksdb(spark,
     assert list(tmp_path.rglob("*.changelog"))
     assert not spark.streams.active
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
+
+
+def test_partition_folders_add_no_column_that_would_hide_redeliveries(spark, awkward, tmp_path):
+    rows = Tables(spark, awkward).deficiencies
+    delivered_twice = rows.withColumn("delivery", F.explode(F.lit([1, 2])))
+    delivered_twice.write.partitionBy("delivery").parquet(str(tmp_path / "deficiencies.parquet"))
+    assert Tables(spark, tmp_path).deficiencies.columns == rows.columns
+    assert_matches_sql(stream_weekly_deficiencies(spark, tmp_path), awkward, sql_of(stream_weekly_deficiencies))
