@@ -1,4 +1,4 @@
-"""The command line: ``python -m emberline reports | run | export | list``."""
+"""The command line: ``python -m emberline reports | run | export | superseded | list``."""
 
 from __future__ import annotations
 
@@ -22,6 +22,7 @@ from emberline.sources.jdbc import database_source
 from emberline.sources.report_folder import ReportFolder
 from emberline.sources.scratch import scratch_scope
 from emberline.sources.tables import Source, folder_source
+from emberline.sources.versions import superseded_versions
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -77,6 +78,12 @@ def _export(arguments: argparse.Namespace) -> None:
     print(folder.current(name).path)
 
 
+def _superseded(arguments: argparse.Namespace) -> None:
+    """Print the table versions in a report or state folder that are never read again and may be deleted."""
+    for version in superseded_versions(_session(arguments), arguments.folder):
+        print(version.path)
+
+
 def _list(arguments: argparse.Namespace) -> None:
     """List the jobs."""
     for name, job in catalog.jobs().items():
@@ -102,10 +109,12 @@ def _source(spark: SparkSession, arguments: argparse.Namespace, fetch_period: Pe
 
 
 def _parser() -> argparse.ArgumentParser:
-    output = argparse.ArgumentParser(add_help=False)
+    session = argparse.ArgumentParser(add_help=False)
+    session.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    session.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="override a Spark setting")
+
+    output = argparse.ArgumentParser(add_help=False, parents=[session])
     output.add_argument("--output", required=True, metavar="FOLDER", help="the report folder")
-    output.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-    output.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="override a Spark setting")
 
     inputs = argparse.ArgumentParser(add_help=False)
     inputs.add_argument("--input", required=True, metavar="FOLDER", help="holds the tables as NAME.parquet")
@@ -135,5 +144,6 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--every", metavar="INTERVAL", help="keep a stream running, for example every '1 minute'")
 
     add("export", _export, output).add_argument("table", metavar="NAME")
+    add("superseded", _superseded, session).add_argument("folder", metavar="FOLDER")
     add("list", _list)
     return parser

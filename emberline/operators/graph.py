@@ -14,7 +14,7 @@ from emberline.operators.shaping import project_rename, union_all
 from emberline.operators.skew import skew_join
 from emberline.sources.scratch import materialize
 
-# No path without repeats is this long. A link that is has only been going round a cycle.
+# No path without repeats is this long. A link can only get there by circling a loop.
 _LONGEST_PATH = 2**31 - 1
 
 # Trimming gives way to labelling once a pass removes less than this share of the edges.
@@ -77,11 +77,13 @@ def strong_components(edges: DataFrame) -> DataFrame:
     no cycle, so the rest of the graph falls apart into pieces for the next pass.
     """
     found = [edges.limit(0).select("_from", "_to").toDF("node", "label")]
-    while not (core := _trim(simple_edges(edges))).isEmpty():
+    core = _trim(simple_edges(edges))
+    while not core.isEmpty():
         extremes = materialize(_first_above_and_below(core, seed=len(found)))
         settled = F.col("first.above") == F.col("first.below")
         found.append(extremes.where(settled).select("node", F.col("first.above").alias("label")))
-        edges = with_ends(core, extremes.where(~settled), "first").where(F.col("at_from") == F.col("at_to"))
+        pieces = with_ends(core, extremes.where(~settled), "first").where(F.col("at_from") == F.col("at_to"))
+        core = _drop_trees(_trim(pieces.select("_from", "_to")))
     return union_all(found)
 
 
@@ -178,6 +180,18 @@ def _trim(edges: DataFrame) -> DataFrame:
         before = after
 
 
+def _drop_trees(edges: DataFrame) -> DataFrame:
+    """Drop the nodes whose only way up ends without an owner. Unlike trimming, this is quick on long chains."""
+    if edges.isEmpty():
+        return edges
+    owner = F.when(F.col("above"), F.col("neighbour"))
+    nodes = _both_ways(edges).groupBy("node").agg(F.count(owner).alias("owners"), F.min(owner).alias("via"))
+    nodes = nodes.withColumn("hops", F.lit(0))
+    roots = nodes.where(F.col("owners") == 0).select("node", "hops", F.lit(True).alias("label"))
+    in_trees = nearest_labels(roots, nodes.where(F.col("owners") == 1).drop("owners"))
+    return materialize(skew_join(edges, project_rename(in_trees, {"node": "_from"}), "_from", "left_anti"))
+
+
 def _first_above_and_below(edges: DataFrame, seed: int) -> DataFrame:
     """Per ``node``, the ``first`` of its ancestors and of its descendants, itself included in both.
 

@@ -23,7 +23,11 @@ AGE_ACCURACY = 2000
 
 
 def installed_base_growth(spark: SparkSession, source: Source, *, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Year by year up to the run date's, how many devices of each model a customer added and had."""
+    """Year by year up to the run date's, how many devices of each model a customer added and had.
+
+    The years run without gaps from the model's first. ``growth`` is ``added`` over the previous year's
+    total.
+    """
     last_year = period.run_date.year
     keys = ["tenant_key", "model"]
     devices = without_nulls(Tables(spark, source).v_devices, *keys)
@@ -43,7 +47,11 @@ def installed_base_growth(spark: SparkSession, source: Source, *, period: Period
 def replacement_candidates(
     spark: SparkSession, source: Source, *, period: Period = DEFAULT_PERIOD, old_years: int = 10
 ) -> DataFrame:
-    """Buildings where at least half of the dated devices are old on the run date, and the commonest old model."""
+    """Buildings where at least half of the dated devices are old on the run date, and the commonest old model.
+
+    A device is old from ``old_years`` after its creation, and is placed in its building as in the
+    inventory.
+    """
     tables = Tables(spark, source)
     cutoff = add_months(period.run_date, -12 * old_years)
     dated = without_nulls(tables.v_devices.withColumn("is_old", creation_date("created") <= cutoff), "is_old")
@@ -62,7 +70,11 @@ def replacement_candidates(
 
 
 def approx_device_age_quantiles(spark: SparkSession, source: Source, *, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """The approximate median, 90th and 99th percentile of the devices' age in days, by type and model."""
+    """The approximate median, 90th and 99th percentile of the devices' age in days, by type and model.
+
+    Each is an age that occurs in the group. Devices without a creation date before the run date are left
+    out.
+    """
     age = F.datediff(F.lit(period.run_date), creation_date("created"))
     devices = without_nulls(Tables(spark, source).v_devices, "type", "model")
     aged = devices.withColumn("age", age).where(F.col("age") > 0)
@@ -74,7 +86,10 @@ def approx_device_age_quantiles(spark: SparkSession, source: Source, *, period:
 
 
 def manufacturer_share(spark: SparkSession, source: Source) -> DataFrame:
-    """Per customer and device type, the leading manufacturer and the Herfindahl index of concentration."""
+    """Per customer and device type, the leading manufacturer and the Herfindahl index of concentration.
+
+    Manufacturers compare regardless of case and padding. ``concentration`` is 1 where there is only one.
+    """
     tables = Tables(spark, source)
     keys = ["tenant_key", "device_type"]
     devices = tables.v_devices.withColumns({"device_type": F.col("type"), "maker": fold_case_or_null("manufacturer")})
@@ -92,7 +107,10 @@ def manufacturer_share(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def parent_child_models(spark: SparkSession, source: Source) -> DataFrame:
-    """Which models hang under which parent models, and how many of them one parent carries at most."""
+    """Which models hang under which parent models, and how many of them one parent carries at most.
+
+    This shows what a panel upgrade has to support. A child with several parents counts under each.
+    """
     tables = Tables(spark, source)
     products = without_nulls(tables.v_devices.select("_id", "manufacturer", "model"))
     parents = products.toDF("_from", "parent_manufacturer", "parent_model")

@@ -37,6 +37,8 @@ def sightings(tables: Tables, *columns: str, period: Period | None = None) -> Da
         # Inspection ids tend to grow with time, so a short period needs only a part of the device files.
         inspections = date_range_filter(inspections, "end_date", period)
         devices = devices.where(in_range_of("inspection_id", inspections))
+    # The join judges the inspections by their size, so they lose their unused columns first.
+    inspections = inspections.select("id", *(column for column in columns if column not in devices.columns))
     complete = without_nulls(join_inspections(devices, inspections), *columns)
     return complete.withColumn("device_type", singularize_type("device_type")).select(*columns)
 

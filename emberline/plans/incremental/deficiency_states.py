@@ -75,7 +75,10 @@ class StatusHistory:
 def deficiency_current_upsert(
     spark: SparkSession, source: Source, *, period: Period = DEFAULT_PERIOD, state_dir: files.Location | None = None
 ) -> DataFrame:
-    """Load all deficiency rows into :class:`CurrentDeficiencies` in batches, and return the table."""
+    """Each deficiency's newest row, kept in a stored table that late and repeated rows cannot set back.
+
+    This loads the whole history in batches. Later deliveries go to :meth:`CurrentDeficiencies.merge`.
+    """
     store = CurrentDeficiencies(spark, state_dir or scratch_path(spark, "state"))
     backfill(store, Tables(spark, source).deficiencies, "last_updated_at", _batch_cuts(period))
     return store.table.read()
@@ -84,7 +87,10 @@ def deficiency_current_upsert(
 def deficiency_status_history(
     spark: SparkSession, source: Source, *, period: Period = DEFAULT_PERIOD, state_dir: files.Location | None = None
 ) -> DataFrame:
-    """Load all deficiency rows into :class:`StatusHistory` in batches, and return the periods."""
+    """Each deficiency's statuses as stored periods of validity, to restate a report for any past date.
+
+    This loads the whole history in batches. Later deliveries go to :meth:`StatusHistory.merge`.
+    """
     store = StatusHistory(spark, state_dir or scratch_path(spark, "state"))
     backfill(store, Tables(spark, source).deficiencies, "last_updated_at", _batch_cuts(period))
     return store.table.read()

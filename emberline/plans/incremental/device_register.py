@@ -48,8 +48,9 @@ class DeviceRegister:
 def device_register_merge(
     spark: SparkSession, source: Source, *, batches: int = 3, state_dir: files.Location | None = None
 ) -> DataFrame:
-    """Load all inspected devices into a :class:`DeviceRegister` in batches, and return the register.
+    """A stored register with each device's first and last sighting and its latest known attributes.
 
+    This loads the whole history in batches. Later deliveries go to :meth:`DeviceRegister.merge`.
     A batch is a range of inspection ids, so it reads and shuffles only its own part of the devices.
     """
     tables = Tables(spark, source)

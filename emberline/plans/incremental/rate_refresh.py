@@ -15,7 +15,7 @@ from emberline.plans.facts import SITE, failures, sightings
 from emberline.sources import files
 from emberline.sources.scratch import scratch_path
 from emberline.sources.tables import Source, Tables
-from emberline.sources.versions import add_version, finished_versions
+from emberline.sources.versions import BATCH, add_version, live_versions
 
 SLICE_MONTHS = {"failure_count": DEFICIENCY_SLICE_MONTHS, "device_count": DEVICE_SLICE_MONTHS}
 COUNTED_ROWS = {"failure_count": (failures, "last_updated_at"), "device_count": (sightings, "end_date")}
@@ -37,7 +37,8 @@ class SliceCounts:
 
     def refresh(self, source: Source, run_date: date) -> None:
         """Count the slices up to ``run_date`` that had not ended by an earlier run."""
-        earlier_runs = [date.fromisoformat(version.label) for version in finished_versions(self.spark, self.path)]
+        versions = live_versions(self.spark, self.path)
+        earlier_runs = [date.fromisoformat(version.label.removeprefix(BATCH)) for version in versions]
         if run_date in earlier_runs:
             return
         if earlier_runs and run_date < max(earlier_runs):
@@ -45,11 +46,11 @@ class SliceCounts:
         tables, period = Tables(self.spark, source), Period(self.start, run_date)
         counted_until = max(earlier_runs, default=self.start)
         counts = union_all(_count_open_slices(tables, measure, period, counted_until) for measure in SLICE_MONTHS)
-        add_version(self.spark, self.path, counts.write.format("parquet"), run_date.isoformat())
+        add_version(self.spark, self.path, counts.write.format("parquet"), f"{BATCH}{run_date}")
 
     def read(self, **run_dates: date) -> DataFrame:
         """Per site, a record with both counts for each of the named run dates."""
-        paths = [version.path for version in finished_versions(self.spark, self.path)]
+        paths = [version.path for version in live_versions(self.spark, self.path)]
         by_site = self.spark.read.options(**files.STRICT_READ).parquet(*paths).groupBy(*SITE)
 
         def total(measure: str, run_date: date) -> Column:
@@ -71,7 +72,10 @@ def failure_rate_refresh(
     previous_run_date: date = DEFAULT_PREVIOUS_RUN_DATE,
     state_dir: files.Location | None = None,
 ) -> DataFrame:
-    """Bring the stored counts from the previous run date to the period's, and show what changed per site."""
+    """Bring the stored counts from the previous run date to the period's, and show what changed per site.
+
+    ``change`` is ``new`` for a site that had no deficiency before, and otherwise ``same`` or ``changed``.
+    """
     counts = SliceCounts(spark, state_dir or scratch_path(spark, "state"), period.start)
     counts.refresh(source, previous_run_date)
     counts.refresh(source, period.run_date)

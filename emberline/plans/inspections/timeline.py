@@ -24,7 +24,10 @@ from emberline.sources.tables import Source, Tables
 
 
 def deficiency_last_inspection(spark: SparkSession, source: Source) -> DataFrame:
-    """Link each deficiency to the latest inspection of its building at or before it was raised."""
+    """Link each deficiency to the latest inspection of its building at or before it was raised.
+
+    The source has no such link. The inspection's columns are null where the building had none by then.
+    """
     tables = Tables(spark, source)
     inspections = _visits(tables).withColumnsRenamed({"inspection_id": "id", "end_date": "at"})
     deficiencies = raised(tables, "building_id").withColumnRenamed("raised_at", "at")
@@ -70,7 +73,10 @@ def inspection_yield(spark: SparkSession, source: Source, *, within: timedelta =
 def inspection_gaps(
     spark: SparkSession, source: Source, *, period: Period = DEFAULT_PERIOD, max_days: int = 395
 ) -> DataFrame:
-    """Stretches of more than a year and 30 days without an inspection, and buildings never inspected."""
+    """Stretches of more than a year and 30 days without an inspection, and buildings never inspected.
+
+    A stretch that lasts until the run date ``is_open``: that building is overdue now.
+    """
     tables = Tables(spark, source)
     past = _visits(tables).where(F.col("end_date") < midnight(period.run_date))
     # Distinct days bound the window by the calendar, however often a building is visited.
@@ -91,7 +97,10 @@ def inspection_gaps(
 
 
 def inspection_device_changes(spark: SparkSession, source: Source) -> DataFrame:
-    """How many devices each inspection kept, added and missed against the building's previous one."""
+    """How many devices each inspection kept, added and missed against the building's previous one.
+
+    A building's first inspection has nothing to be compared with, and has no row.
+    """
     tables = Tables(spark, source)
     inspection_id = F.col("inspection_id")
     neighbours = {"previous_inspection_id": last_before(inspection_id), "next_inspection_id": next_after(inspection_id)}

@@ -28,7 +28,10 @@ PRIOR_STRENGTH = 10.0
 
 
 def building_deficiency_forecast(spark: SparkSession, source: Source, *, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Test the forecast on the year before the run date: ``predicted_count`` beside ``actual_count``."""
+    """Each building's forecast of new deficiencies for the year before the run date, beside the actual count.
+
+    ``previous_count``, the year before that, is the naive forecast to beat.
+    """
     return _forecast(Tables(spark, source), add_months(period.run_date, -12))
 
 

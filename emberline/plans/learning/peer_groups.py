@@ -23,7 +23,11 @@ MIX_DIMENSIONS = 128
 def building_segments(
     spark: SparkSession, source: Source, *, segments: int = 6, min_units: int = 10, seed: int = 0
 ) -> DataFrame:
-    """Cluster buildings by their mix of device types, with each one's distance from its segment's mean mix."""
+    """Cluster buildings by their mix of device types, with each one's distance from its segment's mean mix.
+
+    A mix is each type's share of the building's devices. Buildings with fewer than ``min_units`` are left
+    out.
+    """
     units = sightings(Tables(spark, source), "id", *CELL).distinct()
     cells = materialize(units.groupBy(*CELL).count())
     sizes = cells.groupBy("building_id").agg(F.sum("count").alias("unit_count")).where(F.col("unit_count") >= min_units)

@@ -17,7 +17,11 @@ _MODEL_TOKEN = r"[\p{L}\p{Nd}-]+"
 
 
 def note_model_mentions(spark: SparkSession, source: Source) -> DataFrame:
-    """Narrow a deficiency's candidate models to those that its notes name, exactly and as a whole token."""
+    """Narrow a deficiency's candidate models to those that its notes name, exactly and as a whole token.
+
+    The candidates are the models of the deficiency's type that were ever inspected in its building.
+    ``manufacturer_named`` tells whether one of those notes also holds the manufacturer's name.
+    """
     tables = Tables(spark, source)
     products = materialize(sightings(tables, *CELL, "manufacturer", "model").distinct())
     cells = failures(tables, "id", *CELL).distinct().withColumnRenamed("id", "deficiency_id")

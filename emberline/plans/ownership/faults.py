@@ -17,7 +17,11 @@ from emberline.sources.tables import Source, Tables
 
 
 def unplaced_devices(spark: SparkSession, source: Source) -> DataFrame:
-    """The registered devices that the inventory discards, each with the first ``reason`` that applies."""
+    """The registered devices that the inventory discards, each with the first ``reason`` that applies.
+
+    The reasons are ``no_tenant``, ``no_owner`` (no edge leads to it), ``owners_missing`` (none of its
+    owners is a vertex), ``no_building`` (none within two edges) and ``unknown_building``.
+    """
     tables = Tables(spark, source)
     real_tenants = drop_unresolved(tables.tenants, ["_key"])
     tenants = real_tenants.select(F.col("_key").alias("tenant_key"), F.lit(True).alias("has_tenant"))
@@ -38,7 +42,10 @@ def unplaced_devices(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def ownership_conflicts(spark: SparkSession, source: Source) -> DataFrame:
-    """Devices with several possible parents or buildings, among which the inventory has to pick one."""
+    """Devices with several possible parents or buildings, among which the inventory has to pick one.
+
+    ``parents`` lists the direct owners that are not buildings, and ``buildings`` those one or two edges up.
+    """
     tables = Tables(spark, source)
     buildings = building_vertices(vertices(tables)).select("_id", F.lit(True)).toDF("owner", "is_building")
     edges = project_rename(tables.owns, {"_to": "_id", "_from": "owner"}).distinct()

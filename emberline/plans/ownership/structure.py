@@ -22,7 +22,10 @@ from emberline.sources.tables import Source, Tables
 
 
 def building_at_any_depth(spark: SparkSession, source: Source) -> DataFrame:
-    """Every device's nearest building and its ``depth``, which recovers those beyond the inventory's two hops."""
+    """Every device's nearest building and its ``depth``, which recovers those beyond the inventory's two hops.
+
+    Ties go to the least building id. The building's columns are null where none is reached.
+    """
     tables = Tables(spark, source)
     buildings = building_vertices(vertices(tables))
     labels = buildings.select(F.col("_id").alias("via"), F.struct("_id", "name").alias("label"))
@@ -40,7 +43,10 @@ def building_at_any_depth(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def ownership_components(spark: SparkSession, source: Source) -> DataFrame:
-    """Split the graph into connected systems, to spot islands without a building and tangled customers."""
+    """Split the graph into connected systems, to spot islands without a building and tangled customers.
+
+    Every vertex and every end of an edge has a row. A ``component`` is named after its least node.
+    """
     tables = Tables(spark, source)
     is_building = (F.col("type") == BUILDING).alias("is_building")
     known = vertices(tables).select(F.col("_id").alias("node"), "tenant_key", is_building)
@@ -62,7 +68,11 @@ def ownership_components(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def ownership_cycles(spark: SparkSession, source: Source) -> DataFrame:
-    """Everything that directly or indirectly owns itself, grouped by the loop that it belongs to."""
+    """Everything that directly or indirectly owns itself, grouped by the loop that it belongs to.
+
+    Nodes that reach each other form a group, named after its least node. A group that is not
+    ``owned_from_outside`` hangs under nothing else.
+    """
     edges = Tables(spark, source).owns
     by_node = union_all([strong_components(edges), _self_owned(edges)]).groupBy("node")
     nodes = materialize(by_node.agg(_label_or_self(), F.bool_or("owns_itself").alias("owns_itself")))

@@ -26,13 +26,21 @@ LINKS = {
 
 
 def orphan_reference_audit(spark: SparkSession, source: Source) -> DataFrame:
-    """For each link between the tables, the rows whose reference is null or matches nothing."""
+    """For each link between the tables, the rows whose reference is null or matches nothing.
+
+    The reports' inner joins lose such rows. ``orphan_values`` counts the distinct values behind
+    ``orphan_rows``, which tells one missing parent from many.
+    """
     tables = Tables(spark, source)
     return union_all(_audit_link(tables, link, targets) for link, targets in LINKS.items())
 
 
 def deficiency_exclusions(spark: SparkSession, source: Source, *, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Per customer, how many deficiency rows reach the failure-mode report and what stops the others."""
+    """Per customer, how many deficiency rows reach the failure-mode report and what stops the others.
+
+    Each row gets the first ``outcome`` that applies, in the order in which the report drops rows, so the
+    row counts add up to the whole table.
+    """
     tables = Tables(spark, source)
     listed_names = tables.customer_filter.toDF("name").distinct().withColumn("listed", F.lit(True))
     customers = tables.customers.join(listed_names, "name", "left")

@@ -35,7 +35,11 @@ def customer_filter_check(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def customer_source_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
-    """Match the database's customers with the register's tenants by name, and compare their devices."""
+    """Match the database's customers with the register's tenants by name, and compare their devices.
+
+    Names match regardless of case and surrounding spaces. ``status`` tells whether a name is on one side
+    only or is ``respelled``, in which case one entry on the customer list cannot select it in both.
+    """
     tables = Tables(spark, source)
     name_key = fold_case("name").alias("name_key")
     customers = without_nulls(tables.customers, "name").select(F.col("id").alias("tenant_id"), "name", name_key)
@@ -62,7 +66,10 @@ def customer_source_reconciliation(spark: SparkSession, source: Source) -> DataF
 
 
 def merged_building_names(spark: SparkSession, source: Source) -> DataFrame:
-    """Pairs of names under which the reports merge several sites, a site being a customer's building."""
+    """Pairs of names under which the reports merge several sites, a site being a customer's building.
+
+    Each row lists the ids involved and counts their distinct inspections and deficiencies, at any date.
+    """
     tables = Tables(spark, source)
     activity = {"inspection_count": tables.inspections, "deficiency_count": tables.deficiencies}
     sites = union_all(rows.select(*SITE) for rows in activity.values()).distinct()
@@ -80,7 +87,11 @@ def merged_building_names(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def manufacturer_spelling_map(spark: SparkSession, source: Source) -> DataFrame:
-    """Map each spelling of a manufacturer to the commonest one with the same letters and digits."""
+    """Map each spelling of a manufacturer to the commonest one with the same letters and digits.
+
+    Inspected and registered devices both vote. ``canonical`` is null for a spelling without letters or
+    digits.
+    """
     tables = Tables(spark, source)
     values = union_all(rows.select("manufacturer") for rows in (tables.devices, tables.v_devices)).toDF("spelling")
     counted = without_nulls(values).groupBy("spelling").agg(F.count("*").alias("row_count"))

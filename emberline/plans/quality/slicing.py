@@ -13,7 +13,10 @@ from emberline.sources.tables import Source, Tables
 
 
 def slice_double_counts(spark: SparkSession, source: Source, *, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Each customer's counts and rate with ids counted once per slice, against once in all."""
+    """Each customer's counts and rate with ids counted once per slice, against once in all.
+
+    The reports count the first way, so an id that is seen in several slices counts several times.
+    """
     tables = Tables(spark, source)
     deficiencies = failures(tables, "tenant_id", "id", "last_updated_at", period=period)
     devices = sightings(tables, "tenant_id", "id", "end_date", period=period)

@@ -21,7 +21,10 @@ PROFILED_COLUMNS = {
 
 
 def column_profile(spark: SparkSession, source: Source) -> DataFrame:
-    """How empty, how varied and how skewed each text column is that the reports group by."""
+    """How empty, how varied and how skewed each text column is that the reports group by.
+
+    Counts are exact and include repeated rows. A blank value is empty or only spaces.
+    """
     tables = Tables(spark, source)
     return union_all(
         _profile(tables, table, column) for table, columns in PROFILED_COLUMNS.items() for column in columns

@@ -13,7 +13,11 @@ from emberline.sources.tables import Source, Tables
 
 
 def open_deficiency_aging(spark: SparkSession, source: Source, *, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Each customer's deficiencies that are open on the run date, by how long they have been known."""
+    """Each customer's deficiencies that are open on the run date, by how long they have been known.
+
+    A deficiency is open unless a row at its latest instant is resolved or dismissed. Its age runs from its
+    earliest row, even if it was closed in between.
+    """
     known = without_nulls(Tables(spark, source).deficiencies, "tenant_id")
     by_deficiency = known.where(F.col("last_updated_at") < midnight(period.run_date)).groupBy("tenant_id", "id")
     days_known = F.datediff(F.lit(period.run_date), F.min("last_updated_at").cast("date"))

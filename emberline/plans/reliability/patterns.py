@@ -14,7 +14,10 @@ from emberline.sources.tables import Source, Tables
 
 
 def failure_type_pareto(spark: SparkSession, source: Source, *, vital_percent: int = 80) -> DataFrame:
-    """Rank the ways in which each device type fails, and mark those that make up the first 80%."""
+    """Rank the ways in which each device type fails, and mark those that make up the first 80%.
+
+    A failure type ``is_vital`` if those ranked before it hold less than ``vital_percent`` of the counts.
+    """
     tables = Tables(spark, source)
     labels = without_nulls(tables.deficiency_stages.select("deficiency_id", "failure_types"))
     labelled = join_stages(failures(tables, "id", "device_type").distinct(), labels)
@@ -36,7 +39,11 @@ def failure_type_pareto(spark: SparkSession, source: Source, *, vital_percent: i
 
 
 def repeat_deficiencies(spark: SparkSession, source: Source) -> DataFrame:
-    """Deficiencies that recur at the same described device: a bad unit, or a repair that did not hold."""
+    """Deficiencies that recur at the same described device: a bad unit, or a repair that did not hold.
+
+    A device is known by its building, type and exact description. There is a row for its second and every
+    later deficiency, with the one before it and the days between them.
+    """
     spot = [*CELL, "device_description"]
     in_order = running(
         raised(Tables(spark, source), *spot).where(F.col("device_description") != ""),

@@ -17,7 +17,11 @@ PRODUCT = ["device_type", "manufacturer", "model"]
 
 
 def model_failure_attribution(spark: SparkSession, source: Source) -> DataFrame:
-    """How often each product fails in each way, sharing every failure equally among its candidate devices."""
+    """How often each product fails in each way, sharing every failure equally among its candidate devices.
+
+    The candidates are the devices of the deficiency's type in its building; a failure without any is left
+    out. ``unit_count`` counts the product's devices in all buildings.
+    """
     tables = Tables(spark, source)
     stock = _stock(tables)
     labels = without_nulls(tables.deficiency_stages.select("deficiency_id", "failure_types"))

@@ -56,7 +56,11 @@ def failure_rate_rollup(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def failure_rate_trend(spark: SparkSession, source: Source, *, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Each customer's rate over the trailing twelve months, month by month, against a year earlier."""
+    """Each customer's rate over the trailing twelve months, month by month, against a year earlier.
+
+    Every customer has a row for every month that the period touches. A month's counts are the distinct ids
+    of that whole month and the eleven before it, which may lie before the period.
+    """
     tables = Tables(spark, source)
     first_month = period.start.replace(day=1)
     last_month = Period(first_month, period.run_date).slices(1)[-1].start
@@ -84,7 +88,10 @@ def failure_rate_trend(spark: SparkSession, source: Source, *, period: Period =
 def worst_buildings(
     spark: SparkSession, source: Source, *, period: Period = DEFAULT_PERIOD, top: int = 10, min_devices: int = 20
 ) -> DataFrame:
-    """Each customer's buildings with the highest rate, among those with enough devices to judge."""
+    """Each customer's buildings with the highest rate, among those with enough devices to judge.
+
+    Ties go to the building with more deficiencies, then to the least id.
+    """
     tables = Tables(spark, source)
     sides = {
         "failure_count": failures(tables, *SITE, "id", period=period),
@@ -98,7 +105,11 @@ def worst_buildings(
 
 
 def building_excess_failures(spark: SparkSession, source: Source) -> DataFrame:
-    """Each building's deficiencies against those expected from its mix of types at fleet-wide rates."""
+    """Each building's deficiencies against those expected from its mix of types at fleet-wide rates.
+
+    A ``ratio`` above 1 marks a building that fails more than its equipment explains. Deficiencies of a type
+    that was never inspected in the building are left out.
+    """
     tables = Tables(spark, source)
     sides = {"failures": failures(tables, *CELL, "id"), "devices": sightings(tables, *CELL, "id")}
     cells = materialize(side_by_side_counts(sides, CELL).where(F.col("devices") > 0))

@@ -15,7 +15,10 @@ from emberline.sources.tables import Source, Tables
 
 
 def stage_notes_csv_export(spark: SparkSession, source: Source, *, report_dir: Location | None = None) -> DataFrame:
-    """Save the technicians' notes as the CSV table ``stage_notes`` and return them as read back."""
+    """Save the technicians' notes as the CSV table ``stage_notes`` and return them as read back.
+
+    Line breaks, quotes and padding survive, and null stays different from the empty string.
+    """
     tables = Tables(spark, source)
     tables.require("deficiency_stages")
     return ReportFolder(spark, report_dir).save("stage_notes", tables.deficiency_stages, "csv")

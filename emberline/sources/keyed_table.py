@@ -12,10 +12,7 @@ from emberline.operators.filters import in_range_of
 from emberline.operators.shaping import union_all
 from emberline.operators.skew import skew_join
 from emberline.sources import files
-from emberline.sources.versions import Version, add_version, finished_versions
-
-_SNAPSHOT = "snapshot"
-_BATCH = "batch-"
+from emberline.sources.versions import BATCH, Version, add_version, live_versions, superseded_versions
 
 
 class KeyedTable:
@@ -42,7 +39,7 @@ class KeyedTable:
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; given ``matching``, a table of key columns, only those that agree with a row of it."""
-        versions = [self._rows_of(version) for version in self._live_versions()]
+        versions = [self._rows_of(version) for version in live_versions(self.spark, self.path)]
         if not versions:
             return self._typed(self.spark.range(0).select(*(F.lit(None).alias(name) for name in self.schema.names)))
         if matching is not None:
@@ -63,21 +60,20 @@ class KeyedTable:
 
         Doing so twice is harmless.
         """
-        if len(self._live_versions()) > self.compact_after:
+        if len(live_versions(self.spark, self.path)) > self.compact_after:
             self._compact()
-        return self._rows_of(self._add(rows, _BATCH + batch_name)).drop("_version")
+        return self._rows_of(self._add(rows, BATCH + batch_name)).drop("_version")
 
     def has_batch(self, batch_name: str) -> bool:
-        """Whether a batch of this name is among the finished writes."""
-        return any(version.label == _BATCH + batch_name for version in finished_versions(self.spark, self.path))
+        """Whether a batch of this name has been stored since the last snapshot."""
+        return any(version.label == BATCH + batch_name for version in live_versions(self.spark, self.path))
 
     def _compact(self) -> None:
         # The versions folded in now may still have readers, so they go at the next compaction.
-        oldest_live = self._live_versions()[0]
-        self._add(self.read().orderBy(*self.schema.names), _SNAPSHOT)
-        for version in finished_versions(self.spark, self.path):
-            if version.number < oldest_live.number:
-                files.discard(self.spark, version.path)
+        superseded = list(superseded_versions(self.spark, self.path))
+        self._add(self.read().orderBy(*self.schema.names), "snapshot")
+        for version in superseded:
+            files.discard(self.spark, version.path)
 
     def _add(self, rows: DataFrame, label: str) -> Version:
         return add_version(self.spark, self.path, self._typed(rows).write.format("parquet"), label)
@@ -85,11 +81,6 @@ class KeyedTable:
     def _typed(self, rows: DataFrame) -> DataFrame:
         return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
 
-    def _live_versions(self) -> list[Version]:
-        versions = finished_versions(self.spark, self.path)
-        snapshots = [index for index, version in enumerate(versions) if version.label == _SNAPSHOT]
-        return versions[max(snapshots, default=0) :]
-
     def _rows_of(self, version: Version) -> DataFrame:
         rows = self.spark.read.schema(self.schema).options(**files.STRICT_READ).parquet(version.path)
         return rows.withColumn("_version", F.lit(version.number))

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from emberline.sources import files
 from emberline.sources.csv_files import csv_reader, csv_writer, nested_as_json
 from emberline.sources.scratch import scratch_path
-from emberline.sources.versions import Version, add_version, checked_name, finished_versions
+from emberline.sources.versions import Version, add_version, checked_name, live_versions
 
 
 class ReportFolder:
@@ -31,7 +31,7 @@ class ReportFolder:
         read again and are left to the owner's retention policy.
         """
         path = self._table_path(name)
-        replaced = finished_versions(self.spark, path)
+        replaced = live_versions(self.spark, path)
         if file_format == "csv":
             rows = nested_as_json(rows)
             writer = csv_writer(rows)
@@ -56,12 +56,12 @@ class ReportFolder:
 
     def current(self, name: str) -> Version | None:
         """The newest finished version of a table; its ``path`` is what other tools should read."""
-        return max(finished_versions(self.spark, self._table_path(name)), default=None)
+        return max(live_versions(self.spark, self._table_path(name)), default=None)
 
     def table_names(self) -> list[str]:
         """The names of the finished tables, sorted."""
         names = files.subfolders(self.spark, self.path)
-        return [name for name in names if finished_versions(self.spark, files.join(self.path, name))]
+        return [name for name in names if live_versions(self.spark, files.join(self.path, name))]
 
     def _table_path(self, name: str) -> str:
         return files.join(self.path, checked_name(name))

@@ -1,18 +1,22 @@
-"""A folder of numbered writes, of which only the finished ones count.
+"""A table as a folder of numbered writes, of which only the finished ones count.
 
 Every write goes to a new subfolder ``NUMBER.LABEL``, so one that fails leaves the earlier ones as
-they were. One process at a time may write.
+they were. A write whose label starts with ``batch-`` adds to those before it; any other replaces
+them. One process at a time may write.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrameWriter, SparkSession
 
 from emberline.sources import files
 
+BATCH = "batch-"
+
 _NAME = r"[A-Za-z0-9][A-Za-z0-9_-]*"
 
 
@@ -29,11 +33,6 @@ def checked_name(name: str) -> str:
     return name
 
 
-def finished_versions(spark: SparkSession, path: files.Location) -> list[Version]:
-    """The writes to ``path`` that ran to their end, oldest first."""
-    return [version for version in _versions(spark, path) if files.is_finished(spark, version.path)]
-
-
 def add_version(spark: SparkSession, path: files.Location, writer: DataFrameWriter, label: str) -> Version:
     """Run ``writer`` into the next subfolder of ``path``."""
     number = 1 + max((version.number for version in _versions(spark, path)), default=0)
@@ -42,6 +41,27 @@ def add_version(spark: SparkSession, path: files.Location, writer: DataFrameWrit
     return version
 
 
+def live_versions(spark: SparkSession, path: files.Location) -> list[Version]:
+    """The finished writes that make up the table now, oldest first."""
+    live: list[Version] = []
+    for version in reversed(_versions(spark, path)):
+        if files.is_finished(spark, version.path):
+            live.insert(0, version)
+            if not version.label.startswith(BATCH):
+                break
+    return live
+
+
+def superseded_versions(spark: SparkSession, path: files.Location) -> Iterator[Version]:
+    """The writes that will never be read again, of the table at ``path`` or of all tables below it."""
+    versions = _versions(spark, path)
+    first_live = min((version.number for version in live_versions(spark, path)), default=0)
+    yield from (version for version in versions if version.number < first_live)
+    if not versions:
+        for name in files.subfolders(spark, path):
+            yield from superseded_versions(spark, files.join(path, name))
+
+
 def _versions(spark: SparkSession, path: files.Location) -> list[Version]:
-    matches = (re.fullmatch(rf"([0-9]+)\.({_NAME})", name) for name in files.subfolders(spark, path))
+    matches = (re.fullmatch(rf"([0-9]{{6,}})\.({_NAME})", name) for name in files.subfolders(spark, path))
     return sorted(Version(int(match[1]), match[2], files.join(path, match[0])) for match in matches if match)

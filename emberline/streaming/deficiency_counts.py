@@ -54,7 +54,10 @@ def stream_failure_rate(
 def stream_weekly_deficiencies(
     spark: SparkSession, source: Source, *, state_dir: Location | None = None, every: str | None = None
 ) -> DataFrame:
-    """Count deficiency updates per customer and week as they arrive, ignoring redelivered rows."""
+    """Count deficiency updates per customer and week as they arrive, ignoring redelivered rows.
+
+    Weeks start on Monday. ``closing_count`` counts the updates that resolve or dismiss a deficiency.
+    """
     rows = without_nulls(Tables(spark, source).stream("deficiencies"), "tenant_id", "last_updated_at")
     # The state remembers every update, so it holds a digest in place of the free text.
     updates = rows.withColumn("device_description", text_key("device_description")).dropDuplicates()

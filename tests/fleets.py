@@ -81,8 +81,10 @@ def add_file(folder: Path, name: str, rows: Rows) -> Path:
     table.mkdir(parents=True, exist_ok=True)
     path = table / f"part-{len(list(table.iterdir()))}.parquet"
     records = [dict(zip(SCHEMAS[name].names, row, strict=True)) for row in rows]
-    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(SCHEMAS[name])), path)
-    return path
+    # A running stream must never see a half-written file.
+    hidden = table / ".arriving"
+    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(SCHEMAS[name])), hidden)
+    return hidden.rename(path)
 
 
 def awkward_fleet(seed: int) -> dict[str, list[tuple]]:

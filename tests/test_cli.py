@@ -44,3 +44,16 @@ def test_a_report_is_saved_once_and_exported_in_order(spark, awkward, tmp_path,
             exported += [(row["device_type"], row["failure_rate"]) for row in csv.DictReader(lines)]
     in_order = "ORDER BY is_total, customer_name, building_name, device_type"
     assert exported == query(awkward, f"SELECT device_type, failure_rate FROM ({FAILURE_RATE}) {in_order}")
+
+
+def test_superseded_versions_are_listed_and_left_in_place(spark, tmp_path, capsys):
+    superseded = ["report/000001.run", "state/counts/000001.batch-0", "state/counts/000002.snapshot"]
+    live = ["report/000002.run", "state/counts/000003.snapshot", "state/counts/000004.batch-1", "log/000001.batch-0"]
+    for name in superseded + live:
+        (tmp_path / name).mkdir(parents=True)
+        (tmp_path / name / "_SUCCESS").touch()
+    (tmp_path / "report" / "000003.still-writing").mkdir()
+
+    cli.main(["superseded", str(tmp_path)])
+    assert capsys.readouterr().out.splitlines() == [str(tmp_path / name) for name in superseded]
+    assert all((tmp_path / name).exists() for name in superseded)

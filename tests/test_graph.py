@@ -84,6 +84,11 @@ def test_a_long_cycle_takes_few_passes(table, writes):
     assert len(writes) < 20
 
 
+def test_a_long_chain_is_ruled_out_in_few_passes(table, writes):
+    assert groups(graph.strong_components(table(chain("c", LONG)))) == set()
+    assert len(writes) < 35
+
+
 @pytest.mark.parametrize("seed", [3, 4, 5])
 def test_nearest_labels(spark, table, writes, seed):
     edges = tangle(seed) + chain("c", LONG) + [("u", "v"), ("v", "w"), ("w", "u")]

@@ -1,6 +1,8 @@
 """Streams that get their rows shuffled, over several runs, and that are stopped at the worst moment."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -71,6 +73,24 @@ def test_followups_match_across_runs_and_ignore_redeliveries(spark, tmp_path):
         stream.run_and_check()
 
 
+def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, tmp_path):
+    stream = Deliveries(spark, tmp_path, "stream_open_deficiencies")
+    with ThreadPoolExecutor() as pool:
+        result = pool.submit(stream.job, spark, stream.folder, state_dir=stream.state, every="100 milliseconds")
+        while not (spark.streams.active or result.done()):
+            time.sleep(0.05)
+        (running,) = spark.streams.active
+        try:
+            for third in range(3):
+                stream.deliver(third)
+                running.processAllAvailable()
+            # The last wait may have been answered by a listing from just before the delivery.
+            running.processAllAvailable()
+        finally:
+            running.stop()
+    assert_matches_sql(result.result(), stream.folder, sql_of(stream.job))
+
+
 def test_a_stream_leaves_the_session_as_it_was_and_keeps_state_in_rocksdb(spark, awkward, tmp_path):
     for _ in range(2):
         counts = stream_weekly_deficiencies(spark, awkward, state_dir=tmp_path)
