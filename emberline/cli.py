@@ -102,7 +102,7 @@ def _source(spark: SparkSession, arguments: argparse.Namespace, fetch_period: Pe
         tables["customer_filter"] = allowlist_source(spark, arguments.customer_list, "csv")
     if arguments.database:
         settings = json.loads(Path(arguments.database).read_text(encoding="utf-8"))
-        tables |= database_source(spark, settings["connection"], settings["tables"], fetch_period)
+        tables |= database_source(spark, period=fetch_period, **settings)
     if arguments.documents:
         tables |= document_source(spark, arguments.documents, report_dir=arguments.output)
     return in_folder | tables if tables else arguments.input

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from emberline.functions.dates import creation_date, creation_year
 from emberline.functions.text import fold_case_or_null
 from emberline.operators.filters import without_nulls
-from emberline.operators.graph import simple_edges
+from emberline.operators.graph import with_ends
 from emberline.operators.joins import join_tenants
-from emberline.operators.skew import skew_join
 from emberline.operators.summaries import most_common
 from emberline.period import DEFAULT_PERIOD, Period, add_months
 from emberline.plans.facts import placements
@@ -112,14 +111,12 @@ def parent_child_models(spark: SparkSession, source: Source) -> DataFrame:
     This shows what a panel upgrade has to support. A child with several parents counts under each.
     """
     tables = Tables(spark, source)
-    products = without_nulls(tables.v_devices.select("_id", "manufacturer", "model"))
-    parents = products.toDF("_from", "parent_manufacturer", "parent_model")
-    children = products.toDF("_to", "child_manufacturer", "child_model")
-    links = simple_edges(tables.owns)
-    for end, devices in (("_from", parents), ("_to", children)):
-        links = skew_join(links, devices, end, skewed_like=tables.owns)
-
-    keys = [*parents.columns[1:], *children.columns[1:]]
+    described = without_nulls(tables.v_devices, "manufacturer", "model")
+    products = described.select(F.col("_id").alias("node"), F.struct("manufacturer", "model").alias("product"))
+    edges = with_ends(tables.owns.where(F.col("_from") != F.col("_to")), products, "product")
+    keys = ["parent_manufacturer", "parent_model", "child_manufacturer", "child_model"]
+    links = edges.select("at_from.*", "at_to.*", "_from", "_to").toDF(*keys, "_from", "_to").distinct()
+
     per_end = links.groupingSets([[*keys, "_from"], [*keys, "_to"]], *keys, "_from", "_to").count()
     links_of_parent = F.when(F.col("_from").isNotNull(), F.col("count"))
     return per_end.groupBy(*keys).agg(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberline.operators.shaping import record
@@ -31,20 +31,21 @@ def building_segments(
     units = sightings(Tables(spark, source), "id", *CELL).distinct()
     cells = materialize(units.groupBy(*CELL).count())
     sizes = cells.groupBy("building_id").agg(F.sum("count").alias("unit_count")).where(F.col("unit_count") >= min_units)
-    mixes = skew_join(cells, sizes, "building_id").withColumn("share", F.col("count") / F.col("unit_count"))
-    assigned = materialize(sizes.join(_assign_segments(mixes, segments, seed), "building_id"))
+    share = F.col("count") / F.col("unit_count")
+    mixes = materialize(skew_join(cells, sizes, "building_id").withColumn("share", share))
+    assigned = materialize(_assign_segments(mixes, segments, seed))
 
-    members = skew_join(mixes, assigned.drop("unit_count"), "building_id")
+    members = skew_join(mixes, assigned, "building_id")
     summed = members.groupBy("segment", "device_type").agg(F.sum("share").alias("shares"))
-    means = summed.join(assigned.groupBy("segment").agg(F.count("*").alias("buildings")), "segment")
-    means = materialize(means.select("segment", "device_type", (F.col("shares") / F.col("buildings")).alias("mean")))
+    means = summed.join(assigned.groupBy("segment").count(), "segment")
+    means = means.select("segment", "device_type", (F.col("shares") / F.col("count")).alias("mean"))
 
     # A type that the building lacks adds its mean's square, so start from all those and correct the others.
-    squared_norms = means.groupBy("segment").agg(F.sum(F.pow("mean", 2)).alias("all_absent"))
-    correction = F.sum(F.pow(F.col("share") - F.col("mean"), 2) - F.pow("mean", 2)).alias("correction")
-    corrections = skew_join(members, means, ["segment", "device_type"]).groupBy(*assigned.columns).agg(correction)
-    distance = F.sqrt(F.greatest(F.col("all_absent") + F.col("correction"), F.lit(0.0)))
-    return skew_join(corrections, squared_norms, "segment").select(*assigned.columns, distance.alias("distance"))
+    all_absent = F.sum(F.pow("mean", 2)).over(Window.partitionBy("segment"))
+    compared = skew_join(members, materialize(means.withColumn("all_absent", all_absent)), ["segment", "device_type"])
+    squared = F.max("all_absent") + F.sum(F.pow(F.col("share") - F.col("mean"), 2) - F.pow("mean", 2))
+    distance = F.sqrt(F.greatest(squared, F.lit(0.0)))
+    return compared.groupBy("building_id", "unit_count", "segment").agg(distance.alias("distance"))
 
 
 def similar_buildings(
@@ -79,12 +80,12 @@ def _assign_segments(mixes: DataFrame, segments: int, seed: int) -> DataFrame:
     if not types:
         return mixes.select("building_id", F.lit(0).alias("segment"))
 
-    by_dimension = mixes.groupBy("building_id", F.array_position(F.lit(types), F.col("device_type")).alias("dimension"))
+    dimension = F.array_position(F.lit(types), F.col("device_type")).cast("int")
+    by_dimension = mixes.groupBy("building_id", dimension.alias("dimension"))
     shares = by_dimension.agg((F.sum("count") / F.max("unit_count")).alias("share"))
     mix = F.map_from_entries(F.collect_list(F.struct("dimension", "share")))
-    sparse = shares.groupBy("building_id").agg(mix.alias("mix"))
-    dimensions = F.sequence(F.lit(0), F.lit(len(types)))
-    dense = F.transform(dimensions, lambda dimension: F.zeroifnull(F.col("mix")[dimension]))
-    points = sparse.select("building_id", array_to_vector(dense).alias("features"))
+    zeros = F.map_from_arrays(F.sequence(F.lit(0), F.lit(len(types))), F.array_repeat(F.lit(0.0), len(types) + 1))
+    dense = F.map_values(F.map_zip_with(zeros, mix, lambda _, zero, share: F.coalesce(share, zero)))
+    points = shares.groupBy("building_id").agg(array_to_vector(dense).alias("features"))
     clustered, _ = k_means(points, "building_id", k=segments, maxIter=50, tol=1e-3, seed=seed)
     return clustered.select("building_id", F.col("cluster").alias("segment"))

@@ -48,9 +48,9 @@ def ownership_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = Tables(spark, source)
     buildings = building_vertices(vertices(tables)).select("_id", F.lit(True)).toDF("owner", "is_building")
-    edges = project_rename(tables.owns, {"_to": "_id", "_from": "owner"}).distinct()
+    edges = project_rename(tables.owns, {"_to": "_id", "_from": "owner"})
     direct = skew_join(edges, buildings, "owner", "left").fillna(False)
-    above_owner = direct.where("is_building").withColumnRenamed("_id", "middle")
+    above_owner = direct.where("is_building").withColumnRenamed("_id", "middle").distinct()
     indirect = skew_join(edges.withColumnRenamed("owner", "middle"), above_owner, "middle").drop("middle")
     claims = materialize(direct.unionByName(indirect).distinct())
 
@@ -67,7 +67,6 @@ def ownership_conflicts(spark: SparkSession, source: Source) -> DataFrame:
 def ownership_edge_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Edges that are repeated, dangling or looping, or that link devices of different customers."""
     tables = Tables(spark, source)
-    edges = tables.owns.groupBy("_from", "_to").agg(F.count("*").alias("copies"))
     nodes = vertices(tables).select(F.col("_id").alias("node"), F.struct("tenant_key").alias("vertex"))
     flags = {
         "owner_missing": F.col("at_from").isNull(),
@@ -75,5 +74,6 @@ def ownership_edge_audit(spark: SparkSession, source: Source) -> DataFrame:
         "self_loop": F.col("_from") == F.col("_to"),
         "cross_tenant": F.coalesce(F.col("at_from.tenant_key") != F.col("at_to.tenant_key"), F.lit(False)),
     }
-    audited = with_ends(edges, nodes, "vertex", "left").withColumns(flags)
-    return audited.where((F.col("copies") > 1) | F.greatest(*flags)).select(*edges.columns, *flags)
+    flagged = with_ends(tables.owns, nodes, "vertex", "left").withColumns(flags)
+    audited = flagged.groupBy("_from", "_to", *flags).agg(F.count("*").alias("copies"))
+    return audited.where((F.col("copies") > 1) | F.greatest(*flags)).select("_from", "_to", "copies", *flags)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from emberline.functions.rates import per_hundred
 from emberline.operators.filters import without_nulls
 from emberline.operators.joins import join_stages
-from emberline.operators.skew import skew_join
+from emberline.operators.skew import skew_join, spread
 from emberline.plans.facts import CELL, failures, sightings
 from emberline.sources.scratch import materialize
 from emberline.sources.tables import Source, Tables
@@ -46,15 +46,21 @@ def model_failure_rates_fitted(spark: SparkSession, source: Source, *, iteration
     stock = _stock(tables)
     products = _products(stock)
     failed = failures(tables, "id", *CELL).groupBy(*CELL).agg(F.count_distinct("id").alias("failures"))
-    candidates = materialize(skew_join(skew_join(stock, failed, CELL), products, PRODUCT))
+    candidates = materialize(skew_join(skew_join(stock, failed, CELL), products, PRODUCT, skewed_like=stock))
 
     # A window here holds one row for each product in the building, however many devices that is.
     weight = F.col("units") * F.col("rate")
     share = F.col("failures") * weight / F.sum(weight).over(Window.partitionBy(*CELL))
-    rates = products.select(*PRODUCT, F.lit(1.0).alias("rate"))
-    for _ in range(iterations):
-        shares = skew_join(candidates, rates, PRODUCT).withColumn("share", share)
-        rates = materialize(shares.groupBy(*PRODUCT).agg((F.sum("share") / F.max("unit_count")).alias("rate")))
+    rates = materialize(products.select(*PRODUCT, F.lit(1.0).alias("rate")))
+    # Kept partitioned for that window, the candidates need no further shuffle while the rates are broadcast.
+    by_cell = spread(candidates, *CELL).sortWithinPartitions(*CELL).persist()
+    try:
+        by_cell.count()
+        for _ in range(iterations):
+            shares = skew_join(by_cell, rates, PRODUCT, "left").withColumn("share", share)
+            rates = materialize(shares.groupBy(*PRODUCT).agg((F.sum("share") / F.max("unit_count")).alias("rate")))
+    finally:
+        by_cell.unpersist()
 
     fitted = products.join(rates, PRODUCT, "left")
     return fitted.select(*products.columns, (F.zeroifnull("rate") * 100).alias("failure_rate"))

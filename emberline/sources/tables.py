@@ -13,7 +13,12 @@ from emberline.sources.schemas import SCHEMAS
 # A folder that holds each table as NAME.parquet (a file or a folder), or DataFrames by table name.
 Source = files.Location | Mapping[str, DataFrame]
 
-MAX_MICRO_BATCH_BYTES = 8 * 1024**3
+STREAM_OPTIONS = {
+    # This also bounds how many copies of one row can meet in one task of a stateful step.
+    "maxBytesPerTrigger": str(4 * 1024**3),
+    # By default, Spark would ignore a file that is a week older than the newest one.
+    "maxFileAge": "36500d",
+}
 
 
 class MissingColumnsError(ValueError):
@@ -60,8 +65,7 @@ class Tables:
         """The table as a stream of its files, or the streaming DataFrame given for it."""
         if isinstance(self._source, Mapping):
             return self.read(name)
-        reader = self.spark.readStream.schema(SCHEMAS[name])
-        reader = reader.options(maxBytesPerTrigger=MAX_MICRO_BATCH_BYTES, maxFileAge="36500d", **files.STRICT_READ)
+        reader = self.spark.readStream.schema(SCHEMAS[name]).options(**STREAM_OPTIONS, **files.STRICT_READ)
         path = self._path(name)
         if files.is_file(self.spark, path):
             # A stream's plain path must be a folder, but a pattern may match a single file.
