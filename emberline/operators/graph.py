@@ -63,7 +63,7 @@ def nearest_labels(seeds: DataFrame, links: DataFrame) -> DataFrame:
     """
     rows = union_all([seeds.withColumn("improved", F.lit(True)), links])
     states = [materialize(rows.withColumn("hops", F.col("hops").cast("long")))]
-    while all(states[-1].agg(F.bool_or("improved"), F.count("via")).first()):
+    while _may_improve(states[-1]):
         states.append(materialize(_follow_links(states[-1])))
     labelled = union_all(states).where(F.col("via").isNull())
     return labelled.groupBy("node").agg(F.min(F.struct("hops", "label")).alias("best")).select("node", "best.*")
@@ -77,13 +77,13 @@ def strong_components(edges: DataFrame) -> DataFrame:
     no cycle, so the rest of the graph falls apart into pieces for the next pass.
     """
     found = [edges.limit(0).select("_from", "_to").toDF("node", "label")]
-    core = _trim(simple_edges(edges))
+    core = _trim(edges.select("_from", "_to").where(F.col("_from") != F.col("_to")))
     while not core.isEmpty():
         extremes = materialize(_first_above_and_below(core, seed=len(found)))
         settled = F.col("first.above") == F.col("first.below")
         found.append(extremes.where(settled).select("node", F.col("first.above").alias("label")))
         pieces = with_ends(core, extremes.where(~settled), "first").where(F.col("at_from") == F.col("at_to"))
-        core = _drop_trees(_trim(pieces.select("_from", "_to")))
+        core = _drop_trees(_trim(simple_edges(pieces)))
     return union_all(found)
 
 
@@ -132,6 +132,11 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     return both_picks.select("node", leader.alias("label"))
 
 
+def _may_improve(state: DataFrame) -> bool:
+    improved, links = state.agg(F.count_if("improved"), F.count("via")).first()
+    return improved > 0 and links > 0
+
+
 def _follow_links(state: DataFrame) -> DataFrame:
     """One pass of :func:`nearest_labels`. A row is a link if it has a ``via``, and a label otherwise.
 

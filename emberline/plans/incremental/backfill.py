@@ -21,19 +21,28 @@ class Store(Protocol):
     def merge(self, batch: DataFrame, batch_name: str) -> None: ...
 
 
-def backfill(store: Store, history: DataFrame, column: str, cuts: Sequence[date | int]) -> None:
+def backfill(
+    store: Store, history: DataFrame, column: str, cuts: Sequence[date | int], lookup: DataFrame | None = None
+) -> None:
     """Merge all of ``history``, cut at ascending values of ``column``, and skip the batches that are done.
 
-    The newest batch goes first, so that recent data is usable soonest. Nulls join the oldest.
+    A batch is named after a checksum of its rows and of the ``lookup`` table that the store joins them to,
+    so one that has changed since is merged again. The newest batch goes first, which makes recent data
+    usable soonest. Nulls join the oldest.
     """
     value, value_type = F.col(column), history.schema[column].dataType
+    lookup_checksum = 0 if lookup is None else _checksum(lookup)
     for start, end in reversed(list(pairwise(["start", *map(str, cuts), "end"]))):
-        batch_name = f"{start}_{end}"
-        if store.table.has_batch(batch_name):
-            continue
         batch = history
         if start != "start":
             batch = batch.where(value >= F.lit(start).cast(value_type))
         if end != "end":
             batch = batch.where(value.isNull() | (value < F.lit(end).cast(value_type)))
-        store.merge(batch, batch_name)
+        batch_name = f"{start}_{end}_{_checksum(batch) ^ lookup_checksum:016x}"
+        if not store.table.has_batch(batch_name):
+            store.merge(batch, batch_name)
+
+
+def _checksum(rows: DataFrame) -> int:
+    (total,) = rows.agg(F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()
+    return int(total or 0) % 2**64

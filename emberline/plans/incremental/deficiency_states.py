@@ -77,7 +77,7 @@ def deficiency_current_upsert(
 ) -> DataFrame:
     """Each deficiency's newest row, kept in a stored table that late and repeated rows cannot set back.
 
-    This loads the whole history in batches. Later deliveries go to :meth:`CurrentDeficiencies.merge`.
+    The source, be it the whole history or a later delivery, is merged in batches into ``state_dir``.
     """
     store = CurrentDeficiencies(spark, state_dir or scratch_path(spark, "state"))
     backfill(store, Tables(spark, source).deficiencies, "last_updated_at", _batch_cuts(period))
@@ -89,7 +89,7 @@ def deficiency_status_history(
 ) -> DataFrame:
     """Each deficiency's statuses as stored periods of validity, to restate a report for any past date.
 
-    This loads the whole history in batches. Later deliveries go to :meth:`StatusHistory.merge`.
+    The source, be it the whole history or a later delivery, is merged in batches into ``state_dir``.
     """
     store = StatusHistory(spark, state_dir or scratch_path(spark, "state"))
     backfill(store, Tables(spark, source).deficiencies, "last_updated_at", _batch_cuts(period))

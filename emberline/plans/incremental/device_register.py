@@ -50,14 +50,14 @@ def device_register_merge(
 ) -> DataFrame:
     """A stored register with each device's first and last sighting and its latest known attributes.
 
-    This loads the whole history in batches. Later deliveries go to :meth:`DeviceRegister.merge`.
+    The source, be it the whole history or a later delivery, is merged in batches into ``state_dir``.
     A batch is a range of inspection ids, so it reads and shuffles only its own part of the devices.
     """
     tables = Tables(spark, source)
     least, greatest = tables.inspections.agg(F.zeroifnull(F.min("id")), F.zeroifnull(F.max("id"))).first()
     cuts = [least + (greatest + 1 - least) * step // batches for step in range(1, batches)]
     register = DeviceRegister(spark, state_dir or scratch_path(spark, "state"), tables.inspections)
-    backfill(register, tables.devices, "inspection_id", cuts)
+    backfill(register, tables.devices, "inspection_id", cuts, lookup=tables.inspections)
     return register.read()
 
 

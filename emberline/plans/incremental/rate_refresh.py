@@ -20,7 +20,7 @@ from emberline.sources.versions import BATCH, add_version, live_versions
 SLICE_MONTHS = {"failure_count": DEFICIENCY_SLICE_MONTHS, "device_count": DEVICE_SLICE_MONTHS}
 COUNTED_ROWS = {"failure_count": (failures, "last_updated_at"), "device_count": (sightings, "end_date")}
 
-DEFAULT_PREVIOUS_RUN_DATE = date(2023, 7, 1)
+DEFAULT_FIRST_RUN_DATE = date(2023, 7, 1)
 
 
 class SliceCounts:
@@ -35,10 +35,14 @@ class SliceCounts:
         self.start = start
         self.path = files.join(state_dir, f"slice_counts_from_{start}")
 
+    def run_dates(self) -> list[date]:
+        """The dates of the finished runs, in order."""
+        versions = live_versions(self.spark, self.path)
+        return [date.fromisoformat(version.label.removeprefix(BATCH)) for version in versions]
+
     def refresh(self, source: Source, run_date: date) -> None:
         """Count the slices up to ``run_date`` that had not ended by an earlier run."""
-        versions = live_versions(self.spark, self.path)
-        earlier_runs = [date.fromisoformat(version.label.removeprefix(BATCH)) for version in versions]
+        earlier_runs = self.run_dates()
         if run_date in earlier_runs:
             return
         if earlier_runs and run_date < max(earlier_runs):
@@ -69,14 +73,16 @@ def failure_rate_refresh(
     source: Source,
     *,
     period: Period = DEFAULT_PERIOD,
-    previous_run_date: date = DEFAULT_PREVIOUS_RUN_DATE,
+    first_run_date: date = DEFAULT_FIRST_RUN_DATE,
     state_dir: files.Location | None = None,
 ) -> DataFrame:
     """Bring the stored counts from the previous run date to the period's, and show what changed per site.
 
+    If ``state_dir`` holds no earlier run, one is first made for ``first_run_date``.
     ``change`` is ``new`` for a site that had no deficiency before, and otherwise ``same`` or ``changed``.
     """
     counts = SliceCounts(spark, state_dir or scratch_path(spark, "state"), period.start)
+    previous_run_date = max((day for day in counts.run_dates() if day < period.run_date), default=first_run_date)
     counts.refresh(source, previous_run_date)
     counts.refresh(source, period.run_date)
 

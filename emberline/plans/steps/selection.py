@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,10 +22,13 @@ from emberline.sources.allowlist import allowlist_source
 from emberline.sources.tables import Source, Tables
 
 
-def inspections_per_listed_name(spark: SparkSession, source: files.Location) -> DataFrame:
-    """Each distinct name on an input folder's customer list, with the number of inspections that it selects."""
+def inspections_per_listed_name(spark: SparkSession, source: Source) -> DataFrame:
+    """Each distinct name on the customer list, with the number of inspections that it selects."""
     tables = Tables(spark, source)
-    names = allowlist_source(spark, files.join(source, "customer_filter.parquet"))
+    if isinstance(source, Mapping):
+        names = tables.customer_filter.dropna().distinct()
+    else:
+        names = allowlist_source(spark, files.join(source, "customer_filter.parquet"))
     visits = tables.inspections.groupBy(F.col("tenant_id").alias("id")).count().join(tables.customers, "id")
     per_name = visits.groupBy(F.col("name").alias("customer_name")).agg(F.sum("count").alias("inspection_count"))
     return names.join(per_name, "customer_name", "left").fillna(0)

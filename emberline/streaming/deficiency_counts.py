@@ -29,7 +29,7 @@ def stream_failure_rate(
 ) -> DataFrame:
     """Keep the failure rates by site and device type current as deficiencies arrive.
 
-    The devices are counted once when the job starts; a group takes up that count when it next changes.
+    The devices are counted whenever the job starts, and stored rates whose base has moved are corrected.
     """
     tables = Tables(spark, source)
     job = StreamJob(spark, "failure_rate", state_dir, every)
@@ -43,11 +43,15 @@ def stream_failure_rate(
         devices = sightings(tables, *keys, "id").groupBy(*keys)
         device_counts = materialize(devices.agg(F.count_distinct("id").alias("device_count")))
 
-        def update_rates(changed: DataFrame, batch_name: str) -> None:
-            counts = changed.join(device_counts, keys, "left").fillna(0, ["device_count"])
-            rates.upsert(counts.withColumn("failure_rate", per_hundred("failure_count", "device_count")), batch_name)
+        def rated(groups: DataFrame) -> DataFrame:
+            counts = groups.join(device_counts, keys, "left").fillna(0, ["device_count"])
+            return counts.withColumn("failure_rate", per_hundred("failure_count", "device_count"))
 
-        job.for_each_batch(failure_counts, update_rates)
+        stored = rated(rates.read().withColumnRenamed("device_count", "old_device_count"))
+        outdated = stored.where(F.col("device_count") != F.col("old_device_count"))
+        if not outdated.isEmpty():
+            rates.upsert(outdated, "devices")
+        job.for_each_batch(failure_counts, lambda changed, batch_name: rates.upsert(rated(changed), batch_name))
     return rates.read()
 
 

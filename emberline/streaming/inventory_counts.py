@@ -30,7 +30,8 @@ def stream_inventory_counts(
 ) -> DataFrame:
     """Keep device counts by customer, building, model and year current as devices are registered.
 
-    The ownership graph is walked once when the job starts, and not once for every batch.
+    The ownership graph is walked once when the job starts, and not once for every batch. A device
+    is placed by the graph as it stood then, so its edges must be there before it arrives.
     """
     tables = Tables(spark, source)
     job = StreamJob(spark, "inventory_counts", state_dir, every)

@@ -5,9 +5,10 @@ from datetime import date, datetime
 
 import pytest
 
+from emberline.period import Period
 from emberline.plans.incremental import sql
 from emberline.plans.incremental.deficiency_states import CurrentDeficiencies, StatusHistory, deficiency_current_upsert
-from emberline.plans.incremental.device_register import DeviceRegister
+from emberline.plans.incremental.device_register import DeviceRegister, device_register_merge
 from emberline.plans.incremental.rate_refresh import SliceCounts, failure_rate_refresh
 from emberline.sources.schemas import SCHEMAS
 from emberline.sources.scratch import materialize
@@ -58,7 +59,7 @@ def test_a_restarted_load_does_only_the_remaining_batches(spark, awkward, tmp_pa
     attempts, merge = [], CurrentDeficiencies.merge
 
     def stop_at_the_second(store, batch, batch_name):
-        attempts.append(batch_name)
+        attempts.append(batch_name.rpartition("_")[0])
         if len(attempts) == 2:
             raise InterruptedError
         merge(store, batch, batch_name)
@@ -75,6 +76,24 @@ def test_a_restarted_load_does_only_the_remaining_batches(spark, awkward, tmp_pa
     assert attempts == ["2023-01-01_end", "2021-01-01_2023-01-01", "2021-01-01_2023-01-01", "start_2021-01-01"]
 
 
+def test_a_later_run_merges_what_the_source_has_gained(spark, tmp_path):
+    seen = datetime(2020, 1, 1)
+    tables = write_tables(
+        tmp_path / "input",
+        inspections=[(1, 1, 10, seen), (9, 1, 10, seen)],
+        devices=[(1, 1, "horns", None, None), (2, 5, "horns", None, None)],
+    )
+
+    def registered():
+        return sorted(rows_of(device_register_merge(spark, tables, state_dir=tmp_path / "state").select("id", "model")))
+
+    assert registered() == [(1, None)]
+    add_file(tables, "devices", [(1, 9, "horns", None, "AO")])
+    assert registered() == [(1, "AO")]
+    add_file(tables, "inspections", [(5, 1, 10, seen)])
+    assert registered() == [(1, "AO"), (2, None)]
+
+
 def test_a_refresh_recounts_only_open_slices_and_only_once(spark, tmp_path):
     def deficiency(number, year):
         return number, 1, 10, None, None, None, datetime(year, 2, 1)
@@ -99,3 +118,7 @@ def test_a_refresh_recounts_only_open_slices_and_only_once(spark, tmp_path):
     assert stored_files() == refreshed
     with pytest.raises(ValueError, match="cannot go back"):
         counts.refresh(tables, date(2024, 1, 1))
+
+    next_year = Period(date(2019, 1, 1), date(2025, 6, 1))
+    compared_with_last_run = failure_rate_refresh(spark, tables, period=next_year, state_dir=state)
+    assert rows_of(compared_with_last_run) == [(1, 10, 4, 0, 4, 0, None, "same")]

@@ -211,15 +211,26 @@ def test_trained_phrases_cover_every_note(spark, awkward):
     assert found["replaced"] is found[""] is None
 
 
-def test_unlisted_words_get_the_class_of_the_words_whose_place_they_take(spark, tmp_path):
-    # Made-up notes of one pattern. The last word of each class is left out of the lexicon.
+@pytest.fixture
+def patterned_notes(tmp_path):
+    """Made-up notes of one pattern. The last word of each class is left out of the lexicon."""
     classes = {
         "O": "tested cleaned replaced checked painted".split(),
         "J": "dusty rusty dirty faulty leaky".split(),
         "N": "valve horn panel gauge relay".split(),
     }
     notes = [f"{verb} the {adjective} {noun}." for verb, adjective, noun in product(*classes.values())]
+    notes += ["mount the dusty horn.", "cleaned the rusty mount."]
     lexicon = [("the", "O"), *((word, tag) for tag, words in classes.items() for word in words[:-1])]
-    tables = write_tables(tmp_path, lexicon=lexicon, deficiency_stages=[(1, None, note) for note in [*notes, "tpyo"]])
-    found = rows_of(lexicon_suggestions(spark, tables).select("word", "tag", "note_count"))
+    return write_tables(tmp_path, lexicon=lexicon, deficiency_stages=[(1, None, note) for note in notes])
+
+
+def test_unlisted_words_get_the_class_of_the_words_whose_place_they_take(spark, patterned_notes):
+    found = rows_of(lexicon_suggestions(spark, patterned_notes).select("word", "tag", "note_count"))
     assert sorted(found) == [("leaky", "J", 25), ("painted", "O", 25), ("relay", "N", 25)]
+
+
+def test_one_word_gets_different_classes_in_different_places(spark, patterned_notes):
+    tables = Tables(spark, patterned_notes)
+    mounts = tag_in_context(distinct_notes(tables), "note", tables.lexicon).where("word = 'mount'")
+    assert sorted(rows_of(mounts.select("position", "tag"))) == [(0, "O"), (3, "N")]

@@ -73,6 +73,14 @@ def test_followups_match_across_runs_and_ignore_redeliveries(spark, tmp_path):
         stream.run_and_check()
 
 
+def test_rates_follow_the_devices_from_run_to_run(spark, tmp_path):
+    stream = Deliveries(spark, tmp_path, "stream_failure_rate")
+    stream.deliver(0)
+    stream.run_and_check()
+    add_file(stream.folder, "devices", [(1000 + number, number, "batteries", None, None) for number in range(80)])
+    stream.run_and_check()
+
+
 def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, tmp_path):
     stream = Deliveries(spark, tmp_path, "stream_open_deficiencies")
     with ThreadPoolExecutor() as pool:

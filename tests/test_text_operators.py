@@ -36,6 +36,37 @@ def test_noun_phrases(spark, monkeypatch, inline_words):
     assert dict(rows_of(phrases.noun_phrases(notes, "note", lexicon))) == PHRASES
 
 
+def phrases_by_hand(tokens):
+    """Walk the tokens from left to right, taking the longest run that starts at each."""
+    listed = dict(LEXICON)
+    tags = [
+        listed.get(token.lower(), "P" if token[0].isupper() else "N" if token[0].isalpha() else "O") for token in tokens
+    ]
+
+    def end_of(tag, start):
+        return next((place for place in range(start, len(tags)) if tags[place] != tag), len(tags))
+
+    found, start = [], 0
+    while start < len(tags):
+        end = end_of("P", start) if tags[start] == "P" else end_of("N", end_of("J", start))
+        if tags[start] == "P" or (end - start > 1 and tags[end - 1] == "N"):
+            found.append(" ".join(tokens[start:end]).lower())
+            start = end
+        else:
+            start += 1
+    return found or None
+
+
+def test_noun_phrases_of_random_word_salad(spark):
+    rng = random.Random(0)
+    vocabulary = ["low", "SMALL", "panel", "Control", "ring", "acme", "Horn", "Été", "the", "3b", "-", "🔥", "N", "j"]
+    token_lists = [rng.choices(vocabulary, k=rng.randrange(12)) for _ in range(2000)]
+    expected = {rng.choice([" ", "\t", " \r\n"]).join(tokens): phrases_by_hand(tokens) for tokens in token_lists}
+    notes = spark.createDataFrame([(note,) for note in expected], "note string")
+    lexicon = spark.createDataFrame(LEXICON, "word string, tag string")
+    assert dict(rows_of(phrases.noun_phrases(notes, "note", lexicon))) == expected
+
+
 @cache
 def edit_distance(one, other):
     if not one or not other:
