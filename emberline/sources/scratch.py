@@ -7,18 +7,22 @@ planner its true size.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberline.session import is_local
+from emberline.session import is_local, setting
 from emberline.sources import files
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scope: ContextVar[list[str]] = ContextVar("scratch_scope")
+_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -28,29 +32,46 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, now, and return them as read from a scratch table."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, "table")
-    files.write_new(rows.write.format("parquet"), path)
-    _scope.get([]).append(path)
-    return spark.read.schema(rows.schema).options(**files.STRICT_READ).parquet(path)
+    return _write(rows, _scope.get([]))
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that :func:`materialize` returned and that nothing will read again. Others are left alone."""
+    for table in tables:
+        if table in _paths:
+            files.discard(table.sparkSession, _paths.pop(table))
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Remove the tables that are materialized inside the block when it ends.
 
-    Results that read from them must be saved before that.
+    Results that read from them must be saved before that. The block is given a function like
+    :func:`materialize` whose tables outlive it.
     """
+    outer = _scope.get([])
     paths: list[str] = []
     token = _scope.set(paths)
     try:
-        yield
+        yield lambda rows: _write(rows, outer)
     finally:
         _scope.reset(token)
         for path in paths:
             files.discard(spark, path)
 
 
+def _write(rows: DataFrame, scope: list[str]) -> DataFrame:
+    spark = rows.sparkSession
+    path = scratch_path(spark, "table")
+    # Once the table is written, the shuffles behind it are dead weight on the executors' disks.
+    with setting(spark, _SHUFFLE_CLEANUP, "true"):
+        files.write_new(rows.write.format("parquet"), path)
+    scope.append(path)
+    table = spark.read.schema(rows.schema).options(**files.STRICT_READ).parquet(path)
+    _paths[table] = path
+    return table
+
+
 def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
