@@ -9,4 +9,5 @@ import sys
 from pyspark import cloudpickle
 
 # Task code travels with its task, so the executors need NumPy and Arrow but no copy of this package.
+# It must therefore use nothing from the rest of the library, nor a module object that does.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -83,6 +83,11 @@ def lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def list_matrix(values: pa.Array) -> np.ndarray:
+    """At least one list, all of them equally long, as the rows of a matrix."""
+    return values.flatten().to_numpy().reshape(len(values), -1)
+
+
 def structs(**fields: np.ndarray | pa.Array) -> pa.Array:
     """An array of structs from equally long fields."""
     return pa.record_batch(fields).to_struct_array()
@@ -131,3 +136,14 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string."""
     encoded = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(strings))
+
+
+def ngram_hashes(items: np.ndarray, owner: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each run of ``size`` hashed ``items`` with one ``owner``, and the place of its last item."""
+    count = max(len(items) - size + 1, 0)
+    hashes = np.zeros(count, np.uint64)
+    for offset in range(size):
+        hashes += items[offset : offset + count]
+        hashes *= CHAIN
+    starts = np.flatnonzero(owner[:count] == owner[size - 1 :])
+    return hashes[starts], starts + size - 1

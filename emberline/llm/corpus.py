@@ -7,20 +7,13 @@ from pyspark.sql import functions as F
 
 from emberline.sources import files
 
-SCHEMAS = {
-    "documents": "doc_id long, text string, lang string, source string, n_chars long",
-    "labels": "doc_id long, quality int, toxic int",
-    "embeddings": "vec_id long, embedding array<double>",
-}
-
 # The ASCII white space that separates words and pads lines.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
 def read_table(spark: SparkSession, folder: files.Location, name: str) -> DataFrame:
-    """The declared columns of the table ``NAME.parquet`` in ``folder``."""
-    reader = spark.read.schema(SCHEMAS[name]).options(**files.STRICT_READ)
-    return reader.parquet(files.join(folder, f"{name}.parquet"))
+    """The table ``NAME.parquet`` in ``folder``."""
+    return spark.read.options(**files.STRICT_READ).parquet(files.join(folder, f"{name}.parquet"))
 
 
 def or_empty(text: Column | str = "text") -> Column:
@@ -33,6 +26,11 @@ def word_count(text: Column | str = "text") -> Column:
     return F.regexp_count(or_empty(text), F.lit(r"\S+")).cast("long")
 
 
+def wide_hash(value: Column | str) -> Column:
+    """A 128-bit hash, as a struct, that can stand in for the value in a corpus of any size."""
+    return F.struct(*(F.xxhash64(F.lit(half), value).alias(half) for half in ("high", "low")))
+
+
 def document_key(*content: Column | str) -> Column:
     """A compact key that is never null: the ``doc_id`` and a hash of the text and any further ``content``.
 

@@ -16,7 +16,7 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberline.llm.corpus import WHITE_SPACE, boxed, document_key, or_empty, unboxed
+from emberline.llm.corpus import WHITE_SPACE, boxed, document_key, or_empty, unboxed, wide_hash
 from emberline.llm.ranges import even_ranges
 from emberline.sources.scratch import materialize, scratch_scope
 
@@ -63,8 +63,7 @@ def _hashed_lines(docs: DataFrame) -> DataFrame:
     key = F.when(F.octet_length("line") == F.length("line"), F.lower("line")).otherwise(
         F.translate("line", string.ascii_uppercase, string.ascii_lowercase)
     )
-    hashes = [F.xxhash64(F.lit(half), "key").alias(half) for half in _HASH]
-    return filled.withColumn("key", key).select(*hashes, "document", "position")
+    return filled.withColumn("key", key).withColumn("hash", wide_hash("key")).select("hash.*", "document", "position")
 
 
 def _with_occurrences(lines: DataFrame) -> DataFrame:

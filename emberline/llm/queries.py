@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.llm import lines, mixing, packing, token_counts
-from emberline.llm.corpus import read_table
+from emberline.llm import embeddings, language, lines, minhash, mixing, packing, quality, repeats, token_counts
+from emberline.llm.corpus import or_empty, read_table
 from emberline.llm.tokens import Encoder
 from emberline.sources.files import Location
 
@@ -14,10 +14,20 @@ SOURCE_WEIGHTS = (5, 2, 1)
 MIX_RATIO = 1.5
 MAX_COPIES = 2
 BOILERPLATE_DOCUMENTS = 10
+QUALITY_THRESHOLD = 0.3
+REPEAT_BYTES = 400
+COSINE_THRESHOLD = 0.9
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
 
 
+def document_languages(spark: SparkSession, folder: Location) -> DataFrame:
+    """The language of each document, by models that have not seen the quarter of them that is ``held_out``."""
+    docs = read_table(spark, folder, "documents").select("doc_id", (_fold(4) == 2).alias("held_out"), "lang", "text")
+    docs = docs.fillna(False, "held_out")
+    return language.identify(docs.drop("lang"), language.train(docs.where(~F.col("held_out")))).drop("text")
+
+
 def source_mix(spark: SparkSession, folder: Location) -> DataFrame:
     """The words ``taken`` from each document when sources weighing 5, 2, 1, ... share 150% of all words."""
     plan = mix_plan(read_table(spark, folder, "documents"))
@@ -27,19 +37,49 @@ def source_mix(spark: SparkSession, folder: Location) -> DataFrame:
 
 def boilerplate_lines(spark: SparkSession, folder: Location) -> DataFrame:
     """What is left of each document without the lines that ten or more documents have."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    docs = _texts(spark, folder)
     cleaned = lines.apply_bitmaps(docs, lines.keep_bitmaps(docs, BOILERPLATE_DOCUMENTS, keep_first=False))
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+def quality_scores(spark: SparkSession, folder: Location) -> DataFrame:
+    """The quality of each document, by a model that has not seen the fifth of the labels that is ``held_out``."""
+    docs, held_out = _texts(spark, folder), _fold(5).eqNullSafe(0)
+    model = quality.train(docs, read_table(spark, folder, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality.quality_score(model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
+
+
+def repeated_passages(spark: SparkSession, folder: Location) -> DataFrame:
+    """What is left of each document without the strings of 400 bytes that occur more than once."""
+    n_bytes = F.octet_length(or_empty()).cast("long")
+    return repeats.remove_repeats(_texts(spark, folder), REPEAT_BYTES).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def token_lengths(spark: SparkSession, folder: Location, vocabulary: Location | None = None) -> DataFrame:
     """The histogram of the documents' token counts, with the quantile and truncated total at every length."""
-    return token_counts.length_histogram(read_table(spark, folder, "documents"), Encoder(vocabulary)).drop("group")
+    return token_counts.length_histogram(_texts(spark, folder), Encoder(vocabulary)).drop("group")
+
+
+def similar_embeddings(spark: SparkSession, folder: Location) -> DataFrame:
+    """Each vector's links and group at a cosine of 0.9 or more."""
+    return embeddings.near_duplicates(read_table(spark, folder, "embeddings"), COSINE_THRESHOLD)
 
 
 def packed_sequences(spark: SparkSession, folder: Location, vocabulary: Location | None = None) -> DataFrame:
     """Where each piece of each document lies among sequences of 1024 tokens."""
-    return packing_plan(read_table(spark, folder, "documents"), vocabulary)
+    return packing_plan(_texts(spark, folder), vocabulary)
+
+
+def similar_documents(spark: SparkSession, folder: Location) -> DataFrame:
+    """Each document's group at a Jaccard similarity of 0.75 or more between sets of five-word shingles."""
+    return minhash.near_duplicates(_texts(spark, folder)).select("doc_id", "n_shingles", "component_id", "kept")
 
 
 def mix_plan(docs: DataFrame) -> DataFrame:
@@ -51,3 +91,11 @@ def packing_plan(docs: DataFrame, vocabulary: Location | None = None) -> DataFra
     """The production packing of any documents, with a checksum in place of each piece's ids."""
     pieces = packing.cut_pieces(docs, Encoder(vocabulary), SEQUENCE_TOKENS, END_OF_DOCUMENT)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def _texts(spark: SparkSession, folder: Location) -> DataFrame:
+    return read_table(spark, folder, "documents").select("doc_id", F.col("text").cast("string"))
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds
