@@ -73,8 +73,9 @@ def _with_occurrences(lines: DataFrame) -> DataFrame:
     parted = lines.withColumn("part", ranges.index_of(order)).repartitionById(ranges.count, "part")
     run = Window.partitionBy("part", *_HASH).orderBy("document", "position")
     whole_run = run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    streamed = parted.withColumn("previous", F.lag("document").over(run))
-    counted = streamed.withColumn("in_run", F.count_if(~F.col("document").eqNullSafe(F.col("previous"))).over(whole_run))
+    streamed = parted.withColumns({"previous": F.lag("document").over(run), "rank": F.rank().over(run)})
+    opens_document = ~F.col("document").eqNullSafe(F.col("previous"))
+    counted = streamed.withColumn("in_run", F.count_if(opens_document).over(whole_run))
 
     # Only a key that a cut passes through has runs in several ranges, so there is one such key per range at most.
     cut_keys = lines.sparkSession.range(1, numPartitions=1).select(F.inline(ranges.cuts)).select(*_HASH)
@@ -85,7 +86,7 @@ def _with_occurrences(lines: DataFrame) -> DataFrame:
         "document",
         "position",
         F.coalesce("in_all", "in_run").alias("documents"),
-        F.coalesce(place == F.col("first"), F.col("previous").isNull()).alias("is_first"),
+        F.coalesce(place == F.col("first"), F.col("rank") == 1).alias("is_first"),
     )
 
 

@@ -64,11 +64,12 @@ def test_a_rerun_on_other_partitions_agrees(spark, configure, plan):
 
 
 def test_documents_are_drawn_with_unequal_probabilities_and_in_fixed_numbers(spark):
-    rows = [(at, "x" * (64, 76)[at % 2], "xx", "a") for at in range(4000)] + [(-1, "x" * 900, "xx", "a"), (-2, "x")]
+    rows = [(at, "x" * (64, 76)[at % 2], "xx", "a") for at in range(40_000)] + [(-1, "x" * 900, "xx", "a"), (-2, "x")]
     options = {"total_ratio": 0.4, "size": F.length("text"), "size_power": 4}
     plan = mixing.plan_mix(documents(spark, rows), {"a": 1}, **options)
     found = {row[0]: row[1:] for row in plan.groupBy("size").agg(F.avg("inclusion"), F.avg("copies")).collect()}
     assert (found[900], found[1]) == ((1, 1), (0, 0))
     assert found[76][0] / found[64][0] == pytest.approx((76 / 64) ** 4)
-    assert all(drawn == pytest.approx(inclusion, abs=0.025) for inclusion, drawn in found.values())
+    for inclusion, drawn in found.values():
+        assert drawn == pytest.approx(inclusion, abs=0.01)
     assert plan.agg(F.sum("copies") == F.round(F.sum("inclusion"))).first()[0]
