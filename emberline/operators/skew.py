@@ -21,6 +21,7 @@ MAX_HOT_KEYS = 100
 
 # Salts are hashed to tasks, so it takes several for each task to load them evenly.
 SALTS_PER_TASK = 8
+SALT_COLUMNS = 2
 
 _hot_keys_of: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], list[int]]] = WeakKeyDictionary()
 
@@ -57,10 +58,10 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     salts = SALTS_PER_TASK * shuffle_partitions(facts.sparkSession)
     # Both sides must agree on which keys are hot, so both hash them as the same types.
     is_hot = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys)).isin(list(hot))
-    # Tables lead with their id, and the task's id parts exact copies. Unlike a random number, both
-    # are the same when a task is retried.
-    row_id = [column for column in facts.columns if column not in keys][:1]
-    salt = F.pmod(F.hash(F.spark_partition_id(), *row_id), F.lit(salts))
+    # Tables lead with their id. A salt made of data is the same when a task is retried, and lets later
+    # filters through to the scan. Exact copies of a row share it, and are left to Spark's adaptive splitting.
+    leading = [name for name, kind in facts.dtypes if name not in keys and "map<" not in kind][:SALT_COLUMNS]
+    salt = F.pmod(F.hash(*keys, *leading), F.lit(salts))
     salted = facts.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")

@@ -55,6 +55,14 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(result: DataFrame) -> int:
+    """Compute the result, and count the rows that its scans take out of files. Adaptive execution must be off."""
+    result.collect()
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan parquet")]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     """The rows as plain tuples, in the result's order."""
     return [tuple(row) for row in result.collect()]

@@ -1,17 +1,19 @@
 """One key holds a third of the rows: results stay whole, and no task gets that key to itself."""
 
+import inspect
 import random
+import re
 from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from emberline import catalog
-from emberline.operators import skew
 from emberline.operators.ordering import last_before, next_after, row_ordinal, running, running_in_window, sum_before
 from emberline.operators.skew import hot_key_hashes, skew_join
-from emberline.plans.incremental import deficiency_states
-from tests.comparison import assert_matches_sql, assert_same_rows, plan_of, rows_of, sql_of
+from emberline.plans.facts import sightings
+from emberline.sources.tables import Tables
+from tests.comparison import assert_same_rows, plan_of, query, rows_of, sql_of
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 ROWS = 600_000
@@ -64,16 +66,33 @@ def test_joins_that_salting_would_falsify_are_refused(facts):
         skew_join(facts, facts, "key", "full")
 
 
-@pytest.mark.parametrize(
-    "name", ["failure_mode", "inventory_raw", "deficiency_exclusions", "deficiency_status_history"]
-)
-def test_jobs_give_the_same_rows_on_their_paths_for_large_data(spark, awkward, configure, monkeypatch, name):
-    configure(NO_BROADCASTS)
-    for setting, value in {"SAMPLE_FRACTION": 1.0, "MIN_SAMPLED_ROWS": 2}.items():
-        monkeypatch.setattr(skew, setting, value)
-    monkeypatch.setattr(deficiency_states, "MAX_UPDATES_IN_WINDOW", 1)
+def may_call_skew_join(code, seen):
+    """Whether a function or class of the library names ``skew_join``, directly or through others."""
+    if code is skew_join:
+        return True
+    if not callable(code) or not getattr(code, "__module__", "").startswith("emberline") or code in seen:
+        return False
+    seen.add(code)
+    names = vars(inspect.getmodule(code))
+    return any(may_call_skew_join(names.get(name), seen) for name in set(re.findall(r"\w+", inspect.getsource(code))))
+
+
+SALTED_JOBS = [name for name, job in catalog.jobs().items() if may_call_skew_join(job, set())]
+
+
+@pytest.mark.parametrize("name", SALTED_JOBS)
+def test_jobs_give_the_same_rows_on_their_paths_for_large_data(spark, awkward, request, name):
     job = catalog.jobs()[name]
-    assert_matches_sql(job(spark, awkward), awkward, sql_of(job))
+    expected = query(awkward, sql_of(job)) if sql_of(job) else rows_of(job(spark, awkward))
+    request.getfixturevalue("salting")
+    assert_same_rows(rows_of(job(spark, awkward)), expected)
+
+
+def test_filters_reach_the_scans_through_a_salted_join(spark, awkward, configure, salting):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    plan = plan_of(sightings(Tables(spark, awkward), "id", "building_id", "device_type", "model"))
+    assert "_salt" in plan
+    assert all(f"IsNotNull({column})" in plan for column in ("building_id", "type", "model"))
 
 
 @pytest.mark.parametrize("scan", [running, running_in_window])
