@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from emberline.functions.text import fold_case
 from emberline.operators.filters import without_nulls
-from emberline.operators.ordering import last_before, next_after, running, running_in_window, sum_before
+from emberline.operators.ordering import last_before, next_after, running, sum_before
 from emberline.period import DEFAULT_PERIOD, DEFICIENCY_SLICE_MONTHS, Period
 from emberline.plans.incremental.backfill import backfill
 from emberline.sources import files
@@ -26,9 +26,6 @@ PERIOD_COLUMNS = (
     "id bigint, version int, status string, valid_from timestamp_ntz, valid_to timestamp_ntz, is_current boolean"
 )
 
-# A deficiency with more updates than this is split among tasks.
-MAX_UPDATES_IN_WINDOW = 1000
-
 
 class CurrentDeficiencies:
     """A stored table with the newest row of each deficiency."""
@@ -102,10 +99,7 @@ def _batch_cuts(period: Period) -> list[date]:
 
 
 def _periods(updates: DataFrame) -> DataFrame:
-    """Deficiencies nearly always have few updates, and then both scans share a single shuffle."""
-    all_short = updates.groupBy("id").count().where(F.col("count") > MAX_UPDATES_IN_WINDOW).isEmpty()
-    scan = partial(running_in_window if all_short else running, keys=["id"], order=["valid_from"])
-
+    scan = partial(running, keys=["id"], order=["valid_from"])
     instants = updates.groupBy("id", F.col("last_updated_at").alias("valid_from")).agg(F.max("status").alias("status"))
     compared = scan(instants, status_before=last_before(F.col("status")))
     starts = compared.where(~F.col("status").eqNullSafe(F.col("status_before")))

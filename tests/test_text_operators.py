@@ -28,9 +28,9 @@ PHRASES = {
 }
 
 
-@pytest.mark.parametrize("inline_words", [1000, 0], ids=["small lexicon", "large lexicon"])
-def test_noun_phrases(spark, monkeypatch, inline_words):
-    monkeypatch.setattr(phrases, "MAX_INLINE_WORDS", inline_words)
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"], ids=["small lexicon", "large lexicon"])
+def test_noun_phrases(spark, configure, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
     notes = spark.createDataFrame([(note,) for note in PHRASES], "note string")
     lexicon = spark.createDataFrame(LEXICON, "word string, tag string")
     assert dict(rows_of(phrases.noun_phrases(notes, "note", lexicon))) == PHRASES
