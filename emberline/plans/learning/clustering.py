@@ -1,26 +1,126 @@
-"""K-means that gives the same clusters on every run."""
+"""K-means over sparse points with any number of features, which gives the same clusters on every run.
+
+Points and centres are both tables with a row per feature, and each of Lloyd's steps is a join on it.
+Only a few numbers per pair of clusters ever leave the executors.
+"""
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberline.operators.skew import spread
-from emberline.sources.scratch import materialize
+from emberline.operators.skew import skew_join
+from emberline.sources.scratch import materialize, release
+
+_MAX_STEPS = 100
+
+# The clusters are settled once at most this share of the points lies closer to another centre.
+_SETTLED_SHARE = 0.03
+
+# The search starts from this many times the clusters that are wanted, added over so many steps.
+_OVERSAMPLING = 3
+_SEEDING_STEPS = 3
 
 
-def k_means(points: DataFrame, key: str, **settings) -> tuple[DataFrame, list[np.ndarray]]:
-    """Cluster ``points`` by their ``features``; return them with their ``cluster``, and the centres.
+def k_means(entries: DataFrame, k: int, seed: int, by_angle: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Cluster the points that ``entries`` (``point``, ``feature``, ``value``) describe; values lie from 0 to 1.
 
-    ``settings`` are those of MLlib's ``KMeans``. It samples the first centres by position, so the
-    points are laid out by their unique ``key``.
+    Returns each ``point`` with its ``cluster``, and the ``mean`` of each ``cluster`` and ``feature``. Clusters
+    are numbered from 0, and are fewer than ``k`` only if the distinct points are. ``by_angle`` is for
+    points of length 1, and scales the centres to that length too.
+
+    As in k-means++, each unused cluster starts from a point that is drawn by its squared distance from the
+    nearest centre. Too many are started and then merged, which makes the result depend little on the draw.
     """
-    points = materialize(points)
-    # MLlib fails unless there are two different points.
-    different = points.select("features").distinct().take(2)
-    if len(different) < 2:
-        return points.withColumn("cluster", F.lit(0)), [row.features.toArray() for row in different]
-    model = KMeans(predictionCol="cluster", **settings).fit(spread(points, key).sortWithinPartitions(key))
-    return model.transform(points), model.clusterCenters()
+    entries = materialize(entries)
+    lengths = entries.groupBy("point").agg(_exact_sum(F.pow("value", 2)).alias("squared_length"))
+    points = materialize(lengths.withColumns({"cluster": F.lit(0), "distance": F.lit(1.0), "moved": F.lit(True)}))
+    points = _improve(entries, points, _OVERSAMPLING * k, seed, by_angle, _SEEDING_STEPS + 1)
+    points = _improve(entries, _merge(entries, points, k), k, seed, by_angle, _MAX_STEPS)
+    return points.select("point", "cluster"), _means(entries, points)
+
+
+def _improve(entries: DataFrame, points: DataFrame, k: int, seed: int, by_angle: bool, steps: int) -> DataFrame:
+    """Take Lloyd's steps until all ``k`` clusters are used and settled, or every point lies on its centre."""
+    (used,) = points.agg(F.collect_set("cluster")).first()
+    for _ in range(steps):
+        unused = sorted(set(range(k)) - set(used))
+        seeds = _seeds(points, unused[: math.ceil(k / _SEEDING_STEPS)], seed) if unused else points.limit(0)
+        means = materialize(_means(entries, points.unionByName(seeds)))
+        stepped = materialize(_nearest(points, entries, means, by_angle))
+        counts = F.count("*"), F.count_if("moved"), F.count_if(F.col("distance") > 0), F.collect_set("cluster")
+        total, moved, off_centre, used = stepped.agg(*counts).first()
+        if not unused and moved <= _SETTLED_SHARE * total:
+            release(stepped, means)
+            break
+        release(points, means)
+        points = stepped
+        if not off_centre:
+            break
+    return points
+
+
+def _merge(entries: DataFrame, points: DataFrame, k: int) -> DataFrame:
+    """Merge the two clusters that cost the least in squared distances (Ward's method), until ``k`` are left."""
+    sizes = dict(points.groupBy("cluster").count().collect())
+    means = _means(entries, points)
+    by_pair = means.join(means.toDF("other", "feature", "others_mean"), "feature").groupBy("cluster", "other")
+    products = np.zeros((max(sizes, default=0) + 1,) * 2)
+    for one, other, product in by_pair.agg(_exact_sum(F.col("mean") * F.col("others_mean"))).collect():
+        products[one, other] = product
+
+    # Each row says how many points a merged cluster has from each of the original ones.
+    members = np.diag([sizes.get(cluster, 0) for cluster in range(len(products))]).astype(float)[sorted(sizes) or [0]]
+    while len(members) > k:
+        size = members.sum(axis=1)
+        inner = members @ products @ members.T / np.outer(size, size)
+        costs = (np.add.outer(inner.diagonal(), inner.diagonal()) - 2 * inner) / np.add.outer(1 / size, 1 / size)
+        np.fill_diagonal(costs, np.inf)
+        one, other = np.unravel_index(costs.argmin(), costs.shape)
+        members[one] += members[other]
+        members = np.delete(members, other, axis=0)
+    return points.withColumn("cluster", F.lit(members.argmax(axis=0).tolist())[F.col("cluster")])
+
+
+def _exact_sum(value: Column) -> Column:
+    """A sum that does not depend on the order of the rows, so that equal points always fare alike."""
+    return F.sum(F.rint(value * 2**40).cast("long").cast("decimal(20, 0)")).cast("double") / 2**40
+
+
+def _seeds(points: DataFrame, clusters: list[int], seed: int) -> DataFrame:
+    uniform = (F.pmod(F.xxhash64(F.lit(seed), F.lit(clusters[0]), "point"), F.lit(2**40)) + 1) / 2**40
+    draw = -F.log(uniform) / F.col("distance")
+    drawn = points.where(F.col("distance") > 0).orderBy(draw, "point").limit(len(clusters))
+    return drawn.withColumn("cluster", F.element_at(F.lit(clusters), F.row_number().over(Window.orderBy("point"))))
+
+
+def _means(entries: DataFrame, points: DataFrame) -> DataFrame:
+    members = entries.join(points.select("point", "cluster"), "point")
+    sums = members.groupBy("cluster", "feature").agg(_exact_sum(F.col("value")).alias("sum"))
+    sized = sums.join(F.broadcast(points.groupBy("cluster").count()), "cluster")
+    return sized.select("cluster", "feature", (F.col("sum") / F.col("count")).alias("mean"))
+
+
+def _nearest(points: DataFrame, entries: DataFrame, means: DataFrame, by_angle: bool) -> DataFrame:
+    """Each point with the nearest ``cluster``, its squared ``distance``, and whether it has ``moved`` there."""
+    squares = dict(means.groupBy("cluster").agg(_exact_sum(F.pow("mean", 2))).collect()) or {0: 1.0}
+    square = F.lit([squares.get(cluster, 1.0) for cluster in range(max(squares) + 1)])[F.col("cluster")]
+    product = _exact_sum(F.col("value") * F.col("mean"))
+    excess = 1 - 2 * product / F.sqrt(square) if by_angle else square - 2 * product
+    by_cluster = skew_join(entries, means, "feature").groupBy("point", "cluster").agg(excess.alias("excess"))
+    nearest = by_cluster.groupBy("point").agg(F.min(F.struct("excess", "cluster")).alias("best"))
+
+    # Among the centres that share no feature with a point, the shortest is the nearest.
+    shortest = min(squares, key=lambda cluster: (squares[cluster], cluster))
+    unrelated = F.struct(F.lit(1.0 if by_angle else squares[shortest]).alias("excess"), F.lit(shortest).alias("cluster"))
+    best = F.least("best", unrelated)
+    return points.join(nearest, "point", "left").select(
+        "point",
+        "squared_length",
+        best["cluster"].alias("cluster"),
+        F.round(F.col("squared_length") + best["excess"], 8).alias("distance"),
+        (best["cluster"] != F.col("cluster")).alias("moved"),
+    )

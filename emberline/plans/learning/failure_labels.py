@@ -2,58 +2,98 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emberline.functions.text import words
+from emberline.functions.text import text_key, words
 from emberline.operators.filters import without_nulls
+from emberline.operators.skew import skew_join, spread
+from emberline.operators.summaries import most_common
 from emberline.plans.learning.holdout import is_holdout
-from emberline.sources.scratch import materialize
+from emberline.sources.scratch import materialize, scratch_scope
 from emberline.sources.tables import Source, Tables
 
 SMOOTHING = 0.1
 
+# Scores are summed as whole multiples of this, so that they do not depend on the order of the rows.
+_UNIT = 1e-9
+
 
-def failure_type_classifier(
-    spark: SparkSession, source: Source, *, max_labels: int = 200, hash_buckets: int = 2**14
-) -> DataFrame:
+def failure_type_classifier(spark: SparkSession, source: Source) -> DataFrame:
     """Predict the failure type of every deficiency's notes, to fill in missing labels and flag doubtful ones.
 
-    A naive Bayes model learns the ``max_labels`` commonest labels from hashed words, in one pass. The
-    two limits fix the model's size whatever the data; every note is scored.
+    The model is naive Bayes, kept as a table of counts per word and label, so it has room for any number
+    of both. A note gets the likeliest of the labels that were seen with one of its words, or else the
+    commonest label.
     """
-    stages = without_nulls(Tables(spark, source).deficiency_stages, "deficiency_id").where(F.col("note") != "")
-    held_out = is_holdout("deficiency_id")
-    notes = stages.select("deficiency_id", "note").distinct().withColumn("is_holdout", held_out)
-    examples = materialize(stages.where(~held_out & (F.col("failure_types") != "")).distinct())
-
-    commonest = examples.groupBy("failure_types").count().orderBy(F.desc("count"), "failure_types").limit(max_labels)
-    labels = [row.failure_types for row in commonest.collect()]
-    if not labels:
-        return notes.withColumns({"predicted_type": F.lit(None).cast("string"), "confidence": F.lit(0.0)})
-
-    def with_features(rows: DataFrame) -> DataFrame:
-        hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=hash_buckets, binary=True)
-        return hashing.transform(rows.withColumn("words", words("note")))
-
-    label = F.array_position(F.lit(labels), F.col("failure_types")) - 1
-    labelled = examples.withColumn("label", label).where(F.col("label") >= 0)
-    model = NaiveBayes(smoothing=SMOOTHING).fit(with_features(labelled))
-    return model.transform(with_features(notes)).select(
-        *notes.columns,
-        F.lit(labels)[F.col("prediction").cast("int")].alias("predicted_type"),
-        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
-    )
+    stages = Tables(spark, source).deficiency_stages.where(F.col("note") != "")
+    notes = without_nulls(stages.select("deficiency_id", "note")).distinct()
+    return _with_predictions(notes.withColumn("is_holdout", is_holdout("deficiency_id")), stages)
 
 
 def failure_label_review(spark: SparkSession, source: Source, *, min_confidence: float = 0.95) -> DataFrame:
-    """A worklist of the stages whose failure type is ``missing`` or ``doubtful``, given what their note says."""
-    predictions = failure_type_classifier(spark, source).where(F.col("confidence") >= min_confidence)
-    stages = Tables(spark, source).deficiency_stages.distinct()
+    """A worklist of the stages whose failure type is ``missing`` or ``doubtful``, given what their note says.
+
+    Every stage with a note and no label is listed, with the best guess and its confidence. A label is
+    doubtful where another is predicted with at least ``min_confidence``.
+    """
+    stages = Tables(spark, source).deficiency_stages.where(F.col("note") != "")
     label = F.nullif("failure_types", F.lit(""))
-    finding = F.when(label.isNull(), "missing").when(label != F.col("predicted_type"), "doubtful")
-    reviewed = stages.join(predictions, ["deficiency_id", "note"]).withColumn("finding", finding)
-    return without_nulls(reviewed, "finding").drop("is_holdout")
+    is_doubtful = (label != F.col("predicted_type")) & (F.col("confidence") >= min_confidence)
+    finding = F.when(label.isNull(), "missing").when(is_doubtful, "doubtful")
+    distinct = stages.select("deficiency_id", "note", "failure_types").distinct()
+    return without_nulls(_with_predictions(distinct, stages).withColumn("finding", finding), "finding")
+
+
+def _with_predictions(rows: DataFrame, stages: DataFrame) -> DataFrame:
+    """Add ``predicted_type`` and ``confidence`` to rows whose ``note`` is that of one of the training ``stages``."""
+    with scratch_scope(rows.sparkSession) as keep:
+        examples = materialize(stages.where(~is_holdout("deficiency_id") & (F.col("failure_types") != "")).distinct())
+        sizes = F.count("*").alias("examples"), F.sum(F.size(_distinct_words())).alias("words")
+        labels = materialize(examples.groupBy("failure_types").agg(*sizes))
+        commonest, share = labels.agg(most_common("failure_types", "examples"), F.max("examples") / F.sum("examples")).first()
+        predictions = keep(_predict(stages.select("note").distinct(), examples, labels))
+    predicted = skew_join(rows.withColumn("note_key", text_key("note")), predictions, "note_key", "left")
+    return predicted.select(
+        *rows.columns,
+        F.coalesce("predicted_type", F.lit(commonest)).alias("predicted_type"),
+        F.coalesce("confidence", F.lit(share or 0.0)).alias("confidence"),
+    )
+
+
+def _predict(notes: DataFrame, examples: DataFrame, labels: DataFrame) -> DataFrame:
+    """The verdict on each ``note_key`` that has a known word.
+
+    A label's score starts from that of having seen none of the note's words, and each word that it has
+    seen adds a gain. For the confidence, the labels that have seen none are taken to be of average size.
+    """
+    word = F.explode(_distinct_words()).alias("word")
+    counts = materialize(examples.select("failure_types", word).groupBy("word", "failure_types").count())
+    vocabulary = materialize(counts.select("word").distinct())
+    total, average_words = labels.agg(F.sum("examples"), F.avg("words")).first()
+    distinct_words = vocabulary.count()
+
+    note_words = spread(notes, "note").withColumn("note_key", text_key("note")).select("note_key", word)
+    lengths = skew_join(note_words, vocabulary, "word", "left_semi").groupBy("note_key").agg(F.count("*").alias("known"))
+    by_label = skew_join(note_words, counts, "word").groupBy("note_key", "failure_types")
+    gains = materialize(by_label.agg(_exact_sum(F.log1p(F.col("count") / SMOOTHING)).alias("gain")))
+    unseen = -F.log(F.col("words") / SMOOTHING + distinct_words)
+    score = F.log("examples") + F.col("known") * unseen + F.col("gain")
+    scored = skew_join(gains, labels, "failure_types").join(lengths, "note_key").withColumn("score", score)
+
+    by_note = scored.withColumn("best", F.max("score").over(Window.partitionBy("note_key"))).groupBy("note_key")
+    usually_unseen = -math.log((average_words or 1) / SMOOTHING + distinct_words)
+    others = ((total or 0) - F.sum("examples")) * F.exp(F.max("known") * usually_unseen - F.max("best"))
+    odds = _exact_sum(F.exp(F.col("score") - F.col("best"))) + F.nanvl(others, F.lit(0.0))
+    confidence = F.least(1 / odds, F.lit(1.0))
+    return by_note.agg(most_common("failure_types", "score").alias("predicted_type"), confidence.alias("confidence"))
+
+
+def _distinct_words() -> Column:
+    return F.array_distinct(words("note"))
+
+
+def _exact_sum(value: Column) -> Column:
+    return F.sum(F.rint(value / _UNIT).cast("long")) * _UNIT

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emberline.operators.shaping import record
+from emberline.operators.shaping import project_rename, record
 from emberline.operators.similarity import PAIR, jaccard, minhash_neighbours
 from emberline.operators.skew import skew_join, spread
 from emberline.plans.facts import CELL, sightings
@@ -16,28 +15,27 @@ from emberline.plans.learning.clustering import k_means
 from emberline.sources.scratch import materialize
 from emberline.sources.tables import Source, Tables
 
-# This many of the weightiest device types get a dimension of their own in k-means; the rest share one.
-MIX_DIMENSIONS = 128
-
 
 def building_segments(
     spark: SparkSession, source: Source, *, segments: int = 6, min_units: int = 10, seed: int = 0
 ) -> DataFrame:
     """Cluster buildings by their mix of device types, with each one's distance from its segment's mean mix.
 
-    A mix is each type's share of the building's devices. Buildings with fewer than ``min_units`` are left
-    out.
+    A mix is each type's share of the building's devices. Every type is a dimension of its own.
+    Buildings with fewer than ``min_units`` are left out.
     """
     units = sightings(Tables(spark, source), "id", *CELL).distinct()
     cells = materialize(units.groupBy(*CELL).count())
     sizes = cells.groupBy("building_id").agg(F.sum("count").alias("unit_count")).where(F.col("unit_count") >= min_units)
     share = F.col("count") / F.col("unit_count")
     mixes = materialize(skew_join(cells, sizes, "building_id").withColumn("share", share))
-    assigned = materialize(_assign_segments(mixes, segments, seed))
+    entries = project_rename(mixes, {"building_id": "point", "device_type": "feature", "share": "value"})
+    assigned, _ = k_means(entries, segments, seed)
+    assigned = assigned.toDF("building_id", "segment")
 
     members = skew_join(mixes, assigned, "building_id")
     summed = members.groupBy("segment", "device_type").agg(F.sum("share").alias("shares"))
-    means = summed.join(assigned.groupBy("segment").count(), "segment")
+    means = summed.join(F.broadcast(assigned.groupBy("segment").count()), "segment")
     means = means.select("segment", "device_type", (F.col("shares") / F.col("count")).alias("mean"))
 
     # A type that the building lacks adds its mean's square, so start from all those and correct the others.
@@ -70,22 +68,3 @@ def similar_buildings(
     by_building = alike.select(F.inline(F.array(*both_ways)), "similarity").groupBy("building_id")
     best = by_building.agg(F.max(F.struct("similarity", "peer_id")).alias("best"))
     return best.select("building_id", "best.peer_id", "best.similarity")
-
-
-def _assign_segments(mixes: DataFrame, segments: int, seed: int) -> DataFrame:
-    """Each building's ``segment``, by k-means over its ``share`` of each device type."""
-    weights = mixes.groupBy("device_type").agg(F.sum("share").alias("weight"))
-    weightiest = weights.orderBy(F.desc("weight"), "device_type").limit(MIX_DIMENSIONS)
-    types = sorted(row.device_type for row in weightiest.collect())
-    if not types:
-        return mixes.select("building_id", F.lit(0).alias("segment"))
-
-    dimension = F.array_position(F.lit(types), F.col("device_type")).cast("int")
-    by_dimension = mixes.groupBy("building_id", dimension.alias("dimension"))
-    shares = by_dimension.agg((F.sum("count") / F.max("unit_count")).alias("share"))
-    mix = F.map_from_entries(F.collect_list(F.struct("dimension", "share")))
-    zeros = F.map_from_arrays(F.sequence(F.lit(0), F.lit(len(types))), F.array_repeat(F.lit(0.0), len(types) + 1))
-    dense = F.map_values(F.map_zip_with(zeros, mix, lambda _, zero, share: F.coalesce(share, zero)))
-    points = shares.groupBy("building_id").agg(array_to_vector(dense).alias("features"))
-    clustered, _ = k_means(points, "building_id", k=segments, maxIter=50, tol=1e-3, seed=seed)
-    return clustered.select("building_id", F.col("cluster").alias("segment"))

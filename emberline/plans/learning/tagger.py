@@ -2,10 +2,15 @@
 
 No hand-tagged text is needed. Every occurrence of a listed word is a training example of how its class
 looks: its endings and capitals, and the words and classes around it.
+
+The lexicon's mix of classes is not that of the words it lacks: function words are few and soon listed,
+while new nouns keep coming. That mix is therefore divided out of the model's verdicts, and the mix among
+the unlisted words is estimated from these words themselves (Saerens et al., 2002).
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -24,9 +29,12 @@ HASH_BUCKETS = 2**14
 # A listed word leaves its class only where the context makes another one this many times as likely.
 LEXICON_ODDS = 20.0
 
-# Function words and common verbs are few and soon listed, while new nouns keep coming. The lexicon
-# therefore understates the share of nouns among the words that it lacks.
-UNLISTED_NOUN_ODDS = 4.0
+# A word's contexts are far from independent, and together weigh as much as this many. Of the values from
+# 1 to 3, this one classes the most words rightly that were held out of the lexicon.
+CONTEXTS_PER_WORD = 3
+
+# Rarer words are mostly typos, and say nothing about the mix of classes.
+MIN_OCCURRENCES = 5
 
 # What the model sees of one occurrence of a word.
 CONTEXT = ["word", "shape", "word_before", "word_after", "tag_before", "tag_after"]
@@ -58,7 +66,7 @@ def tag_in_context(texts: DataFrame, column: str, lexicon: DataFrame) -> DataFra
     Equal contexts are trained on and scored once.
     """
     tokens = materialize(_with_context(skew_join(explode_tokens(texts, column), lexicon, "word", "left")))
-    contexts = materialize(tokens.where(_is_word()).select(*CONTEXT, "listed_tag").distinct())
+    contexts = materialize(tokens.where(_is_word()).groupBy(*CONTEXT, "listed_tag").count())
 
     tags = sorted(row.listed_tag for row in contexts.select("listed_tag").dropna().distinct().collect())
     if len(tags) < 2:
@@ -109,7 +117,7 @@ def _with_features(contexts: DataFrame) -> DataFrame:
 def _judge(contexts: DataFrame, tags: list[str]) -> DataFrame:
     """The ``tag`` of each context: the model's view of it, weighed by what is known of the word."""
     listed = contexts.where(F.col("listed_tag").isNotNull())
-    # Unlisted words resemble the rare words more than they resemble "the", so each word counts alike.
+    # Each word counts alike, however many contexts it has.
     examples = skew_join(listed, listed.groupBy("word").agg((1 / F.count("*")).alias("weight")), "word")
     examples = examples.withColumn("label", F.array_position(F.lit(tags), F.col("listed_tag")) - 1)
     learner = LogisticRegression(
@@ -117,15 +125,30 @@ def _judge(contexts: DataFrame, tags: list[str]) -> DataFrame:
     )
     model = learner.fit(_with_features(examples))
 
+    listed_words = dict(listed.groupBy("listed_tag").agg(F.count_distinct("word")).collect())
     probabilities = vector_to_array(F.col("probability")).alias("here")
     scored = materialize(model.transform(_with_features(contexts)).select(*contexts.columns, probabilities))
-    averages = F.array(*(F.avg(F.col("here")[index]) for index in range(len(tags))))
-    usual = scored.groupBy("word").agg(averages.alias("usual"))
+    evidence = [F.log(F.col("here")[index] / listed_words[tag] + 1e-300) for index, tag in enumerate(tags)]
+    pooled = F.array(*(CONTEXTS_PER_WORD * F.avg(for_tag) for for_tag in evidence)).alias("overall")
+    unlisted = scored.where(F.col("listed_tag").isNull()).groupBy("word").agg(pooled, F.sum("count").alias("occurrences"))
+    shares = _class_shares(unlisted.where(F.col("occurrences") >= MIN_OCCURRENCES), len(tags))
 
     def weighed(index: int, tag: str) -> Column:
-        if_unlisted = F.col("usual")[index] * (UNLISTED_NOUN_ODDS if tag == "N" else 1.0)
-        prior = F.when(F.col("listed_tag").isNull(), if_unlisted).when(F.col("listed_tag") == tag, LEXICON_ODDS)
-        return F.struct((F.col("here")[index] * prior.otherwise(1.0)).alias("score"), F.lit(tag).alias("tag"))
+        if_unlisted = evidence[index] + F.col("overall")[index] + float(np.log(shares[index]))
+        if_listed = F.col("here")[index] * F.when(F.col("listed_tag") == tag, LEXICON_ODDS).otherwise(1.0)
+        return F.struct(F.coalesce(if_unlisted, if_listed).alias("score"), F.lit(tag).alias("tag"))
 
     best = F.greatest(*(weighed(index, tag) for index, tag in enumerate(tags)))["tag"]
-    return skew_join(scored, usual, "word").select(*CONTEXT, best.alias("tag"))
+    return skew_join(scored, unlisted, "word", "left").select(*CONTEXT, best.alias("tag"))
+
+
+def _class_shares(words: DataFrame, classes: int) -> np.ndarray:
+    """The mix of classes that best explains the ``overall`` evidence of the words, by expectation maximisation."""
+    # On a grid of 21 steps per class, any number of words come down to a small histogram.
+    steps = F.transform("overall", lambda own: F.least(F.round(2 * (F.array_max("overall") - own)), F.lit(20.0)))
+    histogram = sorted(words.groupBy(steps).count().collect())
+    likelihoods = np.exp(-np.reshape([cell for cell, _ in histogram], (-1, classes)) / 2)
+    counts, shares = np.array([count for _, count in histogram]), np.full(classes, 1 / classes)
+    for _ in range(100):
+        shares = ((counts / (likelihoods @ shares)) @ likelihoods * shares + 1) / (counts.sum() + classes)
+    return shares

@@ -2,83 +2,63 @@
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, StopWordsRemover
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emberline.functions.text import words
-from emberline.operators.skew import skew_join, spread
+from emberline.functions.text import text_key, words
+from emberline.operators.skew import skew_join
+from emberline.operators.summaries import top_per_group
 from emberline.plans.facts import distinct_notes
 from emberline.plans.learning.clustering import k_means
 from emberline.sources.scratch import materialize
 from emberline.sources.tables import Source, Tables
 
-MAX_VOCABULARY = 2**14
-
-# A word that is rarer than this among the distinct wordings is taken for a typo or a one-off.
-MIN_WORDINGS = 3
-MIN_SHARE_OF_WORDINGS = 0.0005
-
-# A word that nearly all of them have tells no theme from another.
-MAX_SHARE_OF_WORDINGS = 0.9
-
 
 def note_topics(
-    spark: SparkSession, source: Source, *, topics: int = 24, words_per_topic: int = 8, seed: int = 0
+    spark: SparkSession,
+    source: Source,
+    *,
+    topics: int = 24,
+    words_per_topic: int = 8,
+    min_wordings: int = 2,
+    max_share: float = 0.9,
+    seed: int = 0,
 ) -> DataFrame:
     """Every distinct note with its ``topic``, that topic's leading words and the stages that it covers.
 
     A note is short and about one thing, so topics are clusters of TF-IDF vectors by cosine distance.
-    Notes with the same content words count once, which keeps stock notes from drowning the rest.
-    The topic is null for a note without any word of the vocabulary.
+    Notes with the same content words are one *wording*, which keeps stock notes from drowning the rest.
+
+    The vocabulary has no limit. It lacks only the words that link no notes, being in fewer than
+    ``min_wordings``, and those that part none, being in more than ``max_share`` of all. The topic is
+    null for a note that has no other words.
     """
-    notes = materialize(distinct_notes(Tables(spark, source)).withColumn("wording", _content_words("note")))
-    wordings = materialize(spread(notes.groupBy("wording").agg(F.sum("stage_count").alias("stages"))))
-    assigned, topic_words = _cluster(wordings, topics, words_per_topic, seed)
+    notes = distinct_notes(Tables(spark, source)).withColumn("wording", _content_words("note"))
+    notes = materialize(notes.withColumn("point", text_key(F.array_join("wording", " "))))
+    assigned, means = k_means(_unit_vectors(notes, min_wordings, max_share), topics, seed, by_angle=True)
+    themed = skew_join(notes, assigned, "point", "left")
 
-    sizes = assigned.groupBy("topic").agg(F.sum("stages").alias("topic_stage_count"))
-    described = sizes.withColumn("topic_words", F.lit(topic_words).cast("array<array<string>>")[F.col("topic")])
-    themed = skew_join(notes, skew_join(assigned, described, "topic"), "wording", "left")
-    return themed.select("note", "stage_count", "topic", "topic_words", "topic_stage_count")
+    leading = top_per_group(means, ["cluster"], [F.desc("mean"), F.col("feature")], words_per_topic).groupBy("cluster")
+    named = leading.agg(F.sort_array(F.collect_list(F.struct("rank", "feature")))["feature"].alias("topic_words"))
+    described = themed.groupBy("cluster").agg(F.sum("stage_count").alias("topic_stage_count")).join(named, "cluster")
+    return themed.join(F.broadcast(described), "cluster", "left").select(
+        "note", "stage_count", F.col("cluster").alias("topic"), "topic_words", "topic_stage_count"
+    )
 
 
 def _content_words(column: str) -> Column:
-    stop_words = _word_array(StopWordsRemover.loadDefaultStopWords("english"))
+    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
     return F.sort_array(F.array_except(F.filter(words(column), lambda word: F.length(word) > 2), stop_words))
 
 
-def _cluster(wordings: DataFrame, topics: int, words_per_topic: int, seed: int) -> tuple[DataFrame, list[list[str]]]:
-    """The wordings that have a vocabulary word, each with its ``topic``, and the topics' leading words."""
-    weights = _vocabulary(wordings)
-    if not weights:
-        return wordings.limit(0).withColumn("topic", F.lit(0)), []
-    terms = list(weights)
-    counter = CountVectorizerModel.from_vocabulary(terms, inputCol="wording", outputCol="counts")
-    weigher = ElementwiseProduct(scalingVec=list(weights.values()), inputCol="counts", outputCol="features")
-    known = wordings.where(F.arrays_overlap("wording", _word_array(terms)))
-    vectors = weigher.transform(counter.transform(known)).drop("counts")
-
-    clustered, centres = k_means(vectors, "wording", k=topics, distanceMeasure="cosine", maxIter=20, seed=seed)
-    leading_words = [
-        [terms[index] for index in np.argsort(-centre, kind="stable")[:words_per_topic] if centre[index] > 0]
-        for centre in centres
-    ]
-    return clustered.select("wording", "stages", F.col("cluster").alias("topic")), leading_words
-
-
-def _vocabulary(wordings: DataFrame) -> dict[str, float]:
-    """The commonest telling words, each with its inverse document frequency."""
+def _unit_vectors(notes: DataFrame, min_wordings: int, max_share: float) -> DataFrame:
+    """The inverse document frequency of each wording's words, scaled to length 1."""
+    wordings = materialize(notes.select("point", "wording").distinct())
     total = wordings.count()
-    counts = wordings.select(F.explode("wording").alias("word")).groupBy("word").count()
-    fewest, most = max(MIN_WORDINGS, total * MIN_SHARE_OF_WORDINGS), total * MAX_SHARE_OF_WORDINGS
-    telling = counts.where(F.col("count").between(fewest, most))
-    commonest = telling.orderBy(F.desc("count"), "word").limit(MAX_VOCABULARY)
-    return {word: math.log(total / count) for word, count in commonest.collect()}
-
-
-def _word_array(values: list[str]) -> Column:
-    """An array literal, built in one call to the JVM however many words it has."""
-    return F.split(F.lit(" ".join(values)), " ")
+    entries = wordings.select("point", F.explode("wording").alias("feature"))
+    counts = entries.groupBy("feature").count().where(F.col("count").between(min_wordings, total * max_share))
+    rarity = F.log((total + 1) / F.col("count"))
+    squared_length = F.sum(F.pow(rarity, 2).cast("decimal(38, 24)")).over(Window.partitionBy("point"))
+    weighted = skew_join(entries, materialize(counts), "feature")
+    return weighted.select("point", "feature", (rarity / F.sqrt(squared_length)).alias("value"))

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import datetime
 from itertools import product
@@ -19,10 +20,12 @@ from emberline.plans.learning.manufacturers import manufacturer_imputation
 from emberline.plans.learning.peer_groups import building_segments
 from emberline.plans.learning.tagger import lexicon_suggestions, noun_phrases_trained, tag_in_context
 from emberline.plans.learning.topics import note_topics
+from emberline.plans.notes.key_phrases import noun_phrases
 from emberline.plans.sql import RAISED, SIGHTINGS
 from emberline.sources.tables import Tables, folder_source
 from tests.comparison import assert_same_rows, query, rows_of, sql_of
 from tests.fleets import write_tables
+from tests.marked_notes import MARKED_NOTES
 
 INEXACT_JOBS = [pytest.param(job, id=name) for name, job in catalog.jobs().items() if not sql_of(job)]
 
@@ -78,14 +81,27 @@ def test_classifier_without_training_labels_predicts_nothing(spark, tmp_path):
     assert [row.predicted_type for row in failure_type_classifier(spark, tables).collect()] == [None, None]
 
 
-def test_label_review_lists_only_what_the_note_contradicts_or_supplies(spark, tmp_path):
+def test_label_review_lists_every_missing_label_and_those_that_the_note_contradicts(spark, tmp_path):
     usual = {"Leaking": "steady drip from gasket", "Low Power": "weak swollen battery cell"}
     stages = [(key, label, note) for key in range(100) for label, note in usual.items()]
     stages += [(key, label, "replaced") for key in range(100) for label in usual]
     stages += [(201, "Leaking", usual["Low Power"]), (202, None, "steady drip"), (203, "", "replaced")]
+    stages += [(204, None, "zzyzx"), (None, None, "steady drip"), (206, None, None)]
     review = failure_label_review(spark, write_tables(tmp_path, deficiency_stages=stages))
     found = rows_of(review.select("deficiency_id", "predicted_type", "finding"))
-    assert sorted(found) == [(201, "Low Power", "doubtful"), (202, "Leaking", "missing")]
+    assert {key: finding for key, _, finding in found} == {201: "doubtful", **dict.fromkeys([202, 203, 204, None], "missing")}
+    assert {(201, "Low Power"), (202, "Leaking"), (None, "Leaking")} < {row[:2] for row in found}
+
+
+def made_up_word(number):
+    return "w" + str(number).translate(str.maketrans("0123456789", "abcdefghij")) + "x"
+
+
+def test_classifier_has_room_for_any_number_of_labels(spark, tmp_path):
+    stages = [(key, f"label {key // 5}", f"the {made_up_word(key // 5)} failed") for key in range(6000)]
+    rows = failure_type_classifier(spark, write_tables(tmp_path, deficiency_stages=stages)).where("is_holdout").collect()
+    assert len(rows) == 1200
+    assert all(row.predicted_type == f"label {row.deficiency_id // 5}" for row in rows)
 
 
 def test_imputation_cuts_the_errors_on_held_out_devices(spark, sample_data):
@@ -172,6 +188,30 @@ def test_segments_are_tight_and_their_distances_exact(spark, awkward, sample_dat
     assert (own**2).sum() <= 0.75 * ((mixes - mixes.mean(axis=0)) ** 2).sum()
 
 
+def test_segments_tell_apart_mixes_that_differ_only_in_rare_types(spark, tmp_path):
+    kinds = [(building, f"type{kind}") for building in range(1550) for kind in range(128)]
+    kinds += [(building, f"rare{building // 10}") for building in range(50)]
+    tables = write_tables(
+        tmp_path,
+        inspections=[(building, 1, building, None) for building in range(1550)],
+        devices=[(number, *kind, None, None) for number, kind in enumerate(kinds)],
+    )
+    rows = building_segments(spark, tables).collect()
+    assert sorted(Counter(row.segment for row in rows).values()) == [10] * 5 + [1500]
+    assert max(row.distance for row in rows) < 1e-7
+
+
+def test_a_rare_theme_gets_a_topic_in_a_large_vocabulary(spark, tmp_path):
+    # Made-up notes, in which each of 20,000 words is commoner than those of the rare theme.
+    filler = [" ".join(made_up_word((5 * note + step) % 20_000) for step in range(20)) for note in range(4000)]
+    common = [f"{('rust salt', 'dust soot')[number % 2]} {words}" for number, words in enumerate(filler)]
+    rare = ["squirrel gnawed conduit", "squirrel gnawed", "gnawed conduit"]
+    tables = write_tables(tmp_path, deficiency_stages=[(1, None, note) for note in common + rare])
+    topic_of = dict(rows_of(note_topics(spark, tables, topics=3).select("note", "topic")))
+    assert None not in topic_of.values()
+    assert len({topic_of[note] for note in rare}) == 1
+
+
 def test_topics_recover_planted_themes(spark, tmp_path):
     # Made-up notes: three words of one theme among filler that all themes share.
     themes = [
@@ -202,6 +242,25 @@ def test_tagger_classes_held_out_words_better_than_their_shape_does(spark, sampl
     assert trained >= by_shape + 0.3
 
 
+def test_trained_phrases_are_at_least_as_good_as_those_of_the_rule(spark, sample_data):
+    marked = {re.sub(r"[][]", "", note): re.findall(r"\[(.*?)]", note.lower()) for note in MARKED_NOTES}
+    source = folder_source(spark, sample_data / "sf0.01")
+    stages = source["deficiency_stages"]
+    source["deficiency_stages"] = stages.union(spark.createDataFrame([(1, None, note) for note in marked], stages.schema))
+    trained, by_rule = ({row[0]: row[2] or [] for row in job(spark, source).collect()} for job in (noun_phrases_trained, noun_phrases))
+
+    for term in ("emergency light", "date code", "exit sign"):
+        notes = [note for note, phrases in by_rule.items() if any(term in phrase for phrase in phrases)]
+        assert len(notes) > 50
+        assert np.mean([any(term in phrase for phrase in trained[note]) for note in notes]) >= 0.95, term
+
+    def f1(found):
+        right = sum((Counter(found[note]) & Counter(phrases)).total() for note, phrases in marked.items())
+        return 2 * right / sum(len(found[note]) + len(phrases) for note, phrases in marked.items())
+
+    assert f1(trained) >= f1(by_rule)
+
+
 def test_trained_phrases_cover_every_note(spark, awkward):
     rows = rows_of(noun_phrases_trained(spark, awkward))
     notes = "SELECT note, count(*) FROM deficiency_stages WHERE note IS NOT NULL GROUP BY note"
