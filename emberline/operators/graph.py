@@ -1,8 +1,8 @@
 """Graph algorithms without a limit on depth, over edge tables with the columns ``_from`` and ``_to``.
 
 Each pass is a few joins and aggregates whose result is written to the shared scratch folder, and
-each algorithm runs until nothing changes. No neighbour list is ever gathered, so a vertex may own
-any share of the graph.
+each algorithm runs until nothing changes. It leaves only its result there. No neighbour list is ever
+gathered, so a vertex may own any share of the graph.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from emberline.operators.shaping import project_rename, union_all
 from emberline.operators.skew import skew_join
-from emberline.sources.scratch import materialize
+from emberline.sources.scratch import materialize, release, scratch_scope
 
 # No path without repeats is this long. A link can only get there by circling a loop.
 _LONGEST_PATH = 2**31 - 1
@@ -41,17 +41,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Every pass merges nodes into a random nearby leader, which shrinks the graph by a constant factor
     on average. The total work is linear in the edges and the number of passes logarithmic.
     """
-    remaining = materialize(_undirected(edges, "_from", "_to"))
-    merges = []
-    while not remaining.isEmpty():
-        merges.append(materialize(_leaders(remaining, seed=len(merges))))
-        remaining = materialize(_undirected(with_ends(remaining, merges[-1], "label"), "at_from", "at_to"))
-
-    labels = merges.pop() if merges else remaining.toDF("node", "label")
-    for earlier in reversed(merges):
-        followed = skew_join(earlier, labels.toDF("label", "final"), "label", "left")
-        labels = followed.select("node", F.coalesce("final", "label").alias("label"))
-    return labels
+    with scratch_scope(edges.sparkSession) as keep:
+        remaining = materialize(_undirected(edges, "_from", "_to"))
+        merges = []
+        while not remaining.isEmpty():
+            merges.append(_leaders(remaining, seed=len(merges)))
+            contracted = materialize(_undirected(with_ends(remaining, merges[-1], "label"), "at_from", "at_to"))
+            release(remaining)
+            remaining = contracted
+
+        labels = merges.pop() if merges else remaining.toDF("node", "label")
+        for earlier in reversed(merges):
+            followed = skew_join(earlier, labels.toDF("label", "final"), "label", "left")
+            labels = followed.select("node", F.coalesce("final", "label").alias("label"))
+        return keep(labels)
 
 
 def nearest_labels(seeds: DataFrame, links: DataFrame) -> DataFrame:
@@ -62,11 +65,13 @@ def nearest_labels(seeds: DataFrame, links: DataFrame) -> DataFrame:
     its own, so a chain takes a number of passes that is logarithmic in its length.
     """
     rows = union_all([seeds.withColumn("improved", F.lit(True)), links])
-    states = [materialize(rows.withColumn("hops", F.col("hops").cast("long")))]
-    while _may_improve(states[-1]):
-        states.append(materialize(_follow_links(states[-1])))
-    labelled = union_all(states).where(F.col("via").isNull())
-    return labelled.groupBy("node").agg(F.min(F.struct("hops", "label")).alias("best")).select("node", "best.*")
+    with scratch_scope(rows.sparkSession) as keep:
+        # A pass hands on only the labels that may still spread, so all passes are needed at the end.
+        states = [materialize(rows.withColumn("hops", F.col("hops").cast("long")))]
+        while _may_improve(states[-1]):
+            states.append(materialize(_follow_links(states[-1])))
+        by_node = union_all(states).where(F.col("via").isNull()).groupBy("node")
+        return keep(by_node.agg(F.min(F.struct("hops", "label")).alias("best")).select("node", "best.*"))
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
@@ -77,31 +82,39 @@ def strong_components(edges: DataFrame) -> DataFrame:
     no cycle, so the rest of the graph falls apart into pieces for the next pass.
     """
     found = [edges.limit(0).select("_from", "_to").toDF("node", "label")]
-    core = _trim(edges.select("_from", "_to").where(F.col("_from") != F.col("_to")))
-    while not core.isEmpty():
-        extremes = materialize(_first_above_and_below(core, seed=len(found)))
-        settled = F.col("first.above") == F.col("first.below")
-        found.append(extremes.where(settled).select("node", F.col("first.above").alias("label")))
-        pieces = with_ends(core, extremes.where(~settled), "first").where(F.col("at_from") == F.col("at_to"))
-        core = _drop_trees(_trim(simple_edges(pieces)))
-    return union_all(found)
+    with scratch_scope(edges.sparkSession) as keep:
+        core = _trim(edges.select("_from", "_to").where(F.col("_from") != F.col("_to")))
+        while not core.isEmpty():
+            extremes = materialize(_first_above_and_below(core, seed=len(found)))
+            settled = F.col("first.above") == F.col("first.below")
+            found.append(extremes.where(settled).select("node", F.col("first.above").alias("label")))
+            pieces = with_ends(core, extremes.where(~settled), "first").where(F.col("at_from") == F.col("at_to"))
+            smaller = _drop_trees(_trim(simple_edges(pieces)))
+            release(core)
+            core = smaller
+        return keep(union_all(found))
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
-    """The fewest ``hops`` from each node to each other node that it reaches.
+    """The fewest ``hops`` from each node to each other node that it reaches, where each edge has its ``hops``.
 
-    Each pass doubles the length of the known paths. The result has a row per reachable pair, so
+    Each pass doubles the number of edges in the known paths. The result has a row per reachable pair, so
     callers should first fold away what they can.
     """
-    paths = materialize(simple_edges(edges).withColumn("hops", F.lit(1)))
-    length = 1
-    while not (longest := paths.where(F.col("hops") == length)).isEmpty():
-        first_legs = project_rename(longest, {"_from": "_from", "_to": "middle"})
+
+    def shortest(candidates: DataFrame) -> DataFrame:
+        by_pair = candidates.where(F.col("_from") != F.col("_to")).groupBy("_from", "_to")
+        return materialize(by_pair.agg(F.min(F.struct("hops", "edges")).alias("best")).select("_from", "_to", "best.*"))
+
+    paths, length = shortest(edges.withColumn("edges", F.lit(1))), 1
+    while not (longest := paths.where(F.col("edges") == length)).isEmpty():
+        first_legs = project_rename(longest, {"_from": "_from", "_to": "middle", "hops": "first_hops"})
         joined = skew_join(paths.withColumnRenamed("_from", "middle"), first_legs, "middle")
-        longer = joined.where(F.col("_from") != F.col("_to")).withColumn("hops", F.col("hops") + length).drop("middle")
-        paths = materialize(paths.unionByName(longer).groupBy("_from", "_to").agg(F.min("hops").alias("hops")))
-        length *= 2
-    return paths
+        longer = joined.withColumns({"hops": F.col("hops") + F.col("first_hops"), "edges": F.col("edges") + length})
+        extended = shortest(paths.unionByName(longer.select(*paths.columns)))
+        release(paths)
+        paths, length = extended, 2 * length
+    return paths.drop("edges")
 
 
 def _undirected(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -129,7 +142,9 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     picks = materialize(_both_ways(edges).groupBy("node").agg(first_neighbour.alias("pick")))
     both_picks = skew_join(picks, picks.toDF("pick", "second_pick"), "pick")
     leader = F.least(_shuffled("pick", seed), _shuffled("second_pick", seed))["id"]
-    return both_picks.select("node", leader.alias("label"))
+    leaders = materialize(both_picks.select("node", leader.alias("label")))
+    release(picks)
+    return leaders
 
 
 def _may_improve(state: DataFrame) -> bool:
@@ -178,8 +193,9 @@ def _trim(edges: DataFrame) -> DataFrame:
     before = float("inf")
     while True:
         sides = _both_ways(edges).groupBy("node").agg((F.bool_or("above") & ~F.bool_and("above")).alias("inner"))
-        edges = materialize(with_ends(edges, sides.where("inner"), "inner", "left_semi"))
-        after = edges.count()
+        inner = materialize(with_ends(edges, sides.where("inner"), "inner", "left_semi"))
+        release(edges)
+        edges, after = inner, inner.count()
         if after == 0 or after > before * (1 - _MIN_TRIM_SHARE):
             return edges
         before = after

@@ -5,15 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.operators.graph import (
-    connected_components,
-    nearest_labels,
-    shortest_paths,
-    simple_edges,
-    strong_components,
-    with_ends,
-)
+from emberline.operators.graph import connected_components, nearest_labels, simple_edges, strong_components, with_ends
 from emberline.operators.ownership import BUILDING, building_vertices
+from emberline.operators.reach import reach_summary
 from emberline.operators.shaping import project_rename, union_all
 from emberline.operators.skew import skew_join
 from emberline.plans.facts import vertices
@@ -92,26 +86,17 @@ def ownership_cycles(spark: SparkSession, source: Source) -> DataFrame:
 def downstream_devices(spark: SparkSession, source: Source) -> DataFrame:
     """For each panel or other owning device, the devices at any depth that its failure would affect.
 
-    Most devices have one owner and own nothing. They are folded into a count on that owner first, so
-    paths are only followed among the few nodes that remain.
+    Each counts once, at its least depth. Chains, trees and cycles are summed up without listing who reaches whom.
     """
     tables = Tables(spark, source)
-    edges = materialize(simple_edges(tables.owns))
-    edges = materialize(with_ends(edges, _node_roles(tables, edges), "role").where("at_from.leads_from_device"))
-    direct = edges.where("at_to.is_device").groupBy("_from")
-    direct = direct.agg(F.count("*").alias("direct_count"), F.count_if("at_to.is_leaf").alias("leaves"))
-
-    paths = shortest_paths(edges.where(~F.col("at_to.is_leaf")))
-    leaves = direct.where(F.col("leaves") > 0).select("_from", F.col("leaves").alias("devices"))
-    own_leaves = leaves.withColumn("hops", F.lit(1))
-    far_leaves = skew_join(paths, leaves.withColumnRenamed("_from", "_to"), "_to").withColumn("hops", F.col("hops") + 1)
-    others = skew_join(paths, tables.v_devices.select(F.col("_id").alias("_to"), F.lit(1).alias("devices")), "_to")
-    by_owner = union_all([own_leaves, far_leaves, others]).groupBy("_from")
-    totals = by_owner.agg(F.sum("devices").alias("dependant_count"), F.max("hops").alias("max_depth"))
-
-    counts = totals.join(direct, "_from", "left").fillna(0).withColumnRenamed("_from", "_id")
-    owners = tables.v_devices.join(counts, "_id")
-    return owners.select("_id", "type", "model", "direct_count", "dependant_count", "max_depth")
+    devices = tables.v_devices.select("_id")
+    # What no device reaches, such as a building, would only make its devices look shared.
+    reachable = devices.union(tables.owns.select("_to")).distinct().toDF("_from")
+    edges = materialize(simple_edges(skew_join(tables.owns, reachable, "_from", "left_semi")))
+    direct = skew_join(edges, devices.toDF("_to"), "_to", "left_semi").groupBy("_from").count().toDF("_id", "direct_count")
+    totals = reach_summary(edges, devices.toDF("node")).toDF("_id", "dependant_count", "max_depth")
+    owners = tables.v_devices.join(totals.join(direct, "_id", "left").fillna(0), "_id")
+    return owners.select("_id", "type", "model", "direct_count", "dependant_count", F.col("max_depth").cast("int"))
 
 
 def _self_owned(edges: DataFrame) -> DataFrame:
@@ -122,15 +107,3 @@ def _self_owned(edges: DataFrame) -> DataFrame:
 def _label_or_self() -> Column:
     """Aggregate over the mentions of a node: its component's label, or its own id if it stands alone."""
     return F.coalesce(F.max("label"), "node").alias("label")
-
-
-def _node_roles(tables: Tables, edges: DataFrame) -> DataFrame:
-    """Per ``node``: whether it is a device, a leaf with one owner, or on a way down from a device."""
-    roles = {"device": tables.v_devices.select("_id"), "owner": edges.select("_from"), "owned": edges.select("_to")}
-    mentions = union_all(nodes.toDF("node").withColumn(role, F.lit(True)) for role, nodes in roles.items())
-    role = F.struct(
-        (F.count("device") > 0).alias("is_device"),
-        ((F.count("owner") == 0) & (F.count("owned") == 1)).alias("is_leaf"),
-        (F.count("device") + F.count("owned") > 0).alias("leads_from_device"),
-    )
-    return mentions.groupBy("node").agg(role.alias("role"))

@@ -1,14 +1,21 @@
 """The graph algorithms against searches in plain Python."""
 
+import math
 import random
 from collections import defaultdict
 from itertools import pairwise
+from pathlib import Path
 
+import pyarrow.dataset
 import pytest
 from pyspark.sql import functions as F
 
 from emberline.operators import graph
+from emberline.operators.reach import reach_summary
+from emberline.plans.ownership.structure import downstream_devices
+from emberline.sources import files
 from tests.comparison import rows_of
+from tests.fleets import write_tables
 
 LONG = 500
 
@@ -61,6 +68,19 @@ def writes(monkeypatch):
     return written
 
 
+@pytest.fixture
+def rows_written(monkeypatch):
+    """The number of rows in each scratch table, by its path."""
+    counts, write_new = {}, files.write_new
+
+    def write_and_count(writer, path):
+        write_new(writer, path)
+        counts[path] = pyarrow.dataset.dataset(path).count_rows()
+
+    monkeypatch.setattr(files, "write_new", write_and_count)
+    return counts
+
+
 def test_connected_components(table, writes):
     edges = tangle(1) + chain("c", LONG)
     reach = distances(edges + [edge[::-1] for edge in edges])
@@ -106,7 +126,34 @@ def test_nearest_labels(spark, table, writes, seed):
     assert len(writes) < 15
 
 
-def test_shortest_paths(table):
+def test_shortest_paths_leave_only_their_last_pass(table, rows_written):
     edges = tangle(4) + chain("c", 40)
     expected = [(start, end, hops) for start, ends in distances(edges).items() for end, hops in ends.items() if hops]
-    assert sorted(rows_of(graph.shortest_paths(table(edges)))) == sorted(expected)
+    paths = graph.shortest_paths(table(edges).withColumn("hops", F.lit(1)))
+    assert sorted(rows_of(paths)) == sorted(expected)
+    assert len(rows_written) > 5 and sum(Path(path).exists() for path in rows_written) == 1
+
+
+def test_reach_through_trees_shared_nodes_and_cycles(spark, table):
+    """Many small graphs side by side, from bare trees to tangles, in which only some nodes count."""
+    rng, edges = random.Random(0), set()
+    for part in range(80):
+        pairs = [(rng.randrange(max(node - 4, 0), node), node) for node in range(1, 18)]
+        pairs += [rng.sample(range(18), 2) for _ in range(part % 5)] + [(rng.randrange(1, 18), 0)] * (part % 2)
+        edges |= {(f"{part}/{owner}", f"{part}/{node}") for owner, node in pairs}
+    reach = distances(sorted(edges))
+    counted = {node for node in sorted(reach) if rng.random() < 0.7}
+    found = {node: [hops for other, hops in reach[node].items() if hops and other in counted] for node in counted}
+    summary = reach_summary(table(sorted(edges)), spark.createDataFrame([(node,) for node in counted], "node string"))
+    assert sorted(rows_of(summary)) == sorted((node, len(hops), max(hops)) for node, hops in found.items() if hops)
+
+
+def test_dependants_along_a_long_chain_and_cycle_take_n_log_n_rows(spark, tmp_path, rows_written):
+    size = 20_000
+    edges = [*chain("chain", size), *chain("cycle", size), (f"cycle{size - 1}", "cycle0")]
+    devices = [(f"{name}{number}", *[None] * 8) for name in ("chain", "cycle") for number in range(size)]
+    found = downstream_devices(spark, write_tables(tmp_path, owns=edges, v_devices=devices)).drop("type", "model")
+    expected = [(f"chain{size - 1 - below}", 1, below, below) for below in range(1, size)]
+    expected += [(f"cycle{number}", 1, size - 1, size - 1) for number in range(size)]
+    assert sorted(rows_of(found)) == sorted(expected)
+    assert sum(rows_written.values()) < 10 * len(devices) * math.log2(size)
