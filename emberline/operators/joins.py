@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -9,9 +10,11 @@ from pyspark.sql import functions as F
 
 from emberline.operators.ordering import row_ordinal
 from emberline.operators.shaping import project_rename
-from emberline.operators.skew import skew_join, spread
+from emberline.operators.skew import skew_join
+from emberline.session import shuffle_partitions
+from emberline.sources.scratch import materialize
 
-FAN_OUT_ROWS_PER_CHUNK = 100_000
+FAN_OUT_ROWS_PER_CHUNK = 20_000
 
 
 def join_names(rows: DataFrame, customers: DataFrame, buildings: DataFrame) -> DataFrame:
@@ -52,8 +55,9 @@ def join_modes_to_models(
 
     ``row_id`` numbers the pairs from 0 by ``mode_order`` and then by the models' other columns.
     The result can be far larger than either side, so it is never numbered itself: a mode is weighted
-    by its number of models, which gives its first ``row_id``. That number also salts the join, so a
-    large building's pairs are made in chunks of even size.
+    by its number of models, which gives its first ``row_id``. That number also cuts the modes into
+    chunks of even output, one per task. The partitions of the result are thus ascending ranges of
+    ``row_id``, and sorting within them puts all pairs in order without another shuffle.
     """
     keys = list(keys)
     by_model = Window.partitionBy(*keys).orderBy(*(column for column in models.columns if column not in keys))
@@ -61,11 +65,15 @@ def join_modes_to_models(
     model_counts = models.groupBy(*keys).agg(F.count("*").alias("_models"))
 
     weighted = skew_join(modes, model_counts, keys, "left")
-    numbered = row_ordinal(weighted, mode_order, weight=F.coalesce("_models", F.lit(1)))
-    chunked = numbered.withColumn("_chunk", F.floor(F.col("row_id") / FAN_OUT_ROWS_PER_CHUNK))
+    weight = F.coalesce("_models", F.lit(1))
+    numbered = materialize(row_ordinal(weighted, mode_order, weight=weight))
+    total = numbered.agg(F.sum(weight)).first()[0] or 1
+    chunks = min(shuffle_partitions(modes.sparkSession), math.ceil(total / FAN_OUT_ROWS_PER_CHUNK))
+    chunked = numbered.withColumn("_chunk", F.expr(f"row_id div {math.ceil(total / chunks)}").cast("int"))
     chunk_keys = [*keys, "_chunk"]
     models_per_chunk = chunked.select(*chunk_keys).distinct().join(numbered_models, keys)
 
-    pairs = spread(chunked, *chunk_keys).join(models_per_chunk, chunk_keys, "left")
+    own_modes, own_models = (side.repartitionById(chunks, "_chunk") for side in (chunked, models_per_chunk))
+    pairs = own_modes.join(own_models, chunk_keys, "left")
     row_id = F.col("row_id") + F.coalesce("_model_number", F.lit(0))
     return pairs.withColumn("row_id", row_id).drop("_models", "_model_number", "_chunk")

@@ -40,30 +40,33 @@ def building_vertices(vertices: DataFrame) -> DataFrame:
     return materialize(vertex_type_filter(vertices, BUILDING).select("_id", "_key", "name"))
 
 
-def parent_lookup(devices: DataFrame, edges: DataFrame, vertices: DataFrame, buildings: DataFrame) -> DataFrame:
-    """For each ``_id`` of ``devices`` that has one, its ``parent``: a direct owner that is not a building.
+def parent_lookup(edges: DataFrame, vertices: DataFrame, buildings: DataFrame) -> DataFrame:
+    """For each ``_id`` that has one among ``edges``, its ``parent``: a direct owner that is not a building.
 
     Of several, the one with the least id is taken. An owner that matches no vertex gives a record of nulls.
     """
     building_ids = buildings.select(F.col("_id").alias("_from"))
     other_owners = skew_join(edges, building_ids, "_from", "left_anti").withColumnRenamed("_to", "_id")
-    parents = other_owners.groupBy("_id").agg(F.min("_from").alias("_from")).join(devices, "_id", "left_semi")
+    parents = other_owners.groupBy("_id").agg(F.min("_from").alias("_from"))
     details = vertices.withColumnRenamed("_id", "_from")
     described = skew_join(parents, details, "_from", "left", skewed_like=edges)
     return described.select("_id", record(PARENT_FIELDS).alias("parent"))
 
 
-def ancestor_lookup(edges: DataFrame, targets: DataFrame, max_depth: int = 2) -> DataFrame:
+def ancestor_lookup(
+    edges: DataFrame, targets: DataFrame, max_depth: int = 2, last_edges: DataFrame | None = None
+) -> DataFrame:
     """For each ``_id`` that has one, the nearest of the vertices ``targets`` at most ``max_depth`` edges above it.
 
     Returns the ``depth`` and the vertex's ``ancestor_id``, ``ancestor_key`` and ``ancestor_name``.
     Ties go to the least id. The way up may lead through any id, even one that matches no vertex.
+    Where only some vertices are wanted, ``last_edges`` are the edges into them.
     """
     details = {"depth": "depth", "_id": "ancestor_id", "_key": "ancestor_key", "name": "ancestor_name"}
     targets = targets.withColumn("depth", F.lit(0)).select("_id", record(details).alias("ancestor"))
 
-    def owned_by(owners: DataFrame) -> DataFrame:
-        below = skew_join(edges, owners.withColumnRenamed("_id", "_from"), "_from")
+    def owned_by(owners: DataFrame, through: DataFrame) -> DataFrame:
+        below = skew_join(through, owners.withColumnRenamed("_id", "_from"), "_from")
         one_deeper = F.col("ancestor").withField("depth", F.col("ancestor.depth") + 1)
         return below.select(F.col("_to").alias("_id"), one_deeper.alias("ancestor"))
 
@@ -72,5 +75,5 @@ def ancestor_lookup(edges: DataFrame, targets: DataFrame, max_depth: int = 2) ->
 
     reached = targets
     for _ in range(max_depth - 1):
-        reached = nearest(targets.unionByName(owned_by(reached)))
-    return nearest(owned_by(reached)).select("_id", "ancestor.*")
+        reached = nearest(targets.unionByName(owned_by(reached, edges)))
+    return nearest(owned_by(reached, edges if last_edges is None else last_edges)).select("_id", "ancestor.*")

@@ -77,4 +77,4 @@ def mode_report(tables: Tables, period: Period) -> DataFrame:
     models = materialize(candidate_models(tables, period).withColumn("is_total", F.lit(False)))
     pairs = join_modes_to_models(commented, models, ["is_total", *GROUP], ["is_total", *MODE])
     product = [F.when(F.col("is_total"), "").otherwise(F.col(column)).alias(column) for column in PRODUCT]
-    return pairs.select("row_id", *GROUP, "failure_types", *product, "note", "comment").orderBy("row_id")
+    return pairs.select("row_id", *GROUP, "failure_types", *product, "note", "comment").sortWithinPartitions("row_id")

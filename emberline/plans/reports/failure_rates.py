@@ -26,16 +26,12 @@ def failure_rate(
 ) -> DataFrame:
     """Deficiencies per 100 inspected devices by listed customer, building and device type.
 
-    Saves ``deficiency_raw``, ``device_raw`` and ``failure_rate``. The report is counted from the saved
-    extracts, so the sources are read once and the report agrees with its evidence.
+    Saves ``deficiency_raw``, ``device_raw`` and ``failure_rate``, all or none. The report is counted from the
+    saved extracts, so the sources are read once and the report agrees with its evidence.
     """
     tables = Tables(spark, source)
     tables.require(*INPUTS)
-    folder = ReportFolder(spark, report_dir)
-    deficiencies = folder.save("deficiency_raw", deficiency_extract(tables, period))
-    with scratch_scope(spark):
-        devices = folder.save("device_raw", device_extract(tables, period))
-    return folder.save("failure_rate", rate_report(deficiencies, devices))
+    return save_rates(ReportFolder(spark, report_dir), tables, period)
 
 
 def deficiency_raw(
@@ -57,6 +53,14 @@ def device_raw(
         return ReportFolder(spark, report_dir).save("device_raw", device_extract(tables, period))
 
 
+def save_rates(folder: ReportFolder, tables: Tables, period: Period) -> DataFrame:
+    """Publish both extracts and the report together, and return the report."""
+    with scratch_scope(folder.spark), folder.together() as save:
+        deficiencies = save("deficiency_raw", deficiency_extract(tables, period))
+        devices = save("device_raw", device_extract(tables, period))
+        return save("failure_rate", rate_report(deficiencies, devices))
+
+
 def deficiency_extract(tables: Tables, period: Period) -> DataFrame:
     """Each state of a deficiency once per slice. Rows that only cleaning makes equal all stay."""
     states = distinct_per_slice(listed_deficiencies(tables, period), *NAMES, "id", "device_type", "summary_status")

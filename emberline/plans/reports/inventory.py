@@ -19,7 +19,7 @@ from emberline.operators.summaries import pivot_count
 from emberline.plans.facts import vertices
 from emberline.sources.files import Location
 from emberline.sources.report_folder import ReportFolder
-from emberline.sources.scratch import scratch_scope
+from emberline.sources.scratch import materialize, scratch_scope
 from emberline.sources.tables import Source, Tables
 
 INPUTS = ("customer_filter", "tenants", "v_devices", "v_buildings", "owns")
@@ -64,11 +64,15 @@ def inventory_pivot(
     columns = model_columns(models)
     tables = Tables(spark, source)
     tables.require(*INPUTS)
-    folder = ReportFolder(spark, report_dir)
-    with scratch_scope(spark):
-        devices = folder.save("inventory_raw", device_list(tables, models))
-    folder.save("inventory_pivot", pivot_for_readers(devices))
-    return model_pivot(devices, columns)
+    return model_pivot(save_inventory(ReportFolder(spark, report_dir), tables, models), columns)
+
+
+def save_inventory(folder: ReportFolder, tables: Tables, models: Iterable[str]) -> DataFrame:
+    """Publish the device list and its pivot together, and return the list."""
+    with scratch_scope(folder.spark), folder.together() as save:
+        devices = save("inventory_raw", device_list(tables, models))
+        save("inventory_pivot", pivot_for_readers(devices))
+    return devices
 
 
 def device_list(tables: Tables, models: Iterable[str]) -> DataFrame:
@@ -82,8 +86,11 @@ def device_list(tables: Tables, models: Iterable[str]) -> DataFrame:
 def describe_devices(tables: Tables, devices: DataFrame) -> DataFrame:
     """The customer, parent, building and own attributes of each of ``devices`` that has a building."""
     buildings = building_vertices(vertices(tables))
-    parents = parent_lookup(devices, tables.owns, vertices(tables), buildings)
-    placed = devices.join(ancestor_lookup(tables.owns, buildings), "_id").join(parents, "_id", "left")
+    # Only the edges into these devices can be the last step of a way down to them.
+    own_edges = materialize(tables.owns.join(devices.select(F.col("_id").alias("_to")), "_to", "left_semi"))
+    parents = parent_lookup(own_edges, vertices(tables), buildings)
+    ancestors = ancestor_lookup(tables.owns, buildings, last_edges=own_edges)
+    placed = devices.join(ancestors, "_id").join(parents, "_id", "left")
     records = {
         "customer": record(CUSTOMER_FIELDS),
         "parent": default_record(F.col("parent"), PARENT_FIELDS.values()),

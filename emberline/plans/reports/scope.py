@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from emberline.functions.dates import slice_id
-from emberline.operators.filters import allowlist_filter, date_range_filter
+from emberline.operators.filters import allowlist_filter, date_range_filter, in_range_of
 from emberline.operators.joins import join_inspections, join_names
 from emberline.period import DEFICIENCY_SLICE_MONTHS, DEVICE_SLICE_MONTHS, Period
 from emberline.sources.scratch import materialize
@@ -34,7 +34,9 @@ def listed_devices(tables: Tables, period: Period) -> DataFrame:
     """
     inspections = _in_scope(tables, tables.inspections, "end_date", period, DEVICE_SLICE_MONTHS)
     narrowed = materialize(inspections.select("id", "slice_id", *NAMES))
-    return join_inspections(tables.devices.withColumnRenamed("type", "device_type"), narrowed)
+    # Inspection ids tend to grow with time, so a short period needs only a part of the device files.
+    devices = tables.devices.where(in_range_of("inspection_id", narrowed))
+    return join_inspections(devices.withColumnRenamed("type", "device_type"), narrowed)
 
 
 def distinct_per_slice(rows: DataFrame, *columns: str) -> DataFrame:

@@ -49,8 +49,8 @@ def tenant_devices(spark: SparkSession, source: Source) -> DataFrame:
 def device_parents(spark: SparkSession, source: Source) -> DataFrame:
     """The parent of each registered device that has one."""
     tables = Tables(spark, source)
-    parents = parent_lookup(tables.v_devices, tables.owns, vertices(tables), building_vertices(vertices(tables)))
-    return parents.select("_id", "parent.*")
+    parents = parent_lookup(tables.owns, vertices(tables), building_vertices(vertices(tables)))
+    return parents.join(tables.v_devices, "_id", "left_semi").select("_id", "parent.*")
 
 
 def device_buildings(spark: SparkSession, source: Source) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from contextlib import closing
 
 from pyspark.sql import DataFrameWriter, SparkSession
 
@@ -45,6 +46,27 @@ def write_new(writer: DataFrameWriter, path: str) -> None:
     _written_here.add(path)
 
 
+def mark(spark: SparkSession, path: str) -> None:
+    """Record a fact, in one step, as an empty folder."""
+    file_system, folder = _resolve(spark, path)
+    if not file_system.mkdirs(folder):
+        raise OSError(f"cannot create {path}")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that must not exist yet."""
+    file_system, hadoop_path = _resolve(spark, path)
+    with closing(file_system.create(hadoop_path, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, hadoop_path = _resolve(spark, path)
+    with closing(file_system.open(hadoop_path)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def is_finished(spark: SparkSession, path: str) -> bool:
     """Whether the write to ``path`` ran to its end."""
     return exists(spark, join(path, "_SUCCESS"))

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from emberline.sources import files
 from emberline.sources.csv_files import csv_reader, csv_writer, nested_as_json
 from emberline.sources.scratch import scratch_path
-from emberline.sources.versions import Version, add_version, checked_name, live_versions
+from emberline.sources.versions import JOINT, Version, add_version, checked_name, live_versions, publish
 
 
 class ReportFolder:
@@ -30,25 +34,38 @@ class ReportFolder:
         The replaced version is removed if this process wrote it. Those of earlier runs are never
         read again and are left to the owner's retention policy.
         """
-        path = self._table_path(name)
-        replaced = live_versions(self.spark, path)
-        if file_format == "csv":
-            rows = nested_as_json(rows)
-            writer = csv_writer(rows)
-        else:
-            writer = rows.write.format(file_format)
-        add_version(self.spark, path, writer, self.run_label)
-        for version in replaced:
-            files.discard(self.spark, version.path)
-        return self.read(name, file_format, rows.schema)
+        replaced = live_versions(self.spark, self._table_path(name))
+        saved = self._write(name, rows, file_format, self.run_label)
+        self._discard(replaced)
+        return saved
+
+    @contextmanager
+    def together(self) -> Iterator[Callable[[str, DataFrame], DataFrame]]:
+        """Give a block a function like :meth:`save`, whose tables all become current when the block ends.
+
+        If the block fails, none of them does.
+        """
+        label, replaced = f"{JOINT}{uuid4().hex[:8]}-{self.run_label}", []
+
+        def stage(name: str, rows: DataFrame) -> DataFrame:
+            replaced.extend(live_versions(self.spark, self._table_path(name)))
+            return self._write(name, rows, "parquet", label)
+
+        yield stage
+        publish(self.spark, self.path, label)
+        self._discard(replaced)
+
+    def has_own(self, name: str) -> bool:
+        """Whether the current version of a table was saved under this ``run_label``."""
+        version = self.current(name)
+        return version is not None and f"-{version.label}".endswith(f"-{self.run_label}")
 
     def read(self, name: str, file_format: str = "parquet", schema: StructType | None = None) -> DataFrame:
         """The current rows of a table. CSV columns are text unless ``schema`` says otherwise."""
         version = self.current(name)
         if version is None:
             raise FileNotFoundError(f"{self.path} has no finished table {name!r}")
-        reader = csv_reader(self.spark) if file_format == "csv" else self.spark.read.format(file_format)
-        return reader.load(version.path, schema=schema, **files.STRICT_READ)
+        return self._load(version, file_format, schema)
 
     def read_in_order(self, name: str) -> DataFrame:
         """A Parquet table in the order in which it was saved; a plain read takes the largest file first."""
@@ -63,5 +80,21 @@ class ReportFolder:
         names = files.subfolders(self.spark, self.path)
         return [name for name in names if live_versions(self.spark, files.join(self.path, name))]
 
+    def _write(self, name: str, rows: DataFrame, file_format: str, label: str) -> DataFrame:
+        if file_format == "csv":
+            rows = nested_as_json(rows)
+            writer = csv_writer(rows)
+        else:
+            writer = rows.write.format(file_format)
+        return self._load(add_version(self.spark, self._table_path(name), writer, label), file_format, rows.schema)
+
+    def _load(self, version: Version, file_format: str, schema: StructType | None) -> DataFrame:
+        reader = csv_reader(self.spark) if file_format == "csv" else self.spark.read.format(file_format)
+        return reader.load(version.path, schema=schema, **files.STRICT_READ)
+
+    def _discard(self, versions: list[Version]) -> None:
+        for version in versions:
+            files.discard(self.spark, version.path)
+
     def _table_path(self, name: str) -> str:
         return files.join(self.path, checked_name(name))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 from emberline.sources import files
 from emberline.sources.schemas import SCHEMAS
 
-# A folder that holds each table as NAME.parquet (a file or a folder), or DataFrames by table name.
-Source = files.Location | Mapping[str, DataFrame]
+# A folder that holds each table as NAME.parquet (a file or a folder), or by table name its DataFrame or such a folder.
+Source = files.Location | Mapping[str, DataFrame | files.Location]
 
 STREAM_OPTIONS = {
     # This also bounds how many copies of one row can meet in one task of a stateful step.
@@ -43,7 +44,7 @@ class Tables:
 
     def __init__(self, spark: SparkSession, source: Source) -> None:
         self.spark = spark
-        self._source = source
+        self._origins = dict(source) if isinstance(source, Mapping) else dict.fromkeys(SCHEMAS, source)
         self._opened: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -54,8 +55,8 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         """The table called ``name``. Its files are listed once, on first use."""
         if name not in self._opened:
-            if isinstance(self._source, Mapping):
-                self._opened[name] = _declared_columns(self._source[name], name)
+            if isinstance(self._origins[name], DataFrame):
+                self._opened[name] = _declared_columns(self._origins[name], name)
             else:
                 reader = self.spark.read.schema(SCHEMAS[name]).options(**files.STRICT_READ)
                 self._opened[name] = reader.parquet(self._path(name)).select(*SCHEMAS[name].names)
@@ -63,13 +64,13 @@ class Tables:
 
     def stream(self, name: str) -> DataFrame:
         """The table as a stream of its files, or the streaming DataFrame given for it."""
-        if isinstance(self._source, Mapping):
+        if isinstance(self._origins[name], DataFrame):
             return self.read(name)
         reader = self.spark.readStream.schema(SCHEMAS[name]).options(**STREAM_OPTIONS, **files.STRICT_READ)
         path = self._path(name)
         if files.is_file(self.spark, path):
             # A stream's plain path must be a folder, but a pattern may match a single file.
-            path = files.join(self._source, f"{{{name}}}.parquet")
+            path = files.join(self._origins[name], f"{{{name}}}.parquet")
         return reader.parquet(path).select(*SCHEMAS[name].names)
 
     def require(self, *names: str) -> None:
@@ -84,13 +85,33 @@ class Tables:
         if missing:
             raise MissingColumnsError(f"the input lacks {', '.join(missing)}")
 
+    def replacing(self, **tables: DataFrame) -> Tables:
+        """The same source with other rows for some tables."""
+        return Tables(self.spark, self._origins | tables)
+
+    def fingerprint(self, *names: str) -> str:
+        """A digest that changes when one of the tables does.
+
+        Files are judged by their paths, sizes and times, without being opened. A DataFrame is read through.
+        """
+        parts, paths = [], []
+        for name in sorted(names):
+            if isinstance(self._origins[name], DataFrame):
+                parts.append(checksum(self.read(name)))
+            else:
+                paths.append(self._path(name))
+        if paths:
+            listed = self.spark.read.format("binaryFile").load(paths, recursiveFileLookup=True)
+            parts.append(checksum(listed.drop("content").coalesce(self.spark.sparkContext.defaultParallelism)))
+        return hashlib.sha256(repr(parts).encode()).hexdigest()[:16]
+
     def _stored_columns(self, name: str) -> list[str]:
-        if isinstance(self._source, Mapping):
-            return self._source[name].columns
+        if isinstance(self._origins[name], DataFrame):
+            return self._origins[name].columns
         return self.spark.read.parquet(self._path(name)).columns
 
     def _path(self, name: str) -> str:
-        return files.join(self._source, f"{name}.parquet")
+        return files.join(self._origins[name], f"{name}.parquet")
 
 
 def folder_source(spark: SparkSession, folder: files.Location) -> dict[str, DataFrame]:
@@ -101,5 +122,13 @@ def folder_source(spark: SparkSession, folder: files.Location) -> dict[str, Data
     return {name: tables.read(name) for name in present}
 
 
+def checksum(rows: DataFrame) -> int:
+    """A 64-bit number that depends on the rows and on how often each occurs, but not on their order."""
+    # The hash skips nulls, so it is told where they are.
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    (total,) = rows.agg(F.sum(row_hash.cast("decimal(38,0)"))).first()
+    return int(total or 0) % 2**64
+
+
 def _declared_columns(rows: DataFrame, name: str) -> DataFrame:
     return rows.select(*(F.col(field.name).cast(field.dataType).alias(field.name) for field in SCHEMAS[name]))

@@ -2,7 +2,8 @@
 
 Every write goes to a new subfolder ``NUMBER.LABEL``, so one that fails leaves the earlier ones as
 they were. A write whose label starts with ``batch-`` adds to those before it; any other replaces
-them. One process at a time may write.
+them. One whose label starts with ``joint-`` belongs with writes to neighbouring tables, and counts only
+once ``../_published/LABEL`` exists. One process at a time may write.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrameWriter, SparkSession
 from emberline.sources import files
 
 BATCH = "batch-"
+JOINT = "joint-"
 
 _NAME = r"[A-Za-z0-9][A-Za-z0-9_-]*"
 
@@ -41,11 +43,16 @@ def add_version(spark: SparkSession, path: files.Location, writer: DataFrameWrit
     return version
 
 
+def publish(spark: SparkSession, folder: files.Location, label: str) -> None:
+    """Let the joint writes of this label count, in all the tables of ``folder`` at once."""
+    files.mark(spark, files.join(folder, "_published", label))
+
+
 def live_versions(spark: SparkSession, path: files.Location) -> list[Version]:
     """The finished writes that make up the table now, oldest first."""
     live: list[Version] = []
     for version in reversed(_versions(spark, path)):
-        if files.is_finished(spark, version.path):
+        if files.is_finished(spark, version.path) and _is_published(spark, path, version):
             live.insert(0, version)
             if not version.label.startswith(BATCH):
                 break
@@ -62,6 +69,10 @@ def superseded_versions(spark: SparkSession, path: files.Location) -> Iterator[V
             yield from superseded_versions(spark, files.join(path, name))
 
 
+def _is_published(spark: SparkSession, path: files.Location, version: Version) -> bool:
+    return not version.label.startswith(JOINT) or files.exists(spark, files.join(path, "..", "_published", version.label))
+
+
 def _versions(spark: SparkSession, path: files.Location) -> list[Version]:
     matches = (re.fullmatch(rf"([0-9]{{6,}})\.({_NAME})", name) for name in files.subfolders(spark, path))
     return sorted(Version(int(match[1]), match[2], files.join(path, match[0])) for match in matches if match)

@@ -67,7 +67,7 @@ def rival_owners(spark, tmp_path):
 
 def test_parent_is_the_least_owner_that_is_no_building(rival_owners):
     everything = vertices(rival_owners)
-    parents = parent_lookup(rival_owners.v_devices, rival_owners.owns, everything, building_vertices(everything))
+    parents = parent_lookup(rival_owners.owns, everything, building_vertices(everything))
     found = dict(rows_of(parents.select("_id", "parent.parent_device_id")))
     assert found == {"d/a": "x", "d/b": None, "d/c": "x", "d/e": "f", "d/f": "e", "d/deep": "a"}
 

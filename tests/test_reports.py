@@ -8,19 +8,19 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from emberline.operators import joins
-from emberline.period import Period
+from emberline.period import DEFAULT_PERIOD, Period
 from emberline.plans.quality.values import created_text_check
-from emberline.plans.reports import failure_modes, sql
+from emberline.plans.reports import failure_modes, inventory, sql
 from emberline.plans.reports.bundle import run_reports
 from emberline.plans.reports.failure_modes import failure_mode
-from emberline.plans.reports.failure_rates import failure_rate
+from emberline.plans.reports.failure_rates import device_extract, failure_rate
 from emberline.plans.reports.inventory import inventory_pivot, inventory_raw
 from emberline.plans.steps.counting import ordered_mode_counts
 from emberline.plans.steps.sql import ORDERED_MODE_COUNTS
 from emberline.sources.report_folder import ReportFolder
 from emberline.sources.schemas import SCHEMAS
-from emberline.sources.tables import MissingColumnsError
-from tests.comparison import assert_matches_sql, query, rows_of
+from emberline.sources.tables import MissingColumnsError, Tables
+from tests.comparison import assert_matches_sql, plan_of, query, rows_of
 from tests.fleets import add_file, worked_example, write_tables
 
 
@@ -185,6 +185,67 @@ def test_only_an_unfinished_run_with_the_same_settings_is_resumed(spark, example
     assert run(jobs=["inventory", "failure_rate"], models=["P"]) == 3
 
 
+def test_a_finished_run_is_never_taken_for_an_unfinished_one(spark, example, folder):
+    run_reports(spark, example, folder.path)
+    run_reports(spark, example, folder.path, jobs=["inventory"])
+    add_file(example, "deficiencies", [(8, 1, 10, "Battery", "d8", "open", datetime(2020, 1, 1))])
+    run_reports(spark, example, folder.path)
+    assert len(saved(folder, "deficiency_raw")) == 6
+
+
+def test_changed_input_starts_a_new_run_in_place_of_a_stopped_one(spark, example, folder):
+    def deficiencies_of(*names):
+        listed = spark.createDataFrame([(name,) for name in names], SCHEMAS["customer_filter"])
+        source = dict.fromkeys(SCHEMAS, example) | {"customer_filter": listed}
+        run_reports(spark, source, folder.path, stop_after="failure_rate")
+        return folder.current("deficiency_raw").number, len(saved(folder, "deficiency_raw"))
+
+    assert [deficiencies_of("Acme"), deficiencies_of("Acme"), deficiencies_of("Other")] == [(1, 5), (1, 5), (2, 1)]
+    add_file(example, "deficiencies", [(8, 2, 11, "Battery", "d8", "open", datetime(2020, 1, 1))])
+    assert deficiencies_of("Other") == (3, 2)
+
+
+def test_a_failed_rerun_leaves_all_the_old_tables_current(spark, example, folder):
+    failure_rate(spark, example, report_dir=folder.path)
+    before = {name: saved(folder, name) for name in folder.table_names()}
+    add_file(example, "deficiencies", [(8, 1, 10, "Battery", "d8", "open", datetime(2020, 1, 1))])
+    # A made-up damaged file.
+    add_file(example, "devices", []).write_bytes(b"not a Parquet file")
+    with pytest.raises((Py4JJavaError, PySparkException)):
+        failure_rate(spark, example, report_dir=folder.path)
+    assert {name: saved(folder, name) for name in folder.table_names()} == before
+
+
+def test_the_register_may_have_a_customer_list_of_its_own(spark, tmp_path, folder):
+    tables = write_tables(tmp_path / "input", **worked_example() | {"tenants": [("1", "ACME Inc.")]})
+    own_list = spark.createDataFrame([("ACME Inc.",)], SCHEMAS["customer_filter"])
+    run_reports(spark, tables, folder.path, jobs=["failure_rate", "inventory"], register_customers=own_list)
+    assert (len(saved(folder, "deficiency_raw")), len(saved(folder, "inventory_raw"))) == (5, 3)
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_the_fanned_out_failure_modes_are_not_shuffled(spark, awkward, configure, monkeypatch, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    monkeypatch.setattr(joins, "FAN_OUT_ROWS_PER_CHUNK", 5)
+    report = failure_modes.mode_report(Tables(spark, awkward), DEFAULT_PERIOD)
+    assert "Exchange" not in plan_of(report).partition("Join")[0]
+    row_ids = [row.row_id for row in report.collect()]
+    assert len(row_ids) > 20 and row_ids == list(range(len(row_ids)))
+
+
+def test_a_short_period_reads_only_a_range_of_the_devices(spark, example, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    plan = plan_of(device_extract(Tables(spark, example), Period(date(2020, 6, 1), date(2020, 7, 1))))
+    assert "GreaterThanOrEqual(inspection_id,101), LessThanOrEqual(inspection_id,101)" in plan
+
+
+def test_the_inventory_places_only_the_chosen_devices(spark, example, monkeypatch):
+    placed, lookup = [], inventory.ancestor_lookup
+    monkeypatch.setattr(inventory, "ancestor_lookup", lambda *a, **b: placed.append(lookup(*a, **b)) or placed[0])
+    inventory.device_list(Tables(spark, example), ["P"])
+    assert rows_of(placed[0].select("_id")) == [("d/a",)]
+
+
 def test_unreadable_creation_times_are_quarantined(spark, awkward, folder):
     graded = created_text_check(spark, awkward, report_dir=folder.path)
     bad = rows_of(graded.where("verdict = 'bad'").select("_id", "created"))
