@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.sources.keyed_table import KeyedTable
+from emberline.sources.tables import checksum
 
 
 class Store(Protocol):
@@ -26,23 +27,22 @@ def backfill(
 ) -> None:
     """Merge all of ``history``, cut at ascending values of ``column``, and skip the batches that are done.
 
-    A batch is named after a checksum of its rows and of the ``lookup`` table that the store joins them to,
-    so one that has changed since is merged again. The newest batch goes first, which makes recent data
-    usable soonest. Nulls join the oldest.
+    A batch is named after its bounds and a checksum of its rows, so one that has changed since is merged
+    again. If the store joins the rows to a ``lookup`` table on ``column``, the checksum also covers the rows
+    that they match. The newest batch goes first, which makes recent data usable soonest. Nulls join the oldest.
     """
     value, value_type = F.col(column), history.schema[column].dataType
-    lookup_checksum = 0 if lookup is None else _checksum(lookup)
     for start, end in reversed(list(pairwise(["start", *map(str, cuts), "end"]))):
-        batch = history
+        in_batch = F.lit(True)
         if start != "start":
-            batch = batch.where(value >= F.lit(start).cast(value_type))
+            in_batch &= value >= F.lit(start).cast(value_type)
         if end != "end":
-            batch = batch.where(value.isNull() | (value < F.lit(end).cast(value_type)))
-        batch_name = f"{start}_{end}_{_checksum(batch) ^ lookup_checksum:016x}"
+            in_batch &= value.isNull() | (value < F.lit(end).cast(value_type))
+        batch = history.where(in_batch)
+        digest = checksum(batch)
+        if lookup is not None:
+            digest ^= checksum(lookup.where(in_batch).join(batch.select(column).distinct(), column, "left_semi"))
+        batch_name = f"{start}_{end}_{digest:016x}"
         if not store.table.has_batch(batch_name):
             store.merge(batch, batch_name)
-
-
-def _checksum(rows: DataFrame) -> int:
-    (total,) = rows.agg(F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()
-    return int(total or 0) % 2**64
+        store.table.remember(batch_name)

@@ -40,6 +40,23 @@ class DeviceRegister:
             latest = (F.max(name).alias(name) for name in ["last_seen", *ATTRIBUTES])
             self.table.upsert(by_device.agg(F.min("first_seen").alias("first_seen"), *latest), batch_name)
 
+    def cuts(self, batches: int) -> list[int]:
+        """The inspection ids at which batches meet. Stored cuts never move.
+
+        The last batch is open-ended. It is cut into ``batches`` at first, and again whenever it has come to
+        span more ids than all the batches before it.
+        """
+        spark, path = self.table.spark, files.join(self.table.path, "_cuts")
+        cuts = sorted(map(int, files.subfolders(spark, path)))
+        least, greatest = self.inspections.agg(F.min("id"), F.max("id")).first()
+        start = max(cuts, default=least)
+        if least is not None and greatest - start > max(start - least, 0):
+            start = max(start, least)
+            for step in range(1, batches):
+                cuts.append(start + (greatest + 1 - start) * step // batches)
+                files.mark(spark, files.join(path, str(cuts[-1])))
+        return sorted(set(cuts))
+
     def read(self) -> DataFrame:
         """The register with plain attribute values."""
         return self.table.read().withColumns({name: F.col(name)["value"] for name in ATTRIBUTES})
@@ -51,13 +68,13 @@ def device_register_merge(
     """A stored register with each device's first and last sighting and its latest known attributes.
 
     The source, be it the whole history or a later delivery, is merged in batches into ``state_dir``.
-    A batch is a range of inspection ids, so it reads and shuffles only its own part of the devices.
+    A batch is a range of inspection ids, so it reads and shuffles only its own part of the devices. The
+    ranges stay the same from run to run, and only those whose sightings have changed are merged again.
     """
     tables = Tables(spark, source)
-    least, greatest = tables.inspections.agg(F.zeroifnull(F.min("id")), F.zeroifnull(F.max("id"))).first()
-    cuts = [least + (greatest + 1 - least) * step // batches for step in range(1, batches)]
     register = DeviceRegister(spark, state_dir or scratch_path(spark, "state"), tables.inspections)
-    backfill(register, tables.devices, "inspection_id", cuts, lookup=tables.inspections)
+    inspections = tables.inspections.withColumnRenamed("id", "inspection_id")
+    backfill(register, tables.devices, "inspection_id", register.cuts(batches), lookup=inspections)
     return register.read()
 
 

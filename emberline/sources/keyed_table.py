@@ -3,24 +3,32 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from emberline.operators.filters import in_range_of
 from emberline.operators.shaping import union_all
 from emberline.operators.skew import skew_join
 from emberline.sources import files
-from emberline.sources.versions import BATCH, Version, add_version, live_versions, superseded_versions
+from emberline.sources.versions import BATCH, Version, add_version, checked_name, live_versions, superseded_versions
+
+BUCKETS = 2**14
+PAGE_ROWS = 2000
+
+# A scan is given at most this many ranges of buckets to read.
+_MAX_BUCKET_RANGES = 32
 
 
 class KeyedTable:
     """Parquet rows in which each batch replaces all earlier rows of the keys that it holds.
 
     A batch writes only its own rows, and counts only once it is complete. Every ``compact_after``
-    batches the table is rewritten as one sorted snapshot, which keeps reads short. The keys are the first
-    columns, and never null.
+    batches the table is rewritten as one snapshot, which keeps reads short. Keys are never null.
+
+    Files are sorted by a hash bucket of the first key, and then by the keys. A read for some keys names
+    their buckets to the scan, which skips all other row groups and pages by Parquet's own indexes.
     """
 
     def __init__(
@@ -33,18 +41,18 @@ class KeyedTable:
     ) -> None:
         self.spark = spark
         self.path = path
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
         self.keys = list(keys)
         self.compact_after = compact_after
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; given ``matching``, a table of key columns, only those that agree with a row of it."""
+        """The current rows; given ``matching``, a table of leading key columns, those that agree with a row of it."""
         versions = [self._rows_of(version) for version in live_versions(self.spark, self.path)]
         if not versions:
             return self._typed(self.spark.range(0).select(*(F.lit(None).alias(name) for name in self.schema.names)))
         if matching is not None:
-            in_range = in_range_of(matching.columns[0], matching)
-            versions = [rows.where(in_range) for rows in versions]
+            in_buckets = _covering(matching.agg(F.sort_array(F.collect_set(self._bucket()))).first()[0])
+            versions = [rows.where(in_buckets) for rows in versions]
         stored = rows = union_all(versions)
         if matching is not None:
             rows = skew_join(rows, matching.distinct(), matching.columns)
@@ -61,26 +69,51 @@ class KeyedTable:
         Doing so twice is harmless.
         """
         if len(live_versions(self.spark, self.path)) > self.compact_after:
-            self._compact()
-        return self._rows_of(self._add(rows, BATCH + batch_name)).drop("_version")
+            self.replace(self.read())
+        return self._rows_of(self._add(self._typed(rows), BATCH + batch_name)).select(*self.schema.names)
 
-    def has_batch(self, batch_name: str) -> bool:
-        """Whether a batch of this name has been stored since the last snapshot."""
-        return any(version.label == BATCH + batch_name for version in live_versions(self.spark, self.path))
-
-    def _compact(self) -> None:
-        # The versions folded in now may still have readers, so they go at the next compaction.
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table, with each file holding one range of buckets."""
+        # The versions replaced now may still have readers, so they go the next time.
         superseded = list(superseded_versions(self.spark, self.path))
-        self._add(self.read().orderBy(*self.schema.names), "snapshot")
+        self._add(self._typed(rows).repartitionByRange(self._bucket(), *self.keys), "snapshot")
         for version in superseded:
             files.discard(self.spark, version.path)
 
+    def has_batch(self, batch_name: str) -> bool:
+        """Whether a batch of this name has been stored since the last snapshot, or is remembered."""
+        labels = [version.label for version in live_versions(self.spark, self.path)]
+        return BATCH + batch_name in labels or files.exists(self.spark, self._record_of(batch_name))
+
+    def remember(self, batch_name: str) -> None:
+        """Keep the name of a stored batch beyond the next snapshot."""
+        files.mark(self.spark, self._record_of(batch_name))
+
+    def _record_of(self, batch_name: str) -> str:
+        return files.join(self.path, "_batches", checked_name(BATCH + batch_name))
+
     def _add(self, rows: DataFrame, label: str) -> Version:
-        return add_version(self.spark, self.path, self._typed(rows).write.format("parquet"), label)
+        ordered = rows.withColumn("_bucket", self._bucket()).sortWithinPartitions("_bucket", *self.keys)
+        writer = ordered.write.format("parquet").option("parquet.page.row.count.limit", PAGE_ROWS)
+        return add_version(self.spark, self.path, writer, label)
+
+    def _bucket(self) -> Column:
+        first_key = self.schema[self.keys[0]]
+        return F.pmod(F.xxhash64(F.col(first_key.name).cast(first_key.dataType)), F.lit(BUCKETS)).cast("int")
 
     def _typed(self, rows: DataFrame) -> DataFrame:
         return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
 
     def _rows_of(self, version: Version) -> DataFrame:
-        rows = self.spark.read.schema(self.schema).options(**files.STRICT_READ).parquet(version.path)
+        schema = StructType(list(self.schema)).add("_bucket", "integer")
+        rows = self.spark.read.schema(schema).options(**files.STRICT_READ).parquet(version.path)
         return rows.withColumn("_version", F.lit(version.number))
+
+
+def _covering(buckets: list[int]) -> Column:
+    """A filter for ascending ``buckets`` that leaves out the widest gaps between them."""
+    widest = sorted(pairwise(buckets), key=lambda gap: gap[0] - gap[1])[: _MAX_BUCKET_RANGES - 1]
+    ends = sorted([*buckets[:1], *(end for gap in widest for end in gap), *buckets[-1:]])
+    ranges = [f"(_bucket >= {low} AND _bucket <= {high})" for low, high in zip(ends[::2], ends[1::2])]
+    # Files that were written without buckets are always read.
+    return F.expr(" OR ".join(["_bucket IS NULL", *ranges]))

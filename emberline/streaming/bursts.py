@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberline.functions.dates import calendar_date
-from emberline.operators.filters import without_nulls
+from emberline.operators.filters import in_range_of, without_nulls
 from emberline.operators.shaping import union_all
 from emberline.operators.skew import skew_join
 from emberline.sources.files import Location
@@ -16,7 +16,7 @@ from emberline.sources.scratch import materialize
 from emberline.sources.tables import Source, Tables
 from emberline.streaming.runner import StreamJob
 
-UPDATE = ["building_id", "id", "last_updated_at"]
+UPDATE = ["building_id", "last_updated_at", "id"]
 EPISODE = ["building_id", "first_update", "last_update"]
 
 # The longest pause inside an episode. As it exceeds a day, one day's updates always share an episode.
@@ -35,7 +35,7 @@ def stream_deficiency_bursts(
 
     Without a watermark, Spark's session windows would emit all sessions in every batch and keep a
     building in one task. Here a batch is merged into the stored episodes, which a late row may join,
-    and only the episodes that it touches are recounted.
+    and only the episodes that it touches are recounted, from the stored updates of their buildings and dates.
     """
     job = StreamJob(spark, "deficiency_bursts", state_dir, every)
     rows = without_nulls(Tables(spark, source).stream("deficiencies").select(*UPDATE))
@@ -49,8 +49,10 @@ def stream_deficiency_bursts(
     def update_episodes(batch: DataFrame, batch_name: str) -> None:
         arrived = updates.upsert(batch.distinct(), batch_name)
         merged = materialize(_merge(episodes.read(matching=arrived.select("building_id")), arrived))
-        touched = F.col("deficiency_count").isNull()
-        episodes.upsert(merged.where(~touched).unionByName(_recount(merged.where(touched), updates.read())), batch_name)
+        touched = merged.where(F.col("deficiency_count").isNull())
+        in_span = in_range_of("last_updated_at", touched.select(F.explode(F.array("first_update", "last_update"))))
+        recounted = _recount(touched, updates.read(matching=touched.select("building_id")).where(in_span))
+        episodes.upsert(without_nulls(merged, "deficiency_count").unionByName(recounted), batch_name)
 
     job.for_each_batch(rows, update_episodes)
     return episodes.read().where(F.col("deficiency_count") >= min_deficiencies)

@@ -11,9 +11,9 @@ from emberline.functions.rates import per_hundred
 from emberline.functions.status import ends_closed, is_closed
 from emberline.functions.text import text_key
 from emberline.operators.filters import without_nulls
-from emberline.plans.facts import SITE, sightings
+from emberline.plans.facts import sightings
 from emberline.sources.files import Location
-from emberline.sources.scratch import materialize, scratch_scope
+from emberline.sources.scratch import materialize
 from emberline.sources.tables import Source, Tables
 from emberline.streaming.runner import StreamJob
 
@@ -21,6 +21,7 @@ RATE_COLUMNS = (
     "tenant_id bigint, building_id bigint, device_type string, "
     "failure_count bigint, device_count bigint, failure_rate double"
 )
+DEVICE_COUNT_COLUMNS = "building_id bigint, tenant_id bigint, device_type string, device_count bigint"
 OPEN_COUNT_COLUMNS = "building_id bigint, open_count bigint, closed_count bigint, last_update timestamp_ntz"
 
 
@@ -29,29 +30,36 @@ def stream_failure_rate(
 ) -> DataFrame:
     """Keep the failure rates by site and device type current as deficiencies arrive.
 
-    The devices are counted whenever the job starts, and stored rates whose base has moved are corrected.
+    If the devices have changed when the job starts, they are counted and stored, and the rates whose base has
+    moved are corrected. A batch reads only the counts of its own buildings.
     """
     tables = Tables(spark, source)
     job = StreamJob(spark, "failure_rate", state_dir, every)
-    keys = [*SITE, "device_type"]
+    keys = ["building_id", "tenant_id", "device_type"]
     rates = job.table("rates", RATE_COLUMNS, keys)
+    device_counts = job.table("device_counts", DEVICE_COUNT_COLUMNS, keys)
     complete = without_nulls(tables.stream("deficiencies").select(*keys, "id"))
     deficiencies = complete.withColumn("device_type", normalize_type_rate("device_type")).dropDuplicates()
     failure_counts = deficiencies.groupBy(*keys).agg(F.count("*").alias("failure_count"))
 
-    with scratch_scope(spark):
-        devices = sightings(tables, *keys, "id").groupBy(*keys)
-        device_counts = materialize(devices.agg(F.count_distinct("id").alias("device_count")))
-
-        def rated(groups: DataFrame) -> DataFrame:
-            counts = groups.join(device_counts, keys, "left").fillna(0, ["device_count"])
-            return counts.withColumn("failure_rate", per_hundred("failure_count", "device_count"))
+    def rated(groups: DataFrame, bases: DataFrame) -> DataFrame:
+        counts = groups.join(bases, keys, "left").fillna(0, ["device_count"])
+        return counts.withColumn("failure_rate", per_hundred("failure_count", "device_count"))
 
-        stored = rated(rates.read().withColumnRenamed("device_count", "old_device_count"))
+    def count_devices() -> None:
+        devices = sightings(tables, *keys, "id").groupBy(*keys)
+        device_counts.replace(devices.agg(F.count_distinct("id").alias("device_count")))
+        stored = rated(rates.read().withColumnRenamed("device_count", "old_device_count"), device_counts.read())
         outdated = stored.where(F.col("device_count") != F.col("old_device_count"))
         if not outdated.isEmpty():
             rates.upsert(outdated, "devices")
-        job.for_each_batch(failure_counts, lambda changed, batch_name: rates.upsert(rated(changed), batch_name))
+
+    def update_rates(changed: DataFrame, batch_name: str) -> None:
+        changed = materialize(changed)
+        rates.upsert(rated(changed, device_counts.read(matching=changed.select(*keys))), batch_name)
+
+    job.when_changed(tables.fingerprint("devices", "inspections"), count_devices)
+    job.for_each_batch(failure_counts, update_rates)
     return rates.read()
 
 

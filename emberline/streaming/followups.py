@@ -9,35 +9,62 @@ from pyspark.sql import functions as F
 
 from emberline.functions.dates import calendar_date
 from emberline.operators.filters import without_nulls
+from emberline.operators.shaping import union_all
+from emberline.operators.skew import skew_join, spread
 from emberline.sources.files import Location
+from emberline.sources.scratch import materialize
 from emberline.sources.tables import Source, Tables
 from emberline.streaming.runner import StreamJob
 
 FOLLOW_UP_DAYS = 7
 
+MATCH = ["inspection_id", "deficiency_id", "last_updated_at"]
+
 
 def stream_inspection_followups(
     spark: SparkSession, source: Source, *, state_dir: Location | None = None, every: str | None = None
 ) -> DataFrame:
     """Match inspections with their building's deficiency updates of the next week, whichever arrives first.
 
-    The streams are joined on the building and a seven-day bucket, of which an inspection's week touches
-    two. That splits a large building's state over time, and compares only rows that lie close together.
+    Both sides are stored by *slot*: a building and a seven-day stretch, of which an inspection's week touches
+    two. Each batch meets the stored rows of its own slots. Spark's stream-stream join would keep a slot in
+    one task, whereas here the updates of a busy one are spread over all of them.
     """
     tables = Tables(spark, source)
-    inspections = tables.stream("inspections").select(F.col("id").alias("inspection_id"), "building_id", "end_date")
-    updates = tables.stream("deficiencies").select(F.col("id").alias("deficiency_id"), "building_id", "last_updated_at")
-    both_buckets = F.explode(F.array(_bucket("end_date"), _bucket("end_date") + 1))
-    inspections = without_nulls(inspections).dropDuplicates(["inspection_id"]).withColumn("bucket", both_buckets)
-    updates = without_nulls(updates).dropDuplicates().withColumn("bucket", _bucket("last_updated_at"))
+    inspections = without_nulls(tables.stream("inspections"), "building_id", "end_date").select(
+        F.col("id").alias("inspection_id"),
+        "building_id",
+        "end_date",
+        F.explode(F.array(_slot("end_date"), _slot("end_date", later=1))).alias("slot"),
+    )
+    updates = without_nulls(tables.stream("deficiencies"), "building_id", "last_updated_at").select(
+        F.col("id").alias("deficiency_id"), "last_updated_at", _slot("last_updated_at").alias("slot")
+    )
+    arrivals = union_all([inspections, updates])
+    job = StreamJob(spark, "inspection_followups", state_dir, every)
+    stored_inspections = job.table("inspections", inspections.schema, ["slot", "inspection_id"])
+    stored_updates = job.table("updates", updates.schema, ["slot", "deficiency_id", "last_updated_at"])
+    matches = job.table("matches", arrivals.select(*MATCH, "building_id", "end_date").schema, MATCH)
+
+    def add_matches(batch: DataFrame, batch_name: str) -> None:
+        batch = materialize(batch.distinct())
+        new_inspections = stored_inspections.upsert(without_nulls(batch, "inspection_id"), batch_name)
+        new_updates = without_nulls(batch, "deficiency_id").select(*updates.columns)
+        with_new = _matches(new_updates, stored_inspections.read(matching=new_updates.select("slot")))
+        with_earlier = _matches(stored_updates.read(matching=new_inspections.select("slot")), new_inspections)
+        matches.upsert(with_new.unionByName(with_earlier).distinct(), batch_name)
+        stored_updates.upsert(new_updates, batch_name)
 
+    job.for_each_batch(arrivals, add_matches)
+    return matches.read()
+
+
+def _matches(updates: DataFrame, inspections: DataFrame) -> DataFrame:
     updated, inspected = F.col("last_updated_at"), F.col("end_date")
-    in_week = (updated >= inspected) & (updated < inspected + F.lit(timedelta(days=FOLLOW_UP_DAYS)))
-    joined = inspections.join(updates, ["building_id", "bucket"]).where(in_week)
-    matches = joined.select("inspection_id", "deficiency_id", "last_updated_at", "building_id", "end_date")
-    job = StreamJob(spark, "inspection_followups", state_dir, every)
-    return job.append(matches, "matches")
+    pairs = skew_join(spread(updates, *MATCH[1:]), inspections, "slot", skewed_like=updates)
+    return pairs.where((updated >= inspected) & (updated < inspected + F.lit(timedelta(days=FOLLOW_UP_DAYS))))
 
 
-def _bucket(time_column: str) -> Column:
-    return F.floor(F.unix_date(calendar_date(time_column)) / FOLLOW_UP_DAYS)
+def _slot(time_column: str, later: int = 0) -> Column:
+    stretch = F.floor(F.unix_date(calendar_date(time_column)) / FOLLOW_UP_DAYS) + later
+    return F.struct("building_id", stretch.alias("stretch"))

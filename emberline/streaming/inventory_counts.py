@@ -13,11 +13,12 @@ from emberline.operators.ownership import BUILDING, ancestor_lookup
 from emberline.operators.summaries import group_count
 from emberline.plans.reports.inventory import DEFAULT_MODELS
 from emberline.sources.files import Location
-from emberline.sources.scratch import materialize, scratch_scope
+from emberline.sources.scratch import materialize
 from emberline.sources.tables import Source, Tables
 from emberline.streaming.runner import StreamJob
 
-KEYS = ["tenant_key", "building_id", "model", "year"]
+KEYS = ["building_id", "tenant_key", "model", "year"]
+COUNT_COLUMNS = "tenant_key string, building_id string, model string, year int, device_count bigint, last_batch string"
 
 
 def stream_inventory_counts(
@@ -30,17 +31,28 @@ def stream_inventory_counts(
 ) -> DataFrame:
     """Keep device counts by customer, building, model and year current as devices are registered.
 
-    The ownership graph is walked once when the job starts, and not once for every batch. A device
-    is placed by the graph as it stood then, so its edges must be there before it arrives.
+    The ownership graph is walked when the job starts, if it has changed, and a batch looks up only its own
+    devices. A device is placed by the graph as it stood then, so its edges must be there before it arrives.
     """
     tables = Tables(spark, source)
     job = StreamJob(spark, "inventory_counts", state_dir, every)
-    with scratch_scope(spark):
+    buildings = job.table("buildings", "_id string, building_id string", ["_id"])
+    counts = job.table("counts", COUNT_COLUMNS, KEYS)
+
+    def walk_graph() -> None:
         nearest = ancestor_lookup(tables.owns, vertex_type_filter(tables.v_buildings, BUILDING))
-        buildings = materialize(nearest.select("_id", F.col("ancestor_key").alias("building_id")))
-        devices = model_filter(tables.stream("v_devices"), models).withColumn("year", creation_year("created"))
-        placed = drop_unresolved(devices.join(buildings, "_id"), ["tenant_key", "building_id"])
-        changed = group_count(placed, KEYS, "instance_id", "device_count")
-        counts = job.table("counts", changed.schema, KEYS)
-        job.for_each_batch(changed, counts.upsert)
-    return counts.read()
+        buildings.replace(nearest.withColumnRenamed("ancestor_key", "building_id"))
+
+    def add_devices(batch: DataFrame, batch_name: str) -> None:
+        placed = batch.join(buildings.read(matching=batch.select("_id")), "_id")
+        added = materialize(group_count(drop_unresolved(placed, KEYS[:2]), KEYS, "instance_id", "added"))
+        # A count remembers the batch that last raised it, so a batch that is repeated after a stop adds nothing.
+        due = added.join(counts.read(matching=added.select(*KEYS)), KEYS, "left")
+        due = due.where(~F.col("last_batch").eqNullSafe(batch_name))
+        raised = {"device_count": F.zeroifnull("device_count") + F.col("added"), "last_batch": F.lit(batch_name)}
+        counts.upsert(due.withColumns(raised), batch_name)
+
+    job.when_changed(tables.fingerprint("owns", "v_buildings"), walk_graph)
+    devices = model_filter(tables.stream("v_devices"), models).withColumn("year", creation_year("created"))
+    job.for_each_batch(devices.select("_id", *KEYS[1:], "instance_id"), add_devices)
+    return counts.read().drop("last_batch")

@@ -6,12 +6,12 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from emberline.session import SHUFFLE_PARTITIONS, shuffle_partitions
 from emberline.sources import files
 from emberline.sources.keyed_table import KeyedTable
+from emberline.sources.runs import RunLog
 from emberline.sources.scratch import scratch_path, scratch_scope
 
 # They apply only where the session has not chosen otherwise.
@@ -28,7 +28,7 @@ class StreamJob:
     """The checkpoint and the tables of one streaming job, under ``STATE_DIR/NAME``.
 
     After a stop, Spark repeats the unfinished micro-batch from its checkpoint. All writes replace rows
-    by key or go through Spark's own file log, so the repeat neither loses nor doubles anything.
+    by key, so the repeat neither loses nor doubles anything.
     """
 
     def __init__(self, spark: SparkSession, name: str, state_dir: files.Location | None, every: str | None) -> None:
@@ -40,6 +40,15 @@ class StreamJob:
         """One of the job's stored tables."""
         return KeyedTable(self.spark, files.join(self.home, name), schema, keys)
 
+    def when_changed(self, fingerprint: str, prepare: Callable[[], None]) -> None:
+        """Call ``prepare``, unless it last ran to its end on static tables with this ``fingerprint``."""
+        log = RunLog(self.spark, files.join(self.home, "_static"))
+        if not log.is_up_to_date(fingerprint):
+            run = log.begin(fingerprint)
+            with scratch_scope(self.spark):
+                prepare()
+            log.complete(run)
+
     def for_each_batch(self, updates: DataFrame, apply: Callable[[DataFrame, str], object]) -> None:
         """Call ``apply`` with the new or changed rows of each micro-batch and the batch's name."""
 
@@ -47,15 +56,7 @@ class StreamJob:
             with scratch_scope(self.spark):
                 apply(batch, str(batch_id))
 
-        self._run(updates.writeStream.outputMode("update").foreachBatch(apply_batch))
-
-    def append(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the stream's rows to a Parquet table, exactly once, and return the table."""
-        path = files.join(self.home, name)
-        self._run(rows.writeStream.outputMode("append").format("parquet").option("path", path))
-        return self.spark.read.schema(rows.schema).parquet(path)
-
-    def _run(self, writer: DataStreamWriter) -> None:
+        writer = updates.writeStream.outputMode("update").foreachBatch(apply_batch)
         writer = writer.option("checkpointLocation", files.join(self.home, "checkpoint")).trigger(**self.trigger)
         with _state_settings(self.spark):
             query = writer.start()

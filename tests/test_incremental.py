@@ -94,6 +94,29 @@ def test_a_later_run_merges_what_the_source_has_gained(spark, tmp_path):
     assert registered() == [(1, "AO"), (2, None)]
 
 
+def test_a_small_delivery_merges_only_its_own_batch(spark, tmp_path, monkeypatch):
+    seen, state, merged, merge = datetime(2020, 1, 1), tmp_path / "state", [], DeviceRegister.merge
+    tables = write_tables(
+        tmp_path / "input",
+        inspections=[(number, 1, 10, seen) for number in range(90)],
+        devices=[(number, number // 10, "horns", None, None) for number in range(900)],
+    )
+    monkeypatch.setattr(DeviceRegister, "merge", lambda *call: merged.append(call[1].count()) or merge(*call))
+
+    def rows_merged():
+        merged.clear()
+        device_register_merge(spark, tables, state_dir=state)
+        return merged
+
+    assert rows_merged() == [300, 300, 300]
+    stored = DeviceRegister(spark, state, Tables(spark, tables).inspections).table
+    stored.replace(stored.read())
+    add_file(tables, "inspections", [(95, 1, 10, seen)])
+    assert rows_merged() == []
+    add_file(tables, "devices", [(900, 95, "horns", None, None)])
+    assert rows_merged() == [301]
+
+
 def test_a_refresh_recounts_only_open_slices_and_only_once(spark, tmp_path):
     def deficiency(number, year):
         return number, 1, 10, None, None, None, datetime(year, 2, 1)

@@ -3,17 +3,20 @@
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from emberline import catalog
+from emberline.sources import keyed_table
 from emberline.sources.keyed_table import KeyedTable
 from emberline.sources.tables import Tables
 from emberline.streaming.deficiency_counts import stream_weekly_deficiencies
 from emberline.streaming.runner import STATE_SETTINGS
-from tests.comparison import assert_matches_sql, sql_of
+from tests.comparison import assert_matches_sql, rows_scanned, sql_of
 from tests.fleets import add_file, awkward_fleet, write_tables
 
 STREAMED_TABLES = {
@@ -46,7 +49,7 @@ class Deliveries:
         assert_matches_sql(result, self.folder, sql_of(self.job))
 
 
-@pytest.mark.parametrize("name", [name for name in STREAMED_TABLES if name != "stream_inspection_followups"])
+@pytest.mark.parametrize("name", STREAMED_TABLES)
 def test_a_batch_that_was_stored_but_not_committed_counts_once(spark, tmp_path, monkeypatch, name):
     stream, upsert = Deliveries(spark, tmp_path, name), KeyedTable.upsert
     stream.deliver(0)
@@ -73,6 +76,52 @@ def test_followups_match_across_runs_and_ignore_redeliveries(spark, tmp_path):
         stream.run_and_check()
 
 
+def test_a_busy_buildings_followups_are_written_by_all_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    visited, updated = datetime(2020, 1, 2), datetime(2020, 1, 3)
+    tables = write_tables(
+        tmp_path,
+        inspections=[(number, 1, max(number - 9, 0), visited) for number in range(200)],
+        deficiencies=[(number, 1, number % 3 and number % 190 + 1, None, None, None, updated) for number in range(30_000)],
+    )
+    matches = catalog.jobs()["stream_inspection_followups"](spark, tables)
+    per_task = [pq.read_metadata(path).num_rows for path in matches.inputFiles()]
+    assert sum(per_task) == 120_000
+    assert max(per_task) <= 2 * sum(per_task) / 8
+
+
+@pytest.mark.parametrize("name", ["stream_deficiency_bursts", "stream_failure_rate", "stream_inventory_counts"])
+def test_one_new_row_reads_little_of_the_stored_tables(spark, tmp_path, configure, monkeypatch, name):
+    size, when = 40_000, datetime(2020, 1, 1)
+    fleet = {
+        "inspections": [(number, 1, number, when) for number in range(size)],
+        "devices": [(number, number, "horns", None, None) for number in range(size)],
+        "deficiencies": [(number, 1, number // 5, "Horn", None, None, when) for number in range(size)],
+        "v_buildings": [(f"b/{number}", str(number), "buildings", None) for number in range(size // 5)],
+        "owns": [(f"b/{number // 5}", f"d/{number}") for number in range(size)],
+        "v_devices": [(f"d/{number}", "1", "i", None, None, None, "P", None, "2020-01-01") for number in range(size)],
+    }
+    (streamed,), job = STREAMED_TABLES[name], catalog.jobs()[name]
+    late_row = fleet[streamed].pop()
+    tables = write_tables(tmp_path / "input", **fleet)
+    monkeypatch.setattr(keyed_table, "PAGE_ROWS", 200)
+    job(spark, tables, state_dir=tmp_path / "state")
+
+    scanned, read = [], KeyedTable.read
+
+    def read_and_count(table, matching=None):
+        scanned.append(rows_scanned(read(table, matching)))
+        return read(table, matching)
+
+    configure({"spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(KeyedTable, "read", read_and_count)
+    monkeypatch.delattr(KeyedTable, "replace")
+    add_file(tables, streamed, [late_row])
+    assert_matches_sql(job(spark, tables, state_dir=tmp_path / "state"), tables, sql_of(job))
+    *for_the_batch, _ = scanned
+    assert 0 < sum(for_the_batch) < size / 20
+
+
 def test_rates_follow_the_devices_from_run_to_run(spark, tmp_path):
     stream = Deliveries(spark, tmp_path, "stream_failure_rate")
     stream.deliver(0)
