@@ -9,19 +9,21 @@ from collections.abc import Sequence
 from datetime import date
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from emberline import catalog
 from emberline.period import DEFAULT_PERIOD, Period
 from emberline.plans.reports.bundle import JOB_TABLES, run_reports
 from emberline.plans.reports.inventory import DEFAULT_MODELS
+from emberline.plans.reports.scope import listed_customers
 from emberline.session import build_session
 from emberline.sources.allowlist import allowlist_source
 from emberline.sources.documents import document_source
 from emberline.sources.jdbc import database_source
 from emberline.sources.report_folder import ReportFolder
+from emberline.sources.schemas import SCHEMAS
 from emberline.sources.scratch import scratch_scope
-from emberline.sources.tables import Source, folder_source
+from emberline.sources.tables import Source, Tables, folder_source
 from emberline.sources.versions import superseded_versions
 
 
@@ -38,6 +40,8 @@ def _reports(arguments: argparse.Namespace) -> None:
     with scratch_scope(spark):
         source = _source(spark, arguments, fetch_period=period)
         options = {"period": period, "models": arguments.models, "jobs": arguments.only, "resume": not arguments.afresh}
+        if arguments.register_customer_list:
+            options["register_customers"] = allowlist_source(spark, arguments.register_customer_list, "csv")
         run_reports(spark, source, arguments.output, **options).show(truncate=False)
 
 
@@ -96,16 +100,25 @@ def _session(arguments: argparse.Namespace) -> SparkSession:
 
 def _source(spark: SparkSession, arguments: argparse.Namespace, fetch_period: Period | None = None) -> Source:
     """The input folder, with its columns checked and with the tables from elsewhere in place of its own."""
-    in_folder = folder_source(spark, arguments.input)
-    tables = {}
+    tables = dict.fromkeys(folder_source(spark, arguments.input), arguments.input)
     if arguments.customer_list:
         tables["customer_filter"] = allowlist_source(spark, arguments.customer_list, "csv")
     if arguments.database:
         settings = json.loads(Path(arguments.database).read_text(encoding="utf-8"))
-        tables |= database_source(spark, period=fetch_period, **settings)
+        tables |= _from_database(spark, settings, tables, fetch_period)
     if arguments.documents:
         tables |= document_source(spark, arguments.documents, report_dir=arguments.output)
-    return in_folder | tables if tables else arguments.input
+    return dict.fromkeys(SCHEMAS, arguments.input) | tables
+
+
+def _from_database(spark: SparkSession, settings: dict, others: dict, period: Period | None) -> dict[str, DataFrame]:
+    """The database's tables. For the reports of a period, the customers come first and narrow down the rest."""
+    names = settings.pop("tables")
+    first = {"customers": names.pop("customers")} if "customers" in names else {}
+    customers = database_source(spark, tables=first, **settings)
+    if period and {"customers", "customer_filter"} <= (others | customers).keys():
+        settings["customer_ids"] = listed_customers(Tables(spark, others | customers)).select("id")
+    return customers | database_source(spark, tables=names, period=period, **settings)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -135,6 +148,7 @@ def _parser() -> argparse.ArgumentParser:
 
     reports = add("reports", _reports, inputs, output)
     reports.add_argument("--only", nargs="+", choices=JOB_TABLES, default=tuple(JOB_TABLES), help="run just these")
+    reports.add_argument("--register-customer-list", metavar="CSV", help="a customer list of the inventory's own")
     reports.add_argument("--afresh", action="store_true", help="keep nothing of an unfinished run")
 
     run = add("run", _run, inputs, output)

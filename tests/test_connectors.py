@@ -12,6 +12,7 @@ from emberline import cli
 from emberline.period import DEFAULT_PERIOD, Period
 from emberline.plans.reports import sql
 from emberline.session import jvm_time_zone
+from emberline.sources import jdbc
 from emberline.sources.allowlist import allowlist_source
 from emberline.sources.documents import COLLECTIONS, EXPORTED_NAMES, load_collection
 from emberline.sources.jdbc import database_source, fetch_deficiency_history, jdbc_sliced_scan, jdbc_table
@@ -80,6 +81,24 @@ def test_whole_tables_are_fetched_by_id_ranges(spark, awkward, connection):
     assert_matches_sql(source["deficiency_stages"], awkward, "FROM deficiency_stages")
 
 
+def test_the_database_sends_only_the_listed_customers_rows_of_the_period(spark, awkward, connection, configure, monkeypatch):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    monkeypatch.setattr(jdbc, "materialize", lambda rows: rows)
+    names = {name: f"source_{name}" for name in ("inspections", "devices", "deficiencies", "deficiency_stages")}
+    period = Period(date(2020, 1, 1), date(2022, 1, 1))
+    source = database_source(spark, connection, names, period, reads=2, customer_ids=spark.range(1, 3))
+    for rows in source.values():
+        assert plan_of(rows).count("*In(TENANT_ID, [1,2])") == plan_of(rows).count("*GreaterThanOrEqual(") == 2
+
+    def ids(table):
+        return f"SELECT id FROM {table} WHERE tenant_id IN (1, 2) AND year({DATED_BY[table]}) IN (2020, 2021)"
+
+    assert source["devices"].count() > 0
+    assert_matches_sql(source["devices"], awkward, f"FROM devices WHERE inspection_id IN ({ids('inspections')})")
+    stages = f"SELECT DISTINCT * FROM deficiency_stages WHERE deficiency_id IN ({ids('deficiencies')})"
+    assert_matches_sql(source["deficiency_stages"], awkward, stages)
+
+
 def test_broken_documents_are_set_aside_as_they_came(spark, awkward, tmp_path):
     devices = query(awkward, "FROM v_devices")
     # Made-up damage: a line cut short, one with an unclosed string, and one that is no JSON at all.
