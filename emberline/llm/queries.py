@@ -64,7 +64,7 @@ def repeated_passages(spark: SparkSession, folder: Location) -> DataFrame:
 
 def token_lengths(spark: SparkSession, folder: Location, vocabulary: Location | None = None) -> DataFrame:
     """The histogram of the documents' token counts, with the quantile and truncated total at every length."""
-    return token_counts.length_histogram(_texts(spark, folder), Encoder(vocabulary)).drop("group")
+    return token_counts.length_histogram(_texts(spark, folder), Encoder(spark, vocabulary)).drop("group")
 
 
 def similar_embeddings(spark: SparkSession, folder: Location) -> DataFrame:
@@ -89,7 +89,7 @@ def mix_plan(docs: DataFrame) -> DataFrame:
 
 def packing_plan(docs: DataFrame, vocabulary: Location | None = None) -> DataFrame:
     """The production packing of any documents, with a checksum in place of each piece's ids."""
-    pieces = packing.cut_pieces(docs, Encoder(vocabulary), SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    pieces = packing.cut_pieces(docs, Encoder(docs.sparkSession, vocabulary), SEQUENCE_TOKENS, END_OF_DOCUMENT)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 

@@ -4,21 +4,29 @@ from __future__ import annotations
 
 import json
 import os
+import string
+from itertools import chain
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from emberline.llm import arrays
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
 # The larger a block of texts, the fewer distinct words it has for its size.
-BLOCK_BYTES = 4 * 1024**2
+BLOCK_BYTES = 6 * 1024**2
 
-_MAX_CACHE_BYTES = 64 * 1024**2
-_CACHE_ENTRY_BYTES = 160
+_MAX_CACHE_BYTES = 32 * 1024**2
+_WORDS_PER_CALL = 128
+
+_SPACES, _PUNCTUATION = " \n", ".,;:!?"
 
 # The first bytes, in UTF-8, of the white space beyond ASCII.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
@@ -27,59 +35,107 @@ _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 class Encoder:
     """Encodes blocks of texts without added special tokens, to the same ids as the tokenizer itself.
 
-    The vocabulary is read where the encoder is made and travels with the tasks. It defaults to
-    ``byte_bpe_50k.json`` in the folder that the environment variable ``TOKENIZER_DIR`` names.
+    The vocabulary is read where the encoder is made, and broadcast. It defaults to ``byte_bpe_50k.json``
+    in the folder that the environment variable ``TOKENIZER_DIR`` names.
 
-    A plain byte-level BPE never merges across the space before a word. With such a vocabulary a task
-    encodes each distinct word once and remembers it; with any other it encodes whole texts.
+    A plain byte-level BPE never merges a word with what precedes its space, nor with punctuation after it.
+    With such a vocabulary a worker encodes each distinct word once and remembers it; with any other it
+    encodes whole texts.
     """
 
-    def __init__(self, path: str | os.PathLike | None = None) -> None:
-        self._definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_text("utf-8")
-        self._by_word = _splits_before_words(json.loads(self._definition))
-        self._tokenizer: Tokenizer | None = None
-        self._cache: dict[bytes, bytes] = {}
-        self._cache_bytes = 0
+    def __init__(self, spark: SparkSession, path: str | os.PathLike | None = None) -> None:
+        text = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_text("utf-8")
+        definition, nothing = json.loads(text), pa.array([], pa.binary())
+        self._token_bytes = _token_bytes(definition) if _splits_into_words(definition) else None
+        # A worker keeps its copy of a broadcast from task to task, and with it the tokenizer and the known words.
+        own = SimpleNamespace(definition=text, tokenizer=None, words=nothing, word_ids=nothing)
+        self._own = spark.sparkContext.broadcast(own)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` end to end, and the offsets that part them."""
+        if self._token_bytes is None:
+            return self._tokenize(texts)
         data, text_offsets = arrays.bytes_of(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[text_offsets] = True
-        if self._by_word:
-            spaces = np.flatnonzero(data[:-1] == ord(" "))
-            following = data[spaces + 1]
-            is_cut[spaces[(following > ord(" ")) & ~np.isin(following, _WIDE_SPACE_LEADS)]] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = _word_cuts(data, text_offsets)
         words = arrays.binaries(data, cuts).dictionary_encode()
-        known = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, word_offsets = arrays.bytes_of(pa.array(known, pa.large_binary()).take(words.indices))
+        ids, word_offsets = arrays.bytes_of(self._ids_of(words.dictionary).take(words.indices))
         return ids.view("<u4"), word_offsets[np.searchsorted(cuts, text_offsets)] // 4
 
-    def _ids_of(self, words: list[bytes]) -> list[bytes]:
-        if self._tokenizer is None:
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of each of some distinct words. Those that are not known yet are encoded and remembered."""
+        own = self._own.value
+        if own.words.nbytes + own.word_ids.nbytes > _MAX_CACHE_BYTES:
+            # The words that were met first are likely the commonest.
+            own.words, own.word_ids = own.words[: len(own.words) // 2], own.word_ids[: len(own.words) // 2]
+        matches = pc.index_in(own.words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
+        new = words.filter(places < 0)
+        places[places < 0] = len(own.words) + np.arange(len(new))
+
+        # A call costs more than a word does, so words that would be cut apart again are encoded together.
+        data, offsets = arrays.bytes_of(new)
+        joins = _before_words(data, offsets)[offsets] & (np.arange(len(offsets)) % _WORDS_PER_CALL > 0)
+        ids, _ = self._tokenize(arrays.binaries(data, offsets[~joins]).cast(pa.string()))
+        new_ids = arrays.binaries(ids, np.searchsorted(arrays.offsets_of(self._token_bytes[ids]), offsets))
+        own.words, own.word_ids = pa.concat_arrays([own.words, new]), pa.concat_arrays([own.word_ids, new_ids])
+        return own.word_ids.take(places)
+
+    def _tokenize(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        own = self._own.value
+        if own.tokenizer is None:
             # Spark already runs a task on every core.
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-        if self._cache_bytes > _MAX_CACHE_BYTES:
-            self._cache, self._cache_bytes = {}, 0
-        found = list(map(self._cache.get, words))
-        for at in [at for at, ids in enumerate(found) if ids is None]:
-            word = words[at]
-            ids = self._tokenizer.encode_batch_fast([word.decode()], add_special_tokens=False)[0].ids
-            found[at] = self._cache[word] = np.array(ids, "<u4").tobytes()
-            self._cache_bytes += len(word) + len(found[at]) + _CACHE_ENTRY_BYTES
-        return found
-
-
-def _splits_before_words(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
+            own.tokenizer = Tokenizer.from_str(own.definition)
+            own.tokenizer.no_truncation()
+            own.tokenizer.no_padding()
+        ids = [own.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts.to_pylist()]
+        return np.fromiter(chain.from_iterable(ids), "<u4"), arrays.offsets_of(list(map(len, ids)))
+
+
+def _word_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+    is_cut, marks = _before_words(data, text_offsets), _positions(data, _PUNCTUATION)
+    is_cut[marks[np.isin(data[marks - 1], list(string.ascii_letters.encode()))]] = is_cut[text_offsets] = True
+    return np.flatnonzero(is_cut)
+
+
+def _before_words(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+    """Whether each offset is that of a space or line break that a visible character of its text follows."""
+    spaces, found = _positions(data[:-1], _SPACES), np.zeros(len(data) + 1, bool)
+    is_visible = np.arange(256) > ord(" ")
+    is_visible[_WIDE_SPACE_LEADS] = False
+    found[spaces] = is_visible[data[spaces + 1]]
+    found[text_offsets - 1] = False
+    return found
+
+
+def _positions(data: np.ndarray, characters: str) -> np.ndarray:
+    found = np.zeros(len(data), bool)
+    for character in characters.encode():
+        found |= data == character
+    return np.flatnonzero(found)
+
+
+def _splits_into_words(definition: dict) -> bool:
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
         definition.get("normalizer") is None
-        and splitter.get("type") == "ByteLevel"
+        and (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in definition["added_tokens"])
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
+        and not any(map(_may_cross_a_cut, definition["added_tokens"]))
     )
+
+
+def _may_cross_a_cut(added_token: dict) -> bool:
+    looks_around = any(map(added_token.get, ("lstrip", "rstrip", "single_word")))
+    return looks_around or not set(added_token["content"]).isdisjoint(_SPACES + _PUNCTUATION)
+
+
+def _token_bytes(definition: dict) -> np.ndarray:
+    """How many bytes of text each id stands for. A byte-level vocabulary spells each byte as one character."""
+    sizes = {number: len(token) for token, number in definition["model"]["vocab"].items()}
+    sizes |= {token["id"]: len(token["content"].encode()) for token in definition["added_tokens"]}
+    return np.bincount(list(sizes), list(sizes.values())).astype(np.int32)

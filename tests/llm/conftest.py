@@ -5,6 +5,7 @@ import pickle
 
 import pytest
 from pyspark.serializers import CloudPickleSerializer
+from pyspark.sql import SparkSession
 
 from emberline.llm.tokens import Encoder
 
@@ -12,8 +13,8 @@ from emberline.llm.tokens import Encoder
 class ExecutorWithoutTheLibrary(pickle.Unpickler):
     def find_class(self, module: str, name: str):
         assert not module.startswith("emberline"), f"task code needs {module}.{name} to be installed"
-        found = super().find_class(module, name)
-        return self.import_module if name == "subimport" else found
+        # Modules are checked too. A broadcast can be loaded only in a worker, so its number stands in for it.
+        return {"subimport": self.import_module, "_from_id": int}.get(name) or super().find_class(module, name)
 
     def import_module(self, name: str):
         self.find_class(name, "__name__")
@@ -34,5 +35,5 @@ def tasks_bring_their_own_code(monkeypatch: pytest.MonkeyPatch) -> None:
 
 
 @pytest.fixture
-def encoder() -> Encoder:
-    return Encoder()
+def encoder(spark: SparkSession) -> Encoder:
+    return Encoder(spark)

@@ -17,7 +17,7 @@ from emberline.llm import packing, token_counts
 from emberline.llm.tokens import DEFAULT_VOCABULARY, Encoder
 from tests.llm.corpora import bag, documents, odd_rows, prose
 
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85    　", "  ", "'s", "'", "a", "Word", "12", "é", "’", "😀", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x0b\x1c\x85    　", "  ", "'s", "'", "a", "Word", ".", ",", "12", "é", "’", "😀", "<|endoftext|>"]
 
 
 @cache
@@ -26,8 +26,8 @@ def plain_tokenizer(name=DEFAULT_VOCABULARY):
 
 
 @cache
-def shared_encoder(name):
-    return Encoder(Path(os.environ["TOKENIZER_DIR"], name))
+def shared_encoder(spark, name):
+    return Encoder(spark, Path(os.environ["TOKENIZER_DIR"], name))
 
 
 def ids_of(text, name=DEFAULT_VOCABULARY):
@@ -42,8 +42,8 @@ def corpus():
 @pytest.mark.parametrize("name", [DEFAULT_VOCABULARY, "word_bpe_49k.json"])
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=1, max_size=5))
-def test_the_encoder_gives_the_tokenizers_ids(name, texts):
-    ids, offsets = shared_encoder(name).encode(pa.array(texts))
+def test_the_encoder_gives_the_tokenizers_ids(spark, name, texts):
+    ids, offsets = shared_encoder(spark, name).encode(pa.array(texts))
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == [ids_of(text, name) for text in texts]
 
 
