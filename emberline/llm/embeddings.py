@@ -204,13 +204,15 @@ def _neighbours(points: DataFrame, index: CodeIndex, threshold: float, block_row
         products, norms = matrix[tile.left] @ matrix[tile.right].T, np.linalg.norm(matrix, axis=1)
         cosines = products[one, other - tile.right.start] / (norms[one] * norms[other])
         linked = (cosines >= threshold) & (lengths[one] == lengths[other])
-        one, other, nodes, copies = one[linked], other[linked], tile.rows["node"].to_numpy(), tile.rows["copies"].to_numpy()
+        one, other = one[linked], other[linked]
+        nodes, copies = tile.rows["node"].to_numpy(), tile.rows["copies"].to_numpy()
         links = (np.bincount(one, copies[other], len(nodes)) + np.bincount(other, copies[one], len(nodes))).astype(int)
         found = {"node": nodes, "links": links, "root": spanning_links(nodes, one, other)}
         return {name: column[links > 0] for name, column in found.items()}
 
-    coded = points.select("node", F.arrow_udf(encode, "struct<code: binary, buckets: array<long>>")("embedding").alias("c"))
-    members = materialize(coded.select("node", "c.*")).select("node", "code", F.explode("buckets").alias("bucket"))
+    coded = F.arrow_udf(encode, "struct<code: binary, buckets: array<long>>")("embedding")
+    codes = materialize(points.withColumn("coded", coded).select("node", "coded.*"))
+    members = codes.select("node", "code", F.explode("buckets").alias("bucket"))
     sizes = materialize(members.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1))
     wanted = materialize(members_with_candidates(into_tiles(members, sizes, block_rows), candidates))
     fetched = wanted.join(points.select("node", "embedding", "copies"), "node")

@@ -96,7 +96,8 @@ def train(
     sample = drawn.where(_has_letter() & (F.col("draw") / 2**40 * F.col("size") < max_documents))
     spared = (F.col("draw") % _CALIBRATION_FOLDS == 0) & (F.col("size") >= _MIN_DOCUMENTS_TO_SPARE)
 
-    counts = _ngram_counts(sample.select("lang", F.make_valid_utf8("text").alias("text"), spared.alias("spared")), order)
+    texts = sample.select("lang", F.make_valid_utf8("text").alias("text"), spared.alias("spared"))
+    counts = _ngram_counts(texts, order)
     share = F.col("count") / F.least(size[F.col("lang")], F.lit(max_documents))
     commonest = counts.orderBy(share.desc(), "lang", "gram").limit(max_ngrams).toArrow()
     languages = sorted(commonest["lang"].unique().to_pylist())
@@ -146,7 +147,8 @@ def cross_entropies(texts: pa.Array, models: list[list[Order]]) -> tuple[np.ndar
     for column, model in enumerate(models):
         probability = 1 / _ALPHABET
         for level, ((gram, gram_at), (context, context_at)) in zip(model, queries):
-            probability = level.mass.look_up(gram, 0)[gram_at] + level.backoff.look_up(context, 1)[context_at] * probability
+            backed_off = level.backoff.look_up(context, 1)[context_at] * probability
+            probability = level.mass.look_up(gram, 0)[gram_at] + backed_off
         bits[:, column] = np.add.reduceat((-np.log2(probability) * is_predicted).take(codes), starts)
     lengths = np.diff(starts, append=len(codes) + order - 1) - (order - 1)
     return bits / lengths[:, None], lengths

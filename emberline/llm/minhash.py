@@ -134,9 +134,10 @@ def minima_of(sets: list[np.ndarray]) -> np.ndarray:
     elements = np.concatenate(sets).astype(np.uint32) | np.uint32(1)
     starts, permuted = arrays.offsets_of(sizes[sizes > 0])[:-1], np.empty_like(elements)
     factors = arrays.odd_numbers(PERMUTATIONS)
-    least = [np.minimum.reduceat(np.multiply(elements, factor, out=permuted), starts) for factor in factors.astype("u4")]
     minima = np.zeros((len(sets), PERMUTATIONS), np.uint64)
-    minima[sizes > 0] = np.transpose(least)
+    minima[sizes > 0] = np.transpose(
+        [np.minimum.reduceat(np.multiply(elements, factor, out=permuted), starts) for factor in factors.astype("u4")]
+    )
     return arrays.scramble(minima + factors)
 
 
@@ -233,8 +234,9 @@ def _confirmed(tiles: DataFrame, texts: DataFrame, settings: Settings) -> DataFr
 
     def confirm(tile: Tile) -> dict | None:
         own_texts, labels = tile.rows["text"], tile.rows["label"].to_numpy().copy()
-        sets = [own for block in arrays.blocks(own_texts) for own in shingle_sets(own_texts[block], settings.shingle_words)]
-        links = []
+        sets, links = [], []
+        for block in arrays.blocks(own_texts):
+            sets += shingle_sets(own_texts[block], settings.shingle_words)
         for one, other in zip(*(ends.tolist() for ends in _candidates(tile, settings))):
             if labels[one] != labels[other] and _is_similar(sets[one], sets[other], settings.percent):
                 links.append((labels[one], labels[other]))

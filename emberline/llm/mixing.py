@@ -92,7 +92,8 @@ def _targets(
     if isinstance(weights, Mapping):
         entries = [(source, float(weight)) for source, weight in weights.items()]
         listed = histogram.sparkSession.createDataFrame(entries, "source string, weight double")
-        sources = sources.join(listed.select(_origin(F.col("source")), "weight"), "origin", "left").fillna(0.0, "weight")
+        listed = listed.select(_origin(F.col("source")), "weight")
+        sources = sources.join(listed, "origin", "left").fillna(0.0, "weight")
     else:
         weight = F.get(F.lit([float(weight) for weight in weights]), (F.col("place") % len(weights)).cast("int"))
         sources = row_ordinal(sources, ["origin"], "place").withColumn("weight", weight)

@@ -53,10 +53,10 @@ def length_histogram(docs: DataFrame, encoder: tokens.Encoder, by: Sequence[str]
             docs_longer=sum_before(n_docs),
             tokens_longer=sum_before(n_docs * length),
         )
-        totals = bars.groupBy("group").agg(F.sum(n_docs).alias("total_docs"), F.sum(n_docs * length).alias("total_tokens"))
-        histogram = skew_join(summed.drop("descending"), totals, "group", skewed_like=bars)
-        fitting = F.col("total_docs") - F.col("docs_longer")
-        return keep(histogram.withColumns({"quantile": fitting / F.col("total_docs"), "truncated_tokens": _kept(length)}))
+        totals = F.sum(n_docs).alias("total_docs"), F.sum(n_docs * length).alias("total_tokens")
+        histogram = skew_join(summed.drop("descending"), bars.groupBy("group").agg(*totals), "group", skewed_like=bars)
+        quantile = (F.col("total_docs") - F.col("docs_longer")) / F.col("total_docs")
+        return keep(histogram.withColumns({"quantile": quantile, "truncated_tokens": _kept(length)}))
 
 
 def length_quantiles(histogram: DataFrame, shares: Sequence[float]) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 COLUMNS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()})
 
 # Names that the operators use inside or return, and one that needs quoting.
-CLASHING = "row document digest node label size copies length rank score kept spans lines bitmap offset group a.b".split()
+CLASHING = "row document digest node label size copies length rank score kept spans lines bitmap offset group".split()
+CLASHING.append("a.b")
 
 
 def prose(seed: int, words: int, syllables: str = "ka lo mi ren tu sha bel or in ve") -> str:
@@ -49,7 +50,3 @@ def least_reachable(ids: list, links: Iterable[tuple[int, int]]) -> list:
         if old != new:
             group = [new if label == old else label for label in group]
     return [min((id_ for id_, g in zip(ids, group) if g == own and id_ is not None), default=None) for own in group]
-
-
-def physical_plan(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()

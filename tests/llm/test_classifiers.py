@@ -69,7 +69,8 @@ def test_the_whole_text_counts_and_odd_rows_have_a_language(spark, models):
     found = language.identify(documents(spark, rows), models).collect()
     assert len(found) == len(rows)
     for row in found:
-        assert row.lang_pred in (SYLLABLES if any(map(str.isalpha, row.text or "")) else ["und"]) and 0 <= row.score <= 1
+        assert row.lang_pred in (SYLLABLES if any(map(str.isalpha, row.text or "")) else ["und"])
+        assert 0 <= row.score <= 1
     assert next(row.lang_pred for row in found if row.doc_id == 0) == "dd"
 
 

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from emberline.llm.fingerprints import compare_versions, delete, fingerprint, from_hex, insert, to_hex
-from tests.llm.corpora import documents, odd_rows, physical_plan, prose
+from tests.comparison import plan_of
+from tests.llm.corpora import documents, odd_rows, prose
 
 
 def test_fingerprints_are_equal_exactly_for_the_same_paragraphs(spark):
@@ -22,7 +23,7 @@ def test_an_edit_updates_a_stored_fingerprint(spark):
     """So many repeats of one paragraph make the lanes wrap around."""
     rows = spark.createDataFrame([("a\nb", "c\na"), ("", "x"), ("y", "z\n" * 99_999)], "text string, part string")
     joined = fingerprint(F.concat_ws("\n", "part", "text"))
-    stored = rows.select(from_hex(to_hex(fingerprint("text"))).alias("a"), fingerprint("part").alias("b"), joined.alias("c"))
+    stored = rows.select(from_hex(to_hex(fingerprint("text"))), fingerprint("part"), joined).toDF(*"abc")
     a, b, c = map(F.col, "abc")
     assert all(map(all, stored.select(insert(a, b) == c, delete(c, b) == a).collect()))
 
@@ -39,7 +40,7 @@ def test_likeness_follows_the_share_of_common_paragraphs(spark):
     assert statistics.mean(near["near_half"]) == pytest.approx(0.5, abs=0.04)
     assert statistics.mean(near["near_other"]) < 0.08
     assert 0 <= min(near["near_absent"]) <= max(near["near_absent"]) < 0.5
-    assert "Exchange" not in physical_plan(compared) and "EvalPython" not in physical_plan(compared)
+    assert "Exchange" not in plan_of(compared) and "EvalPython" not in plan_of(compared)
 
 
 def test_an_empty_table(spark):

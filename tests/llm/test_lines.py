@@ -6,7 +6,8 @@ from collections import Counter, defaultdict
 import pytest
 
 from emberline.llm import lines
-from tests.llm.corpora import bag, documents, odd_rows, physical_plan, prose
+from tests.comparison import plan_of
+from tests.llm.corpora import bag, documents, odd_rows, prose
 
 
 def by_brute_force(rows, min_documents, keep_first):
@@ -44,7 +45,8 @@ def corpus():
 def test_common_lines_go(spark, min_documents, keep_first):
     docs = documents(spark, corpus())
     cleaned = lines.apply_bitmaps(docs, lines.keep_bitmaps(docs, min_documents, keep_first))
-    assert bag(cleaned, "doc_id", "kept_text", "n_lines", "n_dropped") == by_brute_force(corpus(), min_documents, keep_first)
+    expected = by_brute_force(corpus(), min_documents, keep_first)
+    assert bag(cleaned, "doc_id", "kept_text", "n_lines", "n_dropped") == expected
 
 
 def test_bitmaps_hold_runs_and_the_columns_stay(spark):
@@ -53,4 +55,4 @@ def test_bitmaps_hold_runs_and_the_columns_stay(spark):
     cleaned = lines.drop_common_lines(docs)
     assert cleaned.columns == docs.columns
     assert bag(cleaned, "text", "bitmap") == Counter([("a\nb\nc", "extra"), ("x\ny\nz", "extra"), (None, "extra")])
-    assert "Python" not in physical_plan(cleaned)
+    assert "Python" not in plan_of(cleaned)

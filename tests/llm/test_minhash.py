@@ -31,7 +31,8 @@ def numbered(name, first, last):
 
 
 def test_groups_are_those_of_all_pairs(spark):
-    at_threshold, just_below = [numbered("a", 0, 104), numbered("a", 0, 79)], [numbered("b", 0, 104), numbered("b", 0, 78)]
+    at_threshold = [numbered("a", 0, 104), numbered("a", 0, 79)]
+    just_below = [numbered("b", 0, 104), numbered("b", 0, 78)]
     chain = [numbered("c", start, start + 104) for start in range(0, 120, 10)]
     short = ["One two", "one\t TWO\n", "one two three", "É b", "é b", "a a a a a", "a a a a a a a"]
     rows = [*enumerate([*at_threshold, *just_below, *chain, *short]), (None, chain[0]), *odd_rows()]

@@ -33,10 +33,9 @@ def removed(spark, rows, size):
 
 def test_repeats_are_cut_to_the_byte(spark):
     passage, long_text = prose(10, 400), prose(1, 25_000)
-    texts = [f"{prose(seed, 70)}{mark}{prose(size, 90)[:size]}{mark}{prose(-seed, 9)}" for seed, (size, mark) in enumerate(
-        [(size, mark) for size in (399, 400, 401) for mark in "<>"], 20
-    )]
-    texts += [passage, f"é{passage[:900]}", f"{passage[1000:1500]}#{passage[1501:]}", f"{prose(11, 80)}|{prose(11, 80)}"]
+    fenced = [f"{mark}{prose(size, 90)[:size]}{mark}" for size in (399, 400, 401) for mark in "<>"]
+    texts = [f"{prose(seed, 70)}{middle}{prose(-seed, 9)}" for seed, middle in enumerate(fenced, 20)]
+    texts += [passage, f"é{passage[:900]}", f"{passage[1000:1500]}#{passage[1501:]}", "|".join([prose(11, 80)] * 2)]
     texts += ["a" * 400, "b" * 401, "xyz" * 300, "😀" * 150, long_text[70_000:70_450], "short", "short"]
     rows = [*enumerate(texts), *odd_rows(long_words=25_000)]
     expected = by_brute_force(rows, 400)

@@ -52,7 +52,8 @@ def test_the_histogram_answers_totals_quantiles_and_any_limit(spark, encoder):
     for _, text, _, source in corpus():
         lengths[source].append(len(ids_of(text)))
     histogram = token_counts.length_histogram(documents(spark, corpus()), encoder, by=["source"])
-    assert bag(histogram, "group.source", "length", "n_docs", "total_tokens", "quantile", "truncated_tokens") == Counter(
+    bars = bag(histogram, "group.source", "length", "n_docs", "total_tokens", "quantile", "truncated_tokens")
+    assert bars == Counter(
         (source, n, own.count(n), sum(own), sum(m <= n for m in own) / len(own), sum(min(m, n) for m in own))
         for source, own in lengths.items()
         for n in set(own)
@@ -63,7 +64,9 @@ def test_the_histogram_answers_totals_quantiles_and_any_limit(spark, encoder):
     )
     truncated = token_counts.truncated_totals(histogram, limits)
     assert bag(truncated, "group.source", "limit", "truncated_tokens", "docs_cut") == Counter(
-        (source, n, sum(min(m, n) for m in own), sum(m > n for m in own)) for source, own in lengths.items() for n in limits
+        (source, n, sum(min(m, n) for m in own), sum(m > n for m in own))
+        for source, own in lengths.items()
+        for n in limits
     )
 
 
@@ -77,7 +80,8 @@ def test_packed_sequences_give_back_every_document(spark, encoder):
             expected[doc_id, piece, max(end - 64, 0), tuple(ids[max(end - 64, 0) : end])] += 1
     pieces = packed.collect()
     assert expected == Counter(
-        (row.doc_id, row.piece, row.start, tuple(sequences[row.sequence_id][row.offset :][: row.length])) for row in pieces
+        (row.doc_id, row.piece, row.start, tuple(sequences[row.sequence_id][row.offset :][: row.length]))
+        for row in pieces
     )
     assert len({(row.sequence_id, row.offset) for row in pieces}) == len(pieces)
     assert sorted(map(len, sequences.values())) == one_by_one([row.length for row in pieces], 64)
