@@ -115,8 +115,8 @@ def _nearest(points: DataFrame, entries: DataFrame, means: DataFrame, by_angle:
 
     # Among the centres that share no feature with a point, the shortest is the nearest.
     shortest = min(squares, key=lambda cluster: (squares[cluster], cluster))
-    unrelated = F.struct(F.lit(1.0 if by_angle else squares[shortest]).alias("excess"), F.lit(shortest).alias("cluster"))
-    best = F.least("best", unrelated)
+    unrelated = F.lit(1.0 if by_angle else squares[shortest])
+    best = F.least("best", F.struct(unrelated.alias("excess"), F.lit(shortest).alias("cluster")))
     return points.join(nearest, "point", "left").select(
         "point",
         "squared_length",

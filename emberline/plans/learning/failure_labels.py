@@ -53,7 +53,8 @@ def _with_predictions(rows: DataFrame, stages: DataFrame) -> DataFrame:
         examples = materialize(stages.where(~is_holdout("deficiency_id") & (F.col("failure_types") != "")).distinct())
         sizes = F.count("*").alias("examples"), F.sum(F.size(_distinct_words())).alias("words")
         labels = materialize(examples.groupBy("failure_types").agg(*sizes))
-        commonest, share = labels.agg(most_common("failure_types", "examples"), F.max("examples") / F.sum("examples")).first()
+        greatest_share = F.max("examples") / F.sum("examples")
+        commonest, share = labels.agg(most_common("failure_types", "examples"), greatest_share).first()
         predictions = keep(_predict(stages.select("note").distinct(), examples, labels))
     predicted = skew_join(rows.withColumn("note_key", text_key("note")), predictions, "note_key", "left")
     return predicted.select(
@@ -76,7 +77,8 @@ def _predict(notes: DataFrame, examples: DataFrame, labels: DataFrame) -> DataFr
     distinct_words = vocabulary.count()
 
     note_words = spread(notes, "note").withColumn("note_key", text_key("note")).select("note_key", word)
-    lengths = skew_join(note_words, vocabulary, "word", "left_semi").groupBy("note_key").agg(F.count("*").alias("known"))
+    known_words = skew_join(note_words, vocabulary, "word", "left_semi")
+    lengths = known_words.groupBy("note_key").agg(F.count("*").alias("known"))
     by_label = skew_join(note_words, counts, "word").groupBy("note_key", "failure_types")
     gains = materialize(by_label.agg(_exact_sum(F.log1p(F.col("count") / SMOOTHING)).alias("gain")))
     unseen = -F.log(F.col("words") / SMOOTHING + distinct_words)

@@ -130,7 +130,8 @@ def _judge(contexts: DataFrame, tags: list[str]) -> DataFrame:
     scored = materialize(model.transform(_with_features(contexts)).select(*contexts.columns, probabilities))
     evidence = [F.log(F.col("here")[index] / listed_words[tag] + 1e-300) for index, tag in enumerate(tags)]
     pooled = F.array(*(CONTEXTS_PER_WORD * F.avg(for_tag) for for_tag in evidence)).alias("overall")
-    unlisted = scored.where(F.col("listed_tag").isNull()).groupBy("word").agg(pooled, F.sum("count").alias("occurrences"))
+    by_word = scored.where(F.col("listed_tag").isNull()).groupBy("word")
+    unlisted = by_word.agg(pooled, F.sum("count").alias("occurrences"))
     shares = _class_shares(unlisted.where(F.col("occurrences") >= MIN_OCCURRENCES), len(tags))
 
     def weighed(index: int, tag: str) -> Column:

@@ -93,7 +93,8 @@ def downstream_devices(spark: SparkSession, source: Source) -> DataFrame:
     # What no device reaches, such as a building, would only make its devices look shared.
     reachable = devices.union(tables.owns.select("_to")).distinct().toDF("_from")
     edges = materialize(simple_edges(skew_join(tables.owns, reachable, "_from", "left_semi")))
-    direct = skew_join(edges, devices.toDF("_to"), "_to", "left_semi").groupBy("_from").count().toDF("_id", "direct_count")
+    to_devices = skew_join(edges, devices.toDF("_to"), "_to", "left_semi")
+    direct = to_devices.groupBy("_from").count().toDF("_id", "direct_count")
     totals = reach_summary(edges, devices.toDF("node")).toDF("_id", "dependant_count", "max_depth")
     owners = tables.v_devices.join(totals.join(direct, "_id", "left").fillna(0), "_id")
     return owners.select("_id", "type", "model", "direct_count", "dependant_count", F.col("max_depth").cast("int"))

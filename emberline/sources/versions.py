@@ -70,7 +70,8 @@ def superseded_versions(spark: SparkSession, path: files.Location) -> Iterator[V
 
 
 def _is_published(spark: SparkSession, path: files.Location, version: Version) -> bool:
-    return not version.label.startswith(JOINT) or files.exists(spark, files.join(path, "..", "_published", version.label))
+    mark = files.join(path, "..", "_published", version.label)
+    return not version.label.startswith(JOINT) or files.exists(spark, mark)
 
 
 def _versions(spark: SparkSession, path: files.Location) -> list[Version]:

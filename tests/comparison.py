@@ -11,7 +11,6 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from emberline.catalog import Job
-from emberline.sources.schemas import SCHEMAS
 
 _SPARK_TYPES = {
     "VARCHAR": "string",
@@ -29,10 +28,8 @@ _SPARK_TYPES = {
 def database(folder: Path | str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each input table of ``folder``."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(folder, f"{name}.parquet")
-        if path.exists():
-            connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+    for path in Path(folder).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return connection
 
 

@@ -81,7 +81,7 @@ def test_whole_tables_are_fetched_by_id_ranges(spark, awkward, connection):
     assert_matches_sql(source["deficiency_stages"], awkward, "FROM deficiency_stages")
 
 
-def test_the_database_sends_only_the_listed_customers_rows_of_the_period(spark, awkward, connection, configure, monkeypatch):
+def test_the_database_sends_only_the_rows_in_scope(spark, awkward, connection, configure, monkeypatch):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     monkeypatch.setattr(jdbc, "materialize", lambda rows: rows)
     names = {name: f"source_{name}" for name in ("inspections", "devices", "deficiencies", "deficiency_stages")}

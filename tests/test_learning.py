@@ -89,7 +89,8 @@ def test_label_review_lists_every_missing_label_and_those_that_the_note_contradi
     stages += [(204, None, "zzyzx"), (None, None, "steady drip"), (206, None, None)]
     review = failure_label_review(spark, write_tables(tmp_path, deficiency_stages=stages))
     found = rows_of(review.select("deficiency_id", "predicted_type", "finding"))
-    assert {key: finding for key, _, finding in found} == {201: "doubtful", **dict.fromkeys([202, 203, 204, None], "missing")}
+    findings = {key: finding for key, _, finding in found}
+    assert findings == {201: "doubtful", **dict.fromkeys([202, 203, 204, None], "missing")}
     assert {(201, "Low Power"), (202, "Leaking"), (None, "Leaking")} < {row[:2] for row in found}
 
 
@@ -99,7 +100,8 @@ def made_up_word(number):
 
 def test_classifier_has_room_for_any_number_of_labels(spark, tmp_path):
     stages = [(key, f"label {key // 5}", f"the {made_up_word(key // 5)} failed") for key in range(6000)]
-    rows = failure_type_classifier(spark, write_tables(tmp_path, deficiency_stages=stages)).where("is_holdout").collect()
+    tables = write_tables(tmp_path, deficiency_stages=stages)
+    rows = failure_type_classifier(spark, tables).where("is_holdout").collect()
     assert len(rows) == 1200
     assert all(row.predicted_type == f"label {row.deficiency_id // 5}" for row in rows)
 
@@ -245,9 +247,10 @@ def test_tagger_classes_held_out_words_better_than_their_shape_does(spark, sampl
 def test_trained_phrases_are_at_least_as_good_as_those_of_the_rule(spark, sample_data):
     marked = {re.sub(r"[][]", "", note): re.findall(r"\[(.*?)]", note.lower()) for note in MARKED_NOTES}
     source = folder_source(spark, sample_data / "sf0.01")
-    stages = source["deficiency_stages"]
-    source["deficiency_stages"] = stages.union(spark.createDataFrame([(1, None, note) for note in marked], stages.schema))
-    trained, by_rule = ({row[0]: row[2] or [] for row in job(spark, source).collect()} for job in (noun_phrases_trained, noun_phrases))
+    added = spark.createDataFrame([(1, None, note) for note in marked], source["deficiency_stages"].schema)
+    source["deficiency_stages"] = source["deficiency_stages"].union(added)
+    results = [job(spark, source).collect() for job in (noun_phrases_trained, noun_phrases)]
+    trained, by_rule = ({note: phrases or [] for note, _, phrases in rows} for rows in results)
 
     for term in ("emergency light", "date code", "exit sign"):
         notes = [note for note, phrases in by_rule.items() if any(term in phrase for phrase in phrases)]

@@ -79,10 +79,11 @@ def test_followups_match_across_runs_and_ignore_redeliveries(spark, tmp_path):
 def test_a_busy_buildings_followups_are_written_by_all_tasks(spark, tmp_path, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     visited, updated = datetime(2020, 1, 2), datetime(2020, 1, 3)
+    buildings = [number % 190 + 1 if number % 3 else 0 for number in range(30_000)]
     tables = write_tables(
         tmp_path,
         inspections=[(number, 1, max(number - 9, 0), visited) for number in range(200)],
-        deficiencies=[(number, 1, number % 3 and number % 190 + 1, None, None, None, updated) for number in range(30_000)],
+        deficiencies=[(number, 1, building, None, None, None, updated) for number, building in enumerate(buildings)],
     )
     matches = catalog.jobs()["stream_inspection_followups"](spark, tables)
     per_task = [pq.read_metadata(path).num_rows for path in matches.inputFiles()]

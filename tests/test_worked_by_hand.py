@@ -22,7 +22,7 @@ def test_rollup_counts_an_id_once_at_each_level(spark, tmp_path):
         tmp_path,
         inspections=[(1, 1, 10, None), (2, 1, 11, None), (3, None, 11, None)],
         devices=[(*seen, "horns", None, None) for seen in [(1, 1), (1, 2), (2, 1), (3, 3)]],
-        deficiencies=[deficiency(1), deficiency(1), deficiency(2, device_type="Battery"), deficiency(3, device_type=None)],
+        deficiencies=[*[deficiency(1)] * 2, deficiency(2, device_type="Battery"), deficiency(3, device_type=None)],
     )
     expected = [
         ("detail", 1, 10, "horn", 1, 2, 50.0),
@@ -73,7 +73,8 @@ def test_backlog_follows_the_last_state_of_each_month(spark, tmp_path):
         (5, None, "open"),
     ]
     rows = [deficiency(number, when, status=status) for number, when, status in states]
-    backlog = sorted(rows_of(open_backlog_by_month(spark, write_tables(tmp_path, customers=[(1, "A")], deficiencies=rows))))
+    tables = write_tables(tmp_path, customers=[(1, "Acme")], deficiencies=rows)
+    backlog = sorted(rows_of(open_backlog_by_month(spark, tables)))
     assert [row[2:] for row in backlog] == [(2, 1, 0), (1, 0, 1), (1, 0, 0), (2, 1, 0), *[(2, 0, 0)] * 61]
 
 
@@ -108,7 +109,7 @@ def test_a_spike_is_more_than_twice_the_mean_of_twelve_weeks(spark, tmp_path):
     monday = date(2020, 1, 6)
     # Week 11 is too early to judge, week 12 has exactly twice its baseline, and two are never a spike.
     weeks = [week for week, count in {0: 12, 11: 12, 12: 4, 13: 3, 40: 2, 60: 3}.items() for _ in range(count)]
-    rows = [deficiency(number, str(monday + timedelta(weeks=week, days=number % 7))) for number, week in enumerate(weeks)]
+    rows = [deficiency(key, str(monday + timedelta(weeks=week, days=key % 7))) for key, week in enumerate(weeks)]
     later_update = deficiency(0, str(monday + timedelta(weeks=40)))
     spikes = deficiency_spikes(spark, write_tables(tmp_path, deficiencies=[*rows, later_update]))
     assert_same_rows(rows_of(spikes), [("horn", date(2020, 4, 6), 3, 16 / 12), ("horn", date(2021, 3, 1), 3, 0.0)])
