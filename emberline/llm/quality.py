@@ -48,11 +48,6 @@ class QualityModel(NamedTuple):
     slope: float
     intercept: float
 
-    def margins(self, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The signed distance from the boundary of each text, given as by :func:`ngram_features`."""
-        owner, values = _scaled(features, offsets, self.ratios)
-        return np.bincount(owner, values * self.weights[features], len(offsets) - 1) + self.weights[-1]
-
 
 class _Shard(NamedTuple):
     number: int
@@ -76,7 +71,8 @@ def train(docs: DataFrame, labels: DataFrame, max_examples: int = 30_000, cost:
         chosen = materialize(chosen)
         total, good = chosen.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
         if good in (0, total):
-            return QualityModel(np.zeros(FEATURES), np.zeros(FEATURES + 1), 0.0, np.log((good + 1) / (total - good + 1)))
+            log_odds = np.log((good + 1) / (total - good + 1))
+            return QualityModel(np.zeros(FEATURES), np.zeros(FEATURES + 1), 0.0, log_odds)
 
         shards = -(-total // _EXAMPLES_PER_SHARD)
         features = arrays.map_texts(lambda texts: arrays.binaries(*ngram_features(texts)), "binary")
@@ -98,7 +94,8 @@ def quality_score(model: QualityModel, text: Column | str = "text") -> Column:
     """The probability that the whole text is good. A null or empty text has no n-gram, so the bias decides."""
 
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(_sigmoid(model.slope * model.margins(*ngram_features(texts)) + model.intercept))
+        margins = _margins(*ngram_features(texts), model.ratios, model.weights)
+        return pa.array(_sigmoid(model.slope * margins + model.intercept))
 
     return arrays.map_texts(score, "double", text)
 
@@ -151,21 +148,34 @@ def _scaled(features: np.ndarray, offsets: np.ndarray, ratios: np.ndarray) -> tu
     return owner, values / np.sqrt(np.bincount(owner, values * values) + 1e-12)[owner]
 
 
+def _margins(features: np.ndarray, offsets: np.ndarray, ratios: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Each text's signed distance from the boundary."""
+    owner, values = _scaled(features, offsets, ratios)
+    return np.bincount(owner, values * weights[features], len(offsets) - 1) + weights[-1]
+
+
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(logits / 2)) / 2
 
 
-def _on_shards(examples: DataFrame, work: Callable[[_Shard], tuple]) -> dict[int, list[np.ndarray]]:
-    """The vectors that ``work`` returns for each shard, computed in the tasks and listed in shard order."""
+def _on_shards(examples: DataFrame, work: Callable[..., tuple], *arguments: object) -> dict[int, list[np.ndarray]]:
+    """The vectors that ``work(shard, *arguments)`` returns in the tasks, listed in shard order.
+
+    The arguments are broadcast, and removed from the executors' disks afterwards.
+    """
+    shared = examples.sparkSession.sparkContext.broadcast(arguments)
 
     def run(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("draw")
         data, offsets = arrays.bytes_of(rows["features"].combine_chunks())
         shard = _Shard(rows["shard"][0].as_py(), data.view(np.int32), offsets // 4, 2 * rows["label"].to_numpy() - 1)
-        vectors = [np.asarray(vector, np.float32).tobytes() for vector in work(shard)]
+        vectors = [np.asarray(vector, np.float32).tobytes() for vector in work(shard, *shared.value)]
         return pa.table({"shard": [shard.number], "vectors": [vectors]})
 
-    results = examples.groupBy("shard").applyInArrow(run, "shard long, vectors array<binary>").collect()
+    try:
+        results = examples.groupBy("shard").applyInArrow(run, "shard long, vectors array<binary>").collect()
+    finally:
+        shared.destroy()
     return {shard: [np.frombuffer(vector, np.float32) for vector in vectors] for shard, vectors in sorted(results)}
 
 
@@ -184,7 +194,7 @@ def _fit_weights(examples: DataFrame, shards: int, ratios: np.ndarray, cost: flo
     """Make passes until the duality gap, which bounds the distance from the optimum, is small."""
     weights, duals = np.zeros(FEATURES + 1), {}
     for _ in range(_MAX_PASSES):
-        steps = _on_shards(examples, lambda shard: _descend(shard, duals.get(shard.number), weights, ratios, cost, shards))
+        steps = _on_shards(examples, _descend, duals, weights, ratios, cost, shards)
         penalty = weights @ weights / 2
         primal = penalty + cost * sum(float(loss[0]) for _, _, loss in steps.values())
         dual = sum(float(own.sum()) for own in duals.values()) - penalty
@@ -196,7 +206,7 @@ def _fit_weights(examples: DataFrame, shards: int, ratios: np.ndarray, cost: flo
 
 
 def _descend(
-    shard: _Shard, duals: np.ndarray | None, weights: np.ndarray, ratios: np.ndarray, cost: float, shards: int
+    shard: _Shard, earlier: dict[int, np.ndarray], weights: np.ndarray, ratios: np.ndarray, cost: float, shards: int
 ) -> tuple:
     """A shard's change to the weights, its new dual variables, and its hinge loss before the change.
 
@@ -206,7 +216,7 @@ def _descend(
     count = len(shard.signs)
     margins = np.bincount(owner, values * weights[shard.features], count) + weights[-1]
     curvature = shards * (np.bincount(owner, values * values, count) + 1)
-    duals, local = np.zeros(count) if duals is None else duals.astype(float), weights.copy()
+    duals, local = earlier.get(shard.number, np.zeros(count)).astype(float), weights.copy()
     random = np.random.default_rng([shard.number, np.count_nonzero(duals)])
     for example in np.concatenate([random.permutation(count) for _ in range(_EPOCHS_PER_PASS)]):
         own, sign = slice(*shard.offsets[example : example + 2]), shard.signs[example]
@@ -221,7 +231,11 @@ def _descend(
 
 def _calibrate(model: QualityModel, spared: DataFrame) -> QualityModel:
     """Platt scaling: a logistic regression of the spared labels on their margins."""
-    parts = _on_shards(spared, lambda shard: (model.margins(shard.features, shard.offsets), shard.signs > 0))
+
+    def measure(shard: _Shard, ratios: np.ndarray, weights: np.ndarray) -> tuple:
+        return _margins(shard.features, shard.offsets, ratios, weights), shard.signs > 0
+
+    parts = _on_shards(spared, measure, model.ratios, model.weights)
     margins, labels = np.hstack([np.empty((2, 0)), *parts.values()])
     design, scaling = np.column_stack([margins, np.ones(len(margins))]), _PRIOR_SCALING
     # This bounds the curvature of the loss everywhere, so every step improves the fit.
