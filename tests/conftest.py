@@ -7,7 +7,6 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from emberline.operators import skew
 from emberline.session import build_session
 from tests.fleets import awkward_fleet, write_tables
 
@@ -61,11 +60,3 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
     yield change
     for key, value in before.items():
         spark.conf.set(key, value)
-
-
-@pytest.fixture
-def salting(configure: Callable[[dict[str, str]], None], monkeypatch: pytest.MonkeyPatch) -> None:
-    """Make small tables take the paths for large ones: nothing is broadcast, and every common key is salted."""
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
-    monkeypatch.setattr(skew, "MIN_SAMPLED_ROWS", 2)

@@ -6,6 +6,7 @@ import pytest
 
 from emberline import catalog
 from tests.comparison import assert_matches_sql, plan_of, query, sql_of
+from tests.side_by_side import run_cases
 
 EXACT_JOBS = [pytest.param(job, id=name) for name, job in catalog.jobs().items() if sql_of(job)]
 
@@ -13,20 +14,22 @@ EXACT_JOBS = [pytest.param(job, id=name) for name, job in catalog.jobs().items()
 UNSCALABLE = "CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|InArrow"
 
 
-@pytest.mark.parametrize("job", EXACT_JOBS)
-def test_on_sample_tables(spark, sample_data, job):
-    folder = sample_data / "sf0.001"
-    result = job(spark, folder)
-    assert_matches_sql(result, folder, sql_of(job))
-    assert not re.search(UNSCALABLE, plan_of(result))
+@pytest.fixture(scope="module")
+def outcomes(request, sample_data, awkward, empty):
+    folders = {"sample": sample_data / "sf0.001", "awkward": awkward, "empty": empty}
 
+    def check(spark, job, tables):
+        if tables == "awkward":
+            assert query(awkward, sql_of(job)), "the tables should give every job something to find"
+        result = job(spark, folders[tables])
+        assert_matches_sql(result, folders[tables], sql_of(job))
+        if tables == "sample":
+            assert not re.search(UNSCALABLE, plan_of(result))
 
-@pytest.mark.parametrize("job", EXACT_JOBS)
-def test_on_awkward_tables(spark, awkward, job):
-    assert query(awkward, sql_of(job)), "the tables should give every job something to find"
-    assert_matches_sql(job(spark, awkward), awkward, sql_of(job))
+    return run_cases(request, test_job_gives_the_rows_of_its_sql, check)
 
 
 @pytest.mark.parametrize("job", EXACT_JOBS)
-def test_on_empty_tables(spark, empty, job):
-    assert_matches_sql(job(spark, empty), empty, sql_of(job))
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+def test_job_gives_the_rows_of_its_sql(request, outcomes, tables, job):
+    outcomes[request.node.name].result()

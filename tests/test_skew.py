@@ -9,11 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from emberline import catalog
+from emberline.operators import skew
 from emberline.operators.ordering import last_before, next_after, row_ordinal, running, running_in_window, sum_before
 from emberline.operators.skew import hot_key_hashes, skew_join
 from emberline.plans.facts import sightings
+from emberline.session import setting
 from emberline.sources.tables import Tables
 from tests.comparison import assert_same_rows, plan_of, query, rows_of, sql_of
+from tests.fleets import worked_example, write_tables
+from tests.side_by_side import run_cases
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 ROWS = 600_000
@@ -80,17 +84,34 @@ def may_call_skew_join(code, seen):
 SALTED_JOBS = [name for name, job in catalog.jobs().items() if may_call_skew_join(job, set())]
 
 
+def salt_every_common_key(patch):
+    patch.setattr(skew, "SAMPLE_FRACTION", 1.0)
+    patch.setattr(skew, "MIN_SAMPLED_ROWS", 2)
+
+
+@pytest.fixture(scope="module")
+def salted_outcomes(request, awkward):
+    def check(spark, name):
+        job = catalog.jobs()[name]
+        expected = query(awkward, sql_of(job)) if sql_of(job) else rows_of(job(spark, awkward))
+        with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+            assert_same_rows(rows_of(job(spark, awkward)), expected)
+
+    with pytest.MonkeyPatch.context() as patch:
+        salt_every_common_key(patch)
+        return run_cases(request, test_jobs_give_the_same_rows_on_their_paths_for_large_data, check)
+
+
 @pytest.mark.parametrize("name", SALTED_JOBS)
-def test_jobs_give_the_same_rows_on_their_paths_for_large_data(spark, awkward, request, name):
-    job = catalog.jobs()[name]
-    expected = query(awkward, sql_of(job)) if sql_of(job) else rows_of(job(spark, awkward))
-    request.getfixturevalue("salting")
-    assert_same_rows(rows_of(job(spark, awkward)), expected)
+def test_jobs_give_the_same_rows_on_their_paths_for_large_data(request, salted_outcomes, name):
+    salted_outcomes[request.node.name].result()
 
 
-def test_filters_reach_the_scans_through_a_salted_join(spark, awkward, configure, salting):
-    configure({"spark.sql.maxMetadataStringLength": "1000"})
-    plan = plan_of(sightings(Tables(spark, awkward), "id", "building_id", "device_type", "model"))
+def test_filters_reach_the_scans_through_a_salted_join(spark, tmp_path, configure, monkeypatch):
+    configure({**NO_BROADCASTS, "spark.sql.maxMetadataStringLength": "1000"})
+    salt_every_common_key(monkeypatch)
+    tables = Tables(spark, write_tables(tmp_path, **worked_example()))
+    plan = plan_of(sightings(tables, "id", "building_id", "device_type", "model"))
     assert "_salt" in plan
     assert all(f"IsNotNull({column})" in plan for column in ("building_id", "type", "model"))
 
