@@ -4,6 +4,9 @@ Rotations learned on a sample turn every vector into a long binary code with bal
 cut into substrings, each the key of one hash table (Norouzi et al., 2012). Vectors that meet in a table
 and whose whole codes are within a Hamming radius are reranked by their exact cosine. Only codes go
 through the tables; a vector is fetched where it has a candidate.
+
+Vectors within half the threshold's angle of one leader are all linked with each other. Such *cliques* are
+taken out of crowded buckets first and merely counted, so a large group of near copies is never paired up.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -94,7 +98,10 @@ def near_duplicates(
         points = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
         sample = points.orderBy("digest").limit(max_sample).select("embedding").toArrow()["embedding"].combine_chunks()
         index = fit_index(_units(sample), points.count(), threshold, recall)
-        found = materialize(_neighbours(points, index, threshold, block_rows))
+        codes = materialize(_codes(points, index))
+        cliques = materialize(_cliques(codes, points, threshold, block_rows))
+        found = materialize(_neighbours(codes, cliques, points, index, threshold, block_rows))
+        found = found.unionByName(_neighbours_in_cliques(cliques))
 
         degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
         groups = with_groups(points.drop("embedding"), found.select("node", "root").toDF("_from", "_to"))
@@ -178,8 +185,8 @@ def _units(vectors: pa.Array, dimensions: int | None = None) -> np.ndarray:
     return units if dimensions is None else np.pad(units, [(0, 0), (0, dimensions)])[:, :dimensions]
 
 
-def _neighbours(points: DataFrame, index: CodeIndex, threshold: float, block_rows: int) -> DataFrame:
-    """Per tile and ``node``, the rows that it ``links`` with there, and a ``root`` that it is connected to."""
+def _codes(points: DataFrame, index: CodeIndex) -> DataFrame:
+    """Each ``node`` with its ``code`` and its ``buckets``, one in each table."""
 
     def encode(vectors: pa.Array) -> pa.Array:
         parts = []
@@ -189,6 +196,40 @@ def _neighbours(points: DataFrame, index: CodeIndex, threshold: float, block_row
             parts.append(arrays.structs(code=arrays.binary_rows(codes), buckets=buckets))
         return pa.concat_arrays(parts)
 
+    coded = F.arrow_udf(encode, "struct<code: binary, buckets: array<long>>")("embedding")
+    return points.withColumn("coded", coded).select("node", "coded.*")
+
+
+def _cliques(codes: DataFrame, points: DataFrame, threshold: float, block_rows: int) -> DataFrame:
+    """Each ``node`` that is close enough to the ``leader`` of one of its crowded buckets, with the least such."""
+    least_cosine = math.sqrt((1 + threshold) / 2) + 1e-9
+
+    def is_close(one: pa.Array, other: pa.Array) -> pa.Array:
+        units = _units(one)
+        cosines = np.sum(units * _units(other, units.shape[1]), axis=1)
+        return pc.and_(cosines >= least_cosine, pc.equal(one.value_lengths(), other.value_lengths()))
+
+    members = codes.select("node", F.explode("buckets").alias("bucket"))
+    buckets = members.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
+    crowded = materialize(buckets.where(F.col("size") > block_rows))
+    pairs = materialize(skew_join(members, crowded, "bucket").select("node", "leader").distinct())
+    with_own = pairs.join(points.select("node", "copies", "embedding"), "node")
+    leaders = points.select("node", "embedding").toDF("leader", "leaders_embedding")
+    with_both = skew_join(with_own, leaders, "leader", skewed_like=pairs)
+    close = with_both.where(F.arrow_udf(is_close, "boolean")("embedding", "leaders_embedding"))
+    return close.groupBy("node", "copies").agg(F.min("leader").alias("leader"))
+
+
+def _neighbours_in_cliques(cliques: DataFrame) -> DataFrame:
+    sized = skew_join(cliques, cliques.groupBy("leader").agg(F.sum("copies").alias("rows")), "leader")
+    return sized.select("node", (F.col("rows") - F.col("copies")).alias("links"), F.col("leader").alias("root"))
+
+
+def _neighbours(
+    codes: DataFrame, cliques: DataFrame, points: DataFrame, index: CodeIndex, threshold: float, block_rows: int
+) -> DataFrame:
+    """Per tile and ``node``, the rows outside its clique that it ``links`` with, and a ``root`` connected to it."""
+
     def candidates(tile: Tile) -> tuple[np.ndarray, np.ndarray]:
         codes = arrays.matrix_of(tile.rows["code"], np.uint64)
         distances = np.uint16(0)
@@ -210,10 +251,10 @@ def _neighbours(points: DataFrame, index: CodeIndex, threshold: float, block_row
         found = {"node": nodes, "links": links, "root": spanning_links(nodes, one, other)}
         return {name: column[links > 0] for name, column in found.items()}
 
-    coded = F.arrow_udf(encode, "struct<code: binary, buckets: array<long>>")("embedding")
-    codes = materialize(points.withColumn("coded", coded).select("node", "coded.*"))
-    members = codes.select("node", "code", F.explode("buckets").alias("bucket"))
-    sizes = materialize(members.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1))
-    wanted = materialize(members_with_candidates(into_tiles(members, sizes, block_rows), candidates))
+    # A leader need not be in its own clique, so cliques get negative labels.
+    label = F.coalesce(-1 - F.col("leader"), "node").alias("label")
+    labelled = materialize(codes.join(cliques, "node", "left").select(*codes.columns, label))
+    members = labelled.withColumn("bucket", F.explode("buckets")).drop("buckets")
+    wanted = materialize(members_with_candidates(into_tiles(members, block_rows), candidates))
     fetched = wanted.join(points.select("node", "embedding", "copies"), "node")
     return map_tiles(fetched, rerank, "node long, links long, root long")

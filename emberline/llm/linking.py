@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from emberline.llm import arrays
 from emberline.operators.graph import connected_components
 from emberline.operators.skew import skew_join, spread
+from emberline.sources.scratch import materialize
 
 BLOCK_ROWS = 512
 
@@ -35,23 +36,31 @@ class Tile(NamedTuple):
     right: slice
 
     def pairs(self, matches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The two row numbers of each true cell of a left-by-right matrix, with every pair at most once."""
-        one, other = np.nonzero(matches)
+        """The two row numbers of each true cell of a left-by-right matrix: each pair once, if its labels differ."""
+        labels = self.rows["label"].to_numpy()
+        one, other = np.nonzero(matches & (labels[self.left, None] != labels[self.right]))
         other += self.right.start
         return one[one < other], other[one < other]
 
 
-def into_tiles(members: DataFrame, sizes: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Each member (``bucket``, ``node``) once for every tile of its ``block``.
+def into_tiles(members: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Each member (``bucket``, ``node``, ``label``) once for every tile of its ``block``.
 
-    ``sizes`` has the ``size`` of each ``bucket`` that is wanted.
+    Members with equal labels need no comparing. Those of a bucket's commonest label get blocks of their own,
+    which meet only the other blocks, so a large group of copies takes tiles in proportion to its size.
     """
-    blocks = F.ceil(F.col("size") / block_rows).cast("int")
-    block = F.pmod(F.hash("node"), blocks)
-    rows = skew_join(members, sizes.select("bucket", "size"), "bucket").withColumn("block", block)
-    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    tiled = rows.withColumns({"first_block": F.least("block", "other"), "second_block": F.greatest("block", "other")})
-    return tiled.drop("size", "other")
+    by_label = members.groupBy("bucket", "label").count()
+    main = F.max(F.struct("count", "label"))
+    buckets = by_label.groupBy("bucket").agg(main.alias("main"), (F.sum("count") - main["count"]).alias("others"))
+    rows = skew_join(members, materialize(buckets.where(F.col("others") > 0)), "bucket")
+
+    main_blocks, other_blocks = (F.ceil(F.col(size) / block_rows).cast("int") for size in ("main.count", "others"))
+    is_main, draw = F.col("label") == F.col("main.label"), F.hash("node")
+    block = F.when(is_main, other_blocks + F.pmod(draw, main_blocks)).otherwise(F.pmod(draw, other_blocks))
+    partners = F.sequence(F.lit(0), other_blocks - 1 + F.when(is_main, 0).otherwise(main_blocks))
+    rows = rows.select(*members.columns, block.alias("block"), F.explode(partners).alias("partner"))
+    ends = {"first_block": F.least("block", "partner"), "second_block": F.greatest("block", "partner")}
+    return rows.withColumns(ends).drop("partner")
 
 
 def map_tiles(rows: DataFrame, compare: Callable[[Tile], Mapping | pa.RecordBatch | None], schema: str) -> DataFrame:

@@ -193,9 +193,7 @@ def _group_sets(sets: DataFrame, docs: DataFrame, settings: Settings, block_rows
     groups = materialize(with_groups(sets.select("node", "digest", "document"), first_links))
 
     labelled = materialize(members.drop("leader").join(groups.select("node", "label"), "node"))
-    is_mixed = F.min("label") != F.max("label")
-    buckets = labelled.groupBy("bucket").agg(F.count("*").alias("size"), is_mixed.alias("is_mixed"))
-    tiles = into_tiles(labelled, materialize(buckets.where("is_mixed")), block_rows)
+    tiles = into_tiles(labelled, block_rows)
     earlier = F.slice("bands", 1, F.array_position("bands", F.col("bucket")).cast("int") - 1)
     tiles = tiles.join(sets.select("node", "bands", "signature"), "node").withColumn("bands", earlier)
     wanted = members_with_candidates(tiles, lambda tile: _candidates(tile, settings))
@@ -223,10 +221,9 @@ def _with_best_leader(members: DataFrame, sets: DataFrame, settings: Settings) -
 
 def _candidates(tile: Tile, settings: Settings) -> tuple[np.ndarray, np.ndarray]:
     """The pairs from different groups that may be similar enough, and that met in none of the earlier ``bands``."""
-    labels, signatures = tile.rows["label"].to_numpy(), arrays.list_matrix(tile.rows["signature"]).view(np.uint64)
-    apart = labels[tile.left, None] != labels[tile.right]
+    signatures = arrays.list_matrix(tile.rows["signature"]).view(np.uint64)
     likely = estimate_similarity(signatures[tile.left], signatures[tile.right]) >= settings.least_estimate
-    return first_meetings(arrays.list_matrix(tile.rows["bands"]), *tile.pairs(apart & likely))
+    return first_meetings(arrays.list_matrix(tile.rows["bands"]), *tile.pairs(likely))
 
 
 def _confirmed(tiles: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:

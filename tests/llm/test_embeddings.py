@@ -47,7 +47,8 @@ def test_recall_just_above_the_threshold_and_no_link_below_it(spark, shift):
 
 def test_a_crowd_and_a_chain_are_counted_exactly(spark):
     random = np.random.default_rng(2)
-    crowd = random.normal(size=32) + random.normal(scale=0.05, size=(120, 32))
+    # The closer ones form a clique; the others have to be compared.
+    crowd = random.normal(size=32) + random.normal(size=(120, 32)) * np.linspace(0.01, 0.2, 120)[:, None]
     angles = np.arange(12) * 0.24
     chain = np.column_stack([np.cos(angles), np.sin(angles), np.zeros((12, 30))])
     vectors = random.permutation(np.vstack([crowd, crowd[:5], 3 * crowd[:2], chain, random.normal(size=(150, 32))]))
