@@ -90,14 +90,15 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
 def _anchors(data: np.ndarray, offsets: np.ndarray, layout: _Layout) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The anchors in some texts that lie end to end, the text of each, and a hash of the gram at every byte.
 
-    A position is an anchor if the least of the next ``gap + 1`` gram hashes is the first or the last.
+    A position is an anchor if the least of the next ``gap + 1`` gram hashes is the first or the last. Of equal
+    hashes the earliest is the least, so text that repeats with a short period has one anchor per period.
     """
     grams = arrays.scramble(np.ndarray(len(data) - _GRAM + 1, "<u8", data, strides=(1,)) + arrays.CHAIN)
     ids = grams.astype(np.uint32)
     least, covered = ids, 1
-    while step := min(covered, layout.gap + 1 - covered):
+    while step := min(covered, layout.gap - covered):
         least, covered = np.minimum(least[:-step], least[step:]), covered + step
-    anchors = np.flatnonzero((least == ids[: len(least)]) | (least == ids[layout.gap :]))
+    anchors = np.flatnonzero((ids[: -layout.gap] == least[:-1]) | (ids[layout.gap :] < least[:-1]))
     owner = np.searchsorted(offsets, anchors, side="right") - 1
     inside = anchors + layout.lookahead <= offsets[owner + 1]
     return anchors[inside], owner[inside], grams
@@ -170,7 +171,7 @@ def _repeated_windows(windows: DataFrame, width: int) -> DataFrame:
     """The windows that equal another one of their group, where each row has ``width`` windows at most.
 
     The rows are sorted by group and compared batch by batch, so no task ever holds a whole group. A group at
-    the end of a batch may go on in another. It gets a further round, in smaller groups with longer cores.
+    the end of a batch may go on in another. It gets a further pass, in smaller groups with longer cores.
     """
     found = []
     while width > 1:
@@ -214,7 +215,8 @@ def _narrowed(rows: pa.RecordBatch, width: int, narrower: int) -> pa.RecordBatch
     first = (low[row] // narrower + step) * narrower
     reached = sliding_window_view(flanks, width + narrower - 2, axis=1)[row, first]
     shared = np.s_[narrower - 1 : width - 1]
-    group = arrays.scramble(group[row] + first.astype(np.uint64)) + reached[:, shared] @ arrays.odd_numbers(width - narrower)
+    group = arrays.scramble(group[row] + first.astype(np.uint64))
+    group += reached[:, shared] @ arrays.odd_numbers(width - narrower)
     low, high = np.maximum(low[row] - first, 0), np.minimum(high[row] - first, narrower - 1)
     parts = _windows(sequence[row], origin[row] + first, low, high, group, np.delete(reached, shared, axis=1))
     return parts.filter(~parts.select(["group", "low", "high", "flanks"]).to_pandas().duplicated().to_numpy())
