@@ -1,6 +1,6 @@
 """Ranking the suffixes of sequences by distributed prefix doubling (Manber and Myers, 1993).
 
-A suffix's rank names its first few symbols. Each round pairs it with the rank of the suffix that begins
+A suffix's rank names its first few symbols. Each pass pairs it with the rank of the suffix that begins
 where those end, lets Spark sort the pairs, and reranks them, which doubles the named length. A suffix
 leaves as soon as its rank is unique (Dementiev et al., 2008), or once it is ranked as deeply as wanted.
 """
@@ -33,7 +33,7 @@ def shared_prefixes(suffixes: DataFrame) -> DataFrame:
     ranks, length = materialize(_rerank(suffixes.withColumns(first).drop("symbol"))), 1
     finished = [ranks.where(F.col("depth") == 1)]
     while not (unfinished := ranks.where(F.col("depth") > length)).isEmpty():
-        # In its last round, a suffix's two halves overlap so as to end right at its depth.
+        # In its last pass, a suffix's two halves overlap so as to end right at its depth.
         pointing = unfinished.withColumn("offset", F.least(F.lit(length), F.col("depth") - length))
         targets = ranks.select("sequence", F.col("index").alias("target"), F.col("rank").alias("next_rank"))
         pairs = pointing.withColumn("target", F.col("index") + F.col("offset")).join(targets, ["sequence", "target"])
