@@ -27,7 +27,4 @@ def run_cases(request: pytest.FixtureRequest, test: Callable, check: Callable[..
 
     with ThreadPoolExecutor(THREADS) as pool:
         cases = [item for item in request.session.items if item.function is test]
-        outcomes = {case.name: pool.submit(run, case.callspec.params) for case in cases}
-    # Wrapping a session makes it the default one again, which the new sessions have made themselves.
-    SparkSession(spark.sparkContext, spark._jsparkSession)
-    return outcomes
+        return {case.name: pool.submit(run, case.callspec.params) for case in cases}
