@@ -36,11 +36,13 @@ def document_key(*content: Column | str) -> Column:
 
     It tells apart different rows that share an id or have none, and sorts by id with nulls last.
     """
-    return F.struct(
+    key = F.struct(
         F.col("doc_id").isNull().alias("unnamed"),
         F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id"),
         F.xxhash64(or_empty(), *content).alias("content"),
     )
+    # With the nullable fields that it has in a written table, a join needs no cast and its partitioning is reused.
+    return key.cast("struct<unnamed: boolean, id: long, content: long>")
 
 
 def id_of(key: Column) -> Column:
