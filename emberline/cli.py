@@ -9,21 +9,21 @@ from collections.abc import Sequence
 from datetime import date
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from emberline import catalog
 from emberline.period import DEFAULT_PERIOD, Period
+from emberline.plans.quality.loading import stored_source
 from emberline.plans.reports.bundle import JOB_TABLES, run_reports
+from emberline.plans.reports.database import fetch_listed
 from emberline.plans.reports.inventory import DEFAULT_MODELS
-from emberline.plans.reports.scope import listed_customers
 from emberline.session import build_session
 from emberline.sources.allowlist import allowlist_source
 from emberline.sources.documents import document_source
-from emberline.sources.jdbc import database_source
 from emberline.sources.report_folder import ReportFolder
 from emberline.sources.schemas import SCHEMAS
 from emberline.sources.scratch import scratch_scope
-from emberline.sources.tables import Source, Tables, folder_source
+from emberline.sources.tables import Source, folder_source
 from emberline.sources.versions import superseded_versions
 
 
@@ -103,24 +103,16 @@ def _source(spark: SparkSession, arguments: argparse.Namespace, fetch_period: Pe
     tables = dict.fromkeys(folder_source(spark, arguments.input), arguments.input)
     if arguments.customer_list:
         tables["customer_filter"] = allowlist_source(spark, arguments.customer_list, "csv")
+    if arguments.validated:
+        tables |= stored_source(spark, arguments.validated)
     if arguments.database:
         settings = json.loads(Path(arguments.database).read_text(encoding="utf-8"))
-        tables |= _from_database(spark, settings, tables, fetch_period)
+        tables |= fetch_listed(spark, tables, fetch_period, **settings)
     if arguments.documents:
         tables |= document_source(spark, arguments.documents, report_dir=arguments.output)
     return dict.fromkeys(SCHEMAS, arguments.input) | tables
 
 
-def _from_database(spark: SparkSession, settings: dict, others: dict, period: Period | None) -> dict[str, DataFrame]:
-    """The database's tables. For the reports of a period, the customers come first and narrow down the rest."""
-    names = settings.pop("tables")
-    first = {"customers": names.pop("customers")} if "customers" in names else {}
-    customers = database_source(spark, tables=first, **settings)
-    if period and {"customers", "customer_filter"} <= (others | customers).keys():
-        settings["customer_ids"] = listed_customers(Tables(spark, others | customers)).select("id")
-    return customers | database_source(spark, tables=names, period=period, **settings)
-
-
 def _parser() -> argparse.ArgumentParser:
     session = argparse.ArgumentParser(add_help=False)
     session.add_argument("--master", help="the Spark master, unless spark-submit sets it")
@@ -132,6 +124,7 @@ def _parser() -> argparse.ArgumentParser:
     inputs = argparse.ArgumentParser(add_help=False)
     inputs.add_argument("--input", required=True, metavar="FOLDER", help="holds the tables as NAME.parquet")
     inputs.add_argument("--customer-list", metavar="CSV", help="take the customer list from this file")
+    inputs.add_argument("--validated", metavar="FOLDER", help="take the tables that validated_source_load stored")
     inputs.add_argument("--database", metavar="JSON", help="take the tables that this file names from a database")
     inputs.add_argument("--documents", metavar="FOLDER", help="take the device register from NAME.jsonl exports")
     inputs.add_argument("--start", type=date.fromisoformat, default=DEFAULT_PERIOD.start, help="first day covered")

@@ -184,3 +184,27 @@ FROM (SELECT id AS device_id, building_id, count(DISTINCT inspection_id) AS insp
       FROM sightings WHERE building_id IS NOT NULL GROUP BY ALL)
 WINDOW likeliest AS (PARTITION BY device_id ORDER BY inspection_count DESC, building_id)
 QUALIFY building_id <> home_building_id"""
+
+
+def _load_outcomes(parent: str, dated_by: str, child: str, reference: str) -> str:
+    return f"""(WITH parents AS (
+    SELECT id, copies, CASE
+        WHEN NOT EXISTS (FROM customers c WHERE c.id = tenant_id) THEN 'no_customer'
+        WHEN NOT EXISTS (FROM buildings b WHERE b.id = building_id) THEN 'no_building'
+        WHEN {dated_by} IS NULL THEN 'undated' ELSE 'loaded' END AS outcome
+    FROM (SELECT *, count(*) AS copies FROM {parent} GROUP BY ALL))
+SELECT '{parent}' AS table_name, copies, outcome FROM parents
+UNION ALL
+SELECT '{child}', copies, CASE
+    WHEN {reference} IN (SELECT id FROM parents WHERE outcome = 'loaded') THEN 'loaded'
+    WHEN {reference} IN (SELECT id FROM parents) THEN 'parent_rejected' ELSE 'no_parent' END
+FROM (SELECT *, count(*) AS copies FROM {child} GROUP BY ALL))"""
+
+
+VALIDATED_SOURCE_LOAD = f"""
+WITH judged AS (
+    {_load_outcomes("inspections", "end_date", "devices", "inspection_id")}
+    UNION ALL {_load_outcomes("deficiencies", "last_updated_at", "deficiency_stages", "deficiency_id")})
+SELECT table_name, outcome, count(*) AS row_count FROM judged GROUP BY ALL
+UNION ALL
+SELECT table_name, 'repeat', CAST(sum(copies - 1) AS BIGINT) FROM judged WHERE copies > 1 GROUP BY table_name"""

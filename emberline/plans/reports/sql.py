@@ -147,3 +147,14 @@ GROUP BY 2
 UNION ALL
 SELECT 'deficiencies', CAST(year(last_updated_at) AS INTEGER), count(*) FROM deficiencies
 WHERE {in_period("last_updated_at")} GROUP BY 2"""
+
+FETCHED_COUNTS = f"""WITH {SCOPE},
+fetched AS (
+    SELECT 'inspections' AS table_name, c.name AS customer_name, i.id
+    FROM inspections i JOIN customers c ON c.id = tenant_id JOIN buildings b ON b.id = building_id
+    WHERE c.name IN (FROM customer_filter) AND {in_period("end_date")}
+    UNION ALL SELECT 'devices', customer_name, id FROM listed_devices
+    UNION ALL SELECT 'deficiencies', customer_name, id FROM listed_deficiencies
+    UNION ALL SELECT 'deficiency_stages', customer_name, id
+    FROM deficiency_stages JOIN (SELECT DISTINCT id, customer_name FROM listed_deficiencies) ON id = deficiency_id)
+SELECT table_name, customer_name, count(*) AS row_count, count(DISTINCT id) AS id_count FROM fetched GROUP BY ALL"""

@@ -51,3 +51,8 @@ SCHEMAS = {
 
 # The column that dates the rows of a table, where it has one.
 DATED_BY = {"inspections": "end_date", "deficiencies": "last_updated_at"}
+
+# The tables whose rows take their customer and date from another: that table, and the column that refers to it.
+PLACED_BY = {"devices": ("inspections", "inspection_id"), "deficiency_stages": ("deficiencies", "deficiency_id")}
+
+DATABASE_TABLES = ("customers", "buildings", *DATED_BY, *PLACED_BY)

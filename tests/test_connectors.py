@@ -11,18 +11,21 @@ from pyspark.sql import functions as F
 from emberline import cli
 from emberline.period import DEFAULT_PERIOD, Period
 from emberline.plans.reports import sql
+from emberline.plans.reports.database import run_database_reports
+from emberline.plans.sql import in_period
 from emberline.session import jvm_time_zone
 from emberline.sources import jdbc
 from emberline.sources.allowlist import allowlist_source
 from emberline.sources.documents import COLLECTIONS, EXPORTED_NAMES, load_collection
 from emberline.sources.jdbc import database_source, fetch_deficiency_history, jdbc_sliced_scan, jdbc_table
 from emberline.sources.report_folder import ReportFolder
-from emberline.sources.schemas import DATED_BY, SCHEMAS
+from emberline.sources.schemas import DATABASE_TABLES, DATED_BY, PLACED_BY, SCHEMAS
+from emberline.sources.scratch import materialize
 from emberline.sources.tables import Tables
 from tests.comparison import assert_matches_sql, assert_same_rows, plan_of, query, rows_of
 from tests.fleets import LEXICON, add_file
 
-DATABASE_TABLES = ("customers", "buildings", "inspections", "devices", "deficiencies", "deficiency_stages")
+NAMES_IN_DATABASE = {name: f"source_{name}" for name in DATABASE_TABLES}
 
 
 @pytest.fixture(scope="module")
@@ -83,22 +86,68 @@ def test_whole_tables_are_fetched_by_id_ranges(spark, awkward, connection):
 
 def test_the_database_sends_only_the_rows_in_scope(spark, awkward, connection, configure, monkeypatch):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
-    monkeypatch.setattr(jdbc, "materialize", lambda rows: rows)
+    plans = []
+
+    def recording(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(jdbc, "materialize", recording)
     names = {name: f"source_{name}" for name in ("inspections", "devices", "deficiencies", "deficiency_stages")}
     period = Period(date(2020, 1, 1), date(2022, 1, 1))
     source = database_source(spark, connection, names, period, reads=2, customer_ids=spark.range(1, 3))
-    for rows in source.values():
-        assert plan_of(rows).count("*In(TENANT_ID, [1,2])") == plan_of(rows).count("*GreaterThanOrEqual(") == 2
+    fetches = [plan for plan in plans if "JDBCRelation" in plan]
+    assert len(fetches) == len(names)
+    for plan in fetches:
+        assert plan.count("*In(TENANT_ID, [1,2])") == plan.count("*GreaterThanOrEqual(") == 2
 
     def ids(table):
         return f"SELECT id FROM {table} WHERE tenant_id IN (1, 2) AND year({DATED_BY[table]}) IN (2020, 2021)"
 
     assert source["devices"].count() > 0
     assert_matches_sql(source["devices"], awkward, f"FROM devices WHERE inspection_id IN ({ids('inspections')})")
-    stages = f"SELECT DISTINCT * FROM deficiency_stages WHERE deficiency_id IN ({ids('deficiencies')})"
+    stages = f"FROM deficiency_stages WHERE deficiency_id IN ({ids('deficiencies')})"
     assert_matches_sql(source["deficiency_stages"], awkward, stages)
 
 
+def test_a_long_customer_list_is_sent_in_parts_and_selects_no_one_else(spark, awkward, connection, monkeypatch):
+    monkeypatch.setattr(jdbc, "MAX_LISTED_IDS", 2)
+    source = database_source(spark, connection, NAMES_IN_DATABASE, DEFAULT_PERIOD, 2, spark.range(0, 6, 2))
+
+    def selected(table):
+        placed = "tenant_id IN (0, 2, 4) AND building_id IN (SELECT id FROM buildings)"
+        return f"FROM {table} WHERE {placed} AND {in_period(DATED_BY[table])}"
+
+    for child, (parent, reference) in PLACED_BY.items():
+        assert_matches_sql(source[parent], awkward, selected(parent))
+        assert_matches_sql(source[child], awkward, f"FROM {child} WHERE {reference} IN (SELECT id {selected(parent)})")
+
+
+@pytest.fixture
+def run_from_database(spark, awkward, connection, tmp_path):
+    def run(customer_list, **names):
+        lexicon, tables = Tables(spark, awkward).lexicon, NAMES_IN_DATABASE | names
+        return run_database_reports(spark, connection, customer_list, lexicon, tmp_path, tables=tables, reads=2)
+
+    return run
+
+
+def test_a_database_run_saves_the_reports_and_counts_what_it_fetched(spark, awkward, run_from_database, tmp_path):
+    assert_matches_sql(run_from_database(Tables(spark, awkward).customer_filter), awkward, sql.FETCHED_COUNTS)
+    for name in ("deficiency_raw", "device_raw", "failure_rate", "failure_mode"):
+        assert_matches_sql(ReportFolder(spark, tmp_path).read(name), awkward, getattr(sql, name.upper()))
+
+
+def test_an_empty_customer_list_fetches_nothing(spark, awkward, run_from_database):
+    assert rows_of(run_from_database(Tables(spark, awkward).customer_filter.limit(0))) == []
+
+
+def test_an_error_in_the_last_table_leaves_no_report(spark, awkward, run_from_database, tmp_path):
+    with pytest.raises((Py4JJavaError, PySparkException), match="(?i)absent"):
+        run_from_database(Tables(spark, awkward).customer_filter, deficiency_stages="absent")
+    assert ReportFolder(spark, tmp_path).table_names() == []
+
+
 def test_broken_documents_are_set_aside_as_they_came(spark, awkward, tmp_path):
     devices = query(awkward, "FROM v_devices")
     # Made-up damage: a line cut short, one with an unclosed string, and one that is no JSON at all.
