@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,11 +14,12 @@ from emberline.sources.scratch import materialize
 PAIR = ("one", "other")
 
 
-def edit_distance_join(probes: DataFrame, targets: DataFrame, limit: int) -> DataFrame:
+def edit_distance_join(probes: DataFrame, targets: DataFrame, limit: int, within: Sequence[str] = ()) -> DataFrame:
     """Every ``probe`` and ``target`` of two one-column tables whose edit ``distance`` is at most ``limit``.
 
     A target is cut into ``limit + 1`` pieces. Any text within the limit holds one of them unchanged and
     near its place, so joining on the pieces finds all such pairs (Li et al., "Pass-Join", VLDB 2011).
+    If the tables lead with the columns ``within``, only texts that agree in these are paired.
     """
     piece_number = F.explode(F.sequence(F.lit(0), F.lit(limit))).alias("piece_number")
     within_limit = F.explode(F.sequence(F.lit(-limit), F.lit(limit)))
@@ -27,20 +30,20 @@ def edit_distance_join(probes: DataFrame, targets: DataFrame, limit: int) -> Dat
     def piece(text: str, shift: Column) -> Column:
         return F.substring(text, cut(0) + shift + 1, cut(1) - cut(0)).alias("piece")
 
-    pieces = targets.toDF("target").distinct().select("target", F.length("target").alias("target_length"), piece_number)
-    pieces = pieces.select("*", piece("target", F.lit(0)))
+    pieces = targets.toDF(*within, "target").distinct().withColumn("target_length", F.length("target"))
+    pieces = pieces.select("*", piece_number).select("*", piece("target", F.lit(0)))
 
-    places = probes.toDF("probe").distinct().select("probe", piece_number)
+    places = probes.toDF(*within, "probe").distinct().select("*", piece_number)
     places = places.withColumn("growth", within_limit).withColumn("shift", within_limit)
     places = places.withColumn("target_length", F.length("probe") - F.col("growth"))
     # Moving the piece takes that many edits before it, and the rest of the growth takes edits after it.
     fewest_edits = F.abs("shift") + F.abs(F.col("growth") - F.col("shift"))
     places = places.where((fewest_edits <= limit) & (cut(0) + F.col("shift") >= 0))
-    sought = places.select("probe", "target_length", "piece_number", piece("probe", F.col("shift")))
+    sought = places.select(*within, "probe", "target_length", "piece_number", piece("probe", F.col("shift")))
 
-    matches = skew_join(sought, pieces, ["target_length", "piece_number", "piece"])
-    candidates = matches.select("probe", "target").distinct()
-    return candidates.withColumn("distance", F.levenshtein("probe", "target", limit)).where(F.col("distance") >= 0)
+    matches = skew_join(sought, pieces, [*within, "target_length", "piece_number", "piece"])
+    measured = matches.select(*within, "probe", "target", F.levenshtein("probe", "target", limit).alias("distance"))
+    return measured.where(F.col("distance") >= 0).distinct()
 
 
 def minhash_neighbours(members: DataFrame, orderings: int, hashes: int, seed: int) -> DataFrame:

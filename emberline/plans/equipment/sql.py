@@ -1,6 +1,6 @@
 """What the equipment jobs return, as plain DuckDB SQL."""
 
-from emberline.plans.sql import CREATED_DATE, GRAPH, RUN_DATE, SIGHTINGS, folded
+from emberline.plans.sql import CREATED_DATE, FAILURES, GRAPH, RUN_DATE, SIGHTINGS, SINGULAR_KEY, folded, in_period
 
 INSTALLED_BASE_GROWTH = f"""
 WITH dated AS (
@@ -66,3 +66,56 @@ linked AS (
     SELECT * FROM links WHERE _id <> other UNION SELECT l._id, n.other FROM linked l JOIN links n ON n._id = l.other)
 SELECT _id, tenant_key, min(other) AS group_id, count(*) AS group_size FROM linked JOIN v_devices USING (_id)
 GROUP BY ALL"""
+
+# DuckDB's levenshtein counts bytes, so each pair's characters are first recoded as single bytes.
+BUILDING_CROSSWALK = f"""WITH {GRAPH}, {SIGHTINGS},
+equipment AS (
+    SELECT building_vertex, building_name, tenant_key, model FROM buildings_above JOIN v_devices USING (_id)
+    WHERE building_vertex IN (SELECT _id FROM v_buildings)),
+named_pairs AS (
+    SELECT DISTINCT building_id, building_vertex, inspected_name, registered_name
+    FROM (SELECT DISTINCT building_id, {folded("c.name")} AS customer, {folded("b.name")} AS inspected_name
+          FROM inspections JOIN customers c ON c.id = tenant_id JOIN buildings b ON b.id = building_id)
+    JOIN (SELECT DISTINCT building_vertex, {folded("name")} AS customer, {folded("building_name")} AS registered_name
+          FROM equipment JOIN tenants ON _key = tenant_key) USING (customer)
+    WHERE customer <> '' AND inspected_name <> '' AND registered_name <> ''),
+candidates AS (
+    SELECT building_id, building_vertex, CAST(levenshtein(
+        translate(inspected_name, alphabet, bytes), translate(registered_name, alphabet, bytes)) AS INTEGER) AS distance
+    FROM (SELECT *, array_to_string(list_distinct(string_split(inspected_name || registered_name, '')), '') AS alphabet,
+                 (SELECT string_agg(chr(CAST(code AS INTEGER)), '') FROM range(1, 128) codes (code)) AS bytes
+          FROM named_pairs)
+    WHERE distance <= 2),
+scored AS (
+    SELECT candidates.*,
+           coalesce(len(list_intersect(seen, listed)) / len(list_distinct(seen || listed)), 0) AS similarity
+    FROM candidates
+    LEFT JOIN (SELECT building_id, list(DISTINCT model) AS seen FROM sightings WHERE model IS NOT NULL GROUP BY ALL)
+        USING (building_id)
+    LEFT JOIN (SELECT building_vertex, list(DISTINCT model) AS listed FROM equipment WHERE model IS NOT NULL GROUP BY 1)
+        USING (building_vertex)),
+partners AS (
+    SELECT * FROM scored
+    QUALIFY row_number() OVER (PARTITION BY building_id ORDER BY distance, similarity DESC, building_vertex) = 1
+        AND row_number() OVER (PARTITION BY building_vertex ORDER BY distance, similarity DESC, building_id) = 1)
+SELECT * FROM (SELECT id AS building_id FROM buildings) LEFT JOIN partners USING (building_id)"""
+
+FAILURE_RATE_BY_AGE = f"""WITH {GRAPH}, {FAILURES},
+exposures AS (
+    SELECT *, count(*) OVER (PARTITION BY customer, building, device_type, year) AS at_risk
+    FROM (SELECT *, unnest(range(greatest(created_in + 1, 2019), 2025)) AS year
+          FROM (SELECT {folded("name")} AS customer, {folded("building_name")} AS building,
+                       {SINGULAR_KEY} AS device_type, year({CREATED_DATE}) AS created_in
+                FROM v_devices JOIN placements USING (_id) JOIN tenants ON _key = tenant_key)
+          WHERE COLUMNS(*) IS NOT NULL)),
+raised AS (
+    SELECT customer, building, device_type, year(raised_at) AS year, count(*) AS deficiency_count
+    FROM (SELECT {folded("c.name")} AS customer, {folded("b.name")} AS building, device_type, f.id,
+                 min(last_updated_at) AS raised_at
+          FROM failures f JOIN customers c ON c.id = tenant_id JOIN buildings b ON b.id = building_id GROUP BY ALL)
+    WHERE {in_period("raised_at")} GROUP BY ALL)
+SELECT *, 100 * failures / device_years AS failure_rate
+FROM (SELECT device_type, CAST(year - created_in AS INTEGER) AS age_years,
+             sum(if(year = 2024, 152 / 366, 1)) AS device_years,
+             sum(coalesce(deficiency_count / at_risk, 0)) AS failures
+      FROM exposures LEFT JOIN raised USING (customer, building, device_type, year) GROUP BY ALL)"""
