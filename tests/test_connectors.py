@@ -123,6 +123,12 @@ def test_a_long_customer_list_is_sent_in_parts_and_selects_no_one_else(spark, aw
         assert_matches_sql(source[child], awkward, f"FROM {child} WHERE {reference} IN (SELECT id {selected(parent)})")
 
 
+def test_a_table_that_is_fetched_alone_may_be_a_subquery(spark, awkward, connection):
+    subquery = "(SELECT * FROM source_inspections WHERE id < 40) i"
+    fetched = database_source(spark, connection, {"inspections": subquery}, DEFAULT_PERIOD, reads=1)["inspections"]
+    assert_matches_sql(fetched, awkward, f"FROM inspections WHERE id < 40 AND {in_period('end_date')}")
+
+
 @pytest.fixture
 def run_from_database(spark, awkward, connection, tmp_path):
     def run(customer_list, **names):

@@ -35,7 +35,8 @@ def estate(folder, inspected, registered):
 
 
 def test_buildings_pair_up_by_distance_then_models_and_only_mutually(spark, tmp_path):
-    inspected = [("Depot", "AB"), ("Depot", "C"), ("Mill", "A"), ("Mall", "Z"), ("Café 🏢", ""), (" ", "A"), ("Bay", "")]
+    inspected = [("Depot", "AB"), ("Depot", "C"), ("Mill", "A"), ("Mall", "Z")]
+    inspected += [("Café 🏢", ""), (" ", "A"), ("Bay", "")]
     registered = [("depot ", "CD"), ("Depot", "ABC"), ("Mill", "Z"), ("Cafe 1", ""), ("", "A"), ("Bay 12", "")]
     unmatched = (None, None, None)
     expected = [("b/1", 0, 2 / 3), ("b/0", 0, 0.5), ("b/2", 0, 0.0), unmatched, ("b/3", 2, 0.0), unmatched, unmatched]
