@@ -60,6 +60,13 @@ def test_groups_that_cross_batches_and_tasks(spark, configure, size, alphabet):
     assert removed(spark, rows, size) == by_brute_force(rows, size)
 
 
+def test_texts_so_common_that_their_join_is_salted(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    texts = [prose(1, 90), None] * 9_000 + [f"{prose(seed, 80)} {prose(2, 90)}" for seed in range(3, 9)]
+    rows = list(enumerate(texts))
+    assert removed(spark, rows, 400) == by_brute_force(rows, 400)
+
+
 def test_an_empty_table_and_too_short_a_window(spark):
     assert removed(spark, [], 400) == Counter()
     with pytest.raises(ValueError, match="min_bytes"):
