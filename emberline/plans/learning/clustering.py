@@ -1,18 +1,21 @@
 """K-means over sparse points with any number of features, which gives the same clusters on every run.
 
 Points and centres are both tables with a row per feature, and each of Lloyd's steps is a join on it.
-Only a few numbers per pair of clusters ever leave the executors.
+The entries are partitioned by point once and then stay in place: the centres' means of the commonest
+features are sent to them, and only the entries of the other features travel to their means.
+Besides that bounded broadcast, only a few numbers per pair of clusters ever leave the executors.
 """
 
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberline.operators.skew import skew_join
+from emberline.operators.skew import skew_join, spread_groups
 from emberline.sources.scratch import materialize, release
 
 _MAX_STEPS = 100
@@ -24,6 +27,21 @@ _SETTLED_SHARE = 0.03
 _OVERSAMPLING = 3
 _SEEDING_STEPS = 3
 
+# At most this many means are broadcast in a step, however many features there are.
+_BROADCAST_MEANS = 1_000_000
+
+# Sums are taken in whole units, of which this many make 1.
+_UNITS = 2**40
+
+
+class _Entries(NamedTuple):
+    """All entries, cached ``by_point``; the ``common`` features; and the ``rare`` entries of all other features."""
+
+    by_point: DataFrame
+    common: DataFrame
+    rare: DataFrame
+    rare_count: int
+
 
 def k_means(entries: DataFrame, k: int, seed: int, by_angle: bool = False) -> tuple[DataFrame, DataFrame]:
     """Cluster the points that ``entries`` (``point``, ``feature``, ``value``) describe; values lie from 0 to 1.
@@ -35,21 +53,33 @@ def k_means(entries: DataFrame, k: int, seed: int, by_angle: bool = False) -> tu
     As in k-means++, each unused cluster starts from a point that is drawn by its squared distance from the
     nearest centre. Too many are started and then merged, which makes the result depend little on the draw.
     """
-    entries = materialize(entries)
-    lengths = entries.groupBy("point").agg(_exact_sum(F.pow("value", 2)).alias("squared_length"))
-    points = materialize(lengths.withColumns({"cluster": F.lit(0), "distance": F.lit(1.0), "moved": F.lit(True)}))
-    points = _improve(entries, points, _OVERSAMPLING * k, seed, by_angle, _SEEDING_STEPS + 1)
-    points = _improve(entries, _merge(entries, points, k), k, seed, by_angle, _MAX_STEPS)
-    return points.select("point", "cluster"), _means(entries, points)
-
-
-def _improve(entries: DataFrame, points: DataFrame, k: int, seed: int, by_angle: bool, steps: int) -> DataFrame:
+    stored = materialize(entries)
+    by_point = spread_groups(stored, "point", row_count=stored.count()).sortWithinPartitions("point").persist()
+    try:
+        parts = _by_frequency(by_point, _BROADCAST_MEANS // (_OVERSAMPLING * k))
+        lengths = by_point.groupBy("point").agg(_exact_sum(F.pow("value", 2)).alias("squared_length"))
+        points = materialize(lengths.withColumns({"cluster": F.lit(0), "distance": F.lit(1.0), "moved": F.lit(True)}))
+        points = _improve(parts, points, _OVERSAMPLING * k, seed, by_angle, _SEEDING_STEPS + 1)
+        points = _improve(parts, _merge(by_point, points, k), k, seed, by_angle, _MAX_STEPS)
+    finally:
+        by_point.unpersist()
+    return points.select("point", "cluster"), _means(stored, points)
+
+
+def _by_frequency(by_point: DataFrame, common_features: int) -> _Entries:
+    commonest = by_point.groupBy("feature").count().orderBy(F.desc("count"), "feature").limit(common_features)
+    common = F.broadcast(materialize(commonest.select("feature")))
+    rare = materialize(by_point.join(common, "feature", "left_anti"))
+    return _Entries(by_point, common, rare, rare.count())
+
+
+def _improve(entries: _Entries, points: DataFrame, k: int, seed: int, by_angle: bool, steps: int) -> DataFrame:
     """Take Lloyd's steps until all ``k`` clusters are used and settled, or every point lies on its centre."""
     (used,) = points.agg(F.collect_set("cluster")).first()
     for _ in range(steps):
         unused = sorted(set(range(k)) - set(used))
         seeds = _seeds(points, unused[: math.ceil(k / _SEEDING_STEPS)], seed) if unused else points.limit(0)
-        means = materialize(_means(entries, points.unionByName(seeds)))
+        means = materialize(_means(entries.by_point, points.unionByName(seeds)))
         stepped = materialize(_nearest(points, entries, means, by_angle))
         counts = F.count("*"), F.count_if("moved"), F.count_if(F.col("distance") > 0), F.collect_set("cluster")
         total, moved, off_centre, used = stepped.agg(*counts).first()
@@ -87,7 +117,7 @@ def _merge(entries: DataFrame, points: DataFrame, k: int) -> DataFrame:
 
 def _exact_sum(value: Column) -> Column:
     """A sum that does not depend on the order of the rows, so that equal points always fare alike."""
-    return F.sum(F.rint(value * 2**40).cast("long").cast("decimal(20, 0)")).cast("double") / 2**40
+    return F.sum(F.rint(value * _UNITS).cast("long").cast("decimal(20, 0)")).cast("double") / _UNITS
 
 
 def _seeds(points: DataFrame, clusters: list[int], seed: int) -> DataFrame:
@@ -104,23 +134,44 @@ def _means(entries: DataFrame, points: DataFrame) -> DataFrame:
     return sized.select("cluster", "feature", (F.col("sum") / F.col("count")).alias("mean"))
 
 
-def _nearest(points: DataFrame, entries: DataFrame, means: DataFrame, by_angle: bool) -> DataFrame:
+def _nearest(points: DataFrame, entries: _Entries, means: DataFrame, by_angle: bool) -> DataFrame:
     """Each point with the nearest ``cluster``, its squared ``distance``, and whether it has ``moved`` there."""
     squares = dict(means.groupBy("cluster").agg(_exact_sum(F.pow("mean", 2))).collect()) or {0: 1.0}
-    square = F.lit([squares.get(cluster, 1.0) for cluster in range(max(squares) + 1)])[F.col("cluster")]
-    product = _exact_sum(F.col("value") * F.col("mean"))
-    excess = 1 - 2 * product / F.sqrt(square) if by_angle else square - 2 * product
-    by_cluster = skew_join(entries, means, "feature").groupBy("point", "cluster").agg(excess.alias("excess"))
-    nearest = by_cluster.groupBy("point").agg(F.min(F.struct("excess", "cluster")).alias("best"))
+    clusters = range(max(squares) + 1)
+    square_of = F.lit([squares.get(cluster, 1.0) for cluster in clusters])
+
+    def candidate(units: Column, cluster: Column) -> Column:
+        product, square = units / _UNITS, square_of[cluster]
+        excess = 1 - 2 * product / F.sqrt(square) if by_angle else square - 2 * product
+        return F.when(units.isNotNull(), F.struct(excess.alias("excess"), cluster.alias("cluster")))
 
     # Among the centres that share no feature with a point, the shortest is the nearest.
     shortest = min(squares, key=lambda cluster: (squares[cluster], cluster))
     unrelated = F.lit(1.0 if by_angle else squares[shortest])
-    best = F.least("best", F.struct(unrelated.alias("excess"), F.lit(shortest).alias("cluster")))
-    return points.join(nearest, "point", "left").select(
+    related = F.array_min(F.transform("products", candidate))
+    best = F.least(related, F.struct(unrelated.alias("excess"), F.lit(shortest).alias("cluster")))
+    nearest = _with_products(points, entries, means, clusters).withColumn("best", best)
+    return nearest.select(
         "point",
         "squared_length",
-        best["cluster"].alias("cluster"),
-        F.round(F.col("squared_length") + best["excess"], 8).alias("distance"),
-        (best["cluster"] != F.col("cluster")).alias("moved"),
+        F.col("best.cluster").alias("cluster"),
+        F.round(F.col("squared_length") + F.col("best.excess"), 8).alias("distance"),
+        (F.col("best.cluster") != F.col("cluster")).alias("moved"),
     )
+
+
+def _with_products(points: DataFrame, entries: _Entries, means: DataFrame, clusters: range) -> DataFrame:
+    """Add each point's inner ``products`` with the centres, in whole units; null where they share no feature."""
+    mapped = means.groupBy("feature").agg(F.map_from_entries(F.collect_list(F.struct("cluster", "mean"))).alias("of"))
+    in_order = F.transform(F.sequence(F.lit(0), F.lit(clusters[-1])), lambda cluster: F.try_element_at("of", cluster))
+    centres = mapped.select("feature", in_order.alias("means"))
+    sums = F.array(*(F.expr(f"sum(bigint(rint(value * means[{cluster}] * {_UNITS})))") for cluster in clusters))
+
+    common = entries.by_point.join(F.broadcast(centres.join(entries.common, "feature", "left_semi")), "feature")
+    points = points.join(common.groupBy("point").agg(sums.alias("products")), "point", "left")
+    if not entries.rare_count:
+        return points
+    rare = spread_groups(skew_join(entries.rare, centres, "feature"), "point", row_count=entries.rare_count)
+    points = points.join(rare.groupBy("point").agg(sums.alias("rest")), "point", "left")
+    both = F.zip_with("products", "rest", lambda one, other: F.coalesce(one + other, one, other))
+    return points.withColumn("products", F.coalesce(both, "products", "rest"))
