@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from emberline.operators.ordering import row_ordinal
 from emberline.operators.shaping import project_rename
-from emberline.operators.skew import skew_join
+from emberline.operators.skew import hashed, skew_join
 from emberline.session import shuffle_partitions
 from emberline.sources.scratch import materialize
 
@@ -33,7 +33,7 @@ def join_stages(deficiencies: DataFrame, stages: DataFrame) -> DataFrame:
 
 def join_inspections(devices: DataFrame, inspections: DataFrame) -> DataFrame:
     """Give each device row the customer, building and date of the inspection that saw it."""
-    return skew_join(devices, inspections.withColumnRenamed("id", "inspection_id"), "inspection_id")
+    return skew_join(devices, hashed(inspections.withColumnRenamed("id", "inspection_id")), "inspection_id")
 
 
 def join_tenants(registered_devices: DataFrame, tenants: DataFrame) -> DataFrame:

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from emberline.functions.dates import calendar_date, midnight
 from emberline.functions.rates import per_hundred
 from emberline.operators.filters import without_nulls
+from emberline.operators.joins import join_inspections
 from emberline.operators.ordering import last_before, next_after, running, sum_before
 from emberline.operators.shaping import project_rename, union_all
-from emberline.operators.skew import skew_join
+from emberline.operators.skew import spread_groups
 from emberline.period import DEFAULT_PERIOD, Period
 from emberline.plans.facts import raised
 from emberline.sources.scratch import materialize
@@ -64,7 +65,8 @@ def inspection_yield(spark: SparkSession, source: Source, *, within: timedelta =
 
     by_visit = without_nulls(scanned, "inspection_id").groupBy(*visits.columns)
     found = by_visit.agg(F.sum(F.col("sign") * F.col("so_far")).alias("deficiency_count"))
-    covered = tables.devices.groupBy("inspection_id").agg(F.count_distinct("id").alias("device_count"))
+    seen = spread_groups(tables.devices.select("inspection_id", "id"))
+    covered = seen.groupBy("inspection_id").agg(F.count_distinct("id").alias("device_count"))
     counts = found.join(covered, "inspection_id", "left").fillna(0, ["device_count"])
     rate = per_hundred("deficiency_count", "device_count").alias("per_100_devices")
     return counts.select(*visits.columns, "device_count", "deficiency_count", rate)
@@ -113,7 +115,8 @@ def inspection_device_changes(spark: SparkSession, source: Source) -> DataFrame:
         F.struct(own.alias("inspection_id"), F.lit(True).alias("is_current")),
         F.struct(F.col("next_inspection_id").alias("inspection_id"), F.lit(False).alias("is_current")),
     )
-    compared = without_nulls(skew_join(tables.devices, visits, "inspection_id").select("id", F.inline(roles)))
+    compared = without_nulls(join_inspections(tables.devices, visits).select("id", F.inline(roles)))
+    compared = spread_groups(compared, "inspection_id", "id", row_count=2 * tables.devices.count())
     devices = compared.groupBy("inspection_id", "id").agg(
         F.bool_or("is_current").alias("now"), F.bool_or(~F.col("is_current")).alias("before")
     )
