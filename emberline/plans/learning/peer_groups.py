@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from emberline.operators.shaping import project_rename, record
 from emberline.operators.similarity import PAIR, jaccard, minhash_neighbours
-from emberline.operators.skew import skew_join, spread
+from emberline.operators.skew import skew_join, spread, spread_groups
 from emberline.plans.facts import CELL, sightings
 from emberline.plans.learning.clustering import k_means
 from emberline.sources.scratch import materialize
@@ -24,7 +24,7 @@ def building_segments(
     A mix is each type's share of the building's devices. Every type is a dimension of its own.
     Buildings with fewer than ``min_units`` are left out.
     """
-    units = sightings(Tables(spark, source), "id", *CELL).distinct()
+    units = spread_groups(sightings(Tables(spark, source), "id", *CELL)).distinct()
     cells = materialize(units.groupBy(*CELL).count())
     sizes = cells.groupBy("building_id").agg(F.sum("count").alias("unit_count")).where(F.col("unit_count") >= min_units)
     share = F.col("count") / F.col("unit_count")

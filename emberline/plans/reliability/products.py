@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from emberline.functions.rates import per_hundred
 from emberline.operators.filters import without_nulls
 from emberline.operators.joins import join_stages
-from emberline.operators.skew import skew_join, spread
+from emberline.operators.skew import skew_join, spread, spread_groups
 from emberline.plans.facts import CELL, failures, sightings
 from emberline.sources.scratch import materialize
 from emberline.sources.tables import Source, Tables
@@ -68,7 +68,7 @@ def model_failure_rates_fitted(spark: SparkSession, source: Source, *, iteration
 
 def _stock(tables: Tables) -> DataFrame:
     """The number of distinct ``units`` of each product in each building."""
-    units = sightings(tables, "id", "building_id", *PRODUCT).distinct()
+    units = spread_groups(sightings(tables, "id", "building_id", *PRODUCT)).distinct()
     return materialize(units.groupBy("building_id", *PRODUCT).agg(F.count("*").alias("units")))
 
 

@@ -18,6 +18,8 @@ ROWS_PER_TASK = 2_000
 JOBS = [
     "inspection_device_changes",
     "inspection_yield",
+    "building_segments",
+    "model_failure_attribution",
 ]
 
 
