@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.operators.ordering import last_before, running
-from emberline.operators.skew import skew_join
+from emberline.operators.skew import hashed, skew_join, spread_groups, task_count
 from emberline.sources.scratch import materialize
 
 PAIR = ("one", "other")
@@ -53,16 +53,20 @@ def minhash_neighbours(members: DataFrame, orderings: int, hashes: int, seed: in
     share the longest prefix with it (Bawa et al., "LSH Forest", WWW 2005), and neighbours are paired.
     That is done ``orderings`` times. The pairs grow linearly, however many sets share a signature.
     """
-    member_hashes = members.withColumn("ordering", F.explode(F.sequence(F.lit(1), F.lit(orderings))))
+    row_count = orderings * members.select("set_id").distinct().count()
+    by_set = spread_groups(members, "set_id", row_count=row_count)
+    member_hashes = by_set.withColumn("ordering", F.explode(F.sequence(F.lit(1), F.lit(orderings))))
     signature = {f"hash_{number}": F.hash(F.lit(seed), "ordering", F.lit(number), "item") for number in range(hashes)}
     least_hashes = (F.min(value).alias(name) for name, value in signature.items())
-    signatures = member_hashes.groupBy("ordering", "set_id").agg(*least_hashes)
+    signatures = materialize(member_hashes.groupBy("ordering", "set_id").agg(*least_hashes))
     signatures = signatures.withColumn("tie_break", F.hash(F.lit(seed), "ordering", "set_id"))
 
     order = [*signature, "tie_break", "set_id"]
-    in_order = running(signatures, ["ordering"], order, neighbour=last_before(F.col("set_id")))
+    blocks = task_count(signatures, row_count)
+    in_order = running(signatures, ["ordering"], order, blocks, neighbour=last_before(F.col("set_id")))
     pairs = in_order.where(F.col("neighbour").isNotNull())
-    return pairs.select(F.least("set_id", "neighbour"), F.greatest("set_id", "neighbour")).toDF(*PAIR).distinct()
+    pairs = pairs.select(F.least("set_id", "neighbour"), F.greatest("set_id", "neighbour")).toDF(*PAIR)
+    return spread_groups(pairs, row_count=row_count).distinct()
 
 
 def jaccard(pairs: DataFrame, members: DataFrame) -> DataFrame:
@@ -70,15 +74,16 @@ def jaccard(pairs: DataFrame, members: DataFrame) -> DataFrame:
 
     The smaller set's items are looked up in the larger one, so no set is ever gathered in one row.
     """
-    sizes = members.groupBy("set_id").count()
+    sizes = materialize(members.groupBy("set_id").count())
     sized = materialize(pairs)
     for side in PAIR:
-        sized = skew_join(sized, sizes.toDF(side, f"{side}_size"), side)
+        sized = skew_join(sized, hashed(sizes.toDF(side, f"{side}_size")), side)
     sets = [F.struct(F.col(f"{side}_size").alias("size"), F.col(side).alias("id")) for side in PAIR]
     smaller, larger = F.least(*sets)["id"].alias("one"), F.greatest(*sets)["id"].alias("other")
     by_size = materialize(sized.select(smaller, larger, (F.col("one_size") + F.col("other_size")).alias("both_sizes")))
 
     items = skew_join(by_size, members.withColumnRenamed("set_id", "one"), "one")
-    shared = items.join(members.withColumnRenamed("set_id", "other"), ["other", "item"], "left_semi")
+    shared = items.join(hashed(members.withColumnRenamed("set_id", "other")), ["other", "item"], "left_semi")
+    shared = spread_groups(shared, *PAIR, row_count=by_size.count())
     similarity = F.count("*") / (F.col("both_sizes") - F.count("*"))
     return shared.groupBy("one", "other", "both_sizes").agg(similarity.alias("similarity")).drop("both_sizes")

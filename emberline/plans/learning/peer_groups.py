@@ -56,7 +56,7 @@ def similar_buildings(
     """
     products = sightings(Tables(spark, source), "building_id", "manufacturer", "model")
     equipment = products.select(F.col("building_id").alias("set_id"), F.xxhash64("manufacturer", "model").alias("item"))
-    equipment = materialize(equipment.distinct())
+    equipment = materialize(spread_groups(equipment).distinct())
     large_enough = equipment.groupBy("set_id").count().where(F.col("count") >= min_models)
     members = materialize(spread(skew_join(equipment, large_enough, "set_id", "left_semi"), "set_id"))
 

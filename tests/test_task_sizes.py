@@ -1,5 +1,6 @@
 """Jobs that group by device use more tasks for more devices, instead of larger ones."""
 
+import random
 from datetime import datetime
 
 import pytest
@@ -7,6 +8,7 @@ import pytest
 from emberline import catalog
 from emberline.operators import skew
 from emberline.operators.joins import join_inspections
+from emberline.plans.learning.peer_groups import similar_buildings
 from emberline.sources.tables import Tables
 from tests.comparison import plan_of
 from tests.fleets import write_tables
@@ -54,3 +56,14 @@ def test_devices_are_not_sorted_to_meet_their_inspections(spark, fleet, configur
     assert "Sort" not in plan_of(join_inspections(tables.devices, tables.inspections))
     monkeypatch.setattr(skew, "HASHED_BYTES_PER_TASK", 1)
     assert "SortMergeJoin" in plan_of(join_inspections(tables.devices, tables.inspections))
+
+
+def test_a_task_holds_a_bounded_number_of_signatures_and_pairs(spark, tmp_path):
+    rng = random.Random(0)
+    models = [(building, f"M{model}") for building in range(600) for model in rng.sample(range(30), 8)]
+    tables = write_tables(
+        tmp_path,
+        inspections=[(building, 1, building, None) for building in range(600)],
+        devices=[(unit, building, "horns", "Acme", model) for unit, (building, model) in enumerate(models)],
+    )
+    assert 0 < max(measured(lambda: similar_buildings(spark, tables), groups_per_task)) <= ROWS_PER_TASK
