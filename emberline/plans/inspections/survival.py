@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emberline.operators.skew import skew_join
+from emberline.operators.skew import skew_join, spread_groups
 from emberline.plans.facts import CELL, sightings
 from emberline.sources.scratch import materialize
 from emberline.sources.tables import Source, Tables
@@ -17,7 +17,7 @@ def device_service_survival(spark: SparkSession, source: Source, *, removed_afte
     A device counts as removed once its building has been inspected more than ``removed_after_days``
     after it was last seen. Until then it may only have been skipped, and is censored.
     """
-    seen = sightings(Tables(spark, source), "id", *CELL, "end_date")
+    seen = spread_groups(sightings(Tables(spark, source), "id", *CELL, "end_date"), "id", *CELL)
     first_day, last_day = F.min("end_date").cast("date"), F.max("end_date").cast("date")
     service_years = F.floor(F.datediff(last_day, first_day) / 365).cast("int")
     units = seen.groupBy("id", *CELL).agg(last_day.alias("last_day"), service_years.alias("service_years"))

@@ -22,6 +22,7 @@ JOBS = [
     "inspection_yield",
     "building_segments",
     "model_failure_attribution",
+    "device_service_survival",
 ]
 
 
