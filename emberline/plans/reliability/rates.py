@@ -9,7 +9,7 @@ from emberline.functions.dates import month_start, period_months
 from emberline.functions.rates import per_hundred, sortable_ratio
 from emberline.operators.joins import join_names
 from emberline.operators.shaping import union_all
-from emberline.operators.skew import skew_join
+from emberline.operators.skew import hashed, skew_join, spread_groups
 from emberline.operators.summaries import side_by_side_counts, stack_sides, top_per_group
 from emberline.period import DEFAULT_PERIOD, Period, add_months
 from emberline.plans.facts import CELL, SITE, failures, sightings
@@ -35,12 +35,14 @@ def failure_rate_rollup(spark: SparkSession, source: Source) -> DataFrame:
     tables = Tables(spark, source)
     keys = ROLLUP_LEVELS["detail"]
     sides = {"failure_count": failures(tables, *keys, "id"), "device_count": sightings(tables, *keys, "id")}
-    ids = materialize(stack_sides(sides, [*keys, "id"]).distinct())
+    ids = materialize(spread_groups(stack_sides(sides, [*keys, "id"])).distinct())
     # Most ids lie in a single group and simply add up. Only the others are told apart again at each level.
-    shared = ids.groupBy("side", "id").count().where(F.col("count") > 1)
-    marked = skew_join(ids, materialize(shared), ["side", "id"], "left")
+    id_count = ids.count()
+    by_id = spread_groups(ids, "side", "id", row_count=id_count).groupBy("side", "id")
+    shared = by_id.count().where(F.col("count") > 1)
+    marked = skew_join(ids, hashed(materialize(shared)), ["side", "id"], "left")
     parts = marked.groupBy("side", *keys, F.when(F.col("count") > 1, F.col("id")).alias("shared_id"))
-    parts = parts.agg(F.count_if(F.col("count").isNull()).alias("single_ids"))
+    parts = spread_groups(parts.agg(F.count_if(F.col("count").isNull()).alias("single_ids")), row_count=id_count)
 
     levels = parts.groupingSets([["side", *level] for level in ROLLUP_LEVELS.values()], "side", *keys)
     per_side = levels.agg((F.sum("single_ids") + F.count_distinct("shared_id")).alias("ids"))
