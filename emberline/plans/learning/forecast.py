@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from emberline.functions.dates import midnight
 from emberline.operators.filters import in_period
 from emberline.operators.shaping import union_all
+from emberline.operators.skew import spread_groups
 from emberline.period import DEFAULT_PERIOD, Period, add_months
 from emberline.plans.facts import raised, sightings
 from emberline.sources.scratch import materialize
@@ -46,7 +47,8 @@ def _forecast(tables: Tables, cutoff: date) -> DataFrame:
     A linear model learns how the buildings as they stood a year earlier led to the year that followed,
     and is then applied to the buildings as they stand at the cutoff.
     """
-    first_sightings = sightings(tables, "building_id", "id", "end_date").groupBy("building_id", "id")
+    seen = sightings(tables, "building_id", "id", "end_date")
+    first_sightings = spread_groups(seen, "building_id", "id").groupBy("building_id", "id")
     events = union_all(
         [
             raised(tables, "building_id").drop("id"),

@@ -24,6 +24,7 @@ JOBS = [
     "model_failure_attribution",
     "device_service_survival",
     "failure_rate_rollup",
+    "building_deficiency_forecast",
 ]
 
 
