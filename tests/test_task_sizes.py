@@ -25,6 +25,7 @@ JOBS = [
     "device_service_survival",
     "failure_rate_rollup",
     "building_deficiency_forecast",
+    "building_deficiency_outlook",
 ]
 
 
