@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from emberline.functions.dates import slice_id
 from emberline.operators.filters import allowlist_filter, date_range_filter, in_range_of
 from emberline.operators.joins import join_inspections, join_names
+from emberline.operators.skew import spread_groups
 from emberline.period import DEFICIENCY_SLICE_MONTHS, DEVICE_SLICE_MONTHS, Period
 from emberline.sources.scratch import materialize
 from emberline.sources.tables import Tables
@@ -41,7 +42,7 @@ def listed_devices(tables: Tables, period: Period) -> DataFrame:
 
 def distinct_per_slice(rows: DataFrame, *columns: str) -> DataFrame:
     """Each combination of ``columns`` once in every slice that has it."""
-    return rows.select("slice_id", *columns).distinct()
+    return spread_groups(rows.select("slice_id", *columns)).distinct()
 
 
 def _in_scope(tables: Tables, rows: DataFrame, dated_by: str, period: Period, slice_months: int) -> DataFrame:

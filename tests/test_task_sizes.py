@@ -26,6 +26,7 @@ JOBS = [
     "failure_rate_rollup",
     "building_deficiency_forecast",
     "building_deficiency_outlook",
+    "device_raw",
 ]
 
 
