@@ -27,6 +27,7 @@ JOBS = [
     "building_deficiency_forecast",
     "building_deficiency_outlook",
     "device_raw",
+    "devices_once_per_slice",
 ]
 
 
