@@ -28,6 +28,7 @@ JOBS = [
     "building_deficiency_outlook",
     "device_raw",
     "devices_once_per_slice",
+    "failure_rate",
 ]
 
 
