@@ -29,6 +29,7 @@ JOBS = [
     "device_raw",
     "devices_once_per_slice",
     "failure_rate",
+    "devices_per_group",
 ]
 
 
