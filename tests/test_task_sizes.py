@@ -30,6 +30,7 @@ JOBS = [
     "devices_once_per_slice",
     "failure_rate",
     "devices_per_group",
+    "failure_and_device_counts",
 ]
 
 
