@@ -31,6 +31,7 @@ JOBS = [
     "failure_rate",
     "devices_per_group",
     "failure_and_device_counts",
+    "labelled_failure_rates",
 ]
 
 
