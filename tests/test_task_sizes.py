@@ -32,6 +32,7 @@ JOBS = [
     "devices_per_group",
     "failure_and_device_counts",
     "labelled_failure_rates",
+    "numeric_failure_rates",
 ]
 
 
