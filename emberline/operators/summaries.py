@@ -1,4 +1,4 @@
-"""Counting by groups. Every aggregate here combines on the map side, so hot groups stay cheap."""
+"""Counting by groups. Rows are combined before they are shuffled by group, so hot groups stay cheap."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from emberline.operators.filters import without_nulls
 from emberline.operators.shaping import union_all
+from emberline.operators.skew import spread_groups
 
 TOTAL_LABEL = "Grand Total"
 
@@ -45,7 +46,7 @@ def side_by_side_counts(sides: Mapping[str, DataFrame], keys: Sequence[str]) ->
 
     Stacking the sides spares a full outer join, whose hot keys Spark cannot split.
     """
-    return stack_sides(sides, [*keys, "id"]).distinct().groupBy(*keys).agg(*count_per_side(sides))
+    return spread_groups(stack_sides(sides, [*keys, "id"])).distinct().groupBy(*keys).agg(*count_per_side(sides))
 
 
 def stack_sides(sides: Mapping[str, DataFrame], columns: Sequence[str]) -> DataFrame:

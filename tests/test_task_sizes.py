@@ -33,6 +33,8 @@ JOBS = [
     "failure_and_device_counts",
     "labelled_failure_rates",
     "numeric_failure_rates",
+    "building_excess_failures",
+    "worst_buildings",
 ]
 
 
