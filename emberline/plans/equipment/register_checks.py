@@ -9,7 +9,7 @@ from emberline.functions.text import fold_case
 from emberline.operators.filters import date_range_filter, in_range_of, without_nulls
 from emberline.operators.graph import connected_components
 from emberline.operators.joins import join_inspections, join_names, join_tenants
-from emberline.operators.skew import skew_join
+from emberline.operators.skew import skew_join, spread_groups
 from emberline.operators.summaries import count_per_side, stack_sides
 from emberline.period import DEFAULT_PERIOD, Period, add_months
 from emberline.plans.facts import placements
@@ -39,7 +39,8 @@ def inventory_inspection_reconciliation(
     devices = tables.devices.where(in_range_of("inspection_id", recent))
     inspected = join_inspections(devices, materialize(inspections)).withColumn("device_type", fold_case("type"))
 
-    sides = {"registered_count": registered, "inspected_count": inspected.select(*GROUP, "id").distinct()}
+    units = spread_groups(inspected.select(*GROUP, "id")).distinct()
+    sides = {"registered_count": registered, "inspected_count": units}
     counts = without_nulls(stack_sides(sides, GROUP).groupBy(*GROUP).agg(*count_per_side(sides)))
     return counts.withColumn("difference", F.col("registered_count") - F.col("inspected_count"))
 

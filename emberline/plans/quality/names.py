@@ -9,7 +9,7 @@ from emberline.functions.text import fold_accents, fold_case, letters_and_digits
 from emberline.operators.filters import without_nulls
 from emberline.operators.joins import join_inspections, join_names
 from emberline.operators.shaping import union_all
-from emberline.operators.skew import skew_join
+from emberline.operators.skew import skew_join, spread_groups
 from emberline.operators.summaries import most_common, side_by_side_counts
 from emberline.plans.facts import SITE
 from emberline.plans.reports.scope import NAMES
@@ -45,7 +45,7 @@ def customer_source_reconciliation(spark: SparkSession, source: Source) -> DataF
     customers = without_nulls(tables.customers, "name").select(F.col("id").alias("tenant_id"), "name", name_key)
     tenants = without_nulls(_tenant_device_rows(tables, "registered_devices"), "name").select("*", name_key)
     inspections = materialize(skew_join(tables.inspections, customers, "tenant_id").select("id", "name_key"))
-    sightings = join_inspections(tables.devices, inspections)
+    sightings = spread_groups(join_inspections(tables.devices, inspections).select("name_key", "id"))
     inspected = sightings.groupBy("name_key").agg(F.count_distinct("id").alias("inspected_devices"))
 
     customer_count, tenant_count = F.count("tenant_id"), F.count("_key")

@@ -11,6 +11,7 @@ from emberline.functions.rates import per_hundred
 from emberline.functions.status import ends_closed, is_closed
 from emberline.functions.text import text_key
 from emberline.operators.filters import without_nulls
+from emberline.operators.skew import spread_groups
 from emberline.plans.facts import sightings
 from emberline.sources.files import Location
 from emberline.sources.scratch import materialize
@@ -47,7 +48,7 @@ def stream_failure_rate(
         return counts.withColumn("failure_rate", per_hundred("failure_count", "device_count"))
 
     def count_devices() -> None:
-        devices = sightings(tables, *keys, "id").groupBy(*keys)
+        devices = spread_groups(sightings(tables, *keys, "id")).groupBy(*keys)
         device_counts.replace(devices.agg(F.count_distinct("id").alias("device_count")))
         stored = rated(rates.read().withColumnRenamed("device_count", "old_device_count"), device_counts.read())
         outdated = stored.where(F.col("device_count") != F.col("old_device_count"))

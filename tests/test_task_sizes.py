@@ -35,6 +35,7 @@ JOBS = [
     "numeric_failure_rates",
     "building_excess_failures",
     "worst_buildings",
+    "customer_source_reconciliation",
 ]
 
 
