@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.operators.ordering import running, sum_before
-from emberline.operators.skew import skew_join
+from emberline.operators.skew import skew_join, spread_groups
 from emberline.plans.facts import sightings
 from emberline.sources.files import Location
 from emberline.sources.report_folder import ReportFolder
@@ -41,7 +41,7 @@ def reinspection_sample(spark: SparkSession, source: Source, *, one_in: int = 10
     Devices are ranked by a seeded hash, so the draw is the same on every run and after any retry.
     """
     devices = sightings(Tables(spark, source), "building_id", "id").withColumnRenamed("id", "device_id")
-    population = materialize(devices.distinct())
+    population = materialize(spread_groups(devices).distinct())
     sizes = population.groupBy("building_id").agg(F.count("*").alias("population_size"))
     lots = population.withColumn("lot", F.xxhash64(F.lit(seed), "building_id", "device_id"))
     ranked = running(lots, ["building_id"], ["lot", "device_id"], ahead=sum_before(F.lit(1)))

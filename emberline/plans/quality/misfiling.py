@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.operators.skew import skew_join
+from emberline.operators.skew import hashed, skew_join, spread_groups
 from emberline.operators.summaries import most_common
 from emberline.plans.facts import sightings
 from emberline.sources.scratch import materialize
@@ -18,13 +18,15 @@ def misfiled_devices(spark: SparkSession, source: Source) -> DataFrame:
     A device's home is the building with the most inspections that saw it, or the least id on a tie.
     There is a row for each other building in which it appears.
     """
-    by_place = sightings(Tables(spark, source), "id", "building_id", "inspection_id").groupBy("id", "building_id")
+    seen = sightings(Tables(spark, source), "id", "building_id", "inspection_id")
+    by_place = spread_groups(seen, "id", "building_id").groupBy("id", "building_id")
     places = materialize(by_place.agg(F.count_distinct("inspection_id").alias("inspection_count")))
-    homes = places.groupBy("id").agg(
+    by_device = spread_groups(places, "id", row_count=places.count()).groupBy("id")
+    homes = by_device.agg(
         most_common("building_id", "inspection_count").alias("home_building_id"),
         F.max("inspection_count").alias("home_inspection_count"),
         F.count("*").alias("buildings"),
     )
     wandering = materialize(homes.where(F.col("buildings") > 1).drop("buildings"))
-    strays = skew_join(places, wandering, "id").where(F.col("building_id") != F.col("home_building_id"))
+    strays = skew_join(places, hashed(wandering), "id").where(F.col("building_id") != F.col("home_building_id"))
     return strays.withColumnRenamed("id", "device_id")

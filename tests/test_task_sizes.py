@@ -36,6 +36,8 @@ JOBS = [
     "building_excess_failures",
     "worst_buildings",
     "customer_source_reconciliation",
+    "misfiled_devices",
+    "reinspection_sample",
 ]
 
 
