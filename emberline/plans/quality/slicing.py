@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from emberline.functions.dates import slice_id
 from emberline.functions.rates import per_hundred
+from emberline.operators.skew import spread_groups
 from emberline.period import DEFAULT_PERIOD, DEFICIENCY_SLICE_MONTHS, DEVICE_SLICE_MONTHS, Period
 from emberline.plans.facts import failures, sightings
 from emberline.sources.tables import Source, Tables
@@ -31,5 +32,5 @@ def _both_counts(rows: DataFrame, dated_by: str, period: Period, months: int, na
     """Both counts per customer from one shuffle of the ids, each with a flag for every slice."""
     sliced = rows.withColumn("slice_id", slice_id(dated_by, period, months))
     slices_seen = sum(F.bool_or(F.col("slice_id") == part.slice_id).cast("int") for part in period.slices(months))
-    ids = sliced.groupBy("tenant_id", "id").agg(slices_seen.alias("slices"))
+    ids = spread_groups(sliced, "tenant_id", "id").groupBy("tenant_id", "id").agg(slices_seen.alias("slices"))
     return ids.groupBy("tenant_id").agg(F.sum("slices").alias(f"sliced_{name}"), F.count("*").alias(f"distinct_{name}"))

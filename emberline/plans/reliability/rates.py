@@ -131,7 +131,8 @@ def _trailing_steps(rows: DataFrame, dated_by: str, name: str) -> DataFrame:
     A month that saw an id keeps it counted for twelve months. Its span starts only where the span of
     the month before ends, so an id is never counted twice and never copied to twelve windows.
     """
-    seen = rows.select("tenant_id", "id", month_start(dated_by).alias("month")).distinct()
+    dated = rows.select("tenant_id", "id", month_start(dated_by).alias("month"))
+    seen = spread_groups(dated, "tenant_id", "id").distinct()
     spans = seen.withColumn("leaves", F.add_months("month", TRAILING_MONTHS))
     counted_until = F.lag("leaves").over(Window.partitionBy("tenant_id", "id").orderBy("month"))
     spans = spans.withColumn("enters", F.greatest("month", counted_until))

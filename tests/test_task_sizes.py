@@ -38,6 +38,8 @@ JOBS = [
     "customer_source_reconciliation",
     "misfiled_devices",
     "reinspection_sample",
+    "failure_rate_trend",
+    "slice_double_counts",
 ]
 
 
