@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from emberline.functions.text import text_key, words
 from emberline.operators.filters import without_nulls
-from emberline.operators.skew import skew_join, spread
+from emberline.operators.shaping import union_all
+from emberline.operators.skew import skew_join, spread_groups
 from emberline.operators.summaries import most_common
 from emberline.plans.learning.holdout import is_holdout
 from emberline.sources.scratch import materialize, scratch_scope
@@ -20,6 +21,9 @@ SMOOTHING = 0.1
 # Scores are summed as whole multiples of this, so that they do not depend on the order of the rows.
 _UNIT = 1e-9
 
+# At most this many of the model's counts are broadcast, however many words and labels there are.
+_BROADCAST_COUNTS = 100_000
+
 
 def failure_type_classifier(spark: SparkSession, source: Source) -> DataFrame:
     """Predict the failure type of every deficiency's notes, to fill in missing labels and flag doubtful ones.
@@ -55,7 +59,7 @@ def _with_predictions(rows: DataFrame, stages: DataFrame) -> DataFrame:
         labels = materialize(examples.groupBy("failure_types").agg(*sizes))
         greatest_share = F.max("examples") / F.sum("examples")
         commonest, share = labels.agg(most_common("failure_types", "examples"), greatest_share).first()
-        predictions = keep(_predict(stages.select("note").distinct(), examples, labels))
+        predictions = keep(_predict(materialize(stages.select("note").distinct()), examples, labels))
     predicted = skew_join(rows.withColumn("note_key", text_key("note")), predictions, "note_key", "left")
     return predicted.select(
         *rows.columns,
@@ -72,18 +76,21 @@ def _predict(notes: DataFrame, examples: DataFrame, labels: DataFrame) -> DataFr
     """
     word = F.explode(_distinct_words()).alias("word")
     counts = materialize(examples.select("failure_types", word).groupBy("word", "failure_types").count())
-    vocabulary = materialize(counts.select("word").distinct())
-    total, average_words = labels.agg(F.sum("examples"), F.avg("words")).first()
+    usage = F.sum("count").alias("uses"), F.count("*").alias("labels"), F.min("failure_types").alias("first_label")
+    vocabulary = materialize(counts.groupBy("word").agg(*usage))
+    total, average_words, label_count = labels.agg(F.sum("examples"), F.avg("words"), F.count("*")).first()
     distinct_words = vocabulary.count()
 
-    note_words = spread(notes, "note").withColumn("note_key", text_key("note")).select("note_key", word)
-    known_words = skew_join(note_words, vocabulary, "word", "left_semi")
-    lengths = known_words.groupBy("note_key").agg(F.count("*").alias("known"))
-    by_label = skew_join(note_words, counts, "word").groupBy("note_key", "failure_types")
-    gains = materialize(by_label.agg(_exact_sum(F.log1p(F.col("count") / SMOOTHING)).alias("gain")))
+    scores = notes.count() * label_count
+    keyed = spread_groups(notes.withColumn("note_key", text_key("note")), "note_key", row_count=scores)
+    evidence = _evidence(keyed.select("note_key", word), counts, vocabulary, scores)
+    gain = _exact_sum(F.log1p(F.col("count") / SMOOTHING)).alias("gain")
+    gains = evidence.groupBy("note_key", "failure_types").agg(gain, F.count_if("is_first").alias("firsts"))
     unseen = -F.log(F.col("words") / SMOOTHING + distinct_words)
     score = F.log("examples") + F.col("known") * unseen + F.col("gain")
-    scored = skew_join(gains, labels, "failure_types").join(lengths, "note_key").withColumn("score", score)
+    known = F.sum("firsts").over(Window.partitionBy("note_key"))
+    sized = skew_join(gains, labels, "failure_types", skewed_like=examples)
+    scored = sized.withColumn("known", known).withColumn("score", score)
 
     by_note = scored.withColumn("best", F.max("score").over(Window.partitionBy("note_key"))).groupBy("note_key")
     usually_unseen = -math.log((average_words or 1) / SMOOTHING + distinct_words)
@@ -93,6 +100,26 @@ def _predict(notes: DataFrame, examples: DataFrame, labels: DataFrame) -> DataFr
     return by_note.agg(most_common("failure_types", "score").alias("predicted_type"), confidence.alias("confidence"))
 
 
+def _evidence(note_words: DataFrame, counts: DataFrame, vocabulary: DataFrame, scores: int) -> DataFrame:
+    """The ``count`` of each word of a note under each label, one of which ``is_first`` for that word.
+
+    The rows are partitioned by ``note_key``, for summing into at most so many ``scores``. The commonest words
+    meet their counts after that shuffle, by a broadcast, so only the other words travel once per label.
+    """
+    order = [F.desc("uses"), F.col("word")]
+    leading = vocabulary.orderBy(*order).limit(_BROADCAST_COUNTS)
+    leading = leading.withColumn("so_far", F.sum("labels").over(Window.orderBy(*order)))
+    common = F.broadcast(materialize(leading.where(F.col("so_far") <= _BROADCAST_COUNTS).select("word")))
+    seen = F.struct("failure_types", "count", (F.col("failure_types") == F.col("first_label")).alias("is_first"))
+    model = materialize(counts.join(vocabulary, "word").select("word", seen.alias("seen")))
+
+    rare = skew_join(note_words.join(common, "word", "left_anti"), model, "word")
+    together = union_all([rare, note_words.join(common, "word", "left_semi")])
+    sent = F.broadcast(model.join(common, "word", "left_semi").toDF("word", "sent"))
+    matched = spread_groups(together, "note_key", row_count=scores).join(sent, "word", "left")
+    return matched.withColumn("seen", F.coalesce("seen", "sent")).select("note_key", "seen.*")
+
+
 def _distinct_words() -> Column:
     return F.array_distinct(words("note"))
 

@@ -4,8 +4,9 @@ import random
 
 import pytest
 
-from emberline.plans.learning import clustering
+from emberline.plans.learning import clustering, failure_labels
 from tests.comparison import rows_of
+from tests.fleets import write_tables
 from tests.workload import measured, rows_shuffled
 
 
@@ -25,3 +26,21 @@ def test_features_beyond_the_broadcast_count_in_full(entries, monkeypatch):
     expected = [sorted(rows_of(table)) for table in clustering.k_means(entries, 3, seed=0)]
     monkeypatch.setattr(clustering, "_BROADCAST_MEANS", 9)
     assert [sorted(rows_of(table)) for table in clustering.k_means(entries, 3, seed=0)] == expected
+
+
+@pytest.fixture
+def labelled_notes(tmp_path):
+    # Made-up notes of three words, the first of which occurs under each of 21 labels.
+    rng, letters = random.Random(0), "abcdefghijklmnopqrstuvwxyz"
+    stages = [(key, f"label {key % 21}", f"the {letters[key % 21]} {rng.choice(letters)} {key}") for key in range(500)]
+    return write_tables(tmp_path, deficiency_stages=[*stages, (501, None, "the zzyzx"), (502, None, "zzyzx")])
+
+
+def test_the_classifier_shuffles_no_more_rows_than_the_notes_have_words(spark, labelled_notes):
+    assert max(measured(lambda: failure_labels.failure_label_review(spark, labelled_notes), rows_shuffled)) <= 1503
+
+
+def test_words_beyond_the_broadcast_count_in_full(spark, labelled_notes, monkeypatch):
+    expected = sorted(rows_of(failure_labels.failure_type_classifier(spark, labelled_notes)))
+    monkeypatch.setattr(failure_labels, "_BROADCAST_COUNTS", 60)
+    assert sorted(rows_of(failure_labels.failure_type_classifier(spark, labelled_notes))) == expected
