@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberline.operators.shaping import project_rename, record
@@ -39,9 +39,9 @@ def building_segments(
     means = means.select("segment", "device_type", (F.col("shares") / F.col("count")).alias("mean"))
 
     # A type that the building lacks adds its mean's square, so start from all those and correct the others.
-    all_absent = F.sum(F.pow("mean", 2)).over(Window.partitionBy("segment"))
+    all_absent = F.sum(_square("mean")).over(Window.partitionBy("segment"))
     compared = skew_join(members, materialize(means.withColumn("all_absent", all_absent)), ["segment", "device_type"])
-    squared = F.max("all_absent") + F.sum(F.pow(F.col("share") - F.col("mean"), 2) - F.pow("mean", 2))
+    squared = F.max("all_absent") + F.sum(_square(F.col("share") - F.col("mean")) - _square("mean"))
     distance = F.sqrt(F.greatest(squared, F.lit(0.0)))
     return compared.groupBy("building_id", "unit_count", "segment").agg(distance.alias("distance"))
 
@@ -68,3 +68,8 @@ def similar_buildings(
     by_building = alike.select(F.inline(F.array(*both_ways)), "similarity").groupBy("building_id")
     best = by_building.agg(F.max(F.struct("similarity", "peer_id")).alias("best"))
     return best.select("building_id", "best.peer_id", "best.similarity")
+
+
+def _square(share: Column | str) -> Column:
+    """The square of a share as a decimal, so that equal terms cancel exactly in any order of the rows."""
+    return F.pow(share, 2).cast("decimal(26, 24)")
