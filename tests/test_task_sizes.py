@@ -3,16 +3,18 @@
 import random
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from emberline import catalog
 from emberline.operators import skew
 from emberline.operators.joins import join_inspections
 from emberline.plans.learning.peer_groups import similar_buildings
+from emberline.plans.reports.failure_rates import failure_rate
 from emberline.sources.tables import Tables
 from tests.comparison import plan_of
 from tests.fleets import write_tables
-from tests.workload import groups_per_task, measured
+from tests.workload import groups_per_task, measured, sorted_per_task
 
 DEVICES = 20_000
 ROWS_PER_TASK = 2_000
@@ -67,6 +69,23 @@ def test_a_task_holds_a_bounded_number_of_devices(spark, fleet, name):
     assert 0 < max(measured(lambda: catalog.jobs()[name](spark, fleet), groups_per_task)) <= 1.2 * ROWS_PER_TASK
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "failure_rate",
+    ],
+)
+def test_a_task_sorts_a_bounded_number_of_devices(spark, fleet, name):
+    assert 0 < max(measured(lambda: catalog.jobs()[name](spark, fleet), sorted_per_task)) <= ROWS_PER_TASK
+
+
+def test_an_extract_sorted_by_many_tasks_is_saved_in_order(spark, fleet, tmp_path):
+    failure_rate(spark, fleet, report_dir=tmp_path)
+    parts = sorted((tmp_path / "device_raw").rglob("part-*.parquet"))
+    assert len(parts) >= DEVICES / ROWS_PER_TASK
+    assert [unit for part in parts for unit in pq.read_table(part)["id"].to_pylist()] == list(range(DEVICES))
+
+
 def test_devices_are_not_sorted_to_meet_their_inspections(spark, fleet, configure, monkeypatch):
     tables = Tables(spark, fleet)
     assert "BroadcastHashJoin" in plan_of(join_inspections(tables.devices, tables.inspections))

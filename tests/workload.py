@@ -1,4 +1,4 @@
-"""What the steps of a job shuffle and group, by the metrics of their plans."""
+"""What the steps of a job shuffle, group and sort, by the metrics of their plans."""
 
 from __future__ import annotations
 
@@ -41,6 +41,12 @@ def groups_per_task(node: JavaObject) -> float:
     return groups / node.execute().getNumPartitions() if groups else 0
 
 
+def sorted_per_task(node: JavaObject) -> float:
+    """The rows in an average task of a sort; 0 for any other node."""
+    rows = node.nodeName() == "Sort" and node.execute().count()
+    return rows / node.execute().getNumPartitions() if rows else 0
+
+
 def _nodes(node: JavaObject) -> Iterator[JavaObject]:
     yield node
     if node.nodeName() == "AdaptiveSparkPlan":
