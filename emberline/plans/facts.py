@@ -9,6 +9,7 @@ from emberline.functions.device_types import normalize_type_rate, singularize_ty
 from emberline.operators.filters import date_range_filter, in_range_of, without_nulls
 from emberline.operators.joins import join_inspections
 from emberline.operators.ownership import all_vertices, ancestor_lookup, building_vertices
+from emberline.operators.skew import spread_groups
 from emberline.period import Period
 from emberline.sources.tables import Tables
 
@@ -46,7 +47,7 @@ def sightings(tables: Tables, *columns: str, period: Period | None = None) -> Da
 def raised(tables: Tables, *keys: str) -> DataFrame:
     """Each deficiency ``id`` once per group of ``keys``, with its earliest time there as ``raised_at``."""
     dated = failures(tables, *keys, "id", "last_updated_at")
-    return dated.groupBy(*keys, "id").agg(F.min("last_updated_at").alias("raised_at"))
+    return spread_groups(dated, *keys, "id").groupBy(*keys, "id").agg(F.min("last_updated_at").alias("raised_at"))
 
 
 def distinct_notes(tables: Tables) -> DataFrame:

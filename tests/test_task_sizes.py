@@ -86,6 +86,17 @@ def test_an_extract_sorted_by_many_tasks_is_saved_in_order(spark, fleet, tmp_pat
     assert [unit for part in parts for unit in pq.read_table(part)["id"].to_pylist()] == list(range(DEVICES))
 
 
+def test_a_task_holds_a_bounded_number_of_deficiencies(spark, tmp_path):
+    tables = write_tables(
+        tmp_path,
+        buildings=[(1, "Hall")],
+        inspections=[(1, 1, 1, datetime(2020, 3, 1))],
+        deficiencies=[(number, 1, 1, "Horn", "lobby", "open", datetime(2020, 3, 2)) for number in range(20_000)],
+    )
+    outlook = catalog.jobs()["building_deficiency_outlook"]
+    assert 0 < max(measured(lambda: outlook(spark, tables), groups_per_task)) <= ROWS_PER_TASK
+
+
 def test_devices_are_not_sorted_to_meet_their_inspections(spark, fleet, configure, monkeypatch):
     tables = Tables(spark, fleet)
     assert "BroadcastHashJoin" in plan_of(join_inspections(tables.devices, tables.inspections))
